@@ -11,7 +11,9 @@ CHARSET = "ISO-8859-1"
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf".decode(CHARSET)
 _LINE_END = r"\r?\n|\r\z"
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^;]*+);'
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+# An opening quote is consumed only if a closing one ends the field. Any other field runs to the next semicolon.
+_FIELD = rf'(?:"(?={_IN_QUOTES}";))?+((?<="){_IN_QUOTES}|[^;]*+)"?;'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -36,21 +38,19 @@ def file_lines(content: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes. Only lines with quotes pay for a regular expression."""
+    """The fields of a line, without enclosing quotes. Only lines with quotes pay for a regular expression."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ";"))
 
 
 def field_value(field: Column) -> Column:
-    """A field without its enclosing quotes, and with doubled inner quotes undone; null if it is empty."""
-    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(enclosed, inner).otherwise(field)
+    """The text of a field, with doubled quotes undone; null if it is empty."""
+    return F.nullif(F.replace(field, F.lit('""'), F.lit('"')), F.lit(""))
 
 
 def header_names(line: Column) -> Column:
     """The names in a header line, trimmed and in lower case. A nameless column gives empty text."""
-    return F.transform(split_fields(line), lambda name: F.lower(F.trim(F.nvl(field_value(name), F.lit("")))))
+    return F.transform(split_fields(line), lambda name: F.lower(F.trim(name)))
 
 
 def field_named(fields: Column, header: Column, name: str) -> Column:

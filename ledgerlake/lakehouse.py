@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.ledger import BRONZE, CURRENT_LAYOUT, GOLD, SILVER, Layout
-from ledgerlake.operators.event_log import quality_history, update_outcomes
+from ledgerlake.operators.event_log import publications, quality_history
 from ledgerlake.operators.merge import refresh_gold
 from ledgerlake.operators.quality import Rule
 from ledgerlake.sources.tables import Table, TableSpec, Warehouse
@@ -111,7 +111,7 @@ class Lakehouse:
 
     def _refine(self, silver: SilverLoad, gold: Table) -> DataFrame:
         def refresh_if_stale(events: DataFrame, batch_id: int) -> None:
-            if not update_outcomes(events).where(F.col("rows_published") > 0).isEmpty():
+            if not publications(events).isEmpty():
                 refresh_gold(gold, silver.table.read())
 
         outcomes = silver.run(self.bronze)

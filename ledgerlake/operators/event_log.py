@@ -77,6 +77,11 @@ def with_details(events: DataFrame, **facts: tuple[str, str]) -> DataFrame:
     return events.withColumn("details", parse_document(F.col("details"))).withColumns(columns).drop("details")
 
 
+def publications(events: DataFrame) -> DataFrame:
+    """The events that tell of rows written to a table."""
+    return events.where(value_at(parse_document(F.col("details")), OUTPUT_ROWS, "long") > 0)
+
+
 def newest_first(events: DataFrame) -> DataFrame:
     """Sort by time, latest first. The id breaks ties, which also lets Spark split a crowded instant."""
     return events.orderBy(F.desc("event_time"), F.desc("event_id"))

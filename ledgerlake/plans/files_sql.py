@@ -56,7 +56,7 @@ INGEST_CLOCK = f"""
 
 INCREMENTAL_INGEST = f"""
     WITH span AS (SELECT min(epoch_us(arrived_at)) AS first, max(epoch_us(arrived_at)) AS last FROM landing_files)
-    SELECT (epoch_us(arrived_at) >= (SELECT greatest((first + last) // 2, first + 1) FROM span))::BIGINT AS batch_id,
+    SELECT (epoch_us(arrived_at) > (SELECT (first + last) // 2 FROM span))::BIGINT AS batch_id,
         count(DISTINCT source_file) AS file_count, count(*) AS row_count
     FROM {BRONZE_ROWS} GROUP BY 1
 """

@@ -30,7 +30,7 @@ def deliveries(rows: DataFrame, arrival: str, stop: datetime | None = None) -> t
 
     A load that is run after each part has to carry its progress and state over a restart.
     """
-    early = F.col(arrival) < (time_literal(stop) if stop else _halfway(rows, arrival))
+    early = F.col(arrival) < time_literal(stop) if stop else F.col(arrival) <= _halfway(rows, arrival)
     return rows.where(early), rows.where(~early)
 
 

@@ -59,13 +59,15 @@ def triggered_update(
     landing_root: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Land the files as they arrived, updating all three layers after each delivery; give the gold table."""
+    """Land the files and take all that are available through the three layers; give the gold table.
+
+    Called again with the same ``landing_root`` and ``warehouse``, it takes only the files that are new.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     bronze = LandingBronze(warehouse, landing_root or scratch_folder(spark))
+    deliver(read(spark, data_dir, "landing_files"), bronze.landing_root)
     lakehouse = Lakehouse(warehouse, bronze, ledger_rules(as_of))
-    for files in deliveries(read(spark, data_dir, "landing_files"), "arrived_at"):
-        deliver(files, bronze.landing_root)
-        lakehouse.update()
+    lakehouse.update()
     return lakehouse.gold.read()
 
 

@@ -8,7 +8,6 @@ rather than the earliest.
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,14 +40,16 @@ IGNORED_CORRECTIONS = TableSpec(
 )
 
 
-def claimed_keys(batch: DataFrame, batch_id: int, tables: Sequence[Table], keys: Sequence[str]) -> DataFrame:
-    """The keys that earlier batches stored in ``tables`` and that ``batch`` could repeat.
+def claimed_keys(table: Table, keys: Sequence[str], batch_id: int, batch: DataFrame) -> DataFrame:
+    """The keys that earlier batches stored in a table and that ``batch`` could repeat.
 
-    The tables are partitioned alike, and copies of a key fall into one partition. So only the key
-    columns of the partitions that the batch touches are read back.
+    Copies of a key must fall into one partition. Then only the key columns of the partitions that the
+    batch touches need to be read back.
     """
-    earlier = (F.col(BATCH_ID) < batch_id) & tables[0].partitions_of(batch) if batch_id else F.lit(False)
-    return reduce(DataFrame.union, (table.scan().where(earlier).select(*keys) for table in tables))
+    if batch_id == 0:
+        return table.read().select(*keys).limit(0)
+    near = table.partitions_of(batch) if table.spec.partition else F.lit(True)
+    return table.scan().where(near & (F.col(BATCH_ID) < batch_id)).select(*keys)
 
 
 def store_first_seen(
@@ -56,7 +57,7 @@ def store_first_seen(
 ) -> None:
     """Store as one batch of ``table`` the earliest row of each key that its earlier batches lack."""
     rows = batch.select(*table.columns)
-    table.write_batch(first_unseen(rows, claimed_keys(rows, batch_id, [table], keys), keys, order_by), batch_id)
+    table.write_batch(first_unseen(rows, claimed_keys(table, keys, batch_id, rows), keys, order_by), batch_id)
 
 
 def deduplicate_ledger(raw_stream: DataFrame, warehouse: Warehouse) -> Table:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.ledger import CURRENT_LAYOUT, KEY, SILVER, SILVER_COLUMNS, Layout, ledger_rules, with_typed_fields
 from ledgerlake.operators.changes import read_changes
 from ledgerlake.operators.dedup import first_unseen
-from ledgerlake.operators.event_log import EVENT_LOG, OUTPUT_ROWS, update_events, update_outcomes, with_details
+from ledgerlake.operators.event_log import EVENT_LOG, publications, update_events, update_outcomes
 from ledgerlake.operators.quality import (
     DROP,
     Rule,
@@ -33,6 +33,7 @@ QUARANTINE = replace(
     name="silver_quarantine",
     comment="First rows that broke a drop rule. They keep their keys, so later copies stay out too.",
     columns=f"{SILVER.columns}, broken_rules string",
+    partition=None,
 )
 
 _ORDER = ["ingested_at", "update_id", "position"]
@@ -84,20 +85,14 @@ class SilverLoad:
 
     def changes(self, since: datetime | int | None = None, until: datetime | int | None = None) -> DataFrame:
         """The rows added by the commits from ``since`` up to ``until``, each a time or a version."""
-        written = with_details(self.events.scan(), rows=(OUTPUT_ROWS, "long")).where(F.col("rows") > 0)
-        commits = written.select(BATCH_ID, F.col("event_time").alias("ingested_at"))
+        commits = publications(self.events.scan()).select(BATCH_ID, F.col("event_time").alias("ingested_at"))
         return read_changes(self.table, commits, since, until)
 
     def _load(self, raw: DataFrame, batch_id: int) -> None:
         rows = with_typed_fields(raw, self.layout).select(*SILVER_COLUMNS, "update_id", "position")
-        verdicts = durable(update_verdicts(rows, self.rules, ["update_id", "ingested_at"]))
-        failed = verdicts.where(F.col("violations") > 0).selectExpr("update_id", "update_id AS failed_update")
-
-        # The rows of a failed update compete only with each other, and only to be counted.
-        marked = rows.join(lookup_side(failed), "update_id", "left")
-        claims = claimed_keys(rows, batch_id, [self.table, self.quarantine], KEY)
-        claims = claims.withColumn("failed_update", F.lit(None).cast("long"))
-        survivors = durable(first_unseen(marked, claims, [*KEY, "failed_update"], _ORDER))
+        quarters = F.collect_set(F.trunc("period_date", "quarter")).alias("quarters")
+        verdicts = lookup_side(update_verdicts(rows, self.rules, ["update_id", "ingested_at"], quarters))
+        survivors = durable(self._survivors(rows, verdicts, batch_id))
 
         judged = survivors.withColumn("broken_rules", broken_rules(with_action(self.rules, DROP)))
         accepted, clean = F.col("failed_update").isNull(), F.col("broken_rules") == ""
@@ -111,6 +106,14 @@ class SilverLoad:
         )
         self.events.write_batch(self._events(verdicts, counts), batch_id)
 
+    def _survivors(self, rows: DataFrame, verdicts: DataFrame, batch_id: int) -> DataFrame:
+        """The first row of each new key. Rows of a failed update compete only with each other, to be counted."""
+        failed = verdicts.where(F.col("violations") > 0).selectExpr("update_id", "update_id AS failed_update")
+        periods = verdicts.select(F.explode(F.array_append("quarters", None)).alias("period_date"))
+        published, dropped = (claimed_keys(table, KEY, batch_id, periods) for table in (self.table, self.quarantine))
+        claims = published.union(dropped).withColumn("failed_update", F.lit(None).cast("long"))
+        return first_unseen(rows.join(failed, "update_id", "left"), claims, [*KEY, "failed_update"], _ORDER)
+
     def _events(self, verdicts: DataFrame, counts: DataFrame) -> DataFrame:
         """An update that held nothing but copies has no survivors, and is logged with counts of zero."""
         updates = (
