@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.parsing import ISO_DATE, parse_amount, parse_date
 from ledgerlake.functions.periods import FIRST_YEAR
 from ledgerlake.operators.quality import FAIL, Rule, meets_all
+from ledgerlake.operators.staging import possible_matches
 from ledgerlake.sources.tables import Partition, TableSpec, quoted
 
 STATEMENT = ["entity_id", "period_date"]
@@ -127,4 +128,22 @@ def with_typed_fields(raw: DataFrame, layout: Layout = CURRENT_LAYOUT) -> DataFr
 
 def valid_rows(raw: DataFrame, as_of: date | None = None) -> DataFrame:
     """The typed raw rows that meet all rules, each judged on its own and before any deduplication."""
-    return with_typed_fields(raw).where(meets_all(ledger_rules(as_of)))
+    typed, parsed = with_typed_fields(raw), ["period_date", "closing_balance"]
+    others = [quoted(name) for name in typed.columns if name not in parsed]
+    # A filter is pushed through a projection, and would parse every value again. A generator stops it.
+    return typed.select(*others, F.inline(F.array(F.struct(*parsed)))).where(meets_all(ledger_rules(as_of)))
+
+
+def periods_in(raw: DataFrame) -> DataFrame:
+    """The ``period_date`` of each date spelling in raw rows. Few spellings recur, so few are parsed."""
+    return with_typed_fields(raw.select("data").distinct()).select("period_date")
+
+
+def near_statements(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The ``stored`` rows that may belong to a statement of the ``arriving`` ones.
+
+    Entities are folded into 2^15 groups, so that a new quarter of all entities leaves most slots of
+    :func:`possible_matches` free to rule out the older periods.
+    """
+    entity_group = F.pmod(F.xxhash64("entity_id"), F.lit(2**15))
+    return possible_matches(stored, arriving, F.col("period_date"), entity_group)

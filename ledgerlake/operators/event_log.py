@@ -37,12 +37,14 @@ EVENT_LOG = TableSpec(
 )
 
 
-def update_events(updates: DataFrame, table_name: str = SILVER.name, source_id: int = 0) -> DataFrame:
+def update_events(
+    updates: DataFrame, table_name: str = SILVER.name, source_id: int = 0, batch_id: int = 0
+) -> DataFrame:
     """Two events per update: the table's row and rule counts, then how the update ended.
 
     ``updates`` has ``update_id``, ``ingested_at``, ``rows_read``, ``rows_published``, ``rows_dropped``,
     ``expectations`` and ``failed_rules``, which is empty unless the update failed. An event's id and
-    time come from its update, so logging the update again gives copies rather than new events.
+    time come from its update and batch, so logging a batch again gives copies rather than new events.
     """
     failed = F.col("failed_rules") != ""
     state = F.when(failed, FAILED).otherwise(COMPLETED)
@@ -57,7 +59,7 @@ def update_events(updates: DataFrame, table_name: str = SILVER.name, source_id:
         _object(table_name=F.lit(None), details=F.to_json(_object(update_progress=ending))),
     )
     return updates.select("ingested_at", "update_id", F.inline(events)).select(
-        F.xxhash64(F.lit(source_id), "update_id", "table_name", "details").alias("event_id"),
+        F.xxhash64(F.lit(source_id), F.lit(batch_id), "update_id", "table_name", "details").alias("event_id"),
         F.col("ingested_at").alias("event_time"),
         F.lit(source_id).cast("long").alias("source_id"),
         "update_id",
@@ -185,7 +187,8 @@ def update_outcomes(events: DataFrame) -> DataFrame:
     facts = with_details(events, error=(ERROR, "string"), **{name: (path, "long") for name, path in counts.items()})
     return facts.groupBy("update_id", F.col("event_time").alias("ingested_at")).agg(
         F.when(F.count("error") > 0, "failed").otherwise("published").alias("outcome"),
-        *(F.max(name).alias(name) for name in [*counts, "error"]),
+        *(F.sum(name).alias(name) for name in counts),
+        F.max("error").alias("error"),
     )
 
 

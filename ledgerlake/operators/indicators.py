@@ -4,7 +4,6 @@ Signs are kept, and a parent account counts beside its children. For totals that
 once, see :mod:`ledgerlake.operators.hierarchy`.
 """
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -15,9 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.accounts import CLASS_NAMES, EXPENSE, REVENUE, code_starts_with, margin_pct, total_where
 from ledgerlake.ledger import ARRIVAL, DROP_RULES, KEY, STATEMENT, UPDATE, period_rule, with_typed_fields
 from ledgerlake.operators.dedup import first_per_key
-from ledgerlake.operators.quality import gate_updates, meets_all
-
-log = logging.getLogger(__name__)
+from ledgerlake.operators.quality import gate_updates, meets_all, report_failures
 
 
 class RawIndicators(NamedTuple):
@@ -58,8 +55,7 @@ def indicators_from_raw(raw: DataFrame, as_of: date | None = None) -> RawIndicat
     and only then are bad rows dropped; so a bad first row blocks a later good one.
     """
     accepted, failed_updates = gate_updates(with_typed_fields(raw), [period_rule(as_of)], UPDATE)
-    if left_out := failed_updates.count():
-        log.warning("left out %d updates that break %s", left_out, period_rule().name)
+    report_failures(failed_updates)
     # The account is part of the key, so other classes can be discarded before the shuffle.
     candidates = income_rows(accepted).select(*KEY, *ARRIVAL, "closing_balance")
     kept = first_per_key(candidates, KEY, ARRIVAL).where(meets_all(DROP_RULES))

@@ -1,21 +1,25 @@
 """Inserts, upserts and replacements in stored tables.
 
-Each merge works out its changes first, stores them, and then touches only the partitions that they
-fall into. It returns the changes, and finds none if the same source is applied again.
+A merge reads and rewrites only the quarters that its source mentions, and changes nothing if the same
+source is applied again.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.parsing import MONEY
 from ledgerlake.ledger import (
     ARRIVAL,
     KEY,
+    SILVER,
     SILVER_COLUMNS,
     STATEMENT,
     ledger_rules,
+    periods_in,
     valid_rows,
     with_typed_fields,
 )
@@ -23,10 +27,23 @@ from ledgerlake.operators.dedup import first_per_key, last_per_key
 from ledgerlake.operators.indicators import income_rows, indicators
 from ledgerlake.operators.quality import meets_all
 from ledgerlake.operators.staging import durable, lookup_side
-from ledgerlake.sources.tables import Table
+from ledgerlake.sources.tables import Table, Warehouse
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
+MERGED_SILVER = replace(SILVER, columns=f"{SILVER.columns}, last_change string, previous_balance {MONEY}")
+
+
+def copy_for_merging(balances: DataFrame, warehouse: Warehouse) -> Table:
+    """Store clean balances as a silver table that the merges here can change.
+
+    Beside the silver columns it has ``last_change``, how a merge last wrote the row, and the
+    ``previous_balance`` that this replaced. Both are null for a row that no merge has changed.
+    """
+    silver = warehouse.table(MERGED_SILVER)
+    silver.replace(_marked(balances, last_change=None))
+    return silver
+
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Store ``rows`` in place of the stored rows with the same keys, which must not be null.
@@ -37,32 +54,20 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     table.replace_partitions(standing.unionByName(rows.select(*table.columns)))
 
 
-def insert_new_keys(silver: Table, raw: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Add each key's first raw row, if it is valid and the key is new; published rows never change."""
+def insert_new_keys(silver: Table, raw: DataFrame, as_of: date | None = None) -> None:
+    """Append each key's first raw row, if it is valid and the key is new; published rows never change."""
     firsts = first_per_key(with_typed_fields(raw).select(*SILVER_COLUMNS, "row_id"), KEY, ARRIVAL)
-    valid = firsts.where(meets_all(ledger_rules(as_of))).select(*SILVER_COLUMNS)
-    inserts = durable(valid.join(silver.read_near(with_typed_fields(raw)), KEY, "left_anti"))
-    silver.append(inserts)
-    return inserts
+    new = firsts.where(meets_all(ledger_rules(as_of))).join(silver.read_near(periods_in(raw)), KEY, "left_anti")
+    silver.append(_marked(new, INSERT))
 
 
-def upsert_restatements(silver: Table, raw: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Let each key's latest valid raw row stand, if the key is new or the row is a later, different amount.
-
-    Returns the rows written, with the ``previous_balance`` that each replaced; null for a new key.
-    """
+def upsert_restatements(silver: Table, raw: DataFrame, as_of: date | None = None) -> None:
+    """Let each key's latest valid raw row stand, if the key is new or the row is a later, different amount."""
     latest = last_per_key(valid_rows(raw, as_of).select(*SILVER_COLUMNS, "row_id"), KEY, ARRIVAL)
-    published = silver.read_near(with_typed_fields(raw)).selectExpr(
-        *KEY, "closing_balance AS previous_balance", "ingested_at AS published_at"
-    )
-    corrects = F.expr("ingested_at > published_at AND closing_balance <> previous_balance")
-    changes = durable(
-        latest.join(published, KEY, "left")
-        .where(F.col("published_at").isNull() | corrects)
-        .select(*SILVER_COLUMNS, "previous_balance")
-    )
-    upsert(silver, changes, KEY)
-    return changes
+    pairs = _paired(silver.read_near(periods_in(raw)), latest)
+    wins = F.expr("old IS NULL OR (new.ingested_at > old.ingested_at AND new.closing_balance <> old.closing_balance)")
+    standing = pairs.withColumn("row", F.when(wins, F.col("new")).otherwise(F.col("old")))
+    silver.replace_partitions(standing.select(*KEY, "row.*"))
 
 
 def replace_statements(silver: Table, raw: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -73,20 +78,18 @@ def replace_statements(silver: Table, raw: DataFrame, as_of: date | None = None)
     """
     valid = valid_rows(raw, as_of).select(*SILVER_COLUMNS, "row_id")
     latest = lookup_side(valid.groupBy(*STATEMENT).agg(F.max("ingested_at").alias("ingested_at")))
-    submitted = durable(first_per_key(valid.join(latest, latest.columns), KEY, ["row_id"]).drop("row_id"))
-
+    submitted = first_per_key(valid.join(latest, latest.columns), KEY, ["row_id"])
     stored = silver.read_near(latest)
-    old = stored.join(latest, STATEMENT, "left_semi").selectExpr(*KEY, "closing_balance AS old_balance")
-    new = submitted.selectExpr(*KEY, "closing_balance AS new_balance")
-    old_balance, new_balance = F.col("old_balance"), F.col("new_balance")
-    change_type = F.when(old_balance.isNull(), INSERT).when(new_balance.isNull(), DELETE).otherwise(UPDATE)
-    changes = durable(
-        old.join(new, KEY, "full")
-        .where(~old_balance.eqNullSafe(new_balance))
-        .select(*KEY, change_type.alias("change_type"), old_balance, new_balance)
+    pairs = durable(_paired(stored.join(latest, STATEMENT, "left_semi"), submitted))
+
+    replacements = pairs.where("new IS NOT NULL").select(*KEY, "new.*")
+    silver.replace_partitions(stored.join(latest, STATEMENT, "left_anti").unionByName(replacements))
+    return pairs.where("old.closing_balance IS DISTINCT FROM new.closing_balance").select(
+        *KEY,
+        F.coalesce("new.last_change", F.lit(DELETE)).alias("change_type"),
+        F.col("old.closing_balance").alias("old_balance"),
+        F.col("new.closing_balance").alias("new_balance"),
     )
-    silver.replace_partitions(stored.join(latest, STATEMENT, "left_anti").unionByName(submitted))
-    return changes
 
 
 def refresh_gold(gold: Table, balances: DataFrame) -> None:
@@ -113,3 +116,22 @@ def refresh_touched_gold(gold: Table, balances: DataFrame, increment: DataFrame)
     )
     upsert(gold, changes, STATEMENT)
     return changes
+
+
+def _marked(rows: DataFrame, last_change: str | None) -> DataFrame:
+    marks = {"last_change": F.lit(last_change).cast("string"), "previous_balance": F.lit(None).cast(MONEY)}
+    return rows.select(*SILVER_COLUMNS).withColumns(marks)
+
+
+def _paired(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each key with its ``old`` row and the ``new`` one as it would be stored; either may be null."""
+    values = F.struct(*(name for name in stored.columns if name not in KEY))
+    old, new = F.col("old"), F.col("new")
+    same_amount = new["closing_balance"] == old["closing_balance"]
+    last_change = F.when(old.isNull(), INSERT).when(same_amount, old["last_change"]).otherwise(UPDATE)
+    previous_balance = F.when(same_amount, old["previous_balance"]).otherwise(old["closing_balance"])
+    return (
+        stored.select(*KEY, values.alias("old"))
+        .join(_marked(offered, last_change=None).select(*KEY, values.alias("new")), KEY, "full")
+        .withColumn("new", new.withField("last_change", last_change).withField("previous_balance", previous_balance))
+    )

@@ -1,12 +1,13 @@
 """Named quality rules that drop a row or fail a whole update, and the counts that they leave."""
 
+import logging
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.staging import lookup_side
@@ -14,6 +15,10 @@ from ledgerlake.operators.staging import lookup_side
 DROP, FAIL = "drop", "fail"
 EXPECTATIONS = "array<struct<name: string, action: string, passed: bigint, failed: bigint>>"
 
+_FAILURES_NAMED = 20
+
+log = logging.getLogger(__name__)
+
 
 class QualityError(RuntimeError):
     """Rows broke a rule whose action is to fail."""
@@ -94,6 +99,16 @@ def update_verdicts(rows: DataFrame, rules: Sequence[Rule], update: Sequence[str
     )
 
 
+def report_failures(failed_updates: DataFrame) -> bool:
+    """Warn of the failed ones among :func:`update_verdicts`, naming the first few; tell if there are any."""
+    first = failed_updates.orderBy(*failed_updates.columns).take(_FAILURES_NAMED + 1)
+    for update in first[:_FAILURES_NAMED]:
+        log.warning("update %s is left out: %s", update[0], _failure(update))
+    if len(first) > _FAILURES_NAMED:
+        log.warning("more than these %d updates are left out", _FAILURES_NAMED)
+    return bool(first)
+
+
 def gate_updates(rows: DataFrame, rules: Sequence[Rule], update: Sequence[str]) -> Gated:
     """Set aside every update in which even one row breaks a rule whose action is to fail."""
     failed = lookup_side(update_verdicts(rows, rules, update).where(F.col("violations") > 0))
@@ -107,5 +122,9 @@ def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     verdict = update_verdicts(rows, rules, update=()).first()
     if verdict.violations:
-        raise QualityError(f"{verdict.violations} of {verdict.row_count} rows break {verdict.failed_rules}")
+        raise QualityError(_failure(verdict))
     return rows.where(meets_all(with_action(rules, DROP)))
+
+
+def _failure(verdict: Row) -> str:
+    return f"{verdict.violations} of {verdict.row_count} rows break {verdict.failed_rules}"

@@ -13,6 +13,9 @@ from ledgerlake.ledger import (
     BRONZE,
     DROP_RULES,
     KEY,
+    RAW_TEXT_COLUMNS,
+    SILVER,
+    SILVER_COLUMNS,
     UPDATE,
     ledger_rules,
     period_rule,
@@ -21,23 +24,25 @@ from ledgerlake.ledger import (
 from ledgerlake.operators.dedup import first_per_key
 from ledgerlake.operators.event_log import update_events
 from ledgerlake.operators.quality import broken_rules, expectations, gate_updates, meets_all, update_verdicts
-from ledgerlake.operators.staging import durable, lookup_side
-from ledgerlake.sources.tables import Table, TableSpec
+from ledgerlake.operators.staging import lookup_side
+from ledgerlake.sources.tables import SplitTables, Table, TableSpec, Warehouse
 
 GATED_RAW = replace(BRONZE, name="bronze_gated", comment="Raw rows of the updates that passed.", protected=False)
 
+KEPT_ROWS = replace(SILVER, partition=None, batched=True)
+
 RAW_QUARANTINE = TableSpec(
     "raw_quarantine",
     layer="silver",
     comment="First rows that broke a drop rule, as they were delivered, for repair.",
     columns=f"{BRONZE.columns}, broken_rules string",
+    batched=True,
 )
 
 
-def survivors(raw: DataFrame, *columns: str) -> DataFrame:
-    """The first typed row of each key, with its amount, its place in arrival order and other ``columns``."""
-    wanted = dict.fromkeys([*KEY, *ARRIVAL, "closing_balance", *columns])
-    return first_per_key(with_typed_fields(raw).select(*wanted), KEY, ARRIVAL)
+def survivors(raw: DataFrame) -> DataFrame:
+    """The first typed row of each key, with its amount and its place in arrival order."""
+    return first_per_key(with_typed_fields(raw).select(*KEY, *ARRIVAL, "closing_balance"), KEY, ARRIVAL)
 
 
 def copies_per_key(raw: DataFrame) -> DataFrame:
@@ -88,12 +93,16 @@ def gate_on_period(raw: DataFrame, passed: Table, as_of: date | None = None) ->
     return update_verdicts(dated, [rule], UPDATE).withColumn("outcome", outcome).join(evidence, UPDATE, "left")
 
 
-def split_by_drop_rules(raw: DataFrame, kept: Table, quarantine: Table) -> None:
-    """Store each key's first row either in ``kept``, typed, or in ``quarantine``, raw and with reasons."""
-    firsts = durable(survivors(raw, *raw.columns))
-    judged = firsts.withColumns({"account_name": F.col("descricao"), "broken_rules": broken_rules(DROP_RULES)})
-    kept.replace(judged.where(F.col("broken_rules") == ""))
-    quarantine.replace(judged.where(F.col("broken_rules") != ""))
+def split_by_drop_rules(raw: DataFrame, warehouse: Warehouse) -> SplitTables:
+    """Store each key's first row either typed, if it is kept, or raw and with its reasons in a quarantine."""
+    # Only bad rows carry their raw text through the shuffle.
+    reasons = broken_rules(DROP_RULES).alias("broken_rules")
+    evidence = F.when(~meets_all(DROP_RULES), F.struct(*RAW_TEXT_COLUMNS, reasons))
+    rows = with_typed_fields(raw).select(*SILVER_COLUMNS, "row_id", evidence.alias("evidence"))
+    firsts = first_per_key(rows, KEY, ARRIVAL).select("*", "evidence.*")
+    tables = SplitTables(warehouse, KEPT_ROWS, RAW_QUARANTINE)
+    tables.write_batch(firsts, F.col("evidence").isNull(), batch_id=0)
+    return tables
 
 
 def shadowed_rows(raw: DataFrame, as_of: date | None = None) -> DataFrame:

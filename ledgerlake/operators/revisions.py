@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.accounts import EXPENSE, REVENUE, TOTAL, code_starts_with, total_where
 from ledgerlake.functions.periods import quarter_label
-from ledgerlake.ledger import ARRIVAL, BY_QUARTER, KEY, STATEMENT, UPDATE, valid_rows, with_typed_fields
+from ledgerlake.ledger import ARRIVAL, KEY, STATEMENT, UPDATE, valid_rows, with_typed_fields
 from ledgerlake.operators.dedup import first_per_key
 from ledgerlake.operators.indicators import income_rows, income_totals
 from ledgerlake.sources.tables import TableSpec
@@ -18,7 +18,6 @@ BALANCE_HISTORY = TableSpec(
     comment="Every amount that a balance has had, with the time span in which it stood.",
     columns="entity_id string, period_date date, account_code string, version_no int, "
     "closing_balance decimal(18,2), source_file string, valid_from timestamp_ntz, valid_to timestamp_ntz",
-    partition=BY_QUARTER,
 )
 
 

@@ -1,4 +1,4 @@
-"""Intermediate results that are used more than once, or whose size decides how they are joined."""
+"""Intermediate results: storing those used more than once, and keeping large tables from being shuffled."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ BROADCAST_LIMIT_SETTING = "spark.ledgerlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _BYTES_PER_FIELD = 16
+_SLOTS = 2**20
 
 
 def durable(rows: DataFrame) -> DataFrame:
@@ -31,6 +32,26 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= limit else stored.hint("merge")
 
 
+def possible_matches(stored: DataFrame, arriving: DataFrame, *traits: Column) -> DataFrame:
+    """The ``stored`` rows whose ``traits`` some ``arriving`` row shares, and perhaps more, with no shuffle.
+
+    Traits are hashed into 2^20 slots, and the slots in use are broadcast: at most a million integers,
+    however many rows arrive. The more are in use, the fewer rows are ruled out.
+    """
+    slot = F.pmod(F.hash(*traits), F.lit(_SLOTS))
+    in_use = arriving.select(slot.alias("_slot")).distinct()
+    return stored.join(F.broadcast(in_use), slot == F.col("_slot"), "left_semi")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share among all cores a scan that has fewer splits than there are cores; leave any other as it is.
+
+    This pays for rows that are cheap to move and costly to work on, such as compressed files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, BooleanType | DatetimeType | NumericType):
         return F.lit(_BYTES_PER_FIELD)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgerlake.ledger import ALL_YEARS_LAYOUT, RAW_KEY, RAW_TEXT_COLUMNS, Layout
 from ledgerlake.operators.file_audit import audit_files, normalize_layouts, redeliveries
 from ledgerlake.operators.layout_inference import infer_layouts
-from ledgerlake.plans.inputs import AS_OF, deliveries, read
+from ledgerlake.operators.staging import spread
+from ledgerlake.plans.inputs import AS_OF, read, split_at
 from ledgerlake.sources.delimited import read_folder
 from ledgerlake.sources.landing import deliver
 from ledgerlake.sources.storage import scratch_folder
@@ -29,35 +30,43 @@ def csv_scan(spark: SparkSession, data_dir: str, landing_root: str | None = None
     return read_folder(spark, landing_root, RAW_TEXT_COLUMNS)
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
-    """Land the files as they arrived and ingest them into bronze; give the ledger columns of its rows."""
-    rows = _ingested(spark, data_dir, landing_root).read(RAW_TEXT_COLUMNS)
+def bronze_ingest(
+    spark: SparkSession, data_dir: str, landing_root: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Land the files and ingest the new ones into bronze; give the ledger columns of all its rows."""
+    rows = _ingested(spark, data_dir, landing_root, warehouse).read(RAW_TEXT_COLUMNS)
     return rows.select(F.col("_source_file").alias("source_file"), *RAW_TEXT_COLUMNS)
 
 
-def schema_evolution(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
-    """Ingest the files, and tell for each column that bronze gained when it came and how full it is."""
-    return _ingested(spark, data_dir, landing_root).column_history()
+def schema_evolution(
+    spark: SparkSession, data_dir: str, landing_root: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Ingest the new files, and tell for each column that bronze gained when it came and how full it is."""
+    return _ingested(spark, data_dir, landing_root, warehouse).column_history()
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
-    """Ingest the files, run once more with nothing new, and count the files and rows that each run added."""
-    bronze = _ingested(spark, data_dir, landing_root)
-    bronze.ingest()
+def incremental_ingest(spark: SparkSession, data_dir: str, first_run: datetime = datetime(2024, 7, 1)) -> DataFrame:
+    """Ingest what had arrived by ``first_run``, then the rest; count the files and rows that each run added."""
+    bronze = LandingBronze(Warehouse.scratch(spark))
+    for files in split_at(read(spark, data_dir, "landing_files"), "arrived_at", first_run):
+        deliver(files, bronze.landing_root)
+        bronze.ingest()
     batches = bronze.table.scan().groupBy(BATCH_ID)
     return batches.agg(F.count_distinct("_source_file").alias("file_count"), F.count("*").alias("row_count"))
 
 
-def lineage_columns(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
-    """Ingest the files, and trace each raw key to the delivery and line that it came from."""
-    rows = _ingested(spark, data_dir, landing_root).read(RAW_KEY)
+def lineage_columns(
+    spark: SparkSession, data_dir: str, landing_root: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Ingest the new files, and trace each raw key to the delivery and line that it came from."""
+    rows = _ingested(spark, data_dir, landing_root, warehouse).read(RAW_KEY)
     lineage = ("source_file", "line_no", "file_id", "arrived_at")
     return rows.select(*(F.col(f"_{name}").alias(name) for name in lineage), *RAW_KEY)
 
 
 def ingest_clock(spark: SparkSession, data_dir: str, now: datetime = datetime.combine(AS_OF, time())) -> DataFrame:
     """Ingest all files at the time ``now``, and give each file's stamp and the days that it had waited."""
-    bronze = LandingBronze(Warehouse.scratch(spark), scratch_folder(spark), clock=lambda: now)
+    bronze = LandingBronze(Warehouse.scratch(spark), clock=lambda: now)
     deliver(read(spark, data_dir, "landing_files"), bronze.landing_root)
     bronze.ingest()
     stamps = bronze.table.read().selectExpr(
@@ -70,12 +79,12 @@ def ingest_clock(spark: SparkSession, data_dir: str, now: datetime = datetime.co
 
 def layout_normalize(spark: SparkSession, data_dir: str, layout: Layout = ALL_YEARS_LAYOUT) -> DataFrame:
     """The lines of all files, old layouts included, in one typed schema."""
-    return normalize_layouts(read(spark, data_dir, "landing_files"), layout)
+    return normalize_layouts(spread(read(spark, data_dir, "landing_files")), layout)
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file's encoding, header and line widths before it is ingested."""
-    return audit_files(read(spark, data_dir, "landing_files"))
+    return audit_files(spread(read(spark, data_dir, "landing_files")))
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +94,13 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose from its values the ledger field and format of each column of each file."""
-    return infer_layouts(read(spark, data_dir, "landing_files"))
+    return infer_layouts(spread(read(spark, data_dir, "landing_files")))
 
 
-def _ingested(spark: SparkSession, data_dir: str, landing_root: str | None) -> LandingBronze:
-    bronze = LandingBronze(Warehouse.scratch(spark), landing_root or scratch_folder(spark))
-    for files in deliveries(read(spark, data_dir, "landing_files"), "arrived_at"):
-        deliver(files, bronze.landing_root)
-        bronze.ingest()
+def _ingested(
+    spark: SparkSession, data_dir: str, landing_root: str | None, warehouse: Warehouse | None
+) -> LandingBronze:
+    bronze = LandingBronze(warehouse or Warehouse.scratch(spark), landing_root)
+    deliver(read(spark, data_dir, "landing_files"), bronze.landing_root)
+    bronze.ingest()
     return bronze

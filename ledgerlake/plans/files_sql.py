@@ -55,10 +55,11 @@ INGEST_CLOCK = f"""
 """
 
 INCREMENTAL_INGEST = f"""
-    WITH span AS (SELECT min(epoch_us(arrived_at)) AS first, max(epoch_us(arrived_at)) AS last FROM landing_files)
-    SELECT (epoch_us(arrived_at) > (SELECT (first + last) // 2 FROM span))::BIGINT AS batch_id,
-        count(DISTINCT source_file) AS file_count, count(*) AS row_count
-    FROM {BRONZE_ROWS} GROUP BY 1
+    WITH runs AS (
+        SELECT file_id, dense_rank() OVER (ORDER BY arrived_at >= '2024-07-01') - 1 AS batch_id
+        FROM {_FIRST_DELIVERIES})
+    SELECT batch_id, count(DISTINCT source_file) AS file_count, count(*) AS row_count
+    FROM {BRONZE_ROWS} JOIN runs USING (file_id) GROUP BY batch_id
 """
 
 SCHEMA_EVOLUTION = f"""

@@ -1,50 +1,33 @@
-"""The jobs' input tables, read whole or replayed as they once arrived."""
+"""The jobs' input tables, each stored in one folder as ``<name>.parquet``, a file or a folder of files."""
 
-from collections.abc import Iterator
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import time_literal
-from ledgerlake.sources.storage import scratch_folder
-from ledgerlake.sources.tables import NEVER_FORGET_FILES, TableSpec, Warehouse
+from ledgerlake.sources.tables import stream_parquet
 
 # The day that stands for today in these jobs, so that their results don't change with the calendar.
 AS_OF = date(2025, 12, 31)
 
 
+def location(data_dir: str, name: str) -> str:
+    """Where a table is stored."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<name>.parquet``, a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The whole table."""
+    return spark.read.parquet(location(data_dir, name))
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream of its files. A stream accepts a single file only through a pattern."""
-    reader = spark.readStream.schema(read(spark, data_dir, name).schema).options(**NEVER_FORGET_FILES)
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    """The table as a stream of its files, read where they lie."""
+    return stream_parquet(spark, location(data_dir, name))
 
 
-def deliveries(rows: DataFrame, arrival: str, stop: datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """Cut a table in two by its ``arrival`` column, at ``stop`` or else halfway. No update is divided.
-
-    A load that is run after each part has to carry its progress and state over a restart.
-    """
-    early = F.col(arrival) < time_literal(stop) if stop else F.col(arrival) <= _halfway(rows, arrival)
+def split_at(rows: DataFrame, arrival: str, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``arrival`` time is before ``moment``, and the others. No update is divided."""
+    early = F.col(arrival) < time_literal(moment)
     return rows.where(early), rows.where(~early)
-
-
-def replayed(rows: DataFrame, arrival: str) -> Iterator[DataFrame]:
-    """Store the :func:`deliveries` one after the other, giving the stream of all stored rows after each."""
-    spark = rows.sparkSession
-    spec = TableSpec("arrivals", layer="landing", comment="Replayed rows.", columns=rows.schema.toDDL())
-    arrivals = Warehouse(spark, scratch_folder(spark), database=None).table(spec)
-    for delivery in deliveries(rows, arrival):
-        arrivals.append(delivery)
-        yield arrivals.stream()
-
-
-def _halfway(rows: DataFrame, arrival: str) -> Column:
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    middle = None if first is None else first + (last - first) // 2
-    return time_literal(middle) if isinstance(middle, datetime) else F.lit(middle)

@@ -1,4 +1,8 @@
-"""Jobs that take statements through the layers, in one batch or incrementally."""
+"""Jobs that take statements through the layers, in one batch or incrementally.
+
+An incremental job that is called again with the same ``warehouse`` carries on from its saved progress,
+and reads only the files that its input has gained since.
+"""
 
 from datetime import date, datetime
 
@@ -7,23 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.lakehouse import Lakehouse
-from ledgerlake.ledger import ARRIVAL, GOLD, RAW_KEY, UPDATE, ledger_rules
+from ledgerlake.ledger import GOLD, SILVER_COLUMNS, UPDATE, ledger_rules
 from ledgerlake.operators.event_log import rule_rows
 from ledgerlake.operators.indicators import indicators_from_raw
 from ledgerlake.operators.merge import refresh_gold
 from ledgerlake.operators.ordering import with_total_before
 from ledgerlake.operators.quality import DROP
-from ledgerlake.plans.inputs import AS_OF, deliveries, read, read_stream, replayed
+from ledgerlake.plans.inputs import AS_OF, location, read, read_stream, split_at
 from ledgerlake.sources.landing import deliver
-from ledgerlake.sources.storage import scratch_folder
 from ledgerlake.sources.tables import Warehouse
 from ledgerlake.streaming.bronze import ArchiveBronze, LandingBronze, RowBronze
 from ledgerlake.streaming.first_seen import deduplicate_ledger, report_ignored_corrections
 from ledgerlake.streaming.gold import maintain_indicators
 from ledgerlake.streaming.silver import SilverLoad
 
-_KEYED_AMOUNTS = [*RAW_KEY, "vl_saldo_final", *ARRIVAL]
-
 
 class PlannedInterruption(Exception):
     """Stops a load on purpose, to rehearse its recovery."""
@@ -41,14 +42,18 @@ def gold_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     return gold.read()
 
 
-def silver_update(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
-    """Stream the raw updates into silver, oldest first and over a restart, and give the silver table."""
-    return _loaded_silver(spark, data_dir, as_of).table.read()
+def silver_update(
+    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream the new raw updates into silver, typed, deduplicated and checked; give the silver table."""
+    return _loaded_silver(spark, data_dir, as_of, warehouse).table.read().select(*SILVER_COLUMNS)
 
 
-def silver_rule_log(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
-    """Stream the raw updates into silver, and give the counts that the load logged per update and rule."""
-    logged = rule_rows(_loaded_silver(spark, data_dir, as_of).events.read())
+def silver_rule_log(
+    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream the new raw updates into silver, and give the counts logged so far per update and rule."""
+    logged = rule_rows(_loaded_silver(spark, data_dir, as_of, warehouse).events.read())
     return logged.selectExpr("event_time AS ingested_at", "rule_name", "rule_action", "passed", "failed")
 
 
@@ -59,12 +64,9 @@ def triggered_update(
     landing_root: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Land the files and take all that are available through the three layers; give the gold table.
-
-    Called again with the same ``landing_root`` and ``warehouse``, it takes only the files that are new.
-    """
+    """Land the files and take all that are new through the three layers; give the gold table."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    bronze = LandingBronze(warehouse, landing_root or scratch_folder(spark))
+    bronze = LandingBronze(warehouse, landing_root)
     deliver(read(spark, data_dir, "landing_files"), bronze.landing_root)
     lakehouse = Lakehouse(warehouse, bronze, ledger_rules(as_of))
     lakehouse.update()
@@ -89,18 +91,18 @@ def refused_archives(
 def checkpoint_resume(
     spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, stop: datetime = datetime(2023, 1, 1)
 ) -> DataFrame:
-    """Rehearse recovery: stop the silver load, crash it after its next writes, and let it resume.
+    """Rehearse recovery: stop the silver load, crash it after its next rows are written, and let it resume.
 
     One row per update, with what the log says it read and what the silver table holds of it. The
     figures are those of an undisturbed load.
     """
     warehouse = Warehouse.scratch(spark)
     bronze, silver = RowBronze(warehouse), SilverLoad(warehouse, ledger_rules(as_of))
-    before_stop, after_stop = deliveries(read(spark, data_dir, "ledger_raw"), "ingested_at", stop)
+    before_stop, after_stop = split_at(read(spark, data_dir, "ledger_raw"), "ingested_at", stop)
     bronze.table.append(before_stop)
     silver.run(bronze)
     bronze.table.append(after_stop)
-    _crash_before_commit(silver, bronze)
+    _crash_after_rows(silver, bronze)
     silver.run(bronze)
 
     held = silver.table.read().groupBy(*UPDATE)
@@ -110,60 +112,48 @@ def checkpoint_resume(
     return totalled.withColumn("silver_rows", F.col("silver_rows") + F.col("rows_published"))
 
 
-def rebuild_from_raw(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
-    """Recover the rows of failed updates: let a bad date cost only its row, and rebuild from bronze.
+def rebuild_from_raw(
+    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Recover the rows of failed updates: let a bad date cost only its row, and rebuild silver and gold.
 
-    The earlier updates are first loaded under the usual rules. Gives the rebuilt gold table.
+    Whatever the two tables held before is replaced, and the raw table is only read. Gives the gold table.
     """
-    warehouse = Warehouse.scratch(spark)
-    bronze = RowBronze(warehouse)
-    earlier, later = deliveries(read(spark, data_dir, "ledger_raw"), "ingested_at")
-    bronze.table.append(earlier)
-    Lakehouse(warehouse, bronze, ledger_rules(as_of)).update()
-    bronze.table.append(later)
-
-    lenient = Lakehouse(warehouse, bronze, ledger_rules(as_of, bad_periods=DROP))
-    lenient.rebuild()
-    return lenient.gold.read()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    bronze = RowBronze(warehouse, location(data_dir, "ledger_raw"))
+    lakehouse = Lakehouse(warehouse, bronze, ledger_rules(as_of, bad_periods=DROP))
+    lakehouse.rebuild()
+    return lakehouse.gold.read()
 
 
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw updates over a restart, keeping the first row of each key; give the rows kept."""
-    warehouse = Warehouse.scratch(spark)
-    for stream in replayed(read(spark, data_dir, "ledger_raw").select(*_KEYED_AMOUNTS), "ingested_at"):
-        table = deduplicate_ledger(stream, warehouse)
-    return table.read()
+def stream_dedup(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stream the new raw updates, appending the first row of each unseen key; give all rows kept."""
+    raw = read_stream(spark, data_dir, "ledger_raw")
+    return deduplicate_ledger(raw, warehouse or Warehouse.scratch(spark)).read()
 
 
-def stream_ignored_corrections(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
-    """Stream the raw updates over a restart, and give the corrected amounts that silver would discard."""
-    warehouse = Warehouse.scratch(spark)
-    for stream in replayed(read(spark, data_dir, "ledger_raw").select(*_KEYED_AMOUNTS), "ingested_at"):
-        findings = report_ignored_corrections(stream, warehouse, as_of)
-    return findings.read()
+def stream_ignored_corrections(
+    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream the new raw updates, and give all corrected amounts so far that silver would discard."""
+    raw = read_stream(spark, data_dir, "ledger_raw")
+    return report_ignored_corrections(raw, warehouse or Warehouse.scratch(spark), as_of).read()
 
 
-def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the clean balances over a restart into running totals, and give the gold table they keep."""
-    warehouse = Warehouse.scratch(spark)
-    balances = read(spark, data_dir, "ledger_balances").drop("account_name", "source_file")
-    for stream in replayed(balances, "ingested_at"):
-        gold = maintain_indicators(stream, warehouse)
-    return gold.read()
+def stream_indicators(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stream the new clean balances into running totals, and give the gold table that they keep current."""
+    balances = read_stream(spark, data_dir, "ledger_balances")
+    return maintain_indicators(balances, warehouse or Warehouse.scratch(spark)).read()
 
 
-def _loaded_silver(spark: SparkSession, data_dir: str, as_of: date | None) -> SilverLoad:
-    warehouse = Warehouse.scratch(spark)
-    bronze, silver = RowBronze(warehouse), SilverLoad(warehouse, ledger_rules(as_of))
-    for updates in deliveries(read(spark, data_dir, "ledger_raw"), "ingested_at"):
-        bronze.table.append(updates)
-        silver.run(bronze)
+def _loaded_silver(spark: SparkSession, data_dir: str, as_of: date | None, warehouse: Warehouse | None) -> SilverLoad:
+    warehouse = warehouse or Warehouse.scratch(spark)
+    silver = SilverLoad(warehouse, ledger_rules(as_of))
+    silver.run(RowBronze(warehouse, location(data_dir, "ledger_raw")))
     return silver
 
 
-def _loaded_archives(
-    spark: SparkSession, data_dir: str, as_of: date | None, warehouse: Warehouse | None
-) -> Lakehouse:
+def _loaded_archives(spark: SparkSession, data_dir: str, as_of: date | None, warehouse: Warehouse | None) -> Lakehouse:
     warehouse = warehouse or Warehouse.scratch(spark)
     bronze = ArchiveBronze(warehouse, read_stream(spark, data_dir, "quarter_archives"))
     lakehouse = Lakehouse(warehouse, bronze, ledger_rules(as_of))
@@ -171,12 +161,12 @@ def _loaded_archives(
     return lakehouse
 
 
-def _crash_before_commit(silver: SilverLoad, bronze: RowBronze) -> None:
+def _crash_after_rows(silver: SilverLoad, bronze: RowBronze) -> None:
     def interrupt(batch_id: int) -> None:
         raise PlannedInterruption(f"batch {batch_id} is written but not recorded as done")
 
     try:
-        silver.run(bronze, before_commit=interrupt)
+        silver.run(bronze, after_rows=interrupt)
     except StreamingQueryException as error:
         if PlannedInterruption.__name__ not in str(error):
             raise

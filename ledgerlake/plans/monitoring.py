@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.ledger import SILVER
 from ledgerlake.operators import event_log
-from ledgerlake.plans.inputs import read, replayed
+from ledgerlake.plans.inputs import read, read_stream
 from ledgerlake.sources.tables import Warehouse
 from ledgerlake.streaming.alerts import QualityAlerts
 
@@ -34,11 +34,12 @@ def update_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_log.outages(read(spark, data_dir, "run_events"))
 
 
-def stream_quality_alerts(spark: SparkSession, data_dir: str, table_name: str = SILVER.name) -> DataFrame:
-    """Stream the log in stored order and over a restart, keeping the alert table current; give the alerts."""
-    alerts = QualityAlerts(Warehouse.scratch(spark), table_name)
-    for stream in replayed(read(spark, data_dir, "run_events"), "event_id"):
-        alerts.run(stream)
+def stream_quality_alerts(
+    spark: SparkSession, data_dir: str, table_name: str = SILVER.name, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream the log's new events, keeping the alert table current; give the alerts that stand."""
+    alerts = QualityAlerts(warehouse or Warehouse.scratch(spark), table_name)
+    alerts.run(read_stream(spark, data_dir, "run_events"))
     return alerts.active()
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.ledger import RAW_KEY, SILVER, SILVER_COLUMNS, UPDATE, with_typed_fields
+from ledgerlake.ledger import RAW_KEY, SILVER_COLUMNS, UPDATE, with_typed_fields
 from ledgerlake.operators import raw_audit
 from ledgerlake.operators.event_log import EVENT_LOG, rule_entries
 from ledgerlake.operators.file_groups import file_groups
@@ -42,10 +42,8 @@ def expect_fail(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF)
 
 def expect_drop_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store good and bad first rows in separate tables; give the bad ones, raw, with the rules they broke."""
-    warehouse = Warehouse.scratch(spark)
-    quarantine = warehouse.table(raw_audit.RAW_QUARANTINE)
-    raw_audit.split_by_drop_rules(read(spark, data_dir, "ledger_raw"), warehouse.table(SILVER), quarantine)
-    return quarantine.read().select("row_id", *RAW_KEY, "vl_saldo_final", "source_file", "broken_rules")
+    tables = raw_audit.split_by_drop_rules(read(spark, data_dir, "ledger_raw"), Warehouse.scratch(spark))
+    return tables.others.read().select("row_id", *RAW_KEY, "vl_saldo_final", "source_file", "broken_rules")
 
 
 def custom_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.ledger import GOLD, KEY, SILVER, UPDATE
+from ledgerlake.ledger import GOLD, KEY, UPDATE
 from ledgerlake.operators import merge
 from ledgerlake.operators.changes import SILVER_BY_COMMIT, read_changes
 from ledgerlake.operators.revisions import (
@@ -15,8 +15,8 @@ from ledgerlake.operators.revisions import (
     correction_impact,
     vintages,
 )
-from ledgerlake.plans.inputs import AS_OF, deliveries, read
-from ledgerlake.sources.tables import Table, TableSpec, Warehouse
+from ledgerlake.plans.inputs import AS_OF, read, split_at
+from ledgerlake.sources.tables import Table, Warehouse
 
 _STANDING_ROW = [*KEY, "closing_balance", "source_file", "ingested_at"]
 
@@ -28,33 +28,31 @@ def change_feed(
     until: datetime | int | None = datetime(2019, 1, 1),
 ) -> DataFrame:
     """Store silver commit by commit, and read back the rows added in a range of times or versions."""
-    silver = _stored_balances(spark, data_dir, SILVER_BY_COMMIT)
+    silver = Warehouse.scratch(spark).table(SILVER_BY_COMMIT)
+    silver.append(read(spark, data_dir, "ledger_balances"))
     return read_changes(silver, silver.scan().select(*UPDATE), since, until)
 
 
 def silver_insert_merge(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
     """Add the raw rows' new keys to a copy of silver; give the merged table, with each row's origin."""
-    silver = _stored_balances(spark, data_dir)
-    # A table's files are listed when it is read, so this stays the table as it was before the merge.
-    existing = silver.read()
-    inserted = merge.insert_new_keys(silver, read(spark, data_dir, "ledger_raw"), as_of)
-    return existing.select(*_STANDING_ROW, F.lit("existing").alias("origin")).union(
-        inserted.select(*_STANDING_ROW, F.lit("inserted"))
-    )
+    silver = _copy_of_silver(spark, data_dir)
+    merge.insert_new_keys(silver, read(spark, data_dir, "ledger_raw"), as_of)
+    origin = F.when(F.col("last_change") == merge.INSERT, "inserted").otherwise("existing")
+    return silver.read().select(*_STANDING_ROW, origin.alias("origin"))
 
 
 def restatement_upsert(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
     """Upsert the latest valid amounts into a copy of silver; give the table, with what befell each row."""
-    silver = _stored_balances(spark, data_dir)
-    changes = merge.upsert_restatements(silver, read(spark, data_dir, "ledger_raw"), as_of)
-    outcome = F.when(F.col("previous_balance").isNull(), "inserted").otherwise("updated")
-    outcomes = changes.select(*KEY, outcome.alias("outcome"), "previous_balance")
-    return silver.read().select(*_STANDING_ROW).join(outcomes, KEY, "left").fillna({"outcome": "unchanged"})
+    silver = _copy_of_silver(spark, data_dir)
+    merge.upsert_restatements(silver, read(spark, data_dir, "ledger_raw"), as_of)
+    change = F.col("last_change")
+    outcome = F.when(change == merge.INSERT, "inserted").when(change == merge.UPDATE, "updated").otherwise("unchanged")
+    return silver.read().select(*_STANDING_ROW, outcome.alias("outcome"), "previous_balance")
 
 
 def statement_replace(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
     """Replace resubmitted statements whole in a copy of silver; give the inserts, updates and deletes."""
-    return merge.replace_statements(_stored_balances(spark, data_dir), read(spark, data_dir, "ledger_raw"), as_of)
+    return merge.replace_statements(_copy_of_silver(spark, data_dir), read(spark, data_dir, "ledger_raw"), as_of)
 
 
 def gold_incremental_refresh(
@@ -62,7 +60,7 @@ def gold_incremental_refresh(
 ) -> DataFrame:
     """Build gold as it stood at ``last_refresh``, then upsert what later rows touch; give those rows."""
     balances = read(spark, data_dir, "ledger_balances")
-    earlier, increment = deliveries(balances, "ingested_at", last_refresh)
+    earlier, increment = split_at(balances, "ingested_at", last_refresh)
     gold = Warehouse.scratch(spark).table(GOLD)
     merge.refresh_gold(gold, earlier)
     return merge.refresh_touched_gold(gold, balances, increment)
@@ -90,7 +88,5 @@ def late_arrival_report(spark: SparkSession, data_dir: str, as_of: date | None =
     return arrival_lags(read(spark, data_dir, "ledger_raw"), as_of)
 
 
-def _stored_balances(spark: SparkSession, data_dir: str, spec: TableSpec = SILVER) -> Table:
-    silver = Warehouse.scratch(spark).table(spec)
-    silver.append(read(spark, data_dir, "ledger_balances"))
-    return silver
+def _copy_of_silver(spark: SparkSession, data_dir: str) -> Table:
+    return merge.copy_for_merging(read(spark, data_dir, "ledger_balances"), Warehouse.scratch(spark))

@@ -1,7 +1,7 @@
 """Single steps of the load, each run on its own, for finding where a surprising number comes from."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from ledgerlake.operators.indicators import income_rows, income_totals, indicato
 from ledgerlake.operators.merge import refresh_gold
 from ledgerlake.operators.quality import enforce, rule_metrics
 from ledgerlake.operators.raw_audit import survivors
-from ledgerlake.plans.inputs import AS_OF, deliveries, read, replayed
+from ledgerlake.plans.inputs import AS_OF, read, read_stream, split_at
 from ledgerlake.sources.tables import TableSpec, Warehouse
 from ledgerlake.streaming.runner import run_available
 
@@ -133,22 +133,20 @@ def statement_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream a growing raw table over a restart, and give the rows of each update that the stream saw."""
+    """Stream the raw table, and count the rows of each update that the stream saw."""
     seen = Warehouse.scratch(spark).table(ROWS_READ)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         seen.write_batch(batch.groupBy(*UPDATE).agg(F.count("*").alias("row_count")), batch_id)
 
-    for stream in replayed(read(spark, data_dir, "ledger_raw"), "ingested_at"):
-        run_available(stream.select(*UPDATE), seen.progress, count)
+    run_available(read_stream(spark, data_dir, "ledger_raw").select(*UPDATE), seen.progress, count)
     return seen.read()
 
 
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the clean balances into a named table over a restart, and read that table by its name."""
-    silver = Warehouse.scratch(spark).table(replace(SILVER, batched=True))
-    for stream in replayed(read(spark, data_dir, "ledger_balances"), "ingested_at"):
-        run_available(stream, silver.progress, silver.write_batch)
+    """Stream the clean balances into a named table, and read that table by its name."""
+    silver = Warehouse.scratch(spark).table(replace(SILVER, partition=None, batched=True))
+    run_available(read_stream(spark, data_dir, "ledger_balances"), silver.progress, silver.write_batch)
     return spark.table(silver.name).select(*silver.columns)
 
 
@@ -159,11 +157,11 @@ def table_snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(silver.name).select(*silver.columns)
 
 
-def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a gold table that was made from the earlier balances by one made from all, and read it."""
+def materialize_table(spark: SparkSession, data_dir: str, last_refresh: datetime = datetime(2019, 1, 1)) -> DataFrame:
+    """Replace the gold table as it stood at ``last_refresh`` by one made from all balances, and read it."""
     balances = read(spark, data_dir, "ledger_balances")
     gold = Warehouse.scratch(spark).table(GOLD)
-    for source in (deliveries(balances, "ingested_at")[0], balances):
+    for source in (split_at(balances, "ingested_at", last_refresh)[0], balances):
         refresh_gold(gold, source)
     return spark.table(gold.name).select(*gold.columns)
 

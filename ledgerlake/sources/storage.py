@@ -35,6 +35,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return folder.toString()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder, rather than a file or nothing, is at this path."""
+    file_system, located = _locate(spark, path)
+    return file_system.isDirectory(located)
+
+
 def full_address(spark: SparkSession, path: str) -> str:
     """A path with its scheme and without relative parts, so that it means the same on any machine."""
     return _locate(spark, path)[1].toString()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.session import default_settings, listing_settings
-from ledgerlake.sources.storage import make_folder, scratch_folder
+from ledgerlake.sources.storage import is_folder, make_folder, scratch_folder
 
 BATCH_ID = "batch_id"
 
@@ -78,12 +78,12 @@ class Warehouse:
 class Table:
     """One stored table. It expects a single writer at a time, as plain Parquet folders do."""
 
-    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, location: str | None = None):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.spec = spec
         self.name = f"{warehouse.database}.{spec.name}" if warehouse.database else spec.name
-        self.location = warehouse.folder(spec.name)
+        self.location = location or warehouse.folder(spec.name)
         self.columns = StructType.fromDDL(spec.columns).names
 
     @property
@@ -99,6 +99,17 @@ class Table:
         """The rows of only those partitions that ``rows`` fall into."""
         return self._declared(self.scan().where(self.partitions_of(rows)))
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one micro-batch. The folders of the others aren't even listed."""
+        folder = make_folder(self.spark, self._batch_folder(batch_id))
+        return self._declared(self.spark.read.schema(self.spec.columns).parquet(folder))
+
+    def scan_before(self, batch_id: int) -> DataFrame:
+        """A :meth:`scan` of the earlier micro-batches, without what an interrupted attempt at this one left."""
+        earlier = self.scan().where(F.col(BATCH_ID) < batch_id)
+        # A table known to be empty lets the optimizer drop the joins and unions that it feeds.
+        return earlier if batch_id > 0 else earlier.limit(0)
+
     def scan(self) -> DataFrame:
         """All rows, with the folder-level columns too."""
         with default_settings(self.spark, listing_settings(self.spark)):
@@ -115,9 +126,8 @@ class Table:
         return column.isin(sorted(touched - {None})) | (column.isNull() & F.lit(None in touched))
 
     def stream(self) -> DataFrame:
-        """The rows as a stream that gives each added file once, however old it is."""
-        reader = self.spark.readStream.schema(self._schema).options(**NEVER_FORGET_FILES)
-        return self._declared(reader.parquet(self.location))
+        """The rows as a stream that gives each added file once."""
+        return self._declared(stream_parquet(self.spark, self.location, self._schema))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -126,9 +136,13 @@ class Table:
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch in place of whatever an interrupted attempt at it left behind."""
-        self._writer(rows).mode("overwrite").parquet(f"{self.location}/{BATCH_ID}={batch_id}")
+        self._writer(rows).mode("overwrite").parquet(self._batch_folder(batch_id))
         self.register()
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether an attempt at this micro-batch has reached the table."""
+        return is_folder(self.spark, self._batch_folder(batch_id))
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole contents."""
         self.require_unprotected()
@@ -193,6 +207,9 @@ class Table:
         rows = rows.withColumn(partition.name, F.expr(partition.expression)).hint("rebalance", partition.name)
         return rows.write.partitionBy(partition.name).option("partitionOverwriteMode", overwrite_mode)
 
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self.location}/{BATCH_ID}={batch_id}"
+
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(quoted, self.columns))
 
@@ -211,6 +228,46 @@ class Table:
         return StructType.fromDDL(", ".join([self.spec.columns, *derived]))
 
 
+class SplitTables:
+    """Two batched tables that one pass fills: one with the rows that are kept, one with the others.
+
+    Two separate writes would compute the rows twice, or have to store them in between. So the tables lie
+    side by side, as the two values of a folder-level column.
+    """
+
+    def __init__(self, warehouse: Warehouse, kept: TableSpec, others: TableSpec):
+        self._folder = warehouse.folder(kept.name)
+        self.kept = Table(warehouse, kept, warehouse.folder(f"{kept.name}/kept=true"))
+        self.others = Table(warehouse, others, warehouse.folder(f"{kept.name}/kept=false"))
+
+    def write_batch(self, rows: DataFrame, keep: Column, batch_id: int) -> None:
+        """Store a micro-batch, divided by ``keep``, in place of whatever an interrupted attempt left behind."""
+        tables = (self.kept, self.others)
+        for table in tables:
+            # This attempt may have no rows for a table, and would then not overwrite its folder.
+            if table.has_batch(batch_id):
+                table.write_batch(rows.limit(0), batch_id)
+
+        columns = map(quoted, dict.fromkeys(self.kept.columns + self.others.columns))
+        routed = rows.select(*columns, keep.eqNullSafe(True).alias("kept"), F.lit(batch_id).alias(BATCH_ID))
+        writer = routed.write.partitionBy("kept", BATCH_ID).option("partitionOverwriteMode", "dynamic")
+        # With both files open at once, a task needn't sort its rows by folder.
+        with default_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+            writer.mode("overwrite").parquet(self._folder)
+        for table in tables:
+            table.register()
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A Parquet folder or file as a stream that gives each file once, however old it is."""
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema).options(**NEVER_FORGET_FILES)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A stream accepts a single file only through a pattern.
+    folder, slash, name = path.rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
+
+
 def quoted(name: str) -> str:
     """A column name that may hold dots, spaces or backticks, as an identifier."""
     return "`" + name.replace("`", "``") + "`"

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.ledger import SILVER
-from ledgerlake.operators.event_log import countable_entries, failure_rate
+from ledgerlake.operators.dedup import first_unseen
+from ledgerlake.operators.event_log import countable_entries, events_of_table, failure_rate
 from ledgerlake.operators.merge import upsert
 from ledgerlake.operators.quality import FAIL
 from ledgerlake.operators.staging import durable
 from ledgerlake.sources.tables import Partition, TableSpec, Warehouse
-from ledgerlake.streaming.first_seen import store_first_seen
 from ledgerlake.streaming.runner import run_available
 
 CRITICAL, WARNING, WITHDRAWN = "critical", "warning", "withdrawn"
@@ -51,15 +51,18 @@ class QualityAlerts:
 
     def run(self, event_stream: DataFrame) -> None:
         """Count the events that are new, then raise, revise or withdraw the alerts of their windows."""
-        run_available(countable_entries(event_stream, self._table_name), self._entries.progress, self._count)
+        run_available(events_of_table(event_stream, self._table_name), self._entries.progress, self._count)
         run_available(self._windows(self._entries.stream()), self.table.progress, self._revise, "update")
 
     def active(self) -> DataFrame:
         """The alerts that stand."""
         return self.table.read().where(F.col("severity") != WITHDRAWN)
 
-    def _count(self, entries: DataFrame, batch_id: int) -> None:
-        store_first_seen(entries, batch_id, self._entries, ["event_id", "rule_index"], ["event_time"])
+    def _count(self, events: DataFrame, batch_id: int) -> None:
+        """Copies of an event share its time, so only the months in the batch are searched for them."""
+        seen = self._entries.scan_before(batch_id).where(self._entries.partitions_of(events))
+        entries = countable_entries(events, self._table_name).select(*self._entries.columns)
+        self._entries.write_batch(first_unseen(entries, seen, ["event_id", "rule_index"], ["event_time"]), batch_id)
 
     def _windows(self, entries: DataFrame) -> DataFrame:
         sums = entries.groupBy("source_id", "rule_name", F.window("event_time", "24 hours", "6 hours")).agg(

@@ -81,10 +81,10 @@ class Bronze(Protocol):
 
 
 class RowBronze:
-    """Raw rows that an upstream job has already parsed and numbered."""
+    """Raw rows that an upstream job has already parsed and numbered, in the warehouse or at ``location``."""
 
-    def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table(BRONZE)
+    def __init__(self, warehouse: Warehouse, location: str | None = None):
+        self.table = Table(warehouse, BRONZE, location)
 
     def ingest(self) -> None:
         """Nothing to fetch: the upstream job appends whole updates to ``table``."""
@@ -172,15 +172,15 @@ class FileBronze:
 
 
 class LandingBronze(FileBronze):
-    """The CSV files under a landing folder, each path read once.
+    """The CSV files under a landing folder, by default the warehouse's own, each path read once.
 
     Files whose receipts share an arrival time are one update. Files without a receipt, such as those
     that a download wrote, form one update with the others of their run and are taken in path order.
     """
 
-    def __init__(self, warehouse: Warehouse, landing_root: str, clock: Callable[[], datetime] = utc_now):
+    def __init__(self, warehouse: Warehouse, landing_root: str | None = None, clock: Callable[[], datetime] = utc_now):
         super().__init__(warehouse, clock)
-        self.landing_root = make_folder(warehouse.spark, landing_root)
+        self.landing_root = make_folder(warehouse.spark, landing_root or warehouse.folder("landing"))
 
     def ingest(self) -> None:
         reader = self.warehouse.spark.readStream.options(**NEVER_FORGET_FILES)
@@ -241,8 +241,7 @@ class ArchiveBronze(FileBronze):
 
     def _load(self, archives: DataFrame, batch_id: int) -> None:
         if batch_id > 0:
-            earlier = self.register.scan().where(F.col(BATCH_ID) < batch_id)
-            resent = archives.select("archive_id").join(earlier, "archive_id", "left_semi")
+            resent = archives.select("archive_id").join(self.register.scan_before(batch_id), "archive_id", "left_semi")
             archives = archives.join(lookup_side(resent), "archive_id", "left_anti")
         # One task must unpack an archive, but any number can then share the parsing of its pieces.
         unpacked = durable(unpack_archives(archives, self._piece_bytes).hint("rebalance"))

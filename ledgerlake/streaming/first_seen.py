@@ -5,16 +5,16 @@ of every key in its state store, send all copies of a key to one task, and pick
 rather than the earliest.
 """
 
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.ledger import ARRIVAL, BY_QUARTER, KEY, valid_rows, with_typed_fields
+from ledgerlake.ledger import ARRIVAL, KEY, RAW_KEY, near_statements, valid_rows, with_typed_fields
 from ledgerlake.operators.dedup import first_unseen
-from ledgerlake.sources.tables import BATCH_ID, Table, TableSpec, Warehouse
+from ledgerlake.operators.staging import lookup_side
+from ledgerlake.sources.tables import Table, TableSpec, Warehouse
 from ledgerlake.streaming.runner import run_available
 
 FIRST_ROWS = TableSpec(
@@ -23,11 +23,15 @@ FIRST_ROWS = TableSpec(
     comment="The first raw row of each entity, period and account.",
     columns="entity_id string, period_date date, account_code string, ingested_at timestamp_ntz, "
     "row_id bigint, closing_balance decimal(18,2)",
-    partition=BY_QUARTER,
     batched=True,
 )
 
-FIRST_AMOUNTS = replace(FIRST_ROWS, name="first_amounts", comment="The first valid amount sent for each key.")
+FIRST_AMOUNTS = replace(
+    FIRST_ROWS,
+    name="first_amounts",
+    comment="The first valid row of each key, listed again by every later batch that contested its amount.",
+    columns=f"{FIRST_ROWS.columns}, contested boolean",
+)
 
 IGNORED_CORRECTIONS = TableSpec(
     "ignored_corrections",
@@ -39,25 +43,8 @@ IGNORED_CORRECTIONS = TableSpec(
     batched=True,
 )
 
-
-def claimed_keys(table: Table, keys: Sequence[str], batch_id: int, batch: DataFrame) -> DataFrame:
-    """The keys that earlier batches stored in a table and that ``batch`` could repeat.
-
-    Copies of a key must fall into one partition. Then only the key columns of the partitions that the
-    batch touches need to be read back.
-    """
-    if batch_id == 0:
-        return table.read().select(*keys).limit(0)
-    near = table.partitions_of(batch) if table.spec.partition else F.lit(True)
-    return table.scan().where(near & (F.col(BATCH_ID) < batch_id)).select(*keys)
-
-
-def store_first_seen(
-    batch: DataFrame, batch_id: int, table: Table, keys: Sequence[str], order_by: Sequence[str]
-) -> None:
-    """Store as one batch of ``table`` the earliest row of each key that its earlier batches lack."""
-    rows = batch.select(*table.columns)
-    table.write_batch(first_unseen(rows, claimed_keys(table, keys, batch_id, rows), keys, order_by), batch_id)
+# A micro-batch is read whole, whatever is selected from it later, so columns are pruned on the stream.
+_KEYED_AMOUNTS = [*RAW_KEY, "vl_saldo_final", *ARRIVAL]
 
 
 def deduplicate_ledger(raw_stream: DataFrame, warehouse: Warehouse) -> Table:
@@ -65,9 +52,11 @@ def deduplicate_ledger(raw_stream: DataFrame, warehouse: Warehouse) -> Table:
     table = warehouse.table(FIRST_ROWS)
 
     def load(raw: DataFrame, batch_id: int) -> None:
-        store_first_seen(with_typed_fields(raw), batch_id, table, KEY, ARRIVAL)
+        rows = with_typed_fields(raw).select(*table.columns)
+        seen = near_statements(table.scan_before(batch_id), rows)
+        table.write_batch(first_unseen(rows, seen, KEY, ARRIVAL), batch_id)
 
-    run_available(raw_stream, table.progress, load)
+    run_available(raw_stream.select(*_KEYED_AMOUNTS), table.progress, load)
     return table
 
 
@@ -76,13 +65,29 @@ def report_ignored_corrections(raw_stream: DataFrame, warehouse: Warehouse, as_o
     amounts, findings = warehouse.table(FIRST_AMOUNTS), warehouse.table(IGNORED_CORRECTIONS)
 
     def load(raw: DataFrame, batch_id: int) -> None:
-        rows = valid_rows(raw, as_of).select(*amounts.columns)
-        store_first_seen(rows, batch_id, amounts, KEY, ARRIVAL)
-        firsts = amounts.read_near(rows).selectExpr(
-            *KEY, "row_id AS first_row_id", "closing_balance AS first_balance"
-        )
-        compared = rows.join(firsts, KEY).withColumn("difference", F.expr("closing_balance - first_balance"))
-        findings.write_batch(compared.where(F.col("difference") != 0), batch_id)
-
-    run_available(raw_stream, findings.progress, load)
+        rows = valid_rows(raw, as_of).select(*KEY, *ARRIVAL, "closing_balance")
+        known = near_statements(amounts.scan_before(batch_id), rows)
+        amounts.write_batch(_new_or_contested(rows, known), batch_id)
+        # Most keys only ever have one amount, so the rows need to be compared with few of them.
+        contested = amounts.read_batch(batch_id).where("contested")
+        firsts = contested.selectExpr(*KEY, "row_id AS first_row_id", "closing_balance AS first_balance")
+        compared = rows.join(lookup_side(firsts), KEY).where("closing_balance <> first_balance")
+        findings.write_batch(compared.withColumn("difference", F.expr("closing_balance - first_balance")), batch_id)
+
+    run_available(raw_stream.select(*_KEYED_AMOUNTS), findings.progress, load)
     return findings
+
+
+def _new_or_contested(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The first row of each key that is new in ``rows``, or for which they bring a second amount."""
+    earlier = known.select(*rows.columns, F.lit(False).alias("new"))
+    return (
+        earlier.union(rows.withColumn("new", F.lit(True)))
+        .groupBy(*KEY)
+        .agg(
+            F.min(F.struct("new", *ARRIVAL, "closing_balance")).alias("first"),
+            (F.min("closing_balance") != F.max("closing_balance")).alias("contested"),
+        )
+        .select(*KEY, "first.*", "contested")
+        .where("new OR contested")
+    )

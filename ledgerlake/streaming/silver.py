@@ -7,36 +7,44 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.ledger import CURRENT_LAYOUT, KEY, SILVER, SILVER_COLUMNS, Layout, ledger_rules, with_typed_fields
+from ledgerlake.ledger import (
+    CURRENT_LAYOUT,
+    KEY,
+    SILVER,
+    SILVER_COLUMNS,
+    Layout,
+    ledger_rules,
+    near_statements,
+    with_typed_fields,
+)
 from ledgerlake.operators.changes import read_changes
-from ledgerlake.operators.dedup import first_unseen
+from ledgerlake.operators.dedup import first_per_key, first_unseen
 from ledgerlake.operators.event_log import EVENT_LOG, publications, update_events, update_outcomes
 from ledgerlake.operators.quality import (
     DROP,
     Rule,
     broken_rules,
     expectations,
+    report_failures,
     update_verdicts,
     with_action,
     zero_expectations,
 )
-from ledgerlake.operators.staging import durable, lookup_side
-from ledgerlake.sources.tables import BATCH_ID, Warehouse
+from ledgerlake.operators.staging import lookup_side
+from ledgerlake.sources.tables import BATCH_ID, SplitTables, Warehouse
 from ledgerlake.streaming.bronze import Bronze
-from ledgerlake.streaming.first_seen import claimed_keys
 from ledgerlake.streaming.runner import run_available
 
-PUBLISHED = replace(SILVER, batched=True)
+PUBLISHED = replace(SILVER, columns=f"{SILVER.columns}, update_id bigint", partition=None, batched=True)
 
 QUARANTINE = replace(
     PUBLISHED,
     name="silver_quarantine",
     comment="First rows that broke a drop rule. They keep their keys, so later copies stay out too.",
-    columns=f"{SILVER.columns}, broken_rules string",
-    partition=None,
+    columns=f"{PUBLISHED.columns}, broken_rules string",
 )
 
-_ORDER = ["ingested_at", "update_id", "position"]
+_UPDATE = ["ingested_at", "update_id"]
 
 
 class SilverLoad:
@@ -46,8 +54,8 @@ class SilverLoad:
     updates go on. Among the other rows the first of each key survives, across all runs; then the drop
     rules send each survivor to silver or to the quarantine. Counts are logged for every update.
 
-    A micro-batch may hold any number of whole updates, so a backlog takes one pass. Each table keeps a
-    batch in a folder of its own, so a batch that is repeated after a crash doubles no row or event.
+    A micro-batch may hold any number of whole updates, so a backlog takes one shuffle. Each table keeps
+    a batch in a folder of its own, so a batch that is repeated after a crash doubles no row or event.
     """
 
     def __init__(
@@ -60,21 +68,26 @@ class SilverLoad:
         self.rules = ledger_rules() if rules is None else rules
         self.layout = layout
         self.source_id = source_id
-        self.table = warehouse.table(PUBLISHED)
-        self.quarantine = warehouse.table(QUARANTINE)
+        self._survivors = SplitTables(warehouse, PUBLISHED, QUARANTINE)
+        self.table = self._survivors.kept
+        self.quarantine = self._survivors.others
         self.events = warehouse.table(EVENT_LOG)
 
-    def run(self, bronze: Bronze, before_commit: Callable[[int], None] | None = None) -> DataFrame:
+    def run(self, bronze: Bronze, after_rows: Callable[[int], None] | None = None) -> DataFrame:
         """Load the new updates and return their :meth:`outcomes`.
 
-        ``before_commit`` is called with each batch's id after its writes. If it raises, the batch isn't
-        recorded as done, and the next run repeats it.
+        ``after_rows`` is called with each batch's id once its rows are written. If it raises, the batch is
+        neither logged nor recorded as done, and the next run repeats it.
         """
 
         def load(raw: DataFrame, batch_id: int) -> None:
-            self._load(raw, batch_id)
-            if before_commit:
-                before_commit(batch_id)
+            verdicts = lookup_side(update_verdicts(self._typed(raw), self.rules, _UPDATE))
+            failed = verdicts.where(F.col("violations") > 0)
+            self._publish(self._typed(raw.join(failed, "update_id", "left_anti")), batch_id)
+            if after_rows:
+                after_rows(batch_id)
+            refused = raw.join(failed, "update_id", "left_semi") if report_failures(failed) else raw.limit(0)
+            self._log(verdicts, self._typed(refused), batch_id)
 
         batches = run_available(bronze.stream(self.layout.columns), self.table.progress, load)
         return update_outcomes(self.events.scan().where(F.col(BATCH_ID).isin(batches)))
@@ -88,38 +101,40 @@ class SilverLoad:
         commits = publications(self.events.scan()).select(BATCH_ID, F.col("event_time").alias("ingested_at"))
         return read_changes(self.table, commits, since, until)
 
-    def _load(self, raw: DataFrame, batch_id: int) -> None:
-        rows = with_typed_fields(raw, self.layout).select(*SILVER_COLUMNS, "update_id", "position")
-        quarters = F.collect_set(F.trunc("period_date", "quarter")).alias("quarters")
-        verdicts = lookup_side(update_verdicts(rows, self.rules, ["update_id", "ingested_at"], quarters))
-        survivors = durable(self._survivors(rows, verdicts, batch_id))
+    def _typed(self, raw: DataFrame) -> DataFrame:
+        return with_typed_fields(raw, self.layout).select(*SILVER_COLUMNS, "update_id", "position")
 
+    def _publish(self, rows: DataFrame, batch_id: int) -> None:
+        published, dropped = (table.scan_before(batch_id).select(*KEY) for table in (self.table, self.quarantine))
+        claimed = near_statements(published.union(dropped), rows)
+        survivors = first_unseen(rows, claimed, KEY, [*_UPDATE, "position"])
         judged = survivors.withColumn("broken_rules", broken_rules(with_action(self.rules, DROP)))
-        accepted, clean = F.col("failed_update").isNull(), F.col("broken_rules") == ""
-        self.table.write_batch(judged.where(accepted & clean), batch_id)
-        self.quarantine.write_batch(judged.where(accepted & ~clean), batch_id)
-
-        counts = judged.groupBy("update_id").agg(
-            F.count_if(accepted & clean).alias("rows_published"),
-            F.count_if(accepted & ~clean).alias("rows_dropped"),
-            expectations(self.rules).alias("expectations"),
+        self._survivors.write_batch(judged, F.col("broken_rules") == "", batch_id)
+
+    def _log(self, verdicts: DataFrame, refused: DataFrame, batch_id: int) -> None:
+        """Count each update's survivors. Those of a failed update are the first of their keys within it."""
+        would_survive = first_per_key(refused, [*KEY, "update_id"], ["position"]).drop("position")
+        unpublished = (
+            self.quarantine.read_batch(batch_id)
+            .drop("broken_rules")
+            .unionByName(would_survive)
+            .groupBy("update_id")
+            .agg(F.count("*").alias("rows_unpublished"), expectations(self.rules).alias("expectations"))
         )
-        self.events.write_batch(self._events(verdicts, counts), batch_id)
-
-    def _survivors(self, rows: DataFrame, verdicts: DataFrame, batch_id: int) -> DataFrame:
-        """The first row of each new key. Rows of a failed update compete only with each other, to be counted."""
-        failed = verdicts.where(F.col("violations") > 0).selectExpr("update_id", "update_id AS failed_update")
-        periods = verdicts.select(F.explode(F.array_append("quarters", None)).alias("period_date"))
-        published, dropped = (claimed_keys(table, KEY, batch_id, periods) for table in (self.table, self.quarantine))
-        claims = published.union(dropped).withColumn("failed_update", F.lit(None).cast("long"))
-        return first_unseen(rows.join(failed, "update_id", "left"), claims, [*KEY, "failed_update"], _ORDER)
-
-    def _events(self, verdicts: DataFrame, counts: DataFrame) -> DataFrame:
-        """An update that held nothing but copies has no survivors, and is logged with counts of zero."""
+        # Published rows met every rule, so counting them is enough.
+        published = self.table.read_batch(batch_id).groupBy("update_id").agg(F.count("*").alias("rows_published"))
+        counts = {
+            "rows_read": F.col("row_count"),
+            "rows_dropped": F.when(F.col("violations") == 0, F.col("rows_unpublished")).otherwise(0),
+            "expectations": F.transform(
+                F.coalesce("expectations", zero_expectations(self.rules)),
+                lambda rule: rule.withField("passed", rule["passed"] + F.col("rows_published")),
+            ),
+        }
         updates = (
-            verdicts.withColumnRenamed("row_count", "rows_read")
-            .join(counts, "update_id", "left")
-            .fillna({"rows_published": 0, "rows_dropped": 0})
-            .withColumn("expectations", F.coalesce("expectations", zero_expectations(self.rules)))
+            verdicts.join(published, "update_id", "left")
+            .join(unpublished, "update_id", "left")
+            .fillna({"rows_published": 0, "rows_unpublished": 0})
+            .withColumns(counts)
         )
-        return update_events(updates, self.table.spec.name, self.source_id)
+        self.events.write_batch(update_events(updates, self.table.spec.name, self.source_id, batch_id), batch_id)
