@@ -52,6 +52,17 @@ def parse_amount(text: Column, thousands_separator: str | None = None) -> Column
     return F.when(number.rlike(_PLAIN_NUMBER), amount).when(number.rlike(_SCIENTIFIC_NUMBER), scientific)
 
 
+def parse_printed_amount(text: Column) -> Column:
+    """Read money as reports print it: ``R$ 1.234,56``, with ``(5,00)`` or ``5,00-`` for a negative amount."""
+    bare = F.regexp_replace(text, r"R\$|\s", "")
+    return parse_amount(F.regexp_replace(bare, r"^\((.*)\)$|^(.*)-$", "-$1$2"), thousands_separator=".")
+
+
+def clean_id(text: Column) -> Column:
+    """An id without the blanks and hyphens that crept into it."""
+    return F.translate(text, " -", "")
+
+
 def value_shape(text: Column) -> Column:
     """How a value is spelled: each run of digits becomes ``9`` and each run of letters ``A``."""
     return F.regexp_replace(F.regexp_replace(text, "[0-9]+", "9"), "[A-Za-z]+", "A")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.parsing import ISO_DATE, parse_amount, parse_date
 from ledgerlake.functions.periods import FIRST_YEAR
 from ledgerlake.operators.quality import FAIL, Rule, meets_all
-from ledgerlake.operators.staging import possible_matches
+from ledgerlake.operators.staging import computed_once, possible_matches
 from ledgerlake.sources.tables import Partition, TableSpec, quoted
 
 STATEMENT = ["entity_id", "period_date"]
@@ -128,10 +128,8 @@ def with_typed_fields(raw: DataFrame, layout: Layout = CURRENT_LAYOUT) -> DataFr
 
 def valid_rows(raw: DataFrame, as_of: date | None = None) -> DataFrame:
     """The typed raw rows that meet all rules, each judged on its own and before any deduplication."""
-    typed, parsed = with_typed_fields(raw), ["period_date", "closing_balance"]
-    others = [quoted(name) for name in typed.columns if name not in parsed]
-    # A filter is pushed through a projection, and would parse every value again. A generator stops it.
-    return typed.select(*others, F.inline(F.array(F.struct(*parsed)))).where(meets_all(ledger_rules(as_of)))
+    typed = computed_once(with_typed_fields(raw), "period_date", "closing_balance")
+    return typed.where(meets_all(ledger_rules(as_of)))
 
 
 def periods_in(raw: DataFrame) -> DataFrame:

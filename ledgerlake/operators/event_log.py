@@ -13,7 +13,7 @@ from ledgerlake.functions.times import millis_between
 from ledgerlake.ledger import BRONZE, SILVER
 from ledgerlake.operators.ordering import with_total_before
 from ledgerlake.operators.quality import EXPECTATIONS
-from ledgerlake.operators.staging import durable, lookup_side
+from ledgerlake.operators.staging import computed_once, durable, lookup_side
 from ledgerlake.sources.tables import TableSpec
 
 COMPLETED, FAILED = "COMPLETED", "FAILED"
@@ -76,7 +76,8 @@ def events_of_table(events: DataFrame, table_name: str = SILVER.name) -> DataFra
 def with_details(events: DataFrame, **facts: tuple[str, str]) -> DataFrame:
     """Replace ``details`` by one column per fact, each given as its path and type. They are parsed once."""
     columns = {name: value_at(F.col("details"), path, data_type) for name, (path, data_type) in facts.items()}
-    return events.withColumn("details", parse_document(F.col("details"))).withColumns(columns).drop("details")
+    parsed = events.withColumn("details", parse_document(F.col("details")))
+    return computed_once(parsed.withColumns(columns).drop("details"), *facts)
 
 
 def publications(events: DataFrame) -> DataFrame:
@@ -95,9 +96,10 @@ def quality_history(events: DataFrame, table_name: str = SILVER.name) -> DataFra
     ``recency_rank`` is 1 plus the number of later rows, so rows logged at one time share a rank.
     """
     details = F.col("details")
+    marked = events_of_table(events, table_name).withColumn("has_quality", has_value(parse_document(details), QUALITY))
     logged = durable(
-        events_of_table(events, table_name)
-        .where(has_value(parse_document(details), QUALITY))
+        computed_once(marked, "has_quality")
+        .where("has_quality")
         .select("event_id", "event_time", text_at(details, RULE_COUNTS).alias("expectations"))
     )
     instants = logged.groupBy("event_time").count()

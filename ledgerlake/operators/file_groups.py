@@ -16,13 +16,15 @@ def file_groups(raw: DataFrame) -> DataFrame:
     than to each other, so a key that is in many files makes only that many links.
     """
     keyed = with_typed_fields(raw).where(ENTITY_RULE.holds).select(*RAW_KEY, "source_file").dropna()
-    contested = (
+    contested = durable(
         keyed.groupBy(*RAW_KEY)
-        .agg(F.min("source_file").alias("first_file"), F.max("source_file").alias("last_file"))
+        .agg(F.min("source_file").alias("first_file"), F.max("source_file").alias("last_file"), F.count("*").alias("n"))
         .where("first_file <> last_file")
-        .drop("last_file")
     )
-    links = keyed.join(lookup_side(contested), RAW_KEY).select("source_file", "first_file")
+    # Most contested keys have two rows, and so no file between their first and their last.
+    crowded = lookup_side(contested.where("n > 2").select(*RAW_KEY, "first_file"))
+    between = keyed.join(crowded, RAW_KEY).select("source_file", "first_file")
+    links = contested.select("last_file", "first_file").union(between)
     roots = connected_components(links).withColumnRenamed("node", "source_file")
 
     files = raw.groupBy("source_file").count().join(roots, "source_file", "left")

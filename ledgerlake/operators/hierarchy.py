@@ -1,25 +1,33 @@
 """Parent and child accounts, by the prefixes of their codes and by the chart of accounts.
 
 One statement can hold a large part of the table, so nothing here sorts or gathers a statement. Rows
-find their relatives through equality joins on prefixes, cut only at lengths that some code has.
+find their relatives by grouping or joining on prefixes, cut only at lengths that some code has.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.accounts import TOTAL
 from ledgerlake.ledger import KEY, STATEMENT
 from ledgerlake.operators.graph import reachable
 from ledgerlake.operators.indicators import income_rows, indicators
-from ledgerlake.operators.staging import lookup_side
+from ledgerlake.operators.staging import large_side, lookup_side
 
 
 def mark_leaves(balances: DataFrame) -> DataFrame:
-    """Add ``is_leaf``: whether no longer code in the row's statement starts with the row's code."""
-    prefixes = _with_prefixes(balances.select(*KEY), _code_lengths(balances), F.length("account_code") - 1)
-    parents = prefixes.select(*STATEMENT, F.col("prefix").alias("account_code")).distinct()
-    marked = balances.join(parents.withColumn("is_leaf", F.lit(False)), KEY, "left")
-    return marked.fillna({"is_leaf": True})
+    """Each key with its balance and ``is_leaf``: whether no longer code in its statement starts with its own.
+
+    Every row reports to its own code and to all its prefixes, so one aggregation shows which codes
+    heard from below.
+    """
+    own = F.col("prefix") == F.col("account_code")
+    return (
+        _with_prefixes(balances, _code_lengths(balances))
+        .groupBy(*STATEMENT, "prefix")
+        .agg(F.max(F.when(own, F.col("closing_balance"))).alias("closing_balance"), F.every(own).alias("is_leaf"))
+        .where(F.col("closing_balance").isNotNull())
+        .withColumnRenamed("prefix", "account_code")
+    )
 
 
 def indicators_from_leaves(balances: DataFrame) -> DataFrame:
@@ -35,16 +43,17 @@ def unbalanced_parents(balances: DataFrame) -> DataFrame:
     A row's parent is the row of its statement with the longest non-empty code that its own extends.
     """
     lengths = [length for length in _code_lengths(balances) if length > 0]
-    shorter = F.filter(F.lit(lengths).cast("array<int>"), lambda length: length < F.length("account_code"))
+    next_shorter = F.coalesce(*(F.when(F.col("own_length") > n, n) for n in reversed(lengths)), F.lit(0))
     # Rows with the same longest prefix have the same parent, and can be summed before looking for it.
     siblings = (
-        balances.groupBy(*STATEMENT, F.left("account_code", F.array_max(shorter)).alias("account_code"))
+        balances.withColumn("own_length", F.length("account_code"))
+        .groupBy(*STATEMENT, F.left("account_code", next_shorter).alias("account_code"))
         .agg(F.sum("closing_balance").alias("total"), F.count("*").alias("rows"))
     )
     reported = balances.select(*STATEMENT, F.col("account_code").alias("prefix"), "closing_balance")
     adopted = (
-        _with_prefixes(siblings, lengths, F.length("account_code"))
-        .join(reported, [*STATEMENT, "prefix"])
+        _with_prefixes(siblings, lengths)
+        .join(large_side(reported), [*STATEMENT, "prefix"])
         .groupBy(*KEY, "total", "rows")
         .agg(F.max("length").alias("length"), F.max_by("closing_balance", "length").alias("closing_balance"))
     )
@@ -62,19 +71,22 @@ def roll_up(balances: DataFrame, chart: DataFrame) -> DataFrame:
     A leaf attaches to the longest chart code that it starts with, and counts once toward that account
     and each one above it. The chart's links decide what is above, since accounts move but keep codes.
     """
-    codes = lookup_side(chart.select(F.col("account_code").alias("prefix")))
-    leaves = mark_leaves(balances.select(*KEY, "closing_balance")).where("is_leaf")
-    attached = (
-        _with_prefixes(leaves, _code_lengths(chart), F.length("account_code"))
-        .join(codes, "prefix")
-        .groupBy(*KEY, "closing_balance")
-        .agg(F.left("account_code", F.max("length")).alias("origin"))
-    )
-    links = chart.join(codes, F.col("parent_code") == F.col("prefix"), "left").select(
+    charted = chart.select(F.col("account_code").alias("prefix"))
+    links = chart.join(charted, F.col("parent_code") == F.col("prefix"), "left").select(
         F.col("account_code").alias("origin"), F.col("prefix").alias("target")
     )
+    # Where a code attaches doesn't depend on the statement, so it is worked out once per code.
+    anchors = (
+        _with_prefixes(balances.select("account_code").distinct(), _code_lengths(chart))
+        .join(charted, "prefix")
+        .groupBy("account_code")
+        .agg(F.left("account_code", F.max("length")).alias("origin"))
+    )
     return (
-        attached.join(lookup_side(reachable(links)), "origin")
+        mark_leaves(balances)
+        .where("is_leaf")
+        .join(lookup_side(anchors), "account_code")
+        .join(lookup_side(reachable(links)), "origin")
         .groupBy(*STATEMENT, F.col("target").alias("account_code"))
         .agg(F.sum("closing_balance").alias("total_balance"), F.count("*").alias("leaf_rows"))
     )
@@ -85,12 +97,12 @@ def _code_lengths(accounts: DataFrame) -> list[int]:
     return sorted(length for (length,) in accounts.select(F.length("account_code")).distinct().collect())
 
 
-def _with_prefixes(rows: DataFrame, lengths: list[int], longest: Column) -> DataFrame:
-    """Repeat each row with every ``prefix`` of its code whose ``length`` is listed and at most ``longest``."""
+def _with_prefixes(rows: DataFrame, lengths: list[int]) -> DataFrame:
+    """Repeat each row with every ``prefix`` of its code, the whole code included, whose ``length`` is listed."""
     return (
-        rows.withColumn("longest", longest)
+        rows.withColumn("own_length", F.length("account_code"))
         .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        .where(F.col("length") <= F.col("longest"))
+        .where(F.col("length") <= F.col("own_length"))
         .withColumn("prefix", F.left("account_code", "length"))
-        .drop("longest")
+        .drop("own_length")
     )

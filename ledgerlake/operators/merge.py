@@ -26,7 +26,7 @@ from ledgerlake.ledger import (
 from ledgerlake.operators.dedup import first_per_key, last_per_key
 from ledgerlake.operators.indicators import income_rows, indicators
 from ledgerlake.operators.quality import meets_all
-from ledgerlake.operators.staging import durable, lookup_side
+from ledgerlake.operators.staging import durable, large_side, lookup_side
 from ledgerlake.sources.tables import Table, Warehouse
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -50,15 +50,15 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 
     ``rows`` are read several times, so they should be :func:`durable` if they are costly.
     """
-    standing = table.read_near(rows).join(rows, list(keys), "left_anti")
+    standing = table.read_near(rows).join(large_side(rows), list(keys), "left_anti")
     table.replace_partitions(standing.unionByName(rows.select(*table.columns)))
 
 
 def insert_new_keys(silver: Table, raw: DataFrame, as_of: date | None = None) -> None:
     """Append each key's first raw row, if it is valid and the key is new; published rows never change."""
-    firsts = first_per_key(with_typed_fields(raw).select(*SILVER_COLUMNS, "row_id"), KEY, ARRIVAL)
-    new = firsts.where(meets_all(ledger_rules(as_of))).join(silver.read_near(periods_in(raw)), KEY, "left_anti")
-    silver.append(_marked(new, INSERT))
+    offered = with_typed_fields(raw).select(*SILVER_COLUMNS, "row_id")
+    new = first_unseen(offered, silver.read_near(periods_in(raw)), KEY, ARRIVAL)
+    silver.append(_marked(new.where(meets_all(ledger_rules(as_of))), INSERT))
 
 
 def upsert_restatements(silver: Table, raw: DataFrame, as_of: date | None = None) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.accounts import total_where
 from ledgerlake.functions.times import epoch_micros
 from ledgerlake.ledger import (
+    AMOUNT_RULE,
     ARRIVAL,
     BRONZE,
     DROP_RULES,
@@ -19,11 +20,19 @@ from ledgerlake.ledger import (
     UPDATE,
     ledger_rules,
     period_rule,
+    valid_rows,
     with_typed_fields,
 )
 from ledgerlake.operators.dedup import first_per_key
 from ledgerlake.operators.event_log import update_events
-from ledgerlake.operators.quality import broken_rules, expectations, gate_updates, meets_all, update_verdicts
+from ledgerlake.operators.quality import (
+    broken_rules,
+    expectations,
+    gate_updates,
+    meets_all,
+    report_failures,
+    update_verdicts,
+)
 from ledgerlake.operators.staging import lookup_side
 from ledgerlake.sources.tables import SplitTables, Table, TableSpec, Warehouse
 
@@ -83,14 +92,17 @@ def gate_on_period(raw: DataFrame, passed: Table, as_of: date | None = None) ->
     A failed update names its rule in ``failed_rules``, and shows its first offending row.
     """
     rule = period_rule(as_of)
-    dated = with_typed_fields(raw)
-    offenders = dated.where(~rule.holds).selectExpr(
-        *UPDATE, "row_id AS first_bad_row_id", "data AS bad_value", "source_file AS bad_file"
-    )
-    evidence = lookup_side(first_per_key(offenders, UPDATE, ["first_bad_row_id"]))
-    passed.replace(raw.join(evidence, UPDATE, "left_anti"))
-    outcome = F.when(F.col("violations") > 0, "failed").otherwise("passed")
-    return update_verdicts(dated, [rule], UPDATE).withColumn("outcome", outcome).join(evidence, UPDATE, "left")
+    first_bad = F.min(F.when(~rule.holds, F.col("row_id"))).alias("first_bad_row_id")
+    verdicts = lookup_side(update_verdicts(with_typed_fields(raw), [rule], UPDATE, first_bad))
+    has_failed = F.col("violations") > 0
+    failed = verdicts.where(has_failed)
+    report_failures(failed)
+    passed.replace(raw.join(failed, UPDATE, "left_anti"))
+
+    evidence = raw.selectExpr("row_id AS first_bad_row_id", "data AS bad_value", "source_file AS bad_file")
+    shown = evidence.join(failed, "first_bad_row_id")
+    report = verdicts.where(~has_failed).unionByName(shown, allowMissingColumns=True)
+    return report.withColumn("outcome", F.when(has_failed, "failed").otherwise("passed"))
 
 
 def split_by_drop_rules(raw: DataFrame, warehouse: Warehouse) -> SplitTables:
@@ -108,23 +120,18 @@ def split_by_drop_rules(raw: DataFrame, warehouse: Warehouse) -> SplitTables:
 def shadowed_rows(raw: DataFrame, as_of: date | None = None) -> DataFrame:
     """The first valid row of each key whose very first row is invalid, beside that blocking row.
 
-    These are the rows that silver would gain if the rules were applied before deduplication.
+    These are the rows that silver would gain if the rules were applied before deduplication. Rows of one
+    key can differ in validity only by their amounts, so only keys with an unreadable one are followed up.
     """
-    valid = meets_all(ledger_rules(as_of))
-    keys = (
-        with_typed_fields(raw)
-        .groupBy(*KEY)
-        .agg(
-            F.min(F.struct(*ARRIVAL, "vl_saldo_final")).alias("first"),
-            F.min(F.when(valid, F.struct(*ARRIVAL, "closing_balance"))).alias("first_valid"),
-        )
+    unreadable = with_typed_fields(raw).where(~AMOUNT_RULE.holds).select(*KEY, *ARRIVAL, "vl_saldo_final")
+    blockers = first_per_key(unreadable, KEY, ARRIVAL).selectExpr(
+        *KEY, "ingested_at AS blocked_at", "row_id AS blocking_row_id", "vl_saldo_final AS blocking_amount"
     )
-    return keys.where("first.row_id <> first_valid.row_id").selectExpr(
-        *KEY,
-        "first.row_id AS blocking_row_id",
-        "first.vl_saldo_final AS blocking_amount",
-        "first_valid.row_id",
-        "first_valid.closing_balance",
+    rivals = valid_rows(raw, as_of).select(*KEY, *ARRIVAL, "closing_balance").join(lookup_side(blockers), KEY)
+    return (
+        first_per_key(rivals, KEY, ARRIVAL)
+        .where("(blocked_at, blocking_row_id) < (ingested_at, row_id)")
+        .select(*KEY, "blocking_row_id", "blocking_amount", "row_id", "closing_balance")
     )
 
 

@@ -29,7 +29,26 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     stored = durable(rows)
     size = stored.agg(F.sum(sum(map(_field_bytes, stored.schema)))).first()[0] or 0
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    return F.broadcast(stored) if size <= limit else large_side(stored)
+
+
+def large_side(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join as never to be broadcast.
+
+    Spark judges a scan by its size on storage, and ledger keys compress so well that millions of rows
+    would pass for a small table.
+    """
+    return rows.hint("merge")
+
+
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep later filters from computing the costly columns ``names`` all over again.
+
+    Spark pushes a filter through a projection by copying in the expression of every column that it
+    mentions. It doesn't push one through the generator that gives these columns.
+    """
+    generated = rows.withColumn("_once", F.explode(F.array(F.struct(*names))))
+    return generated.withColumns({name: F.col("_once")[name] for name in names}).drop("_once")
 
 
 def possible_matches(stored: DataFrame, arriving: DataFrame, *traits: Column) -> DataFrame:

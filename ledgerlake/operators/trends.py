@@ -4,12 +4,16 @@ Balances are reduced to statements before any window, so an entity's window hold
 per date, however many accounts it reports.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.accounts import REVENUE, code_starts_with, ratio
+from ledgerlake.functions.accounts import EXPENSE, REVENUE, code_starts_with, ratio
+from ledgerlake.functions.parsing import parse_amount
 from ledgerlake.functions.periods import quarter_end, quarter_number, quarter_start
-from ledgerlake.ledger import STATEMENT
+from ledgerlake.ledger import ARRIVAL, KEY, STATEMENT, valid_rows
+from ledgerlake.operators.dedup import first_per_key
 from ledgerlake.operators.indicators import indicators
 
 
@@ -110,5 +114,26 @@ def revenue_trends(balances: DataFrame, least_points: int = 4) -> DataFrame:
     )
 
 
+def broken_openings(raw: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Valid first rows whose opening balance isn't what their account closed at in the quarter before.
+
+    Revenue and expense start each year at 0. A row is skipped if it has no opening balance, or if the
+    account's previous row isn't in the previous quarter. An account's window has one row per date.
+    """
+    opening = parse_amount(F.col("vl_saldo_inicial")).alias("opening_balance")
+    rows = valid_rows(raw, as_of).select(*KEY, *ARRIVAL, opening, "closing_balance")
+    in_time = Window.partitionBy("entity_id", "account_code").orderBy("period_date")
+    quarter = quarter_number(F.col("period_date"))
+    expected = F.when(code_starts_with(REVENUE, EXPENSE) & (F.quarter("period_date") == 1), 0).when(
+        F.lag(quarter).over(in_time) == quarter - 1, F.lag("closing_balance").over(in_time)
+    )
+    return (
+        first_per_key(rows, KEY, ARRIVAL)
+        .select(*KEY, "row_id", "opening_balance", expected.alias("expected_balance"))
+        .withColumn("difference", F.col("opening_balance") - F.col("expected_balance"))
+        .where(F.col("difference") != 0)
+    )
+
+
 def _in_time() -> WindowSpec:
     return Window.partitionBy("entity_id").orderBy("period_date")

@@ -1,5 +1,6 @@
 """Trying out rules that users wrote, any of which may be broken, before they are enforced."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -23,9 +24,9 @@ _VALUE_ERRORS = (
     errors.SparkUpgradeException,
 )
 
-_REPORT = pa.schema(
-    {"rule_name": pa.string(), "passed": pa.int64(), "failed": pa.int64(), "problem": pa.string()}
-)
+_REPORT = pa.schema({"rule_name": pa.string(), "passed": pa.int64(), "failed": pa.int64(), "problem": pa.string()})
+
+log = logging.getLogger(__name__)
 
 
 class _Trial(NamedTuple):
@@ -49,6 +50,9 @@ def try_rules(rows: DataFrame, rule_table: DataFrame) -> DataFrame:
             usable.append(Rule(name, condition))
     for start in range(0, len(usable), RULES_PER_PASS):
         trials += _count(rows, usable[start : start + RULES_PER_PASS])
+    for trial in trials:
+        if trial.problem:
+            log.warning("rule %s is unusable: %s", trial.rule_name, trial.problem)
 
     report = rows.sparkSession.createDataFrame(pa.Table.from_pylist([t._asdict() for t in trials], _REPORT))
     return rule_table.join(report, "rule_name").select(

@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.periods import FIRST_YEAR, period_error, quarter_label
 from ledgerlake.plans.inputs import read
 from ledgerlake.sources.archives import csv_members, guard_archives
-from ledgerlake.sources.download import PERIOD, Download, build_manifest, download_quarters, missing_quarters
+from ledgerlake.sources.download import (
+    DOWNLOAD_REPORT,
+    PERIOD,
+    Download,
+    build_manifest,
+    download_quarters,
+    missing_quarters,
+)
 from ledgerlake.sources.fetch import RecordedSource
-from ledgerlake.sources.storage import scratch_folder
+from ledgerlake.sources.tables import Warehouse
 
 
 def period_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,19 +56,27 @@ def archive_guard(spark: SparkSession, data_dir: str, strict: bool = False) -> D
     return guard_archives(archives, strict)
 
 
-def quarter_download(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
-    """Download the requested quarters into a landing folder, and list the files that were written."""
-    return _download(spark, data_dir, landing_root).files
+def quarter_download(
+    spark: SparkSession, data_dir: str, landing_root: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Download the requested quarters into a landing folder, store a report, and list the files written."""
+    return _download(spark, data_dir, landing_root, warehouse).files
 
 
-def download_report(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
+def download_report(
+    spark: SparkSession, data_dir: str, landing_root: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Download the requested quarters, and give each request the reason why it failed, if it did."""
-    return _download(spark, data_dir, landing_root).requests
+    return _download(spark, data_dir, landing_root, warehouse).requests
 
 
-def _download(spark: SparkSession, data_dir: str, landing_root: str | None) -> Download:
-    requests = read(spark, data_dir, "period_requests")
-    return download_quarters(requests, _recorded_sites(spark, data_dir), landing_root or scratch_folder(spark))
+def _download(spark: SparkSession, data_dir: str, landing_root: str | None, warehouse: Warehouse | None) -> Download:
+    warehouse = warehouse or Warehouse.scratch(spark)
+    requests, sites = read(spark, data_dir, "period_requests"), _recorded_sites(spark, data_dir)
+    download = download_quarters(requests, sites, landing_root or warehouse.folder("landing"))
+    report = warehouse.table(DOWNLOAD_REPORT)
+    report.replace(download.requests)
+    return Download(download.files, report.read())
 
 
 def _recorded_sites(spark: SparkSession, data_dir: str) -> RecordedSource:

@@ -9,7 +9,9 @@ from ledgerlake.operators import raw_audit
 from ledgerlake.operators.event_log import EVENT_LOG, rule_entries
 from ledgerlake.operators.file_groups import file_groups
 from ledgerlake.operators.profiling import column_profile, key_count_estimates, shape_census
+from ledgerlake.operators.repair import id_variants, recover_rows
 from ledgerlake.operators.revisions import misfiled_rows
+from ledgerlake.operators.trends import broken_openings
 from ledgerlake.operators.user_rules import try_rules
 from ledgerlake.plans.inputs import AS_OF, read
 from ledgerlake.sources.tables import Warehouse
@@ -62,6 +64,21 @@ def file_reconciliation(spark: SparkSession, data_dir: str, as_of: date | None =
     return raw_audit.reconcile_files(read(spark, data_dir, "ledger_raw"), as_of)
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+    """The dropped rows that a more lenient reading of ids and amounts would add to silver, as repaired."""
+    return recover_rows(read(spark, data_dir, "ledger_raw"), as_of)
+
+
+def entity_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled entity ids, which split an entity's indicators, each with the spelling that is usual."""
+    return id_variants(read(spark, data_dir, "ledger_raw"))
+
+
+def opening_balance_breaks(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+    """Accounts that don't open where they closed, a sign of a mistyped amount or an unannounced correction."""
+    return broken_openings(read(spark, data_dir, "ledger_raw"), as_of)
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every text column in every update, to show columns that go missing or change."""
     return column_profile(read(spark, data_dir, "ledger_raw"))

@@ -2,6 +2,7 @@
 
 from ledgerlake.plans.shared_sql import (
     GOOD_ID,
+    INCOME,
     KEPT,
     KEY,
     PLAUSIBLE,
@@ -11,6 +12,7 @@ from ledgerlake.plans.shared_sql import (
     VALID,
     VALID_ROWS,
     firsts,
+    money,
     rule_counts,
     total_where,
 )
@@ -63,6 +65,40 @@ FILE_RECONCILIATION = f"""
     FROM fated GROUP BY source_file
 """
 
+_UNPRINTED = r"""regexp_replace(
+    regexp_replace(regexp_replace(vl_saldo_final, 'R\$|\s', '', 'g'), '^(.*)-$', '-\1'), '^\((.*)\)$', '-\1')"""
+
+QUARANTINE_REPAIR = f"""
+    WITH survivors AS {firsts(TYPED_ROWS)},
+    repaired AS (
+        SELECT row_id, ingested_at, translate(reg_ans, ' -', '') AS entity_id, period_date, account_code,
+            coalesce(closing_balance, {money("if(contains(v, ','), replace(v, '.', ''), v)")}) AS closing_balance,
+            concat_ws(',', {_BROKEN}) AS broken_rules
+        FROM (SELECT *, {_UNPRINTED} AS v FROM survivors WHERE NOT {KEPT}))
+    SELECT row_id, {KEY}, closing_balance, broken_rules
+    FROM {firsts(f"(FROM repaired WHERE {VALID})")} ANTI JOIN (FROM survivors WHERE {KEPT}) USING ({KEY})
+"""
+
+ENTITY_ID_VARIANTS = """
+    SELECT reg_ans AS entity_id, first_value(reg_ans) OVER spellings AS usual_id, row_count,
+        first_value(row_count) OVER spellings AS usual_row_count
+    FROM (SELECT reg_ans, translate(reg_ans, ' -', '') AS bare, count(*) AS row_count FROM ledger_raw GROUP BY ALL)
+    WHERE regexp_full_match(bare, '[0-9]+')
+    WINDOW spellings AS (PARTITION BY ltrim(bare, '0') ORDER BY reg_ans <> bare, row_count DESC, reg_ans)
+    QUALIFY entity_id <> usual_id
+"""
+
+OPENING_BALANCE_BREAKS = f"""
+    SELECT {KEY}, row_id, {money("vl_saldo_inicial")} AS opening_balance,
+        CASE WHEN {INCOME} AND quarter(period_date) = 1 THEN 0
+             WHEN date_diff('quarter', lag(period_date) OVER account, period_date) = 1
+             THEN lag(closing_balance) OVER account END::DECIMAL(18,2) AS expected_balance,
+        (opening_balance::DECIMAL(19,2) - expected_balance)::DECIMAL(19,2) AS difference
+    FROM {firsts(VALID_ROWS)}
+    WINDOW account AS (PARTITION BY entity_id, account_code ORDER BY period_date)
+    QUALIFY difference <> 0
+"""
+
 _CELLS = """(
     FROM ledger_raw UNPIVOT INCLUDE NULLS (
         value FOR column_name IN (reg_ans, data, cd_conta_contabil, descricao, vl_saldo_inicial, vl_saldo_final)))"""

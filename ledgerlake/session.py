@@ -37,7 +37,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List folders with one task per core. Spark's default of one task per path is mostly overhead."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+def file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for folders of many small files.
+
+    By default Spark lists with one task per path, and fills a task with at most 32 files. For statement
+    files that is mostly overhead, and leaves the next table in as many fragments.
+    """
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }

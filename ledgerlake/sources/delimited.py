@@ -7,9 +7,8 @@ into blocks for many tasks, and the header reaches each block through a small si
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from ledgerlake.functions.delimited import (
     CHARSET,
@@ -22,8 +21,10 @@ from ledgerlake.functions.delimited import (
     split_lines,
     without_byte_order_mark,
 )
-from ledgerlake.operators.staging import lookup_side
+from ledgerlake.operators.staging import durable, lookup_side
+from ledgerlake.session import default_settings, file_settings
 from ledgerlake.sources.storage import full_address
+from ledgerlake.sources.tables import NEVER_FORGET_FILES
 
 
 class ParsedFiles(NamedTuple):
@@ -50,13 +51,18 @@ def read_folder(spark: SparkSession, root: str, names: Iterable[str]) -> DataFra
     """Read the columns ``names`` of all CSV files under a folder, with ``source_file`` and ``line_no``."""
     root = full_address(spark, root)
     source_file = relative_path(F.col("file_uri"), root)
-    files = parse_lines(lines_from_folder(spark.read, root), lambda f: f.withColumn("source_file", source_file))
+    # Spark cuts files into blocks anew for every batch query, according to the executors that it then has.
+    with default_settings(spark, file_settings(spark)):
+        lines = durable(lines_from_folder(spark, root))
+    files = parse_lines(lines, lambda blocks: blocks.withColumn("source_file", source_file))
     return with_columns(files.records.drop("file_uri"), names)
 
 
-def lines_from_folder(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+def lines_from_folder(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
     """Each non-blank ``line`` of the CSV files under a folder, with its ``file_uri`` and ``block``."""
-    text = reader.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+    reader = spark.readStream.options(**NEVER_FORGET_FILES) if streaming else spark.read
+    with default_settings(spark, file_settings(spark)):
+        text = reader.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     # The text source skips a byte-order mark and passes on all other bytes as they are.
     decoded = text.select(
         F.col("_metadata.file_path").alias("file_uri"),
@@ -79,8 +85,8 @@ def parse_lines(lines: DataFrame, describe: Callable[[DataFrame], DataFrame] | N
     """Turn lines into records. All columns but ``block`` and ``line`` together identify a file.
 
     ``describe`` may add columns that depend on the file; it is given one row per block rather than
-    per line. The lines are read twice and must come straight from stored data, so that both passes,
-    and any repeated task, meet them in the same order.
+    per line. The lines are read twice and must come straight from a micro-batch or a checkpoint, so
+    that both passes, and any repeated task, meet them in the same order.
     """
     file = [name for name in lines.columns if name not in ("block", "line")]
     numbered = lines.withColumn("ordinal", F.monotonically_increasing_id())

@@ -12,6 +12,7 @@ from ledgerlake.operators.staging import durable, lookup_side
 from ledgerlake.sources import fetch
 from ledgerlake.sources.archives import inspect_archives, open_members, standing_members
 from ledgerlake.sources.landing import LandingWriter
+from ledgerlake.sources.tables import TableSpec
 from ledgerlake.sources.tasks import flat_map
 
 # The open-data site on which the health-plan regulator publishes the quarterly archives.
@@ -19,6 +20,14 @@ DEFAULT_BASE_URL = "https://dadosabertos.ans.gov.br/FTP/PDA/demonstracoes_contab
 
 PERIOD = ["period_year", "period_quarter"]
 
+DOWNLOAD_REPORT = TableSpec(
+    "download_report",
+    layer="log",
+    comment="Each request of the latest download, with the reason why it failed, if it did.",
+    columns="request_id bigint, source_id bigint, period_year int, period_quarter int, url string, attempts int, "
+    "failure string",
+)
+
 
 class Download(NamedTuple):
     """The files that were landed, and each request with its ``failure``, null if it succeeded."""

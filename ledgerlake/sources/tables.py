@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.session import default_settings, listing_settings
+from ledgerlake.session import default_settings, file_settings
 from ledgerlake.sources.storage import is_folder, make_folder, scratch_folder
 
 BATCH_ID = "batch_id"
@@ -112,7 +112,7 @@ class Table:
 
     def scan(self) -> DataFrame:
         """All rows, with the folder-level columns too."""
-        with default_settings(self.spark, listing_settings(self.spark)):
+        with default_settings(self.spark, file_settings(self.spark)):
             return self.spark.read.schema(self._schema).parquet(self.location)
 
     def partitions_of(self, rows: DataFrame) -> Column:

@@ -27,7 +27,7 @@ from ledgerlake.sources.delimited import (
 )
 from ledgerlake.sources.landing import first_receipts
 from ledgerlake.sources.storage import make_folder
-from ledgerlake.sources.tables import BATCH_ID, NEVER_FORGET_FILES, Table, TableSpec, Warehouse, quoted
+from ledgerlake.sources.tables import BATCH_ID, Table, TableSpec, Warehouse, quoted
 from ledgerlake.streaming.runner import run_available
 
 LINEAGE = {
@@ -183,9 +183,8 @@ class LandingBronze(FileBronze):
         self.landing_root = make_folder(warehouse.spark, landing_root or warehouse.folder("landing"))
 
     def ingest(self) -> None:
-        reader = self.warehouse.spark.readStream.options(**NEVER_FORGET_FILES)
-        progress = self.warehouse.folder("progress/landing")
-        run_available(lines_from_folder(reader, self.landing_root), progress, self._load)
+        lines = lines_from_folder(self.warehouse.spark, self.landing_root, streaming=True)
+        run_available(lines, self.warehouse.folder("progress/landing"), self._load)
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
         now = self._clock()

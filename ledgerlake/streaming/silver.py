@@ -81,13 +81,14 @@ class SilverLoad:
         """
 
         def load(raw: DataFrame, batch_id: int) -> None:
-            verdicts = lookup_side(update_verdicts(self._typed(raw), self.rules, _UPDATE))
+            rows = with_typed_fields(raw, self.layout).select(*SILVER_COLUMNS, "update_id", "position")
+            verdicts = lookup_side(update_verdicts(rows, self.rules, _UPDATE))
             failed = verdicts.where(F.col("violations") > 0)
-            self._publish(self._typed(raw.join(failed, "update_id", "left_anti")), batch_id)
+            self._publish(rows.join(failed, "update_id", "left_anti"), batch_id)
             if after_rows:
                 after_rows(batch_id)
-            refused = raw.join(failed, "update_id", "left_semi") if report_failures(failed) else raw.limit(0)
-            self._log(verdicts, self._typed(refused), batch_id)
+            refused = rows.join(failed, "update_id", "left_semi") if report_failures(failed) else rows.limit(0)
+            self._log(verdicts, refused, batch_id)
 
         batches = run_available(bronze.stream(self.layout.columns), self.table.progress, load)
         return update_outcomes(self.events.scan().where(F.col(BATCH_ID).isin(batches)))
@@ -101,9 +102,6 @@ class SilverLoad:
         commits = publications(self.events.scan()).select(BATCH_ID, F.col("event_time").alias("ingested_at"))
         return read_changes(self.table, commits, since, until)
 
-    def _typed(self, raw: DataFrame) -> DataFrame:
-        return with_typed_fields(raw, self.layout).select(*SILVER_COLUMNS, "update_id", "position")
-
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
         published, dropped = (table.scan_before(batch_id).select(*KEY) for table in (self.table, self.quarantine))
         claimed = near_statements(published.union(dropped), rows)
