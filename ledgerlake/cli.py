@@ -64,7 +64,11 @@ def _show_table(options: argparse.Namespace) -> int:
 
 
 def _run(options: argparse.Namespace) -> int:
-    result = jobs()[options.job](build_session(options.master), options.data)
+    spark, job = build_session(options.master), jobs()[options.job]
+    warehouse = options.warehouse and Warehouse(spark, options.warehouse, options.database)
+    settings = {"as_of": options.as_of, "warehouse": warehouse, "landing_root": options.landing}
+    accepted = inspect.signature(job).parameters
+    result = job(spark, options.data, **{name: value for name, value in settings.items() if name in accepted})
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -121,11 +125,13 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--master", help="the Spark master; by default spark-submit decides")
     session.add_argument("--rows", type=int, default=20, help="how many result rows to print")
 
-    layers = argparse.ArgumentParser(add_help=False, parents=[session])
+    tables = argparse.ArgumentParser(add_help=False, parents=[session])
+    tables.add_argument("--landing", help="the folder of CSV files; by default 'landing' in the warehouse")
+    tables.add_argument("--database", default="ledger", help="where the catalog lists the tables")
+    tables.add_argument("--as-of", type=date.fromisoformat, help="the latest plausible period; by default today")
+
+    layers = argparse.ArgumentParser(add_help=False, parents=[tables])
     layers.add_argument("--warehouse", required=True, help="the folder of the tables and their progress")
-    layers.add_argument("--landing", help="the folder of CSV files; by default 'landing' in the warehouse")
-    layers.add_argument("--database", default="ledger", help="where the catalog lists the tables")
-    layers.add_argument("--as-of", type=date.fromisoformat, help="the latest plausible period; by default today")
     layers.add_argument("--bad-periods", choices=(FAIL, DROP), default=FAIL, help="fail the update, or drop the row")
     layers.add_argument("--layout", choices=LAYOUTS, default="current", help="the headers and formats to accept")
 
@@ -150,8 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     add("show", _show_table, "print a table or report of a warehouse", layers).add_argument("view", choices=_VIEWS)
 
     add("jobs", _list_jobs, "list the ready-made jobs")
-    run = add("run", _run, "run a ready-made job on a folder of Parquet tables", session)
+    run = add("run", _run, "run a ready-made job on a folder of Parquet tables", tables)
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of input tables")
+    run.add_argument("--warehouse", help="where the job keeps its tables and progress; by default a new folder")
     run.add_argument("--output", help="a new folder for the result, as Parquet; by default it is printed")
     return parser

@@ -16,25 +16,16 @@ _IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"(?={_IN_QUOTES}";))?+((?<="){_IN_QUOTES}|[^;]*+)"?;'
 
 
-def without_byte_order_mark(text: Column) -> Column:
-    """Drop the UTF-8 byte-order mark from the start of a decoded file."""
-    rest = F.substr(text, F.lit(len(_BYTE_ORDER_MARK) + 1))
-    return F.when(text.startswith(_BYTE_ORDER_MARK), rest).otherwise(text)
-
-
 def is_filled(line: Column) -> Column:
     """Whether a line holds anything but spaces."""
     return F.ltrim(line) != ""
 
 
-def split_lines(text: Column) -> Column:
-    """The non-blank lines of a text whose lines end in LF or CRLF."""
-    return F.filter(F.split(text, _LINE_END), is_filled)
-
-
 def file_lines(content: Column) -> Column:
-    """The non-blank lines in the bytes of a whole file; the first is its header."""
-    return split_lines(without_byte_order_mark(F.decode(content, CHARSET)))
+    """The non-blank lines in the bytes of a whole file, after any UTF-8 byte-order mark; the first is its header."""
+    text = F.decode(content, CHARSET)
+    start = F.when(text.startswith(_BYTE_ORDER_MARK), len(_BYTE_ORDER_MARK) + 1).otherwise(1)
+    return F.filter(F.split(F.substr(text, start), _LINE_END), is_filled)
 
 
 def split_fields(line: Column) -> Column:

@@ -81,7 +81,7 @@ class Lakehouse:
         entry = self.warehouse.spark.range(1, numPartitions=1).select(*map(F.lit, build))
         self._builds.append(entry.toDF(*build._fields))
         self._use(build)
-        self._register()
+        self.register()
         return outcomes
 
     def reset(self, table_name: str) -> None:
@@ -99,16 +99,17 @@ class Lakehouse:
         """The rule counts of the updates in the current silver table, newest first."""
         return quality_history(self.silver.events.read())
 
+    def register(self) -> None:
+        """List the current tables in the catalog, as a session without a lasting one needs before using SQL."""
+        for table in (self.bronze.table, self.silver.table, self.silver.quarantine, self.silver.events, self.gold):
+            table.register()
+
     def _use(self, build: Build) -> None:
         tables = replace(self.warehouse, subfolder=build.subfolder)
         self.build = build
         self.silver = SilverLoad(tables, self._rules, self._layout)
         self.gold = tables.table(GOLD)
 
-    def _register(self) -> None:
-        for table in (self.silver.table, self.silver.quarantine, self.silver.events, self.gold):
-            table.register()
-
     def _refine(self, silver: SilverLoad, gold: Table) -> DataFrame:
         def refresh_if_stale(events: DataFrame, batch_id: int) -> None:
             if not publications(events).isEmpty():

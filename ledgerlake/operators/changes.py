@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import time_literal
-from ledgerlake.ledger import SILVER
+from ledgerlake.ledger import SILVER, UPDATE
 from ledgerlake.operators.ordering import with_total_before
 from ledgerlake.operators.staging import lookup_side
 from ledgerlake.sources.tables import Partition, Table
@@ -15,6 +15,12 @@ from ledgerlake.sources.tables import Partition, Table
 SILVER_BY_COMMIT = replace(SILVER, partition=Partition("ingested_at", "timestamp_ntz", "ingested_at"))
 
 
+def append_commits(table: Table, rows: DataFrame) -> None:
+    """Add to a table kept by commit those commits among ``rows`` that it doesn't have yet."""
+    stored = lookup_side(table.scan().select(*UPDATE).distinct())
+    table.append(rows.join(stored, UPDATE, "left_anti"))
+
+
 def read_changes(
     table: Table, commits: DataFrame, since: datetime | int | None = None, until: datetime | int | None = None
 ) -> DataFrame:

@@ -59,8 +59,9 @@ def redeliveries(files: DataFrame) -> DataFrame:
         originals = deliveries.groupBy(key).agg(first, F.count("*").alias("deliveries")).where("deliveries > 1")
         return deliveries.join(lookup_side(originals), key).where("file_id <> original.file_id")
 
-    same = F.col("digest").eqNullSafe(F.col("original.digest"))
-    rewrites = repeats(prints, "file_path").withColumn("kind", F.when(same, "same_rewrite").otherwise("changed_rewrite"))
+    kind = F.when(F.col("digest").eqNullSafe(F.col("original.digest")), "same_rewrite").otherwise("changed_rewrite")
+    rewrites = repeats(prints, "file_path").withColumn("kind", kind)
     ingested = prints.groupBy("file_path").agg(first).select("original.*").where(F.col("digest").isNotNull())
     copies = repeats(ingested, "digest").withColumn("kind", F.lit("copy"))
-    return rewrites.unionByName(copies).selectExpr("file_id", "file_path", "kind", "original.file_id AS original_file_id")
+    repeated = rewrites.unionByName(copies)
+    return repeated.selectExpr("file_id", "file_path", "kind", "original.file_id AS original_file_id")

@@ -23,7 +23,7 @@ from ledgerlake.ledger import (
     valid_rows,
     with_typed_fields,
 )
-from ledgerlake.operators.dedup import first_per_key, last_per_key
+from ledgerlake.operators.dedup import first_per_key, first_unseen, last_per_key
 from ledgerlake.operators.indicators import income_rows, indicators
 from ledgerlake.operators.quality import meets_all
 from ledgerlake.operators.staging import durable, large_side, lookup_side
@@ -35,13 +35,14 @@ MERGED_SILVER = replace(SILVER, columns=f"{SILVER.columns}, last_change string,
 
 
 def copy_for_merging(balances: DataFrame, warehouse: Warehouse) -> Table:
-    """Store clean balances as a silver table that the merges here can change.
+    """Open a silver table that the merges here can change, and fill it with ``balances`` if it is empty.
 
     Beside the silver columns it has ``last_change``, how a merge last wrote the row, and the
     ``previous_balance`` that this replaced. Both are null for a row that no merge has changed.
     """
     silver = warehouse.table(MERGED_SILVER)
-    silver.replace(_marked(balances, last_change=None))
+    if silver.read().isEmpty():
+        silver.append(_marked(balances, last_change=None))
     return silver
 
 

@@ -80,7 +80,8 @@ def key_count_estimates(raw: DataFrame) -> DataFrame:
     so_far = F.hll_union_agg("keys").over(Window.partitionBy("year").orderBy(F.asc_nulls_first("ingested_at")))
     return (
         updates.unionByName(openings, allowMissingColumns=True)
-        .withColumns({"approx_keys": F.hll_sketch_estimate("keys"), "approx_keys_so_far": F.hll_sketch_estimate(so_far)})
+        .withColumn("approx_keys", F.hll_sketch_estimate("keys"))
+        .withColumn("approx_keys_so_far", F.hll_sketch_estimate(so_far))
         .where(F.col("row_count").isNotNull())
         .drop("keys", "year")
     )
@@ -119,7 +120,8 @@ def outlying_balances(balances: DataFrame, factor: int = 20, least_rows: int = 5
     A series has at most one row per day, so its window is small however large the entity is.
     """
     size, typical = F.abs("closing_balance"), F.col("typical_balance")
-    by_size = Window.partitionBy("entity_id", "account_code").orderBy(size)
+    account = Window.partitionBy("entity_id", "account_code")
+    by_size = account.orderBy(size)
     series = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_median = F.col("place") == lower_middle(F.col("series_rows"))
     return (
@@ -127,7 +129,7 @@ def outlying_balances(balances: DataFrame, factor: int = 20, least_rows: int = 5
         .select(*KEY, "closing_balance")
         .withColumns({"place": F.row_number().over(by_size), "series_rows": F.count("*").over(series)})
         .where(F.col("series_rows") >= least_rows)
-        .withColumn("typical_balance", F.max(F.when(is_median, size)).over(Window.partitionBy("entity_id", "account_code")))
+        .withColumn("typical_balance", F.max(F.when(is_median, size)).over(account))
         .where(size > typical * factor)
         .select(*KEY, "closing_balance", typical, "series_rows", ratio(size, typical).alias("ratio"))
     )

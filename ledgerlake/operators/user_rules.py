@@ -1,10 +1,12 @@
 """Trying out rules that users wrote, any of which may be broken, before they are enforced."""
 
 import logging
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import errors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,9 @@ from ledgerlake.operators.quality import Rule
 # Rules become columns of a query plan, and a plan that is too wide loses code generation.
 RULES_PER_PASS = 90
 
-# How Spark reports that a condition can't be computed for some row, as opposed to trouble in the cluster.
-_VALUE_ERRORS = (
+# How Spark reports that a condition can't be computed, as opposed to trouble in the cluster.
+_CONDITION_ERRORS = (
+    errors.AnalysisException,
     errors.ArithmeticException,
     errors.ArrayIndexOutOfBoundsException,
     errors.DateTimeException,
@@ -72,7 +75,7 @@ def condition_problem(rows: DataFrame, condition: str | None) -> str | None:
             return f"the condition gives {', '.join(result_types)}, not true or false"
         # Spark allows no subquery in a lambda, and no aggregate, window or random value in an aggregate.
         columns_only.agg(F.count_if(F.exists(F.array(F.lit(0)), lambda _: value)))
-    except (errors.AnalysisException, *_VALUE_ERRORS) as error:
+    except _CONDITION_ERRORS as error:
         return _first_line(error)
     return None
 
@@ -81,13 +84,23 @@ def _count(rows: DataFrame, rules: Sequence[Rule]) -> list[_Trial]:
     """Count for all rules in one pass. If that raises, halve the rules until the culprit is alone."""
     try:
         total, *passed = rows.agg(F.count("*"), *(F.count_if(rule.holds) for rule in rules)).first()
-    except _VALUE_ERRORS as error:
+    except (*_CONDITION_ERRORS, Py4JJavaError) as error:
+        if not (problem := _fault_of_a_rule(error)):
+            raise
         if len(rules) == 1:
-            return [_Trial(rules[0].name, problem=_first_line(error))]
+            return [_Trial(rules[0].name, problem=problem)]
         middle = len(rules) // 2
         return _count(rows, rules[:middle]) + _count(rows, rules[middle:])
     return [_Trial(rule.name, count, total - count) for rule, count in zip(rules, passed)]
 
 
+def _fault_of_a_rule(error: Exception) -> str | None:
+    """What a rule did wrong, if that is why a job failed. Spark has no error class for a bad pattern."""
+    if not isinstance(error, Py4JJavaError):
+        return _first_line(error)
+    bad_pattern = re.search("PatternSyntaxException: (.*)", str(error))
+    return bad_pattern and f"malformed regular expression: {bad_pattern[1]}"
+
+
 def _first_line(error: Exception) -> str:
     return str(error).strip().splitlines()[0]

@@ -1,6 +1,6 @@
 """Ready-made jobs. Each takes a session and a folder of Parquet tables, and returns a DataFrame.
 
-Jobs that store tables do so in a new warehouse under the cluster's shared folder, and never change
-their input. Beside each module, one ending in ``_sql`` states the same results in DuckDB's SQL; the
-tests compare the two.
+Jobs that store tables do so in the ``warehouse`` that they are given, or else in a new one under the
+cluster's shared folder. None changes its input. Beside each module, one ending in ``_sql`` states the
+same results in DuckDB's SQL; the tests compare the two.
 """

@@ -40,8 +40,7 @@ def backfill_plan(spark: SparkSession, data_dir: str, through: tuple[int, int] =
 def archive_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every requested address from the recorded replies, with retries, and tell how each ended."""
     urls = build_manifest(read(spark, data_dir, "period_requests")).select("url").dropna()
-    fetched = _recorded_sites(spark, data_dir).fetch(urls)
-    return fetched.select("url", "attempts", "http_status", "outcome", "archive_id", "size_bytes")
+    return _recorded_sites(spark, data_dir).fetch(urls).report()
 
 
 def archive_expand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,24 +27,28 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_audit.copies_per_key(read(spark, data_dir, "ledger_raw"))
 
 
-def expect_metrics(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def expect_metrics(
+    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Log how many first rows of each update pass and fail each rule, and read the counts from the log."""
-    events = Warehouse.scratch(spark).table(EVENT_LOG)
+    events = (warehouse or Warehouse.scratch(spark)).table(EVENT_LOG)
     events.write_batch(raw_audit.rule_count_events(read(spark, data_dir, "ledger_raw"), as_of), batch_id=0)
     logged = rule_entries(events.read())
     return logged.selectExpr("event_time AS ingested_at", "rule_name", "rule_action", "passed", "failed")
 
 
-def expect_fail(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def expect_fail(
+    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the updates whose dates are all plausible; give each update's outcome and first bad row."""
-    passed = Warehouse.scratch(spark).table(raw_audit.GATED_RAW)
+    passed = (warehouse or Warehouse.scratch(spark)).table(raw_audit.GATED_RAW)
     verdicts = raw_audit.gate_on_period(read(spark, data_dir, "ledger_raw"), passed, as_of)
     return verdicts.select(*UPDATE, "outcome", "row_count", "violations", "first_bad_row_id", "bad_value", "bad_file")
 
 
-def expect_drop_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def expect_drop_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store good and bad first rows in separate tables; give the bad ones, raw, with the rules they broke."""
-    tables = raw_audit.split_by_drop_rules(read(spark, data_dir, "ledger_raw"), Warehouse.scratch(spark))
+    tables = raw_audit.split_by_drop_rules(read(spark, data_dir, "ledger_raw"), warehouse or Warehouse.scratch(spark))
     return tables.others.read().select("row_id", *RAW_KEY, "vl_saldo_final", "source_file", "broken_rules")
 
 

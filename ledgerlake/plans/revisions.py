@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.ledger import GOLD, KEY, UPDATE
 from ledgerlake.operators import merge
-from ledgerlake.operators.changes import SILVER_BY_COMMIT, read_changes
+from ledgerlake.operators.changes import SILVER_BY_COMMIT, append_commits, read_changes
 from ledgerlake.operators.revisions import (
     BALANCE_HISTORY,
     arrival_lags,
@@ -26,49 +26,66 @@ def change_feed(
     data_dir: str,
     since: datetime | int | None = datetime(2018, 1, 1),
     until: datetime | int | None = datetime(2019, 1, 1),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Store silver commit by commit, and read back the rows added in a range of times or versions."""
-    silver = Warehouse.scratch(spark).table(SILVER_BY_COMMIT)
-    silver.append(read(spark, data_dir, "ledger_balances"))
+    silver = (warehouse or Warehouse.scratch(spark)).table(SILVER_BY_COMMIT)
+    append_commits(silver, read(spark, data_dir, "ledger_balances"))
     return read_changes(silver, silver.scan().select(*UPDATE), since, until)
 
 
-def silver_insert_merge(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def silver_insert_merge(
+    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Add the raw rows' new keys to a copy of silver; give the merged table, with each row's origin."""
-    silver = _copy_of_silver(spark, data_dir)
+    silver = _copy_of_silver(spark, data_dir, warehouse)
     merge.insert_new_keys(silver, read(spark, data_dir, "ledger_raw"), as_of)
     origin = F.when(F.col("last_change") == merge.INSERT, "inserted").otherwise("existing")
     return silver.read().select(*_STANDING_ROW, origin.alias("origin"))
 
 
-def restatement_upsert(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def restatement_upsert(
+    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Upsert the latest valid amounts into a copy of silver; give the table, with what befell each row."""
-    silver = _copy_of_silver(spark, data_dir)
+    silver = _copy_of_silver(spark, data_dir, warehouse)
     merge.upsert_restatements(silver, read(spark, data_dir, "ledger_raw"), as_of)
     change = F.col("last_change")
     outcome = F.when(change == merge.INSERT, "inserted").when(change == merge.UPDATE, "updated").otherwise("unchanged")
     return silver.read().select(*_STANDING_ROW, outcome.alias("outcome"), "previous_balance")
 
 
-def statement_replace(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def statement_replace(
+    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Replace resubmitted statements whole in a copy of silver; give the inserts, updates and deletes."""
-    return merge.replace_statements(_copy_of_silver(spark, data_dir), read(spark, data_dir, "ledger_raw"), as_of)
+    silver = _copy_of_silver(spark, data_dir, warehouse)
+    return merge.replace_statements(silver, read(spark, data_dir, "ledger_raw"), as_of)
 
 
 def gold_incremental_refresh(
-    spark: SparkSession, data_dir: str, last_refresh: datetime = datetime(2019, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    last_refresh: datetime = datetime(2019, 1, 1),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Build gold as it stood at ``last_refresh``, then upsert what later rows touch; give those rows."""
+    """Upsert the gold rows that balances ingested since ``last_refresh`` touch, and give those rows.
+
+    A warehouse without a gold table first gets the one of that time.
+    """
     balances = read(spark, data_dir, "ledger_balances")
     earlier, increment = split_at(balances, "ingested_at", last_refresh)
-    gold = Warehouse.scratch(spark).table(GOLD)
-    merge.refresh_gold(gold, earlier)
+    gold = (warehouse or Warehouse.scratch(spark)).table(GOLD)
+    if gold.read().isEmpty():
+        merge.refresh_gold(gold, earlier)
     return merge.refresh_touched_gold(gold, balances, increment)
 
 
-def balance_versions(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def balance_versions(
+    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Write the history of every balance's corrections, and give it."""
-    history = Warehouse.scratch(spark).table(BALANCE_HISTORY)
+    history = (warehouse or Warehouse.scratch(spark)).table(BALANCE_HISTORY)
     history.replace(balance_history(read(spark, data_dir, "ledger_raw"), as_of))
     return history.read()
 
@@ -88,5 +105,5 @@ def late_arrival_report(spark: SparkSession, data_dir: str, as_of: date | None =
     return arrival_lags(read(spark, data_dir, "ledger_raw"), as_of)
 
 
-def _copy_of_silver(spark: SparkSession, data_dir: str) -> Table:
-    return merge.copy_for_merging(read(spark, data_dir, "ledger_balances"), Warehouse.scratch(spark))
+def _copy_of_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Table:
+    return merge.copy_for_merging(read(spark, data_dir, "ledger_balances"), warehouse or Warehouse.scratch(spark))

@@ -3,13 +3,16 @@
 Members are always read as streams. However large one unpacks to, a task holds only a piece of it.
 """
 
+import codecs
 import hashlib
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +21,11 @@ from ledgerlake.operators.staging import durable
 from ledgerlake.sources.tasks import flat_map
 
 OK, NO_CSV, UNREADABLE = "ok", "no_csv", "unreadable"
+MISSING_ARCHIVE = "archive is missing"
 PIECE_BYTES = 8 * 1024 * 1024
 
+_FILLED_LINE = re.compile(rb"^ *+(?!\r?$)", re.MULTILINE)
+
 _FINDINGS = (
     "verdict string, problem string, other_members int, members array<struct<"
     "member_index: int, member_name: string, base_name: string, size_bytes: bigint, sha256: string, "
@@ -96,23 +102,35 @@ def standing_members(members: Column) -> Column:
     return F.filter(members, lambda member: ~member["superseded"])
 
 
-def unpack_archives(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Unpack the standing CSV members of sound archives into pieces that end at line ends.
+def member_headers(archives: DataFrame) -> DataFrame:
+    """Replace ``zip_bytes`` by ``verdict``, ``problem`` and the ``headers`` of the standing CSV members."""
+
+    def read(zip_bytes: bytes | None) -> Iterator[tuple]:
+        verdict, problem, _, members = next(_inspect(zip_bytes))
+        streams = _open_standing(zip_bytes, members)
+        yield verdict, problem, [(index, stream.name, _read_header(stream)) for index, stream in streams]
+
+    headers = "array<struct<member_index: int, member_name: string, header_line: binary>>"
+    return flat_map(archives, read, ["zip_bytes"], f"verdict string, problem string, headers {headers}")
+
+
+def member_pieces(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Cut the standing CSV members of sound archives into small files that each start with the header.
 
-    Each archive gives one row with its ``verdict`` and ``problem``, and then one row per piece with
-    ``member_index``, ``member_name``, ``block`` (the piece's position) and its unchanged ``content``.
+    One row per piece: ``member_index``, ``member_name``, its ``file_bytes``, and the number of data
+    ``lines_before`` it in the member.
     """
 
-    def unpack(zip_bytes: bytes | None) -> Iterator[tuple]:
-        verdict, problem, _, members = next(_inspect(zip_bytes))
-        yield verdict, problem, None, None, None, None
-        standing = [member["member_index"] for member in members or () if not member["superseded"]]
-        for index, stream in open_members(zip_bytes, standing):
-            for block, start in enumerate(iter(lambda: stream.read(piece_bytes), b"")):
-                yield None, None, index, stream.name, block, start + stream.readline()
+    def cut(zip_bytes: bytes | None) -> Iterator[tuple]:
+        *_, members = next(_inspect(zip_bytes))
+        for index, stream in _open_standing(zip_bytes, members):
+            header_line, lines_before = _read_header(stream), 0
+            while lines := stream.read(piece_bytes) + stream.readline():
+                yield index, stream.name, header_line + lines, lines_before
+                lines_before += len(_FILLED_LINE.findall(lines))
 
-    returns = "verdict string, problem string, member_index int, member_name string, block long, content binary"
-    return flat_map(archives, unpack, ["zip_bytes"], returns)
+    returns = "member_index int, member_name string, file_bytes binary, lines_before long"
+    return flat_map(archives, cut, ["zip_bytes"], returns)
 
 
 def open_members(zip_bytes: bytes, indexes: list[int]) -> Iterator[tuple[int, zipfile.ZipExtFile]]:
@@ -126,13 +144,22 @@ def open_members(zip_bytes: bytes, indexes: list[int]) -> Iterator[tuple[int, zi
                 yield index, stream
 
 
+def _open_standing(zip_bytes: bytes | None, members: list[dict] | None) -> Iterator[tuple[int, zipfile.ZipExtFile]]:
+    return open_members(zip_bytes, [member["member_index"] for member in members or () if not member["superseded"]])
+
+
+def _read_header(stream: zipfile.ZipExtFile) -> bytes:
+    lines = chain([stream.readline().removeprefix(codecs.BOM_UTF8)], stream)
+    return next(filter(_FILLED_LINE.match, lines), b"")
+
+
 def _inspect(zip_bytes: bytes | None) -> Iterator[tuple]:
     try:
         with zipfile.ZipFile(io.BytesIO(zip_bytes)) as archive:
             names = archive.namelist()
             members = [_describe(archive, i) for i, name in enumerate(names) if name.lower().endswith(".csv")]
     except _DAMAGE as damage:
-        yield UNREADABLE, "archive is missing" if zip_bytes is None else f"unreadable ZIP: {damage}", None, None
+        yield UNREADABLE, MISSING_ARCHIVE if zip_bytes is None else f"unreadable ZIP: {damage}", None, None
         return
     last_named = {member["base_name"]: member for member in members}
     for member in members:

@@ -7,8 +7,9 @@ into blocks for many tasks, and the header reaches each block through a small si
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerlake.functions.delimited import (
     CHARSET,
@@ -18,13 +19,10 @@ from ledgerlake.functions.delimited import (
     header_names,
     is_filled,
     split_fields,
-    split_lines,
-    without_byte_order_mark,
 )
 from ledgerlake.operators.staging import durable, lookup_side
 from ledgerlake.session import default_settings, file_settings
 from ledgerlake.sources.storage import full_address
-from ledgerlake.sources.tables import NEVER_FORGET_FILES
 
 
 class ParsedFiles(NamedTuple):
@@ -53,16 +51,14 @@ def read_folder(spark: SparkSession, root: str, names: Iterable[str]) -> DataFra
     source_file = relative_path(F.col("file_uri"), root)
     # Spark cuts files into blocks anew for every batch query, according to the executors that it then has.
     with default_settings(spark, file_settings(spark)):
-        lines = durable(lines_from_folder(spark, root))
+        lines = durable(lines_from_folder(spark.read, root))
     files = parse_lines(lines, lambda blocks: blocks.withColumn("source_file", source_file))
-    return with_columns(files.records.drop("file_uri"), names)
+    return with_columns(files.records, names)
 
 
-def lines_from_folder(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
+def lines_from_folder(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
     """Each non-blank ``line`` of the CSV files under a folder, with its ``file_uri`` and ``block``."""
-    reader = spark.readStream.options(**NEVER_FORGET_FILES) if streaming else spark.read
-    with default_settings(spark, file_settings(spark)):
-        text = reader.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+    text = reader.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     # The text source skips a byte-order mark and passes on all other bytes as they are.
     decoded = text.select(
         F.col("_metadata.file_path").alias("file_uri"),
@@ -74,43 +70,35 @@ def lines_from_folder(spark: SparkSession, root: str, streaming: bool = False) -
     return decoded.withColumn("line", without_return).where(is_filled(line))
 
 
-def lines_from_pieces(pieces: DataFrame) -> DataFrame:
-    """Each non-blank ``line`` of files cut at line ends into ``content``, numbered from 0 by ``block``."""
-    text = F.decode("content", CHARSET)
-    lines = split_lines(F.when(F.col("block") == 0, without_byte_order_mark(text)).otherwise(text))
-    return pieces.withColumn("line", F.explode(lines)).drop("content")
-
-
-def parse_lines(lines: DataFrame, describe: Callable[[DataFrame], DataFrame] | None = None) -> ParsedFiles:
-    """Turn lines into records. All columns but ``block`` and ``line`` together identify a file.
+def parse_lines(lines: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> ParsedFiles:
+    """Turn the :func:`lines_from_folder` into records.
 
-    ``describe`` may add columns that depend on the file; it is given one row per block rather than
-    per line. The lines are read twice and must come straight from a micro-batch or a checkpoint, so
-    that both passes, and any repeated task, meet them in the same order.
+    ``describe`` adds columns that depend on the file; it is given one row per block rather than per
+    line. The lines are read twice and must come straight from a micro-batch or a checkpoint, so that
+    both passes, and any repeated task, meet them in the same order.
     """
-    file = [name for name in lines.columns if name not in ("block", "line")]
+    block = ["file_uri", "block"]
     numbered = lines.withColumn("ordinal", F.monotonically_increasing_id())
-    in_file = Window.partitionBy(*file).orderBy("block")
+    in_file = Window.partitionBy("file_uri").orderBy("block")
     blocks = (
-        numbered.groupBy(*file, "block")
+        numbered.groupBy(*block)
         .agg(F.min(F.struct("ordinal", "line")).alias("first"), F.count("*").alias("lines"))
         .select(
-            *file,
-            "block",
+            *block,
             F.col("first.ordinal").alias("first_ordinal"),
             (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
             F.first("first.line").over(in_file).alias("header"),
         )
         .withColumn("header", header_names(F.col("header")))
     )
-    blocks = lookup_side(describe(blocks) if describe else blocks)
+    blocks = lookup_side(describe(blocks))
     records = (
-        numbered.join(blocks, [*file, "block"])
+        numbered.join(blocks, block)
         .withColumn("line_no", F.col("lines_before") + F.col("ordinal") - F.col("first_ordinal"))
         .where(F.col("line_no") > 0)
         .withColumn("fields", split_fields(F.col("line")))
     )
-    working = ["block", "line", "ordinal", "first_ordinal", "lines_before"]
+    working = [*block, "line", "ordinal", "first_ordinal", "lines_before"]
     return ParsedFiles(blocks.where(F.col("lines_before") == 0).drop(*working), records.drop(*working))
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import archive_url, period_error, quarter_label, quarters_between
 from ledgerlake.operators.dedup import last_per_key
-from ledgerlake.operators.staging import durable, lookup_side
+from ledgerlake.operators.staging import durable, large_side, lookup_side
 from ledgerlake.sources import fetch
-from ledgerlake.sources.archives import inspect_archives, open_members, standing_members
+from ledgerlake.sources.archives import MISSING_ARCHIVE, inspect_archives, open_members, standing_members
 from ledgerlake.sources.landing import LandingWriter
 from ledgerlake.sources.tables import TableSpec
 from ledgerlake.sources.tasks import flat_map
@@ -95,8 +95,8 @@ def download_quarters(requests: DataFrame, source: fetch.ArchiveSource, landing_
     """
     manifest = durable(build_manifest(requests))
     valid = manifest.where(F.col("error").isNull())
-    fetched = source.fetch(valid.select("url"))
-    inspected = lookup_side(inspect_archives(fetched.drop("size_bytes")))
+    endings, bodies = source.fetch(valid.select("url"))
+    inspected = lookup_side(endings.join(large_side(inspect_archives(bodies)), "archive_id", "left"))
 
     wishes = valid.groupBy("url", "source_id", "label").agg(F.max("request_id").alias("request_id"))
     offers = (
@@ -105,10 +105,10 @@ def download_quarters(requests: DataFrame, source: fetch.ArchiveSource, landing_
         .withColumn("file_path", F.concat_ws("/", "source_id", "label", "base_name"))
     )
     chosen = last_per_key(offers, ["file_path"], ["request_id"])
-    return Download(_land(chosen, fetched, landing_root), _request_report(manifest, inspected))
+    return Download(_land(chosen, bodies, landing_root), _request_report(manifest, inspected))
 
 
-def _land(chosen: DataFrame, fetched: DataFrame, landing_root: str) -> DataFrame:
+def _land(chosen: DataFrame, bodies: DataFrame, landing_root: str) -> DataFrame:
     writer = LandingWriter(chosen.sparkSession, landing_root)
 
     def extract(zip_bytes: bytes, targets: list[dict]) -> Iterator[tuple]:
@@ -118,10 +118,11 @@ def _land(chosen: DataFrame, fetched: DataFrame, landing_root: str) -> DataFrame
             yield path, writer.write(path, stream), by_index[index]["sha256"]
 
     # One list per archive and folder, so it is never longer than the archive's own table of contents.
-    orders = chosen.groupBy("url", "source_id", "label").agg(
+    orders = chosen.groupBy("archive_id", "source_id", "label").agg(
         F.collect_list(F.struct("member_index", "file_path", "sha256")).alias("targets")
     )
-    work = fetched.join(lookup_side(orders), "url").select("archive_id", "zip_bytes", "targets")
+    # Many folders may want the same archive, so the orders are shared out again after they have met it.
+    work = bodies.join(lookup_side(orders.select("archive_id", "targets")), "archive_id").hint("rebalance")
     landed = flat_map(work, extract, ["zip_bytes", "targets"], "file_path string, size_bytes long, sha256 string")
     return durable(landed.select("file_path", "archive_id", "size_bytes", "sha256"))
 
@@ -132,6 +133,7 @@ def _request_report(manifest: DataFrame, inspected: DataFrame) -> DataFrame:
     failure = (
         F.when(F.col("error").isNotNull(), F.concat(F.lit("invalid "), "error"))
         .when(F.col("outcome") != fetch.OK, failed_fetch)
+        .when(F.col("verdict").isNull(), F.concat("url", F.lit(f": {MISSING_ARCHIVE}")))
         .otherwise(F.concat("url", F.lit(": "), "problem"))
     )
     return manifest.join(inspected.drop("members"), "url", "left").select(

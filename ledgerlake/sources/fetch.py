@@ -15,7 +15,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.staging import durable, lookup_side
+from ledgerlake.operators.staging import durable, possible_matches
 from ledgerlake.sources.tasks import flat_map
 
 OK, HTTP_ERROR, RETRIES_EXHAUSTED = "ok", "http_error", "retries_exhausted"
@@ -59,15 +59,27 @@ class RetryPolicy:
         return min(reply.retry_after or backoff, self.longest_wait_seconds)
 
 
+class Fetched(NamedTuple):
+    """What came of fetching. Both parts can be read repeatedly without fetching again.
+
+    ``endings`` has one row per ``url``, with ``attempts``, ``http_status``, ``outcome`` and the
+    ``archive_id`` of any body. ``bodies`` has the ``zip_bytes`` of at least those archives, once each.
+    """
+
+    endings: DataFrame
+    bodies: DataFrame
+
+    def report(self) -> DataFrame:
+        """The endings with the ``size_bytes`` of their bodies."""
+        sizes = self.bodies.select("archive_id", F.length("zip_bytes").cast("long").alias("size_bytes"))
+        return self.endings.join(sizes, "archive_id", "left").select(*self.endings.columns, "size_bytes")
+
+
 class ArchiveSource(Protocol):
     """Somewhere to get archives from."""
 
-    def fetch(self, urls: DataFrame) -> DataFrame:
-        """Fetch each distinct ``url`` once. The result can be read repeatedly without fetching again.
-
-        One row per url: ``attempts``, ``http_status``, ``outcome`` and, where a body came,
-        ``archive_id``, ``size_bytes`` and ``zip_bytes``.
-        """
+    def fetch(self, urls: DataFrame) -> Fetched:
+        """Fetch each distinct ``url`` once."""
 
 
 def http_get(url: str, timeout_seconds: float) -> Reply:
@@ -99,16 +111,15 @@ class HttpSource:
     get: Callable[[str, float], Reply] = http_get
     wait: Callable[[float], None] = time.sleep
 
-    def fetch(self, urls: DataFrame) -> DataFrame:
+    def fetch(self, urls: DataFrame) -> Fetched:
         def download(url: str) -> Iterator[tuple]:
             yield url, *self.policy.run(lambda: self.get(url, self.policy.timeout_seconds), self.wait)
 
         shares = urls.select("url").distinct().repartition(self.connections, "url")
-        fetched = durable(flat_map(shares, download, ["url"], f"url string, {_ENDING}, zip_bytes binary"))
-        body = F.col("zip_bytes")
-        return fetched.withColumns(
-            {"archive_id": F.when(body.isNotNull(), F.xxhash64(body)), "size_bytes": F.length(body).cast("long")}
-        )
+        replies = flat_map(shares, download, ["url"], f"url string, {_ENDING}, zip_bytes binary")
+        succeeded = F.col("outcome") == OK
+        fetched = durable(replies.withColumn("archive_id", F.when(succeeded, F.monotonically_increasing_id())))
+        return Fetched(durable(fetched.drop("zip_bytes")), fetched.where(succeeded).select("archive_id", "zip_bytes"))
 
 
 @dataclass(frozen=True)
@@ -123,14 +134,10 @@ class RecordedSource:
     archives: DataFrame
     policy: RetryPolicy = RetryPolicy()
 
-    def fetch(self, urls: DataFrame) -> DataFrame:
-        endings = lookup_side(self._endings(urls.select("url").distinct()))
-        bodies = self.archives.select(
-            "archive_id", F.length("zip_bytes").cast("long").alias("size_bytes"), "zip_bytes"
-        )
-        # An outer join could not broadcast the endings, and would shuffle every archive instead.
-        without_body = endings.join(bodies, "archive_id", "left_anti")
-        return bodies.join(endings, "archive_id").unionByName(without_body, allowMissingColumns=True)
+    def fetch(self, urls: DataFrame) -> Fetched:
+        endings = durable(self._endings(urls.select("url").distinct()))
+        bodies = possible_matches(self.archives, endings, F.col("archive_id"))
+        return Fetched(endings, bodies.select("archive_id", "zip_bytes"))
 
     def _endings(self, urls: DataFrame) -> DataFrame:
         policy = self.policy

@@ -11,7 +11,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.dedup import first_per_key
+from ledgerlake.operators.dedup import first_unseen
 from ledgerlake.operators.staging import durable, lookup_side
 from ledgerlake.sources.storage import make_folder
 from ledgerlake.sources.tables import Table, TableSpec, Warehouse
@@ -56,6 +56,11 @@ class LandingWriter:
         storage.move(draft, f"{base}/{path}")
         return size
 
+    def size_of(self, path: str) -> int | None:
+        """The size of the file at a path relative to the root; None if there is none."""
+        storage, base = self._connect()
+        return storage.get_file_info(f"{base}/{path}").size
+
     def _connect(self) -> tuple[fs.FileSystem, str]:
         if self._connection is None:
             scheme, _, address = self._root.partition(":")
@@ -64,33 +69,30 @@ class LandingWriter:
         return self._connection
 
 
-def write_files(files: DataFrame, landing_root: str) -> DataFrame:
-    """Write each row's ``file_bytes`` to its ``file_path``, now; give ``stored_path`` and ``size_bytes``."""
-    writer = LandingWriter(files.sparkSession, landing_root)
-
-    def write(path: str, content: bytes) -> Iterator[tuple]:
-        yield path, writer.write(path, io.BytesIO(content))
-
-    placed = files.withColumn("stored_path", stored_path(F.col("file_path")))
-    return durable(flat_map(placed, write, ["stored_path", "file_bytes"], "stored_path string, size_bytes long"))
-
-
 def deliver(files: DataFrame, landing_root: str) -> DataFrame:
     """Land delivered files (``file_id``, ``file_path``, ``arrived_at``, ``file_bytes``) and keep receipts.
 
     Only the first delivery of a path is written. Ingestion reads a path once, so a rewrite would
     otherwise count or not depending on when ingestion happened to run. Receipts are written first:
-    no file is ever seen without one, and delivering again after a crash completes the work.
+    no file is ever seen without one, and delivering again after a crash writes only what is missing.
+    Returns the first deliveries with their ``stored_path`` and ``size_bytes``.
     """
-    spark = files.sparkSession
-    _receipts(spark, landing_root).append(files.withColumn("stored_path", stored_path(F.col("file_path"))))
-    rewrites = files.select("file_id").join(first_receipts(spark, landing_root), "file_id", "left_anti")
-    return write_files(files.join(lookup_side(rewrites), "file_id", "left_anti"), landing_root)
+    receipts, writer = receipts_of(files.sparkSession, landing_root), LandingWriter(files.sparkSession, landing_root)
 
+    def write_once(path: str, content: bytes) -> Iterator[tuple]:
+        size = writer.size_of(path)
+        yield path, writer.write(path, io.BytesIO(content)) if size is None else size
 
-def first_receipts(spark: SparkSession, landing_root: str) -> DataFrame:
+    placed = files.withColumn("stored_path", stored_path(F.col("file_path")))
+    receipts.append(first_unseen(placed.select(*receipts.columns), receipts.read(), ["stored_path"], DELIVERY_ORDER))
+    rewrites = lookup_side(files.select("file_id").join(receipts.read(), "file_id", "left_anti"))
+    firsts = placed.join(rewrites, "file_id", "left_anti")
+    return durable(flat_map(firsts, write_once, ["stored_path", "file_bytes"], "stored_path string, size_bytes long"))
+
+
+def receipts_of(spark: SparkSession, landing_root: str) -> Table:
     """The receipt of the delivery that each ``stored_path`` holds. Files put there otherwise have none."""
-    return first_per_key(_receipts(spark, landing_root).read(), ["stored_path"], DELIVERY_ORDER)
+    return Warehouse(spark, f"{landing_root}/_receipts", database=None).table(RECEIPTS)
 
 
 def stored_path(file_path: Column) -> Column:
@@ -101,7 +103,3 @@ def stored_path(file_path: Column) -> Column:
     """
     renamed = F.concat(F.lit("renamed.files/"), F.sha2(file_path, 256), F.lit(".csv"))
     return F.when(file_path.rlike(_PLAIN_PATH), file_path).otherwise(renamed)
-
-
-def _receipts(spark: SparkSession, landing_root: str) -> Table:
-    return Warehouse(spark, f"{landing_root}/_receipts", database=None).table(RECEIPTS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.session import default_settings, file_settings
-from ledgerlake.sources.storage import is_folder, make_folder, scratch_folder
+from ledgerlake.sources.storage import full_address, is_folder, make_folder, scratch_folder
 
 BATCH_ID = "batch_id"
 
@@ -83,7 +83,7 @@ class Table:
         self.warehouse = warehouse
         self.spec = spec
         self.name = f"{warehouse.database}.{spec.name}" if warehouse.database else spec.name
-        self.location = location or warehouse.folder(spec.name)
+        self.location = full_address(self.spark, location) if location else warehouse.folder(spec.name)
         self.columns = StructType.fromDDL(spec.columns).names
 
     @property

@@ -7,27 +7,30 @@ folder, or as ZIP archives. The silver load sees no difference between them.
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.delimited import file_lines, header_names
 from ledgerlake.functions.periods import quarter_label
 from ledgerlake.functions.times import epoch_micros, time_literal, utc_now
 from ledgerlake.ledger import BRONZE
 from ledgerlake.operators.staging import durable, lookup_side
-from ledgerlake.sources.archives import PIECE_BYTES, unpack_archives
+from ledgerlake.session import default_settings, file_settings
+from ledgerlake.sources.archives import PIECE_BYTES, member_headers, member_pieces
 from ledgerlake.sources.delimited import (
     ParsedFiles,
     column_value,
     lines_from_folder,
-    lines_from_pieces,
     parse_lines,
+    records_from_bytes,
     relative_path,
 )
-from ledgerlake.sources.landing import first_receipts
+from ledgerlake.sources.landing import receipts_of
 from ledgerlake.sources.storage import make_folder
-from ledgerlake.sources.tables import BATCH_ID, Table, TableSpec, Warehouse, quoted
+from ledgerlake.sources.tables import BATCH_ID, NEVER_FORGET_FILES, Table, TableSpec, Warehouse, quoted
 from ledgerlake.streaming.runner import run_available
 
 LINEAGE = {
@@ -42,6 +45,9 @@ LINEAGE = {
 # More names than this mean that files without headers are being taken for new layouts.
 MAX_COLUMNS = 5000
 
+# The headers and lineage of this many files can be broadcast, so that their lines needn't be shuffled.
+FILES_PER_BATCH = 50_000
+
 KNOWN_COLUMNS = TableSpec(
     "bronze_columns",
     layer="bronze",
@@ -176,22 +182,31 @@ class LandingBronze(FileBronze):
 
     Files whose receipts share an arrival time are one update. Files without a receipt, such as those
     that a download wrote, form one update with the others of their run and are taken in path order.
+    A run takes all new files, ``files_per_batch`` at a time.
     """
 
-    def __init__(self, warehouse: Warehouse, landing_root: str | None = None, clock: Callable[[], datetime] = utc_now):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        landing_root: str | None = None,
+        clock: Callable[[], datetime] = utc_now,
+        files_per_batch: int = FILES_PER_BATCH,
+    ):
         super().__init__(warehouse, clock)
         self.landing_root = make_folder(warehouse.spark, landing_root or warehouse.folder("landing"))
+        self._files_per_batch = files_per_batch
 
     def ingest(self) -> None:
-        lines = lines_from_folder(self.warehouse.spark, self.landing_root, streaming=True)
-        run_available(lines, self.warehouse.folder("progress/landing"), self._load)
-
-    def _load(self, lines: DataFrame, batch_id: int) -> None:
-        now = self._clock()
+        spark = self.warehouse.spark
+        reader = spark.readStream.options(maxFilesPerTrigger=self._files_per_batch, **NEVER_FORGET_FILES)
+        with default_settings(spark, file_settings(spark)):
+            lines = lines_from_folder(reader, self.landing_root)
+        run_available(lines, self.warehouse.folder("progress/landing"), partial(self._load, now=self._clock()))
 
+    def _load(self, lines: DataFrame, batch_id: int, now: datetime) -> None:
         def with_lineage(files: DataFrame) -> DataFrame:
             located = files.withColumn("stored_path", relative_path(F.col("file_uri"), self.landing_root))
-            receipts = first_receipts(self.warehouse.spark, self.landing_root)
+            receipts = receipts_of(self.warehouse.spark, self.landing_root).read()
             arrived_at = F.coalesce("arrived_at", time_literal(now))
             return located.join(receipts, "stored_path", "left").select(
                 *files.columns,
@@ -242,21 +257,29 @@ class ArchiveBronze(FileBronze):
         if batch_id > 0:
             resent = archives.select("archive_id").join(self.register.scan_before(batch_id), "archive_id", "left_semi")
             archives = archives.join(lookup_side(resent), "archive_id", "left_anti")
+        # Unpacking twice costs less than storing the unpacked text while its columns are being noted.
+        opened = durable(member_headers(archives))
+        self.register.write_batch(opened, batch_id)
+        headers = opened.select("*", F.inline("headers"))
+        headers = headers.withColumn("header", header_names(F.get(file_lines(F.col("header_line")), 0)))
         # One task must unpack an archive, but any number can then share the parsing of its pieces.
-        unpacked = durable(unpack_archives(archives, self._piece_bytes).hint("rebalance"))
-        self.register.write_batch(unpacked.where(F.col("verdict").isNotNull()), batch_id)
-        pieces = unpacked.where(F.col("verdict").isNull()).select(
-            F.format_string("%d/%s/%d.zip!%s", "source_id", "label", "archive_id", "member_name").alias("_source_file"),
-            F.col("member_index").cast("long").alias("_file_id"),
-            F.col("archive_id").alias("_update_id"),
-            F.col("published_at").alias("_arrived_at"),
-            "block",
-            "content",
-        )
-        self._append(parse_lines(lines_from_pieces(pieces)), batch_id, self._clock())
+        records = records_from_bytes(_traced(member_pieces(archives, self._piece_bytes)).hint("rebalance"))
+        records = records.withColumn("line_no", F.col("lines_before") + F.col("line_no"))
+        self._append(ParsedFiles(_traced(headers), records), batch_id, self._clock())
 
 
 def stored_name(header_name: str) -> str:
     """The bronze column for a header name. One that the table needs for itself gains an underscore."""
     reserved = header_name.rstrip("_") in (*LINEAGE, BATCH_ID, "_metadata")
     return f"{header_name}_" if reserved else header_name
+
+
+def _traced(members: DataFrame) -> DataFrame:
+    return members.withColumns(
+        {
+            "_source_file": F.format_string("%d/%s/%d.zip!%s", "source_id", "label", "archive_id", "member_name"),
+            "_file_id": F.col("member_index").cast("long"),
+            "_update_id": F.col("archive_id"),
+            "_arrived_at": F.col("published_at"),
+        }
+    )

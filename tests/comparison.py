@@ -1,11 +1,14 @@
-"""Comparing a job's result with DuckDB's answer to the same question."""
+"""Looking at results: comparing them with DuckDB's, and inspecting plans and catalog entries."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from ledgerlake.sources.tables import Table
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -18,21 +21,48 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def single_row(sql: str, data_dir: str) -> tuple:
+    [row] = connect(data_dir).sql(sql).fetchall()
+    return row
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples with nulls last."""
+    return sorted(map(tuple, result.select(*columns or "*").collect()), key=_exact_part)
+
+
+def values_of(result: DataFrame, column: str) -> list:
+    return [value for (value,) in rows_of(result, column)]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order. Doubles may differ in their last places."""
     expected = connect(data_dir).sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result.collect(), expected.fetchall())
+    assert_same_rows(zip(*(column.to_pylist() for column in result.toArrow().columns)), expected.fetchall())
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     actual, expected = (sorted(map(tuple, rows), key=_exact_part) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert got == wanted or (len(got) == len(wanted) and all(map(_close, got, wanted))), (got, wanted)
     assert len(actual) == len(expected)
 
 
+def assert_listed(table: Table, layer: str) -> None:
+    """The catalog gives the table's rows under its name, with a comment and a layer tag."""
+    spark = table.spark
+    assert spark.catalog.getTable(table.name).description == table.spec.comment
+    assert dict(spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect())["layer"] == layer
+    assert rows_of(spark.table(table.name), *table.columns) == rows_of(table.read())
+
+
+def plan_of(result: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def _exact_part(row: tuple) -> list[tuple]:
     return [(value is None, value) for value in (None if isinstance(value, float) else value for value in row)]
 
