@@ -95,7 +95,8 @@ _VIEWS: dict[str, Callable[[Lakehouse], DataFrame]] = {
 def _lakehouse(options: argparse.Namespace) -> Lakehouse:
     warehouse = Warehouse(build_session(options.master), options.warehouse, options.database)
     rules = ledger_rules(options.as_of, options.bad_periods)
-    return Lakehouse(warehouse, LandingBronze(warehouse, options.landing), rules, LAYOUTS[options.layout])
+    bronze = LandingBronze(warehouse, options.landing)
+    return Lakehouse(warehouse, bronze, rules, LAYOUTS[options.layout], options.incremental_gold)
 
 
 def _report_outcomes(outcomes: DataFrame, options: argparse.Namespace) -> int:
@@ -134,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     layers.add_argument("--warehouse", required=True, help="the folder of the tables and their progress")
     layers.add_argument("--bad-periods", choices=(FAIL, DROP), default=FAIL, help="fail the update, or drop the row")
     layers.add_argument("--layout", choices=LAYOUTS, default="current", help="the headers and formats to accept")
+    layers.add_argument("--incremental-gold", action="store_true", help="recompute only the statements that changed")
 
     parser = argparse.ArgumentParser(prog="ledgerlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

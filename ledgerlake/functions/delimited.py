@@ -17,8 +17,14 @@ _FIELD = rf'(?:"(?={_IN_QUOTES}";))?+((?<="){_IN_QUOTES}|[^;]*+)"?;'
 
 
 def is_filled(line: Column) -> Column:
-    """Whether a line holds anything but spaces."""
-    return F.ltrim(line) != ""
+    """Whether a line holds anything but spaces and the first half of a CRLF."""
+    return ~F.ltrim(line).isin("", "\r")
+
+
+def line_text(line: Column) -> Column:
+    """Decode the bytes of one line, without the first half of a CRLF."""
+    returns = (F.substring(line, -1, 1) == F.lit(b"\r")).cast("int")
+    return F.decode(F.substr(line, F.lit(1), F.length(line) - returns), CHARSET)
 
 
 def file_lines(content: Column) -> Column:
@@ -29,9 +35,16 @@ def file_lines(content: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, without enclosing quotes. Only lines with quotes pay for a regular expression."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ";"))
+    """The fields of a line, without enclosing quotes.
+
+    Nearly all lines quote either no field or every field, and are cut without a regular expression.
+    """
+    one_per_line = F.replace(F.concat(F.lit('";'), line, F.lit(';"')), F.lit('";"'), F.lit("\n"))
+    return (
+        F.when(~line.contains('"'), F.split(line, ";"))
+        .when(~one_per_line.contains('"'), F.split(F.substr(one_per_line, F.lit(2), F.length(one_per_line) - 2), "\n"))
+        .otherwise(F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1))
+    )
 
 
 def field_value(field: Column) -> Column:

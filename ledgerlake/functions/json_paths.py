@@ -26,5 +26,17 @@ def has_value(document: Column, path: str) -> Column:
 
 
 def text_at(text: Column, path: str) -> Column:
-    """The compact JSON text at a dotted path, with keys in their stored order."""
-    return F.get_json_object(text, f"$.{path}")
+    """The compact JSON text at a dotted path, with keys in their stored order and only needed escapes."""
+    compact = F.get_json_object(text, f"$.{path}")
+    return F.when(compact.contains("\\uD"), _without_surrogate_escapes(compact)).otherwise(compact)
+
+
+def _without_surrogate_escapes(text: Column) -> Column:
+    """Spark writes characters beyond U+FFFF, such as emoji, as pairs of escapes."""
+
+    def unescape(token: Column) -> Column:
+        character = F.get_json_object(F.concat(F.lit('"'), token, F.lit('"')), "$")
+        return F.when(token.startswith("\\uD"), character).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]++"), 0)
+    return F.array_join(F.transform(tokens, unescape), "")

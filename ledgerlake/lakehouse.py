@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.ledger import BRONZE, CURRENT_LAYOUT, GOLD, SILVER, Layout
 from ledgerlake.operators.event_log import publications, quality_history
-from ledgerlake.operators.merge import refresh_gold
+from ledgerlake.operators.merge import refresh_gold, refresh_touched_gold
 from ledgerlake.operators.quality import Rule
 from ledgerlake.sources.tables import Table, TableSpec, Warehouse
 from ledgerlake.streaming.bronze import Bronze
@@ -39,7 +39,8 @@ _FIRST_BUILD = Build(0, "build_0")
 class Lakehouse:
     """Runs the layers over one warehouse. Only one process may update a warehouse at a time.
 
-    ``rules`` default to the ledger's, with today as the latest plausible period.
+    ``rules`` default to the ledger's, with today as the latest plausible period. Gold is recomputed whole
+    after every update, or with ``incremental_gold`` only for the statements that the update added to.
     """
 
     def __init__(
@@ -48,11 +49,13 @@ class Lakehouse:
         bronze: Bronze,
         rules: Sequence[Rule] | None = None,
         layout: Layout = CURRENT_LAYOUT,
+        incremental_gold: bool = False,
     ):
         self.warehouse = warehouse
         self.bronze = bronze
         self._rules = rules
         self._layout = layout
+        self._incremental_gold = incremental_gold
         self._builds = warehouse.table(BUILDS)
         latest = self._builds.read().orderBy(F.desc("build_no")).first()
         self._use(Build(*latest) if latest else _FIRST_BUILD)
@@ -112,8 +115,14 @@ class Lakehouse:
 
     def _refine(self, silver: SilverLoad, gold: Table) -> DataFrame:
         def refresh_if_stale(events: DataFrame, batch_id: int) -> None:
-            if not publications(events).isEmpty():
-                refresh_gold(gold, silver.table.read())
+            first, last = publications(events).agg(F.min("update_id"), F.max("update_id")).first()
+            if first is None:
+                return
+            balances = silver.table.read()
+            if self._incremental_gold and batch_id > 0:
+                refresh_touched_gold(gold, balances, balances.where(F.col("update_id").between(first, last)))
+            else:
+                refresh_gold(gold, balances)
 
         outcomes = silver.run(self.bronze)
         # Gold follows silver's log under a checkpoint of its own. So it catches up after a crash between

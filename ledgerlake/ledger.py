@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.parsing import ISO_DATE, parse_amount, parse_date
 from ledgerlake.functions.periods import FIRST_YEAR
 from ledgerlake.operators.quality import FAIL, Rule, meets_all
-from ledgerlake.operators.staging import computed_once, possible_matches
+from ledgerlake.operators.staging import computed_once, durable, possible_matches
 from ledgerlake.sources.tables import Partition, TableSpec, quoted
 
 STATEMENT = ["entity_id", "period_date"]
@@ -28,6 +28,8 @@ RAW_TEXT_COLUMNS = [*RAW_KEY, "descricao", "vl_saldo_inicial", "vl_saldo_final"]
 UPDATE = ["ingested_at"]
 ARRIVAL = ["ingested_at", "row_id"]
 
+_MOST_NAMED_PERIODS = 500
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -126,22 +128,32 @@ def with_typed_fields(raw: DataFrame, layout: Layout = CURRENT_LAYOUT) -> DataFr
     return raw.withColumns(fields)
 
 
+def parsed_once(raw: DataFrame) -> DataFrame:
+    """:func:`with_typed_fields`, for rows that will be filtered by their dates or amounts."""
+    return computed_once(with_typed_fields(raw), "period_date", "closing_balance")
+
+
 def valid_rows(raw: DataFrame, as_of: date | None = None) -> DataFrame:
     """The typed raw rows that meet all rules, each judged on its own and before any deduplication."""
-    typed = computed_once(with_typed_fields(raw), "period_date", "closing_balance")
-    return typed.where(meets_all(ledger_rules(as_of)))
+    return parsed_once(raw).where(meets_all(ledger_rules(as_of)))
 
 
-def periods_in(raw: DataFrame) -> DataFrame:
-    """The ``period_date`` of each date spelling in raw rows. Few spellings recur, so few are parsed."""
-    return with_typed_fields(raw.select("data").distinct()).select("period_date")
+def statements_in(raw: DataFrame) -> DataFrame:
+    """The entity and period of each way in which raw rows spell a statement. Only these few are parsed."""
+    return with_typed_fields(raw.select("reg_ans", "data").distinct()).select(*STATEMENT)
 
 
 def near_statements(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The ``stored`` rows that may belong to a statement of the ``arriving`` ones.
+    """The ``stored`` rows that may belong to a statement of the ``arriving`` ones, found without a shuffle.
 
-    Entities are folded into 2^15 groups, so that a new quarter of all entities leaves most slots of
-    :func:`possible_matches` free to rule out the older periods.
+    An update mentions few periods, and naming them lets the scan skip the files of all others. Entities
+    are folded into 2^15 groups, so that a new quarter of all entities leaves most slots of
+    :func:`possible_matches` free to rule out the rest of the older periods.
     """
-    entity_group = F.pmod(F.xxhash64("entity_id"), F.lit(2**15))
-    return possible_matches(stored, arriving, F.col("period_date"), entity_group)
+    entity_group = F.pmod(F.xxhash64("entity_id"), F.lit(2**15)).alias("_entity_group")
+    mentioned = durable(arriving.select("period_date", entity_group).distinct())
+    days = [day for (day,) in mentioned.select("period_date").dropna().distinct().take(_MOST_NAMED_PERIODS + 1)]
+    if len(days) <= _MOST_NAMED_PERIODS:
+        stored = stored.where(F.col("period_date").isin(days) | F.col("period_date").isNull())
+    near = possible_matches(stored.select("*", entity_group), mentioned, *map(F.col, mentioned.columns))
+    return near.drop("_entity_group")

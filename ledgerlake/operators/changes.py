@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.times import time_literal
 from ledgerlake.ledger import SILVER, UPDATE
 from ledgerlake.operators.ordering import with_total_before
-from ledgerlake.operators.staging import lookup_side
+from ledgerlake.operators.staging import durable, lookup_side, measured_side
 from ledgerlake.sources.tables import Partition, Table
 
 SILVER_BY_COMMIT = replace(SILVER, partition=Partition("ingested_at", "timestamp_ntz", "ingested_at"))
@@ -36,13 +36,13 @@ def read_changes(
         wanted = wanted.where(~_before(since))
     if until is not None:
         wanted = wanted.where(_before(until))
-    wanted = lookup_side(wanted)
+    wanted = durable(wanted)
 
     rows = table.scan()
     for column in commits.schema:
         ends = wanted.agg(F.min(column.name).cast("string"), F.max(column.name).cast("string")).first()
         rows = rows.where(F.col(column.name).between(*(F.lit(end).cast(column.dataType) for end in ends)))
-    return rows.join(wanted, commits.columns).select(
+    return rows.join(measured_side(wanted), commits.columns).select(
         *table.columns, "commit_version", F.lit("insert").alias("change_type")
     )
 

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.staging import durable, lookup_side
+from ledgerlake.operators.staging import durable, lookup_side, written
+
+# Further moves reuse the same lookup table, so they cost less than further passes.
+_MOVES_PER_PASS = 4
 
 
 def reachable(links: DataFrame) -> DataFrame:
@@ -13,11 +16,11 @@ def reachable(links: DataFrame) -> DataFrame:
     length of the known paths. A cycle adds nothing new once it is closed, which ends the search.
     """
     itself = links.select("origin", F.col("origin").alias("target"))
-    paths = durable(itself.union(links.select("origin", "target").where("origin <> target")))
+    paths = written(itself.union(links.select("origin", "target").where("origin <> target")))
     known, found = 0, paths.count()
     while found > known:
         onward = paths.toDF("origin", "via").join(paths.toDF("via", "target"), "via")
-        paths = durable(onward.select("origin", "target").distinct())
+        paths = written(onward.select("origin", "target").distinct())
         known, found = found, paths.count()
     return paths
 
@@ -31,9 +34,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     one, other = map(F.col, pairs.columns)
     links = pairs.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = durable(links.distinct())
+    links = written(links.distinct())
     while not _are_stars(links):
-        links = durable(_small_star(durable(_large_star(links))))
+        links = written(_small_star(durable(_large_star(links))))
     return links
 
 
@@ -42,9 +45,11 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move the smaller end of every link on to that end's own lowest neighbour."""
+    """Move the smaller end of every link on to that end's own lowest neighbour, and then to that one's."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    for _ in range(_MOVES_PER_PASS):
+        links = links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return links
 
 
 def _small_star(links: DataFrame) -> DataFrame:

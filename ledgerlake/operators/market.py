@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.accounts import ratio
 from ledgerlake.ledger import STATEMENT
 from ledgerlake.operators.ordering import with_total_before
-from ledgerlake.operators.staging import durable, lookup_side
+from ledgerlake.operators.staging import durable, measured_side
 
 
 def sector_summary(statements: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def sector_summary(statements: DataFrame) -> DataFrame:
     statements = durable(statements.select(*STATEMENT, "revenue", "expense", "net_result"))
     revenue = F.col("revenue")
     earned = F.when(revenue > 0, revenue)
-    totals = lookup_side(
+    totals = durable(
         statements.groupBy("period_date").agg(
             F.count("*").alias("entities"),
             F.count_if(F.col("net_result") < 0).alias("loss_makers"),
@@ -30,7 +30,7 @@ def sector_summary(statements: DataFrame) -> DataFrame:
     margins = statements.where(revenue > 0).select(*STATEMENT, ratio(F.col("net_result"), revenue).alias("margin"))
     medians = (
         with_total_before(margins, "below", F.lit(1), ["margin", "entity_id"], partition_by=["period_date"])
-        .join(totals, "period_date")
+        .join(measured_side(totals.select("period_date", "earners")), "period_date")
         .where(F.abs(F.col("below") * 2 + 1 - F.col("earners")) <= 1)
         .groupBy("period_date")
         .agg(F.avg("margin").alias("median_margin"))

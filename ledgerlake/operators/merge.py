@@ -19,14 +19,15 @@ from ledgerlake.ledger import (
     SILVER_COLUMNS,
     STATEMENT,
     ledger_rules,
-    periods_in,
+    near_statements,
+    parsed_once,
+    statements_in,
     valid_rows,
-    with_typed_fields,
 )
 from ledgerlake.operators.dedup import first_per_key, first_unseen, last_per_key
 from ledgerlake.operators.indicators import income_rows, indicators
 from ledgerlake.operators.quality import meets_all
-from ledgerlake.operators.staging import durable, large_side, lookup_side
+from ledgerlake.operators.staging import durable, large_side, measured_side
 from ledgerlake.sources.tables import Table, Warehouse
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -57,15 +58,16 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 
 def insert_new_keys(silver: Table, raw: DataFrame, as_of: date | None = None) -> None:
     """Append each key's first raw row, if it is valid and the key is new; published rows never change."""
-    offered = with_typed_fields(raw).select(*SILVER_COLUMNS, "row_id")
-    new = first_unseen(offered, silver.read_near(periods_in(raw)), KEY, ARRIVAL)
+    mentioned = durable(statements_in(raw))
+    published = near_statements(silver.read_near(mentioned), mentioned)
+    new = first_unseen(parsed_once(raw).select(*SILVER_COLUMNS, "row_id"), published, KEY, ARRIVAL)
     silver.append(_marked(new.where(meets_all(ledger_rules(as_of))), INSERT))
 
 
 def upsert_restatements(silver: Table, raw: DataFrame, as_of: date | None = None) -> None:
     """Let each key's latest valid raw row stand, if the key is new or the row is a later, different amount."""
     latest = last_per_key(valid_rows(raw, as_of).select(*SILVER_COLUMNS, "row_id"), KEY, ARRIVAL)
-    pairs = _paired(silver.read_near(periods_in(raw)), latest)
+    pairs = _paired(silver.read_near(statements_in(raw)), latest)
     wins = F.expr("old IS NULL OR (new.ingested_at > old.ingested_at AND new.closing_balance <> old.closing_balance)")
     standing = pairs.withColumn("row", F.when(wins, F.col("new")).otherwise(F.col("old")))
     silver.replace_partitions(standing.select(*KEY, "row.*"))
@@ -78,9 +80,9 @@ def replace_statements(silver: Table, raw: DataFrame, as_of: date | None = None)
     came, went or changed, with ``change_type``, ``old_balance`` and ``new_balance``.
     """
     valid = valid_rows(raw, as_of).select(*SILVER_COLUMNS, "row_id")
-    latest = lookup_side(valid.groupBy(*STATEMENT).agg(F.max("ingested_at").alias("ingested_at")))
+    submissions = durable(valid.groupBy(*STATEMENT).agg(F.max("ingested_at").alias("ingested_at")))
+    stored, latest = silver.read_near(submissions), measured_side(submissions)
     submitted = first_per_key(valid.join(latest, latest.columns), KEY, ["row_id"])
-    stored = silver.read_near(latest)
     pairs = durable(_paired(stored.join(latest, STATEMENT, "left_semi"), submitted))
 
     replacements = pairs.where("new IS NOT NULL").select(*KEY, "new.*")
@@ -104,15 +106,13 @@ def refresh_touched_gold(gold: Table, balances: DataFrame, increment: DataFrame)
     Touched statements are summed afresh rather than added to, which makes a repeat harmless. Returns
     their gold rows with ``change_type`` and ``previous_net_result``.
     """
-    touched = lookup_side(income_rows(increment).select(*STATEMENT).distinct())
-    first_day, last_day = touched.agg(F.min("period_date"), F.max("period_date")).first()
-    in_reach = balances.where(F.col("period_date").between(first_day, last_day))
+    touched = durable(income_rows(increment).select(*STATEMENT).distinct())
     earlier = gold.read_near(touched).selectExpr(*STATEMENT, "net_result AS previous_net_result")
     change_type = F.when(F.col("previous_net_result").isNull(), INSERT).otherwise(UPDATE)
     changes = durable(
-        indicators(in_reach)
-        .join(touched, STATEMENT)
-        .join(earlier, STATEMENT, "left")
+        indicators(near_statements(balances, touched))
+        .join(measured_side(touched), STATEMENT)
+        .join(large_side(earlier), STATEMENT, "left")
         .select(*gold.columns, change_type.alias("change_type"), "previous_net_result")
     )
     upsert(gold, changes, STATEMENT)

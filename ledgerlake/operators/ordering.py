@@ -26,6 +26,7 @@ def with_total_before(
     sliced = durable(ranged.withColumn("_slice", F.spark_partition_id()))
     part = F.struct(*partition_by, "_slice").alias("_part")
 
+    # This window sees one row per slice, so it is small even where Spark warns that it has no partitions.
     earlier_slices = Window.partitionBy(*partition_by).orderBy("_slice")
     carried = (
         sliced.groupBy(*partition_by, "_slice")

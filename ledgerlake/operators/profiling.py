@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.accounts import account_class, ratio
 from ledgerlake.functions.parsing import MONEY, value_shape
 from ledgerlake.ledger import KEY, RAW_KEY, RAW_TEXT_COLUMNS, UPDATE
-from ledgerlake.operators.staging import durable, lookup_side
+from ledgerlake.operators.staging import durable, measured_side
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -44,12 +44,10 @@ def shape_census(raw: DataFrame, columns: Sequence[str] = (*RAW_KEY, "vl_saldo_f
         raw.withColumn("ingest_year", F.year("ingested_at"))
         .unpivot(["ingest_year", "source_file"], list(columns), "column_name", "value")
         .where(F.col("value").isNotNull())
-        # Ids, dates and codes repeat within a file, so counting first spares most of the pattern matching.
-        .groupBy("column_name", "ingest_year", "source_file", "value")
-        .count()
         .withColumn("shape", value_shape(F.col("value")))
-        .groupBy(*spelling, "source_file")
-        .agg(F.sum("count").alias("count"), F.min("value").alias("value"))
+        # A file has few shapes, so hardly anything is left to shuffle.
+        .groupBy("source_file", *spelling)
+        .agg(F.count("*").alias("count"), F.min("value").alias("value"))
         .groupBy(*spelling)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("file_count"), F.min("value").alias("example"))
     )
@@ -95,7 +93,7 @@ def balance_quantiles(balances: DataFrame, accuracy: int = 2000) -> DataFrame:
     """
     group, balance = ["period_date", "account_class"], F.col("closing_balance")
     classed = balances.withColumn("account_class", account_class(F.col("account_code")))
-    sketched = lookup_side(
+    sketched = durable(
         classed.groupBy(*group).agg(
             F.count("*").alias("row_count"),
             F.min(balance).alias("min_balance"),
@@ -106,7 +104,7 @@ def balance_quantiles(balances: DataFrame, accuracy: int = 2000) -> DataFrame:
     estimates = {name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)}
     looked_up = (
         classed.where((balance >= _EXACT_AS_DOUBLE) | (balance <= -_EXACT_AS_DOUBLE))
-        .join(sketched, group)
+        .join(measured_side(sketched.select(*group, "estimates")), group)
         .groupBy(*group)
         .agg(*(F.min(F.when(balance.cast("double") == near, balance)).alias(name) for name, near in estimates.items()))
     )

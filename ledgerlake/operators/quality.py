@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.staging import lookup_side
+from ledgerlake.operators.staging import durable, measured_side
 
 DROP, FAIL = "drop", "fail"
 EXPECTATIONS = "array<struct<name: string, action: string, passed: bigint, failed: bigint>>"
@@ -111,8 +111,8 @@ def report_failures(failed_updates: DataFrame) -> bool:
 
 def gate_updates(rows: DataFrame, rules: Sequence[Rule], update: Sequence[str]) -> Gated:
     """Set aside every update in which even one row breaks a rule whose action is to fail."""
-    failed = lookup_side(update_verdicts(rows, rules, update).where(F.col("violations") > 0))
-    return Gated(rows.join(failed, list(update), "left_anti"), failed)
+    failed = durable(update_verdicts(rows, rules, update).where(F.col("violations") > 0))
+    return Gated(rows.join(measured_side(failed.select(*update)), list(update), "left_anti"), failed)
 
 
 def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -33,7 +33,7 @@ from ledgerlake.operators.quality import (
     report_failures,
     update_verdicts,
 )
-from ledgerlake.operators.staging import lookup_side
+from ledgerlake.operators.staging import durable, lookup_side, measured_side
 from ledgerlake.sources.tables import SplitTables, Table, TableSpec, Warehouse
 
 GATED_RAW = replace(BRONZE, name="bronze_gated", comment="Raw rows of the updates that passed.", protected=False)
@@ -93,10 +93,10 @@ def gate_on_period(raw: DataFrame, passed: Table, as_of: date | None = None) ->
     """
     rule = period_rule(as_of)
     first_bad = F.min(F.when(~rule.holds, F.col("row_id"))).alias("first_bad_row_id")
-    verdicts = lookup_side(update_verdicts(with_typed_fields(raw), [rule], UPDATE, first_bad))
+    verdicts = durable(update_verdicts(with_typed_fields(raw), [rule], UPDATE, first_bad))
     has_failed = F.col("violations") > 0
-    failed = verdicts.where(has_failed)
-    report_failures(failed)
+    report_failures(verdicts.where(has_failed))
+    failed = measured_side(verdicts.where(has_failed))
     passed.replace(raw.join(failed, UPDATE, "left_anti"))
 
     evidence = raw.selectExpr("row_id AS first_bad_row_id", "data AS bad_value", "source_file AS bad_file")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType, StructField
 
-from ledgerlake.sources.storage import shared_folder
+from ledgerlake.sources.storage import scratch_folder, shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.ledgerlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -19,16 +19,31 @@ def durable(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like :func:`durable`, but as a Parquet table in the shared folder, for results that a loop builds on.
+
+    A checkpoint inherits the size that Spark had estimated. Estimates multiply at every join, and after
+    a dozen passes they have so many digits that planning stalls. A table has its real size.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare a per-key summary for joining back to rows among which one key may dominate.
+    """Store a per-key summary, and give it as a :func:`measured_side` for joining back to many rows."""
+    return measured_side(durable(rows))
+
+
+def measured_side(stored: DataFrame) -> DataFrame:
+    """Measure :func:`durable` rows, and mark them for a join with rows among which one key may dominate.
 
-    The summary is stored and measured. Within ``spark.ledgerlake.broadcastLimitBytes`` it is broadcast,
-    and the large side doesn't move. Beyond that both sides are shuffled, and adaptive execution splits
-    the hot partitions, which it can't do when one side comes straight from an aggregation on the key.
+    Within ``spark.ledgerlake.broadcastLimitBytes`` they are broadcast, and the large side doesn't move.
+    Beyond that both sides are shuffled, and adaptive execution splits the hot partitions, which it
+    can't do when one side comes straight from an aggregation on the key.
     """
-    stored = durable(rows)
     size = stored.agg(F.sum(sum(map(_field_bytes, stored.schema)))).first()[0] or 0
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return F.broadcast(stored) if size <= limit else large_side(stored)
 
 
@@ -63,12 +78,13 @@ def possible_matches(stored: DataFrame, arriving: DataFrame, *traits: Column) ->
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share among all cores a scan that has fewer splits than there are cores; leave any other as it is.
+    """Share evenly among the cores a scan of at most one split each; leave any larger one as it is.
 
-    This pays for rows that are cheap to move and costly to work on, such as compressed files.
+    Such a scan often has only a few row groups, and so only a few busy tasks. This pays for rows that
+    are cheap to move and costly to work on, such as whole files and JSON documents.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def _field_bytes(field: StructField) -> Column:

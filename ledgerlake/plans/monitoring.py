@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.ledger import SILVER
 from ledgerlake.operators import event_log
+from ledgerlake.operators.staging import spread
 from ledgerlake.plans.inputs import read, read_stream
 from ledgerlake.sources.tables import Warehouse
 from ledgerlake.streaming.alerts import QualityAlerts
@@ -11,27 +12,27 @@ from ledgerlake.streaming.alerts import QualityAlerts
 
 def quality_history(spark: SparkSession, data_dir: str, table_name: str = SILVER.name) -> DataFrame:
     """The quality dashboard: all rule counts logged for a table, newest first."""
-    return event_log.quality_history(read(spark, data_dir, "run_events"), table_name)
+    return event_log.quality_history(_events(spark, data_dir), table_name)
 
 
 def quality_rule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per logged event and rule, with its failure rate."""
-    return event_log.rule_rows(read(spark, data_dir, "run_events"))
+    return event_log.rule_rows(_events(spark, data_dir))
 
 
 def rule_failure_trend(spark: SparkSession, data_dir: str, table_name: str = SILVER.name) -> DataFrame:
     """Each source's daily failure rate per rule, against the week before."""
-    return event_log.failure_trend(read(spark, data_dir, "run_events"), table_name)
+    return event_log.failure_trend(_events(spark, data_dir), table_name)
 
 
 def update_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged update's duration, final state, and rows written and dropped."""
-    return event_log.run_summary(read(spark, data_dir, "run_events"))
+    return event_log.run_summary(_events(spark, data_dir))
 
 
 def update_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a source's updates kept failing, and how long its tables were stale."""
-    return event_log.outages(read(spark, data_dir, "run_events"))
+    return event_log.outages(_events(spark, data_dir))
 
 
 def stream_quality_alerts(
@@ -62,3 +63,7 @@ def event_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         output_rows=(event_log.OUTPUT_ROWS, "long"),
         dropped_rows=(event_log.DROPPED_ROWS, "long"),
     )
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read(spark, data_dir, "run_events"))

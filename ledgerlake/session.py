@@ -5,8 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# About as many bytes as can be parsed in the time that it takes to open a file.
+_FILE_OPENING_COST = "128k"
+
+# The JVM never compiles a longer method, and a file with many columns would make Spark generate one.
+CODEGEN_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_SETTINGS = {
+    **CODEGEN_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.openCostInBytes": _FILE_OPENING_COST,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where that costs the next stage its partitioning.
@@ -45,5 +53,5 @@ def file_settings(spark: SparkSession) -> dict[str, str]:
     """
     return {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.files.openCostInBytes": _FILE_OPENING_COST,
     }

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgerlake.functions.delimited import (
-    CHARSET,
     field_named,
     field_value,
     file_lines,
     header_names,
     is_filled,
+    line_text,
     split_fields,
 )
-from ledgerlake.operators.staging import durable, lookup_side
+from ledgerlake.operators.staging import durable, measured_side
 from ledgerlake.session import default_settings, file_settings
 from ledgerlake.sources.storage import full_address
 
@@ -57,17 +57,14 @@ def read_folder(spark: SparkSession, root: str, names: Iterable[str]) -> DataFra
 
 
 def lines_from_folder(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    """Each non-blank ``line`` of the CSV files under a folder, with its ``file_uri`` and ``block``."""
+    """Each non-blank ``line`` of the CSV files under a folder, as bytes, with its ``file_uri`` and ``block``."""
     text = reader.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     # The text source skips a byte-order mark and passes on all other bytes as they are.
-    decoded = text.select(
+    return text.where(is_filled(F.col("value"))).select(
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.decode(F.col("value").cast("binary"), CHARSET).alias("line"),
+        F.col("value").cast("binary").alias("line"),
     )
-    line = F.col("line")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return decoded.withColumn("line", without_return).where(is_filled(line))
 
 
 def parse_lines(lines: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> ParsedFiles:
@@ -89,13 +86,14 @@ def parse_lines(lines: DataFrame, describe: Callable[[DataFrame], DataFrame]) ->
             (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
             F.first("first.line").over(in_file).alias("header"),
         )
-        .withColumn("header", header_names(F.col("header")))
+        .withColumn("header", header_names(line_text(F.col("header"))))
     )
-    blocks = lookup_side(describe(blocks))
+    blocks = durable(describe(blocks))
     records = (
-        numbered.join(blocks, block)
+        numbered.join(measured_side(blocks), block)
         .withColumn("line_no", F.col("lines_before") + F.col("ordinal") - F.col("first_ordinal"))
         .where(F.col("line_no") > 0)
+        .withColumn("line", line_text(F.col("line")))
         .withColumn("fields", split_fields(F.col("line")))
     )
     working = [*block, "line", "ordinal", "first_ordinal", "lines_before"]

@@ -216,7 +216,11 @@ class LandingBronze(FileBronze):
                 arrived_at.alias("_arrived_at"),
             )
 
-        self._append(parse_lines(lines, with_lineage), batch_id, now)
+        # Opening a small file costs more than reading it, so the lines are kept for their second pass.
+        try:
+            self._append(parse_lines(lines.persist(), with_lineage), batch_id, now)
+        finally:
+            lines.unpersist()
 
 
 class ArchiveBronze(FileBronze):

@@ -7,6 +7,7 @@ rather than the earliest.
 
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,13 +48,20 @@ IGNORED_CORRECTIONS = TableSpec(
 _KEYED_AMOUNTS = [*RAW_KEY, "vl_saldo_final", *ARRIVAL]
 
 
+def earlier_rows_near(rows: DataFrame, batch_id: int, *tables: Table) -> DataFrame:
+    """What earlier micro-batches stored in ``tables`` that may share a key with ``rows``."""
+    columns = tables[0].columns
+    stored = reduce(DataFrame.union, (table.scan_before(batch_id).select(*columns) for table in tables))
+    return near_statements(stored, rows) if batch_id > 0 else stored
+
+
 def deduplicate_ledger(raw_stream: DataFrame, warehouse: Warehouse) -> Table:
     """Pass on each business key of a raw stream exactly once, with no quality rule applied."""
     table = warehouse.table(FIRST_ROWS)
 
     def load(raw: DataFrame, batch_id: int) -> None:
         rows = with_typed_fields(raw).select(*table.columns)
-        seen = near_statements(table.scan_before(batch_id), rows)
+        seen = earlier_rows_near(rows, batch_id, table)
         table.write_batch(first_unseen(rows, seen, KEY, ARRIVAL), batch_id)
 
     run_available(raw_stream.select(*_KEYED_AMOUNTS), table.progress, load)
@@ -66,7 +74,7 @@ def report_ignored_corrections(raw_stream: DataFrame, warehouse: Warehouse, as_o
 
     def load(raw: DataFrame, batch_id: int) -> None:
         rows = valid_rows(raw, as_of).select(*KEY, *ARRIVAL, "closing_balance")
-        known = near_statements(amounts.scan_before(batch_id), rows)
+        known = earlier_rows_near(rows, batch_id, amounts)
         amounts.write_batch(_new_or_contested(rows, known), batch_id)
         # Most keys only ever have one amount, so the rows need to be compared with few of them.
         contested = amounts.read_batch(batch_id).where("contested")

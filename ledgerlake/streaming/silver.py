@@ -7,16 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.ledger import (
-    CURRENT_LAYOUT,
-    KEY,
-    SILVER,
-    SILVER_COLUMNS,
-    Layout,
-    ledger_rules,
-    near_statements,
-    with_typed_fields,
-)
+from ledgerlake.ledger import CURRENT_LAYOUT, KEY, SILVER, SILVER_COLUMNS, Layout, ledger_rules, with_typed_fields
 from ledgerlake.operators.changes import read_changes
 from ledgerlake.operators.dedup import first_per_key, first_unseen
 from ledgerlake.operators.event_log import EVENT_LOG, publications, update_events, update_outcomes
@@ -30,9 +21,10 @@ from ledgerlake.operators.quality import (
     with_action,
     zero_expectations,
 )
-from ledgerlake.operators.staging import lookup_side
+from ledgerlake.operators.staging import durable, measured_side
 from ledgerlake.sources.tables import BATCH_ID, SplitTables, Warehouse
 from ledgerlake.streaming.bronze import Bronze
+from ledgerlake.streaming.first_seen import earlier_rows_near
 from ledgerlake.streaming.runner import run_available
 
 PUBLISHED = replace(SILVER, columns=f"{SILVER.columns}, update_id bigint", partition=None, batched=True)
@@ -82,12 +74,13 @@ class SilverLoad:
 
         def load(raw: DataFrame, batch_id: int) -> None:
             rows = with_typed_fields(raw, self.layout).select(*SILVER_COLUMNS, "update_id", "position")
-            verdicts = lookup_side(update_verdicts(rows, self.rules, _UPDATE))
+            verdicts = durable(update_verdicts(rows, self.rules, _UPDATE))
             failed = verdicts.where(F.col("violations") > 0)
-            self._publish(rows.join(failed, "update_id", "left_anti"), batch_id)
+            failed_ids = measured_side(failed.select("update_id"))
+            self._publish(rows.join(failed_ids, "update_id", "left_anti"), batch_id)
             if after_rows:
                 after_rows(batch_id)
-            refused = rows.join(failed, "update_id", "left_semi") if report_failures(failed) else rows.limit(0)
+            refused = rows.join(failed_ids, "update_id", "left_semi") if report_failures(failed) else rows.limit(0)
             self._log(verdicts, refused, batch_id)
 
         batches = run_available(bronze.stream(self.layout.columns), self.table.progress, load)
@@ -103,8 +96,7 @@ class SilverLoad:
         return read_changes(self.table, commits, since, until)
 
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
-        published, dropped = (table.scan_before(batch_id).select(*KEY) for table in (self.table, self.quarantine))
-        claimed = near_statements(published.union(dropped), rows)
+        claimed = earlier_rows_near(rows, batch_id, self.table, self.quarantine)
         survivors = first_unseen(rows, claimed, KEY, [*_UPDATE, "position"])
         judged = survivors.withColumn("broken_rules", broken_rules(with_action(self.rules, DROP)))
         self._survivors.write_batch(judged, F.col("broken_rules") == "", batch_id)

@@ -1,5 +1,6 @@
 import csv
 import io
+import json
 from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.delimited import field_value, split_fields
-from ledgerlake.functions.json_paths import has_value, parse_document
+from ledgerlake.functions.json_paths import has_value, parse_document, text_at
 from ledgerlake.functions.parsing import parse_amount, parse_date, parse_printed_amount
 from ledgerlake.functions.periods import quarters_between
 from ledgerlake.functions.times import time_literal
@@ -87,6 +88,12 @@ def test_only_complete_json_has_values(spark):
     assert_reads(spark, lambda text: has_value(parse_document(text), "a"), expected)
 
 
+def test_json_text_is_compact_ordered_and_unescaped(spark):
+    value = [{"z": 'ç \U0001f600 " \\uD83D\\uDE00', "a": 1}]
+    expected = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    assert apply(spark, lambda text: text_at(text, "list"), [json.dumps({"list": value}, indent=2)]) == [expected]
+
+
 def test_quarter_ranges_cross_year_ends(spark):
     quarters = spark.range(1).select(F.inline(quarters_between((2023, 4), (2024, 2))))
     assert quarters.collect() == [(2023, 4), (2024, 1), (2024, 2)]

@@ -71,3 +71,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
     links = [*zip(chain, chain[1:]), *hub, *scattered]
     expected = sorted((node, root) for node, root in brute_force.components(links).items() if node != root)
     assert rows_of(connected_components(frame(spark, "one int, other int", links))) == expected
+
+
+def test_a_very_long_chain_does_not_stall_planning(spark):
+    roots = connected_components(spark.range(100_000).selectExpr("id", "id + 1 AS next"))
+    assert rows_of(roots.groupBy("root").count()) == [(0, 100_000)]

@@ -48,6 +48,18 @@ def test_a_rebuild_recovers_failed_updates_and_later_ones_continue(warehouse, br
     assert_listed(reopened.silver.table, "silver")
 
 
+def test_incremental_gold_rewrites_only_the_quarters_that_changed(warehouse, bronze, receive):
+    lakehouse = Lakehouse(warehouse, bronze, incremental_gold=True)
+    receive(raw_row(1, amount="10"), raw_row(2, day="2020-03-31"), raw_row(3, entity="2", amount="7"))
+    lakehouse.update()
+    [older_quarter] = [name for name in lakehouse.gold.read().inputFiles() if "2020-01-01" in name]
+
+    receive(raw_row(4, account="41", amount="4", at=JUNE))
+    lakehouse.update()
+    assert rows_of(lakehouse.gold.read(), "entity_id", "net_result") == [("1", 1), ("1", 6), ("2", 7)]
+    assert older_quarter in lakehouse.gold.read().inputFiles()
+
+
 def test_bronze_refuses_to_be_reset(warehouse, bronze):
     with pytest.raises(ProtectedTableError):
         Lakehouse(warehouse, bronze).reset(BRONZE.name)

@@ -6,6 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.ledger import near_statements
 from ledgerlake.operators.dedup import first_per_key, first_unseen
 from ledgerlake.operators.ordering import with_total_before
 from ledgerlake.operators.staging import BROADCAST_LIMIT_SETTING, lookup_side, possible_matches
@@ -52,6 +53,17 @@ def test_seen_keys_block_their_copies_and_null_equals_null(spark):
     assert rows_of(first_unseen(rows, seen, ["key"], ["n"])) == [("", 5), ("a", 1)]
 
 
+@pytest.mark.parametrize("periods, named", [(20, True), (600, False)])
+def test_stored_rows_are_searched_only_in_the_periods_that_arrive(spark, tmp_path, periods, named):
+    def statements(count):
+        return spark.range(count).selectExpr("'1' AS entity_id", "date_from_unix_date(nullif(id, 0)) AS period_date")
+
+    statements(1000).write.mode("append").parquet(str(tmp_path))
+    near = near_statements(spark.read.parquet(str(tmp_path)), statements(periods))
+    assert ("In(period_date" in plan_of(near)) == named
+    assert set(rows_of(near)) >= set(rows_of(statements(periods))) and near.count() < periods + 5
+
+
 def test_the_prefilter_loses_no_match_and_drops_nearly_all_else(spark):
     found = set(values_of(possible_matches(spark.range(10_000), spark.range(100), F.col("id")), "id"))
     assert found >= set(range(100)) and len(found) < 110

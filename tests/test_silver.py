@@ -1,7 +1,9 @@
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from ledgerlake.operators.event_log import rule_entries
+from ledgerlake.operators.quality import Rule
 from ledgerlake.streaming.bronze import RowBronze
 from ledgerlake.streaming.silver import SilverLoad
 from tests.builders import AUGUST, JULY, JUNE, MAY, RAW, frame, raw_row
@@ -74,6 +76,22 @@ def test_a_batch_repeated_after_a_crash_doubles_nothing(load, silver):
     assert values_of(silver.events.read(), "event_time") == [MAY, MAY, JUNE, JUNE]
 
 
+def test_tasks_that_fail_while_writing_double_nothing(spark, warehouse, tmp_path):
+    def fail_once(account_code):
+        if account_code == "3299" and TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "failed").touch()
+            raise RuntimeError("executor lost")
+        return True
+
+    spark.udf.register("fail_once", fail_once, "boolean")
+    bronze, silver = RowBronze(warehouse), SilverLoad(warehouse, [Rule("flaky", "fail_once(account_code)")])
+    bronze.table.append(frame(spark, RAW, [raw_row(number, account=f"3{number:03}") for number in range(300)]))
+
+    assert values_of(silver.run(bronze), "rows_published") == [300]
+    assert silver.table.read().count() == 300
+    assert (tmp_path / "failed").exists()
+
+
 def test_changes_by_time_and_by_version(load, silver):
     load(raw_row(1, account="31"), raw_row(2, account="31", at=JUNE), raw_row(3, account="32", at=JULY))
     load(raw_row(4, account="33", at=AUGUST))
