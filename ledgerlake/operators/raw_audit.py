@@ -14,13 +14,13 @@ from ledgerlake.ledger import (
     BRONZE,
     DROP_RULES,
     KEY,
+    RAW_KEY,
     RAW_TEXT_COLUMNS,
     SILVER,
     SILVER_COLUMNS,
     UPDATE,
     ledger_rules,
     period_rule,
-    valid_rows,
     with_typed_fields,
 )
 from ledgerlake.operators.dedup import first_per_key
@@ -33,7 +33,7 @@ from ledgerlake.operators.quality import (
     report_failures,
     update_verdicts,
 )
-from ledgerlake.operators.staging import durable, lookup_side, measured_side
+from ledgerlake.operators.staging import durable, measured_side, possible_matches
 from ledgerlake.sources.tables import SplitTables, Table, TableSpec, Warehouse
 
 GATED_RAW = replace(BRONZE, name="bronze_gated", comment="Raw rows of the updates that passed.", protected=False)
@@ -123,15 +123,18 @@ def shadowed_rows(raw: DataFrame, as_of: date | None = None) -> DataFrame:
     These are the rows that silver would gain if the rules were applied before deduplication. Rows of one
     key can differ in validity only by their amounts, so only keys with an unreadable one are followed up.
     """
-    unreadable = with_typed_fields(raw).where(~AMOUNT_RULE.holds).select(*KEY, *ARRIVAL, "vl_saldo_final")
-    blockers = first_per_key(unreadable, KEY, ARRIVAL).selectExpr(
-        *KEY, "ingested_at AS blocked_at", "row_id AS blocking_row_id", "vl_saldo_final AS blocking_amount"
+    rows = with_typed_fields(raw)
+    suspects = possible_matches(rows, rows.where(~AMOUNT_RULE.holds), *map(F.col, RAW_KEY))
+    keys = suspects.groupBy(*KEY).agg(
+        F.min(F.struct(*ARRIVAL, "vl_saldo_final")).alias("first"),
+        F.min(F.when(meets_all(ledger_rules(as_of)), F.struct(*ARRIVAL, "closing_balance"))).alias("first_valid"),
     )
-    rivals = valid_rows(raw, as_of).select(*KEY, *ARRIVAL, "closing_balance").join(lookup_side(blockers), KEY)
-    return (
-        first_per_key(rivals, KEY, ARRIVAL)
-        .where("(blocked_at, blocking_row_id) < (ingested_at, row_id)")
-        .select(*KEY, "blocking_row_id", "blocking_amount", "row_id", "closing_balance")
+    return keys.where("first.row_id <> first_valid.row_id").selectExpr(
+        *KEY,
+        "first.row_id AS blocking_row_id",
+        "first.vl_saldo_final AS blocking_amount",
+        "first_valid.row_id",
+        "first_valid.closing_balance",
     )
 
 

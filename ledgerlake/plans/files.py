@@ -16,6 +16,8 @@ from ledgerlake.sources.storage import scratch_folder
 from ledgerlake.sources.tables import BATCH_ID, Warehouse
 from ledgerlake.streaming.bronze import LandingBronze
 
+_NOW = datetime.combine(AS_OF, time())
+
 
 def landing_write(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
     """Write each path's first delivery into a landing folder, and list the files with the bytes written."""
@@ -45,14 +47,16 @@ def schema_evolution(
     return _ingested(spark, data_dir, landing_root, warehouse).column_history()
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str, first_run: datetime = datetime(2024, 7, 1)) -> DataFrame:
+def incremental_ingest(
+    spark: SparkSession, data_dir: str, first_run: datetime = datetime(2024, 7, 1), now: datetime = _NOW
+) -> DataFrame:
     """Ingest what had arrived by ``first_run``, then the rest; count the files and rows that each run added."""
-    bronze = LandingBronze(Warehouse.scratch(spark))
-    for files in split_at(read(spark, data_dir, "landing_files"), "arrived_at", first_run):
-        deliver(files, bronze.landing_root)
-        bronze.ingest()
-    batches = bronze.table.scan().groupBy(BATCH_ID)
-    return batches.agg(F.count_distinct("_source_file").alias("file_count"), F.count("*").alias("row_count"))
+    warehouse = Warehouse.scratch(spark)
+    early, late = split_at(read(spark, data_dir, "landing_files"), "arrived_at", first_run)
+    _land_and_ingest(early, LandingBronze(warehouse, clock=lambda: first_run))
+    bronze = _land_and_ingest(late, LandingBronze(warehouse, clock=lambda: now))
+    runs = bronze.table.read().groupBy(F.col("_ingested_at").alias("ingested_at"))
+    return runs.agg(F.count_distinct("_source_file").alias("file_count"), F.count("*").alias("row_count"))
 
 
 def lineage_columns(
@@ -64,11 +68,10 @@ def lineage_columns(
     return rows.select(*(F.col(f"_{name}").alias(name) for name in lineage), *RAW_KEY)
 
 
-def ingest_clock(spark: SparkSession, data_dir: str, now: datetime = datetime.combine(AS_OF, time())) -> DataFrame:
+def ingest_clock(spark: SparkSession, data_dir: str, now: datetime = _NOW) -> DataFrame:
     """Ingest all files at the time ``now``, and give each file's stamp and the days that it had waited."""
     bronze = LandingBronze(Warehouse.scratch(spark), clock=lambda: now)
-    deliver(read(spark, data_dir, "landing_files"), bronze.landing_root)
-    bronze.ingest()
+    _land_and_ingest(read(spark, data_dir, "landing_files"), bronze)
     stamps = bronze.table.read().selectExpr(
         "_source_file AS source_file",
         "_ingested_at AS ingested_at",
@@ -101,6 +104,10 @@ def _ingested(
     spark: SparkSession, data_dir: str, landing_root: str | None, warehouse: Warehouse | None
 ) -> LandingBronze:
     bronze = LandingBronze(warehouse or Warehouse.scratch(spark), landing_root)
-    deliver(read(spark, data_dir, "landing_files"), bronze.landing_root)
+    return _land_and_ingest(read(spark, data_dir, "landing_files"), bronze)
+
+
+def _land_and_ingest(files: DataFrame, bronze: LandingBronze) -> LandingBronze:
+    deliver(files, bronze.landing_root)
     bronze.ingest()
     return bronze

@@ -55,11 +55,9 @@ INGEST_CLOCK = f"""
 """
 
 INCREMENTAL_INGEST = f"""
-    WITH runs AS (
-        SELECT file_id, dense_rank() OVER (ORDER BY arrived_at >= '2024-07-01') - 1 AS batch_id
-        FROM {_FIRST_DELIVERIES})
-    SELECT batch_id, count(DISTINCT source_file) AS file_count, count(*) AS row_count
-    FROM {BRONZE_ROWS} JOIN runs USING (file_id) GROUP BY batch_id
+    SELECT if(arrived_at < '2024-07-01', TIMESTAMP '2024-07-01', TIMESTAMP '2025-12-31') AS ingested_at,
+        count(DISTINCT source_file) AS file_count, count(*) AS row_count
+    FROM {BRONZE_ROWS} GROUP BY 1
 """
 
 SCHEMA_EVOLUTION = f"""

@@ -45,6 +45,12 @@ def records_from_bytes(files: DataFrame) -> DataFrame:
     )
 
 
+def records_from_pieces(pieces: DataFrame) -> DataFrame:
+    """The records of small ``file_bytes`` that each continue a larger file after its ``lines_before``."""
+    records = records_from_bytes(pieces)
+    return records.withColumn("line_no", F.col("lines_before") + F.col("line_no")).drop("lines_before")
+
+
 def read_folder(spark: SparkSession, root: str, names: Iterable[str]) -> DataFrame:
     """Read the columns ``names`` of all CSV files under a folder, with ``source_file`` and ``line_no``."""
     root = full_address(spark, root)

@@ -8,7 +8,7 @@ from ledgerlake.operators.dedup import first_unseen
 from ledgerlake.operators.event_log import countable_entries, events_of_table, failure_rate
 from ledgerlake.operators.merge import upsert
 from ledgerlake.operators.quality import FAIL
-from ledgerlake.operators.staging import durable
+from ledgerlake.operators.staging import durable, spread
 from ledgerlake.sources.tables import Partition, TableSpec, Warehouse
 from ledgerlake.streaming.runner import run_available
 
@@ -61,7 +61,7 @@ class QualityAlerts:
     def _count(self, events: DataFrame, batch_id: int) -> None:
         """Copies of an event share its time, so only the months in the batch are searched for them."""
         seen = self._entries.scan_before(batch_id).where(self._entries.partitions_of(events))
-        entries = countable_entries(events, self._table_name).select(*self._entries.columns)
+        entries = countable_entries(spread(events), self._table_name).select(*self._entries.columns)
         self._entries.write_batch(first_unseen(entries, seen, ["event_id", "rule_index"], ["event_time"]), batch_id)
 
     def _windows(self, entries: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from ledgerlake.sources.delimited import (
     column_value,
     lines_from_folder,
     parse_lines,
-    records_from_bytes,
+    records_from_pieces,
     relative_path,
 )
 from ledgerlake.sources.landing import receipts_of
@@ -267,8 +267,7 @@ class ArchiveBronze(FileBronze):
         headers = opened.select("*", F.inline("headers"))
         headers = headers.withColumn("header", header_names(F.get(file_lines(F.col("header_line")), 0)))
         # One task must unpack an archive, but any number can then share the parsing of its pieces.
-        records = records_from_bytes(_traced(member_pieces(archives, self._piece_bytes)).hint("rebalance"))
-        records = records.withColumn("line_no", F.col("lines_before") + F.col("line_no"))
+        records = records_from_pieces(_traced(member_pieces(archives, self._piece_bytes)).hint("rebalance"))
         self._append(ParsedFiles(_traced(headers), records), batch_id, self._clock())
 
 

@@ -1,4 +1,5 @@
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -47,6 +48,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_job_guide_names_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in cli.jobs() if f"| `{name}` |" not in guide] == []
+
+
 def test_a_malformed_quarter_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         cli.main(["download", "2024Q5", "--landing", "unused"])
