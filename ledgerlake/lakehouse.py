@@ -127,5 +127,5 @@ class Lakehouse:
         outcomes = silver.run(self.bronze)
         # Gold follows silver's log under a checkpoint of its own. So it catches up after a crash between
         # the two layers, and isn't recomputed when nothing was published.
-        run_available(silver.events.stream(), gold.progress, refresh_if_stale)
+        run_available(silver.events.stream(), gold.progress(), refresh_if_stale)
         return outcomes

@@ -12,7 +12,9 @@ from ledgerlake.operators.ordering import with_total_before
 from ledgerlake.operators.staging import durable, lookup_side, measured_side
 from ledgerlake.sources.tables import Partition, Table
 
-SILVER_BY_COMMIT = replace(SILVER, partition=Partition("ingested_at", "timestamp_ntz", "ingested_at"))
+SILVER_BY_COMMIT = replace(
+    SILVER, name="silver_by_commit", partition=Partition("ingested_at", "timestamp_ntz", "ingested_at")
+)
 
 
 def append_commits(table: Table, rows: DataFrame) -> None:

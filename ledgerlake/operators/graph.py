@@ -15,14 +15,13 @@ def reachable(links: DataFrame) -> DataFrame:
     ``links`` has one row per origin, with a null target where the chain ends. Each pass doubles the
     length of the known paths. A cycle adds nothing new once it is closed, which ends the search.
     """
-    itself = links.select("origin", F.col("origin").alias("target"))
-    paths = written(itself.union(links.select("origin", "target").where("origin <> target")))
-    known, found = 0, paths.count()
-    while found > known:
-        onward = paths.toDF("origin", "via").join(paths.toDF("via", "target"), "via")
-        paths = written(onward.select("origin", "target").distinct())
-        known, found = found, paths.count()
-    return paths
+    itself = links.selectExpr("origin", "origin AS target", "0 AS steps")
+    paths, reach = written(itself.union(links.where("origin <> target").selectExpr("origin", "target", "1"))), 1
+    while not (farthest := paths.where(F.col("steps") == reach).selectExpr("origin", "target AS via")).isEmpty():
+        onward = farthest.join(paths.withColumnRenamed("origin", "via"), "via")
+        found = paths.union(onward.select("origin", "target", F.col("steps") + reach))
+        paths, reach = written(found.groupBy("origin", "target").agg(F.min("steps").alias("steps"))), 2 * reach
+    return paths.drop("steps")
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:

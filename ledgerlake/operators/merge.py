@@ -32,7 +32,9 @@ from ledgerlake.sources.tables import Table, Warehouse
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
-MERGED_SILVER = replace(SILVER, columns=f"{SILVER.columns}, last_change string, previous_balance {MONEY}")
+MERGED_SILVER = replace(
+    SILVER, name="silver_merged", columns=f"{SILVER.columns}, last_change string, previous_balance {MONEY}"
+)
 
 
 def copy_for_merging(balances: DataFrame, warehouse: Warehouse) -> Table:
@@ -96,8 +98,19 @@ def replace_statements(silver: Table, raw: DataFrame, as_of: date | None = None)
 
 
 def refresh_gold(gold: Table, balances: DataFrame) -> None:
-    """Recompute the whole gold table. The old rows stay until the new ones have been computed."""
-    gold.replace(durable(indicators(balances)))
+    """Recompute the whole gold table.
+
+    Readers keep the old rows until the new ones are written. Only if a whole quarter must go is the
+    table emptied first, and then not before the new rows have been computed.
+    """
+    if gold.read().isEmpty():
+        gold.append(indicators(balances))
+        return
+    rows = durable(indicators(balances))
+    if gold.scan().where(~gold.partitions_of(rows)).isEmpty():
+        gold.replace_partitions(rows)
+    else:
+        gold.replace(rows)
 
 
 def refresh_touched_gold(gold: Table, balances: DataFrame, increment: DataFrame) -> DataFrame:

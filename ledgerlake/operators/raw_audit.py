@@ -24,7 +24,7 @@ from ledgerlake.ledger import (
     with_typed_fields,
 )
 from ledgerlake.operators.dedup import first_per_key
-from ledgerlake.operators.event_log import update_events
+from ledgerlake.operators.event_log import EVENT_LOG, update_events
 from ledgerlake.operators.quality import (
     broken_rules,
     expectations,
@@ -38,7 +38,9 @@ from ledgerlake.sources.tables import SplitTables, Table, TableSpec, Warehouse
 
 GATED_RAW = replace(BRONZE, name="bronze_gated", comment="Raw rows of the updates that passed.", protected=False)
 
-KEPT_ROWS = replace(SILVER, partition=None, batched=True)
+KEPT_ROWS = replace(SILVER, name="silver_kept_rows", partition=None, batched=True)
+
+RULE_COUNT_LOG = replace(EVENT_LOG, name="rule_count_log", batched=False)
 
 RAW_QUARANTINE = TableSpec(
     "raw_quarantine",

@@ -59,7 +59,7 @@ def quarter_download(
     spark: SparkSession, data_dir: str, landing_root: str | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Download the requested quarters into a landing folder, store a report, and list the files written."""
-    return _download(spark, data_dir, landing_root, warehouse).files
+    return _download(spark, data_dir, landing_root, warehouse).files.drop("stored_path")
 
 
 def download_report(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.ledger import RAW_KEY, SILVER_COLUMNS, UPDATE, with_typed_fields
 from ledgerlake.operators import raw_audit
-from ledgerlake.operators.event_log import EVENT_LOG, rule_entries
+from ledgerlake.operators.event_log import rule_entries
 from ledgerlake.operators.file_groups import file_groups
 from ledgerlake.operators.profiling import column_profile, key_count_estimates, shape_census
 from ledgerlake.operators.repair import id_variants, recover_rows
@@ -31,8 +31,8 @@ def expect_metrics(
     spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Log how many first rows of each update pass and fail each rule, and read the counts from the log."""
-    events = (warehouse or Warehouse.scratch(spark)).table(EVENT_LOG)
-    events.write_batch(raw_audit.rule_count_events(read(spark, data_dir, "ledger_raw"), as_of), batch_id=0)
+    events = (warehouse or Warehouse.scratch(spark)).table(raw_audit.RULE_COUNT_LOG)
+    events.replace(raw_audit.rule_count_events(read(spark, data_dir, "ledger_raw"), as_of))
     logged = rule_entries(events.read())
     return logged.selectExpr("event_time AS ingested_at", "rule_name", "rule_action", "passed", "failed")
 

@@ -139,14 +139,14 @@ def table_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(batch: DataFrame, batch_id: int) -> None:
         seen.write_batch(batch.groupBy(*UPDATE).agg(F.count("*").alias("row_count")), batch_id)
 
-    run_available(read_stream(spark, data_dir, "ledger_raw").select(*UPDATE), seen.progress, count)
+    run_available(read_stream(spark, data_dir, "ledger_raw").select(*UPDATE), seen.progress(), count)
     return seen.read()
 
 
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clean balances into a named table, and read that table by its name."""
     silver = Warehouse.scratch(spark).table(replace(SILVER, partition=None, batched=True))
-    run_available(read_stream(spark, data_dir, "ledger_balances"), silver.progress, silver.write_batch)
+    run_available(read_stream(spark, data_dir, "ledger_balances"), silver.progress(), silver.write_batch)
     return spark.table(silver.name).select(*silver.columns)
 
 

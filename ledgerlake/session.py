@@ -5,39 +5,39 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# About as many bytes as can be parsed in the time that it takes to open a file.
-_FILE_OPENING_COST = "128k"
-
-# The JVM never compiles a longer method, and a file with many columns would make Spark generate one.
-CODEGEN_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
-SESSION_SETTINGS = {
-    **CODEGEN_SETTINGS,
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.files.openCostInBytes": _FILE_OPENING_COST,
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join partition even where that costs the next stage its partitioning.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+QUERY_SETTINGS = {
+    # Split a hot join partition even where that costs the next stage its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and a file with many columns would make Spark generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # By default a task gets at most 32 files, however small, which leaves the next table in fragments.
+    "spark.sql.files.openCostInBytes": "128k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("ledgerlake").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session, or join the running one. Query settings that are already made are left as they are."""
+    builder = SparkSession.builder.appName("ledgerlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _fill_in(spark, QUERY_SETTINGS)
+    return spark
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``settings`` that the session leaves open."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, settings[key])
+def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Apply the query settings, and any ``more``, for the length of the block, where the session leaves them open.
+
+    Folders are then listed with one task per core. Spark's default of one per path is mostly overhead.
+    """
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    applied = _fill_in(spark, {**QUERY_SETTINGS, **listing, **(more or {})})
     try:
         yield
     finally:
@@ -45,13 +45,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def file_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for folders of many small files.
-
-    By default Spark lists with one task per path, and fills a task with at most 32 files. For statement
-    files that is mostly overhead, and leaves the next table in as many fragments.
-    """
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": _FILE_OPENING_COST,
-    }
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    left_open = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, settings[key])
+    return left_open

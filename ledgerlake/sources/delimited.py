@@ -21,7 +21,7 @@ from ledgerlake.functions.delimited import (
     split_fields,
 )
 from ledgerlake.operators.staging import durable, measured_side
-from ledgerlake.session import default_settings, file_settings
+from ledgerlake.session import tuned
 from ledgerlake.sources.storage import full_address
 
 
@@ -56,7 +56,7 @@ def read_folder(spark: SparkSession, root: str, names: Iterable[str]) -> DataFra
     root = full_address(spark, root)
     source_file = relative_path(F.col("file_uri"), root)
     # Spark cuts files into blocks anew for every batch query, according to the executors that it then has.
-    with default_settings(spark, file_settings(spark)):
+    with tuned(spark):
         lines = durable(lines_from_folder(spark.read, root))
     files = parse_lines(lines, lambda blocks: blocks.withColumn("source_file", source_file))
     return with_columns(files.records, names)

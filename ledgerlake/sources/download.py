@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import archive_url, period_error, quarter_label, quarters_between
@@ -28,9 +28,14 @@ DOWNLOAD_REPORT = TableSpec(
     "failure string",
 )
 
+_LONGEST_NAME_BYTES = 255
+
 
 class Download(NamedTuple):
-    """The files that were landed, and each request with its ``failure``, null if it succeeded."""
+    """The files that were landed, and each request with its ``failure``, null if it succeeded.
+
+    A file's ``stored_path`` is its ``file_path``, unless its name was unfit for storage.
+    """
 
     files: DataFrame
     requests: DataFrame
@@ -103,28 +108,36 @@ def download_quarters(requests: DataFrame, source: fetch.ArchiveSource, landing_
         wishes.join(inspected, "url")
         .select(*wishes.columns, "archive_id", F.inline(standing_members(F.col("members"))))
         .withColumn("file_path", F.concat_ws("/", "source_id", "label", "base_name"))
+        .withColumn("stored_path", F.concat_ws("/", "source_id", "label", _storable(F.col("base_name"))))
     )
     chosen = last_per_key(offers, ["file_path"], ["request_id"])
     return Download(_land(chosen, bodies, landing_root), _request_report(manifest, inspected))
 
 
+def _storable(base_name: Column) -> Column:
+    """A name that a file system would refuse, or that Spark couldn't open later, gives way to its digest."""
+    unfit = (F.octet_length(base_name) > _LONGEST_NAME_BYTES) | base_name.contains(":")
+    return F.when(unfit, F.concat(F.sha2(base_name, 256), F.lit(".csv"))).otherwise(base_name)
+
+
 def _land(chosen: DataFrame, bodies: DataFrame, landing_root: str) -> DataFrame:
     writer = LandingWriter(chosen.sparkSession, landing_root)
 
     def extract(zip_bytes: bytes, targets: list[dict]) -> Iterator[tuple]:
         by_index = {target["member_index"]: target for target in targets}
         for index, stream in open_members(zip_bytes, sorted(by_index)):
-            path = by_index[index]["file_path"]
-            yield path, writer.write(path, stream), by_index[index]["sha256"]
+            target = by_index[index]
+            yield target, writer.write(target["stored_path"], stream)
 
     # One list per archive and folder, so it is never longer than the archive's own table of contents.
     orders = chosen.groupBy("archive_id", "source_id", "label").agg(
-        F.collect_list(F.struct("member_index", "file_path", "sha256")).alias("targets")
+        F.collect_list(F.struct("member_index", "file_path", "stored_path", "sha256")).alias("targets")
     )
     # Many folders may want the same archive, so the orders are shared out again after they have met it.
     work = bodies.join(lookup_side(orders.select("archive_id", "targets")), "archive_id").hint("rebalance")
-    landed = flat_map(work, extract, ["zip_bytes", "targets"], "file_path string, size_bytes long, sha256 string")
-    return durable(landed.select("file_path", "archive_id", "size_bytes", "sha256"))
+    target_type = orders.schema["targets"].dataType.elementType.simpleString()
+    landed = flat_map(work, extract, ["zip_bytes", "targets"], f"target {target_type}, size_bytes long")
+    return durable(landed.select("target.file_path", "archive_id", "size_bytes", "target.sha256", "target.stored_path"))
 
 
 def _request_report(manifest: DataFrame, inspected: DataFrame) -> DataFrame:

@@ -41,6 +41,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(located)
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder with at least one file is at this path."""
+    file_system, folder = _locate(spark, path)
+    return file_system.isDirectory(folder) and len(file_system.listStatus(folder)) > 0
+
+
 def full_address(spark: SparkSession, path: str) -> str:
     """A path with its scheme and without relative parts, so that it means the same on any machine."""
     return _locate(spark, path)[1].toString()

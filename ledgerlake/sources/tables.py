@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.session import default_settings, file_settings
-from ledgerlake.sources.storage import full_address, is_folder, make_folder, scratch_folder
+from ledgerlake.session import tuned
+from ledgerlake.sources.storage import full_address, has_files, is_folder, make_folder, scratch_folder
 
 BATCH_ID = "batch_id"
 
@@ -18,7 +18,7 @@ NEVER_FORGET_FILES = {"maxFileAge": "36500d"}
 
 
 class ProtectedTableError(RuntimeError):
-    """Someone asked to replace or reset a table that can't be made again from another."""
+    """Something would have replaced stored rows that must be kept."""
 
 
 @dataclass(frozen=True)
@@ -86,10 +86,16 @@ class Table:
         self.location = full_address(self.spark, location) if location else warehouse.folder(spec.name)
         self.columns = StructType.fromDDL(spec.columns).names
 
-    @property
-    def progress(self) -> str:
-        """The checkpoint folder for the stream that fills this table."""
-        return self.warehouse.folder(f"progress/{self.spec.name}")
+    def progress(self, source: str = "stream") -> str:
+        """The checkpoint folder for filling this table from one ``source``.
+
+        A stream without saved progress numbers its batches from 0, and would write over those that the
+        table has from another source or from a checkpoint since lost. It is refused.
+        """
+        folder = self.warehouse.folder(f"progress/{self.spec.name}/{source}")
+        if self.has_batch(0) and not has_files(self.spark, f"{folder}/offsets"):
+            raise ProtectedTableError(f"{self.name} has batches that the progress in {folder} doesn't know of")
+        return folder
 
     def read(self) -> DataFrame:
         """All rows, with the declared columns."""
@@ -112,7 +118,7 @@ class Table:
 
     def scan(self) -> DataFrame:
         """All rows, with the folder-level columns too."""
-        with default_settings(self.spark, file_settings(self.spark)):
+        with tuned(self.spark):
             return self.spark.read.schema(self._schema).parquet(self.location)
 
     def partitions_of(self, rows: DataFrame) -> Column:
@@ -252,7 +258,7 @@ class SplitTables:
         routed = rows.select(*columns, keep.eqNullSafe(True).alias("kept"), F.lit(batch_id).alias(BATCH_ID))
         writer = routed.write.partitionBy("kept", BATCH_ID).option("partitionOverwriteMode", "dynamic")
         # With both files open at once, a task needn't sort its rows by folder.
-        with default_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        with tuned(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
             writer.mode("overwrite").parquet(self._folder)
         for table in tables:
             table.register()

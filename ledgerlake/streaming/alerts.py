@@ -51,8 +51,8 @@ class QualityAlerts:
 
     def run(self, event_stream: DataFrame) -> None:
         """Count the events that are new, then raise, revise or withdraw the alerts of their windows."""
-        run_available(events_of_table(event_stream, self._table_name), self._entries.progress, self._count)
-        run_available(self._windows(self._entries.stream()), self.table.progress, self._revise, "update")
+        run_available(events_of_table(event_stream, self._table_name), self._entries.progress(), self._count)
+        run_available(self._windows(self._entries.stream()), self.table.progress(), self._revise, "update")
 
     def active(self) -> DataFrame:
         """The alerts that stand."""

@@ -18,7 +18,7 @@ from ledgerlake.functions.periods import quarter_label
 from ledgerlake.functions.times import epoch_micros, time_literal, utc_now
 from ledgerlake.ledger import BRONZE
 from ledgerlake.operators.staging import durable, lookup_side
-from ledgerlake.session import default_settings, file_settings
+from ledgerlake.session import tuned
 from ledgerlake.sources.archives import PIECE_BYTES, member_headers, member_pieces
 from ledgerlake.sources.delimited import (
     ParsedFiles,
@@ -171,6 +171,9 @@ class FileBronze:
         rows = records.select(*LINEAGE, *(column_value(name).alias(stored_name(name)) for name in names))
         self._with_columns(names).write_batch(rows, batch_id)
 
+    def _progress(self, source: str) -> str:
+        return self._with_columns([]).progress(source)
+
     def _with_columns(self, names: Sequence[str]) -> Table:
         types = LINEAGE | {stored_name(name): "string" for name in names}
         columns = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
@@ -199,9 +202,9 @@ class LandingBronze(FileBronze):
     def ingest(self) -> None:
         spark = self.warehouse.spark
         reader = spark.readStream.options(maxFilesPerTrigger=self._files_per_batch, **NEVER_FORGET_FILES)
-        with default_settings(spark, file_settings(spark)):
+        with tuned(spark):
             lines = lines_from_folder(reader, self.landing_root)
-        run_available(lines, self.warehouse.folder("progress/landing"), partial(self._load, now=self._clock()))
+        run_available(lines, self._progress("landing"), partial(self._load, now=self._clock()))
 
     def _load(self, lines: DataFrame, batch_id: int, now: datetime) -> None:
         def with_lineage(files: DataFrame) -> DataFrame:
@@ -245,7 +248,7 @@ class ArchiveBronze(FileBronze):
     def ingest(self) -> None:
         label = quarter_label(F.col("period_year"), F.col("period_quarter")).alias("label")
         archives = self._archives.select("archive_id", "source_id", label, "published_at", "zip_bytes")
-        run_available(archives, self.register.progress, self._load)
+        run_available(archives, self._progress("archives"), self._load)
 
     def set_aside(self, outcomes: DataFrame) -> DataFrame:
         """The archives that gave silver nothing, each with its ``reason``, given the updates' outcomes."""

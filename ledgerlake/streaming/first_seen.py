@@ -64,7 +64,7 @@ def deduplicate_ledger(raw_stream: DataFrame, warehouse: Warehouse) -> Table:
         seen = earlier_rows_near(rows, batch_id, table)
         table.write_batch(first_unseen(rows, seen, KEY, ARRIVAL), batch_id)
 
-    run_available(raw_stream.select(*_KEYED_AMOUNTS), table.progress, load)
+    run_available(raw_stream.select(*_KEYED_AMOUNTS), table.progress(), load)
     return table
 
 
@@ -82,7 +82,7 @@ def report_ignored_corrections(raw_stream: DataFrame, warehouse: Warehouse, as_o
         compared = rows.join(lookup_side(firsts), KEY).where("closing_balance <> first_balance")
         findings.write_batch(compared.withColumn("difference", F.expr("closing_balance - first_balance")), batch_id)
 
-    run_available(raw_stream.select(*_KEYED_AMOUNTS), findings.progress, load)
+    run_available(raw_stream.select(*_KEYED_AMOUNTS), findings.progress(), load)
     return findings
 
 

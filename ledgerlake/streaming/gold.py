@@ -27,5 +27,5 @@ def maintain_indicators(balance_stream: DataFrame, warehouse: Warehouse) -> Tabl
     """
     gold = warehouse.table(RUNNING_GOLD)
     totals = indicators(balance_stream, account_rows=F.count("*"), last_ingested_at=F.max("ingested_at"))
-    run_available(totals, gold.progress, lambda changed, _: upsert(gold, durable(changed), STATEMENT), "update")
+    run_available(totals, gold.progress(), lambda changed, _: upsert(gold, durable(changed), STATEMENT), "update")
     return gold

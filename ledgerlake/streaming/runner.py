@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.session import CODEGEN_SETTINGS, default_settings, file_settings
+from ledgerlake.session import tuned
 
 # No row is ever too late for these loads, so state never expires and must not live on the heap.
 STATE_SETTINGS = {
@@ -30,6 +30,6 @@ def run_available(
         finished.append(batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
-    with default_settings(spark, STATE_SETTINGS | CODEGEN_SETTINGS | file_settings(spark)):
+    with tuned(spark, STATE_SETTINGS):
         writer.trigger(availableNow=True).foreachBatch(load_and_note).start().awaitTermination()
     return finished

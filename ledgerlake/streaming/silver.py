@@ -83,7 +83,7 @@ class SilverLoad:
             refused = rows.join(failed_ids, "update_id", "left_semi") if report_failures(failed) else rows.limit(0)
             self._log(verdicts, refused, batch_id)
 
-        batches = run_available(bronze.stream(self.layout.columns), self.table.progress, load)
+        batches = run_available(bronze.stream(self.layout.columns), self.table.progress(), load)
         return update_outcomes(self.events.scan().where(F.col(BATCH_ID).isin(batches)))
 
     def outcomes(self) -> DataFrame:

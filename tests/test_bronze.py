@@ -5,8 +5,9 @@ import pytest
 
 from ledgerlake.sources.delimited import read_folder
 from ledgerlake.sources.landing import LandingWriter, deliver, receipts_of
-from ledgerlake.streaming.bronze import LandingBronze
-from tests.builders import AUGUST, FILES, JULY, JUNE, MAY, csv_bytes, frame
+from ledgerlake.sources.tables import ProtectedTableError, stream_parquet
+from ledgerlake.streaming.bronze import ArchiveBronze, LandingBronze
+from tests.builders import ARCHIVES, AUGUST, FILES, JULY, JUNE, MAY, csv_bytes, frame, zip_bytes
 from tests.comparison import assert_listed, rows_of, values_of
 
 
@@ -113,3 +114,11 @@ def test_delivering_again_writes_only_what_is_missing(spark, landing):
     assert (landing / "a.csv").read_bytes() == b"first"
     assert (landing / "b.csv").stat().st_ino == written
     assert values_of(receipts_of(spark, str(landing)).read(), "file_id") == [1, 2]
+
+
+def test_a_second_source_cannot_write_over_the_first(spark, warehouse, ingest, tmp_path):
+    bronze = ingest((1, "a.csv", MAY, csv_bytes("1", header="id")))
+    frame(spark, ARCHIVES, [(1, 1, 2024, 1, MAY, zip_bytes())]).write.parquet(f"{tmp_path}/archives")
+    with pytest.raises(ProtectedTableError):
+        ArchiveBronze(warehouse, stream_parquet(spark, f"{tmp_path}/archives")).ingest()
+    assert values_of(bronze.table.read(), "id") == ["1"]

@@ -110,6 +110,14 @@ def test_clashes_escapes_failures_and_reruns(spark, tmp_path):
     }
 
 
+def test_names_that_cannot_be_stored_give_way_to_their_digests(spark, tmp_path):
+    stored = {name: f"0/1T2024/{sha256(name.encode()).hexdigest()}.csv" for name in ("C:a.csv", "é" * 200 + ".csv")}
+    source = recorded(spark, {f"{SITE}/2024/1T2024.zip": zip_bytes(*((name, b"1") for name in stored))})
+    download = download_quarters(request_quarters(spark, (2024, 1), (2024, 1), SITE), source, str(tmp_path))
+    assert files_under(tmp_path) == dict.fromkeys(stored.values(), b"1")
+    assert values_of(download.files, "file_path") == [f"0/1T2024/{name}" for name in stored]
+
+
 def test_recorded_requests_land_as_in_plain_python(spark, medium_tables, tmp_path):
     inputs = (brute_force.load(medium_tables, name) for name in ("period_requests", "http_replies", "quarter_archives"))
     expected = brute_force.landed_files(*inputs)

@@ -2,6 +2,7 @@
 
 from importlib import import_module
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +11,11 @@ from ledgerlake.cli import jobs
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.comparison import assert_matches_sql
 
-STATED_JOBS = [
-    pytest.param(job, sql, id=name)
+STATED_JOBS = {
+    name: sql
     for name, job in jobs().items()
     if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
-]
+}
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +31,37 @@ def tables(small_tables, tmp_path_factory):
     return str(root)
 
 
-@pytest.mark.parametrize("job, sql", STATED_JOBS)
-def test_job_matches_its_sql(spark, tables, job, sql):
-    assert_matches_sql(job(spark, tables), sql, tables)
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_sql(spark, tables, name):
+    assert_matches_sql(jobs()[name](spark, tables), STATED_JOBS[name], tables)
+
+
+@pytest.mark.parametrize(
+    "name, table, arrival",
+    [
+        ("schema_evolution", "landing_files", "arrived_at"),
+        ("triggered_update", "landing_files", "arrived_at"),
+        ("silver_rule_log", "ledger_raw", "ingested_at"),
+        ("stream_dedup", "ledger_raw", "ingested_at"),
+        ("stream_ignored_corrections", "ledger_raw", "ingested_at"),
+        ("change_feed", "ledger_balances", "ingested_at"),
+        ("stream_indicators", "ledger_balances", "closing_balance"),
+        ("stream_quality_alerts", "run_events", "event_id"),
+    ],
+)
+def test_the_result_is_the_same_when_rows_arrive_over_three_runs(
+    spark, tables, warehouse, tmp_path, name, table, arrival
+):
+    rows, folder = pq.read_table(f"{tables}/{table}.parquet"), tmp_path / f"{table}.parquet"
+    folder.mkdir()
+    for run, moments in enumerate(np.array_split(np.unique(rows[arrival]), 3)):
+        pq.write_table(rows.filter(np.isin(rows[arrival], moments)), folder / f"{run}.parquet")
+        result = jobs()[name](spark, str(tmp_path), warehouse=warehouse)
+    assert_matches_sql(result, STATED_JOBS[name], tables)
+
+
+def test_jobs_can_share_a_warehouse(spark, tables, warehouse):
+    for name in ("silver_update", "expect_metrics", "expect_drop_quarantine", "change_feed", "silver_insert_merge"):
+        jobs()[name](spark, tables, warehouse=warehouse)
+    for name in ("silver_update", "silver_rule_log"):
+        assert_matches_sql(jobs()[name](spark, tables, warehouse=warehouse), STATED_JOBS[name], tables)

@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
 from ledgerlake.ledger import GOLD
 from ledgerlake.operators import merge
@@ -67,10 +68,18 @@ def test_replacing_statements_reports_each_change_once(silver, resubmission):
 def test_a_refresh_leaves_none_of_the_earlier_gold_rows(spark, warehouse, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     gold = warehouse.table(GOLD)
-    merge.refresh_gold(gold, frame(spark, BALANCES, [balance(day=Q1)]))
-    merge.refresh_gold(gold, frame(spark, BALANCES, [balance(day=Q2)]))
-    assert rows_of(gold.read(), "period_date") == [(Q2,)]
-    assert_listed(gold, "gold")
+    for entity, day in [("1", Q1), ("2", Q1), ("2", Q2)]:
+        merge.refresh_gold(gold, frame(spark, BALANCES, [balance(entity=entity, day=day)]))
+        assert rows_of(gold.read(), "entity_id", "period_date") == [(entity, day)]
+        assert_listed(gold, "gold")
+
+
+def test_a_refresh_that_fails_leaves_gold_as_it_was(spark, warehouse):
+    gold, balances = warehouse.table(GOLD), frame(spark, BALANCES, [balance()])
+    merge.refresh_gold(gold, balances)
+    with pytest.raises(PySparkException, match="disk full"):
+        merge.refresh_gold(gold, balances.where("raise_error('disk full') IS NULL"))
+    assert rows_of(gold.read(), "revenue") == [(1,)]
 
 
 def test_an_increment_gives_the_gold_of_a_full_refresh_also_when_repeated(spark, warehouse):

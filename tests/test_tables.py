@@ -4,6 +4,7 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.session import build_session, tuned
 from ledgerlake.sources.storage import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from ledgerlake.sources.tables import ProtectedTableError, SplitTables, TableSpec, Warehouse
 from tests.comparison import assert_listed, values_of
@@ -67,3 +68,11 @@ def test_a_warehouse_may_lie_in_an_oddly_named_folder(spark, warehouse, tmp_path
         table.write_batch(spark.range(1), batch_id)
     assert values_of(table.read(), "id") == [0, 0]
     assert_listed(table, "test")
+
+
+def test_tuning_yields_to_the_session_and_leaves_no_trace(spark, configure):
+    configure("spark.sql.files.openCostInBytes", "1m")
+    with tuned(build_session(), {"spark.sql.files.maxRecordsPerFile": "5"}):
+        assert spark.conf.get("spark.sql.files.openCostInBytes") == "1m"
+        assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "5"
+    assert spark.conf.get("spark.sql.files.maxRecordsPerFile", None) is None
