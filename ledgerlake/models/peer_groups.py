@@ -12,6 +12,8 @@ from ledgerlake.operators.staging import durable
 
 EXPENSE_GROUPS = ("41", "42", "43", "44", "45")
 
+_ENTITIES_PER_TASK = 50_000
+
 
 def expense_mix(balances: DataFrame, prefixes: Sequence[str] = EXPENSE_GROUPS) -> DataFrame:
     """Each entity's ``share_<prefix>`` of its absolute balances under all the prefixes, over all periods."""
@@ -25,15 +27,13 @@ def expense_mix(balances: DataFrame, prefixes: Sequence[str] = EXPENSE_GROUPS) -
 
 def find_peer_groups(balances: DataFrame, groups: int = 4, prefixes: Sequence[str] = EXPENSE_GROUPS) -> DataFrame:
     """Add a ``peer_group``, from 0, to the :func:`expense_mix` of each entity, by k-means."""
-    mix = expense_mix(balances, prefixes)
+    mix = durable(expense_mix(balances, prefixes))
     shares = mix.columns[1:]
-    # Seeding samples each partition in order, so a fixed arrangement makes reruns agree.
-    partitions = int(balances.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    mix = durable(mix.repartition(partitions, "entity_id").sortWithinPartitions("entity_id"))
-
     centers = mix.select(*shares).distinct().take(groups + 1)
     if len(centers) > groups:
-        points = mix.select(array_to_vector(F.array(*shares)).alias("features"))
+        # Seeding samples each partition in order, so an arrangement fixed by the data makes reruns agree.
+        arranged = mix.repartition(1 + mix.count() // _ENTITIES_PER_TASK, "entity_id").sortWithinPartitions("entity_id")
+        points = arranged.select(array_to_vector(F.array(*shares)).alias("features"))
         model = KMeans(k=groups, seed=0, initSteps=3, maxIter=300, tol=1e-3).fit(points)
         centers = [center.round(9).tolist() for center in model.clusterCenters()]
     return mix.withColumn("peer_group", _nearest(shares, sorted(centers)))
