@@ -1,6 +1,7 @@
 """NumPy and Arrow idioms for work on many rows at once inside a task."""
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ import ledgerlake
 # The functions that tasks call travel with the tasks, so executors needn't have this package.
 cloudpickle.register_pickle_by_value(ledgerlake)
 
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+
 _SLICE_LENGTH = 2**20
 
 
@@ -64,17 +67,18 @@ def lists(lengths: Sequence[int] | np.ndarray, values: np.ndarray | pa.Array, nu
 
 
 def sliced_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """An Arrow UDF over texts or lists that gives ``function`` about a million bytes or elements at a time."""
+    """An Arrow UDF over texts or lists that gives ``function`` one of its :func:`bounded_slices` at a time."""
     result_type = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(piece).cast(result_type) for piece in _slices(values)])
+        return pa.concat_arrays([function(piece).cast(result_type) for piece in bounded_slices(values, values)])
 
     return F.arrow_udf(apply, returns)
 
 
-def _slices(values: pa.Array) -> Iterator[pa.Array]:
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    before = offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
+def bounded_slices(rows: Rows, sized_by: pa.Array) -> Iterator[Rows]:
+    """Cut rows so that their texts or lists have about a million bytes or elements in each slice."""
+    measure = pc.list_value_length if pa.types.is_list(sized_by.type) else pc.binary_length
+    before = offsets_of(measure(sized_by).fill_null(0).to_numpy())[:-1]
     for start, length in zip(*runs(before // _SLICE_LENGTH)):
-        yield values.slice(start, length)
+        yield rows.slice(start, length)

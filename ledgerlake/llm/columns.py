@@ -35,17 +35,13 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def row_without_text() -> Column:
+    """Like :func:`whole_row`, but with ``text`` emptied, for a step that moves the text on its own."""
+    return whole_row().withField("text", F.lit("")).alias("row")
+
+
 def restored(rows: DataFrame, **results: Column) -> DataFrame:
     """Undo :func:`whole_row` and add ``results``. Each takes the place of an input column of its name."""
     left = dict(results)
     given = [left.pop(name.lower(), F.col("row")[name]).alias(name) for name in rows.schema["row"].dataType.names]
     return rows.select(*given, *(value.alias(name) for name, value in left.items()))
-
-
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns. Each takes the place of an input column of its name.
-
-    The struct comes from a generator, so a later filter on its fields doesn't compute it again.
-    """
-    both = rows.select(whole_row(), F.explode(F.array(struct)).alias("added"))
-    return restored(both, **{name: F.col("added")[name] for name in both.schema["added"].dataType.names})

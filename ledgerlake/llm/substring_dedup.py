@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.llm.arrays import covered, lists, mix, offsets_of, owners_of, ranges, runs
 from ledgerlake.llm.blocks import Blocks, distinct_rows, per_block
-from ledgerlake.llm.columns import restored, whole_row
+from ledgerlake.llm.columns import restored, row_without_text
 from ledgerlake.llm.fm_index import STRETCH, FMIndex
 from ledgerlake.llm.words import Words, gram_hashes
 
@@ -57,8 +57,7 @@ def remove_repeated_passages(
     blocks = blocks or Blocks.sized_for(docs)
     steps = _Steps(blocks, min_words, copies_per_shard)
     age = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    without_text = whole_row().withField("text", F.lit("")).alias("row")
-    dealt = blocks.deal(docs.select(age.alias("doc_id"), F.col("text").cast("string").alias("text"), without_text))
+    dealt = blocks.deal(docs.select(age.alias("doc_id"), F.col("text").cast("string"), row_without_text()))
 
     # All three readers of the dealt documents are in one plan, so they share one shuffle of the text.
     totals = blocks.tally(dealt, steps.describe_anchors, (np.add, np.add, np.minimum))
