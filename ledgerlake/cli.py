@@ -1,7 +1,8 @@
-"""The command line: download quarters, update or rebuild the layers, and run any ready-made job."""
+"""The command line: download quarters, configure, update or rebuild the layers, and run any ready-made job."""
 
 import argparse
 import inspect
+import json
 import logging
 import re
 from collections.abc import Callable, Sequence
@@ -9,15 +10,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.lakehouse import Lakehouse
-from ledgerlake.ledger import ALL_YEARS_LAYOUT, CURRENT_LAYOUT, ledger_rules
-from ledgerlake.operators.quality import DROP, FAIL
+from ledgerlake.lakehouse import Lakehouse, stored_settings
+from ledgerlake.ledger import ALL_YEARS_LAYOUT, CURRENT_LAYOUT
+from ledgerlake.operators.quality import DROP, FAIL, SCREEN
 from ledgerlake.plans import acquisition, analytics, files, loads, monitoring, quality, revisions, steps
 from ledgerlake.session import build_session
 from ledgerlake.sources.download import DEFAULT_BASE_URL, download_quarters, request_quarters
 from ledgerlake.sources.fetch import HttpSource
 from ledgerlake.sources.tables import Warehouse
-from ledgerlake.streaming.bronze import LandingBronze
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -50,6 +50,13 @@ def _download(options: argparse.Namespace) -> int:
     return _status(download.requests.where("failure IS NOT NULL"), options)
 
 
+def _configure(options: argparse.Namespace) -> int:
+    lakehouse = _lakehouse(options)
+    lakehouse.save_settings()
+    print(json.dumps(lakehouse.settings.to_record(), indent=2))
+    return SUCCESS
+
+
 def _update(options: argparse.Namespace) -> int:
     return _report_outcomes(_lakehouse(options).update(), options)
 
@@ -58,6 +65,12 @@ def _rebuild(options: argparse.Namespace) -> int:
     return _report_outcomes(_lakehouse(options).rebuild(), options)
 
 
+def _reload(options: argparse.Namespace) -> int:
+    lakehouse = _lakehouse(options)
+    _show(lakehouse.reload(lakehouse.warehouse.spark.read.parquet(options.deliveries)), options)
+    return SUCCESS
+
+
 def _show_table(options: argparse.Namespace) -> int:
     _show(_VIEWS[options.view](_lakehouse(options)), options)
     return SUCCESS
@@ -89,14 +102,23 @@ _VIEWS: dict[str, Callable[[Lakehouse], DataFrame]] = {
     "columns": lambda lakehouse: lakehouse.bronze.column_history(),
     "updates": lambda lakehouse: lakehouse.silver.outcomes(),
     "quality": lambda lakehouse: lakehouse.quality_history(),
+    "runs": lambda lakehouse: lakehouse.runs(),
+    "history": lambda lakehouse: lakehouse.log.history(),
+    "replacements": lambda lakehouse: lakehouse.bronze.replacements.report(),
 }
 
 
 def _lakehouse(options: argparse.Namespace) -> Lakehouse:
     warehouse = Warehouse(build_session(options.master), options.warehouse, options.database)
-    rules = ledger_rules(options.as_of, options.bad_periods)
-    bronze = LandingBronze(warehouse, options.landing)
-    return Lakehouse(warehouse, bronze, rules, LAYOUTS[options.layout], options.incremental_gold)
+    return Lakehouse(
+        warehouse,
+        rules=stored_settings(warehouse).rules_with_period(options.as_of, options.bad_periods),
+        layout=LAYOUTS.get(options.layout),
+        landing_root=options.landing,
+        rule_table=options.rule_table,
+        source_id=options.source_id,
+        incremental_gold=options.incremental_gold,
+    )
 
 
 def _report_outcomes(outcomes: DataFrame, options: argparse.Namespace) -> int:
@@ -133,9 +155,14 @@ def _parser() -> argparse.ArgumentParser:
 
     layers = argparse.ArgumentParser(add_help=False, parents=[tables])
     layers.add_argument("--warehouse", required=True, help="the folder of the tables and their progress")
-    layers.add_argument("--bad-periods", choices=(FAIL, DROP), default=FAIL, help="fail the update, or drop the row")
-    layers.add_argument("--layout", choices=LAYOUTS, default="current", help="the headers and formats to accept")
-    layers.add_argument("--incremental-gold", action="store_true", help="recompute only the statements that changed")
+    stored = layers.add_argument_group("settings", "They are stored in the warehouse, and hold until changed.")
+    stored.add_argument("--bad-periods", choices=(FAIL, DROP, SCREEN), help="the date rule's action; by default fail")
+    stored.add_argument("--layout", choices=LAYOUTS, help="the headers and formats to accept; by default current")
+    stored.add_argument("--rule-table", help="a Parquet table of further rules: rule_name, rule_action, rule_sql")
+    stored.add_argument("--source-id", type=int, help="marks this warehouse's events in the log")
+    stored.add_argument(
+        "--incremental-gold", action=argparse.BooleanOptionalAction, help="recompute only the statements that changed"
+    )
 
     parser = argparse.ArgumentParser(prog="ledgerlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -153,8 +180,11 @@ def _parser() -> argparse.ArgumentParser:
     download.add_argument("--source-id", type=int, default=0, help="names the publisher's landing folder")
     download.add_argument("--connections", type=int, default=4, help="how many downloads may run at once")
 
+    add("configure", _configure, "store and print the settings of a warehouse", layers)
     add("update", _update, "take new files through bronze, silver and gold", layers)
     add("rebuild", _rebuild, "make silver and gold again from bronze", layers)
+    reload = add("reload", _reload, "take in files that were delivered again, and correct silver and gold", layers)
+    reload.add_argument("deliveries", help="a Parquet table of file_id, file_path, arrived_at and file_bytes")
     add("show", _show_table, "print a table or report of a warehouse", layers).add_argument("view", choices=_VIEWS)
 
     add("jobs", _list_jobs, "list the ready-made jobs")

@@ -57,6 +57,6 @@ def header_names(line: Column) -> Column:
     return F.transform(split_fields(line), lambda name: F.lower(F.trim(name)))
 
 
-def field_named(fields: Column, header: Column, name: str) -> Column:
-    """The field under the first column called ``name``; null if the header or the line lacks it."""
-    return F.get(fields, F.array_position(header, name).cast("int") - 1)
+def position_of(header: Column, name: Column | str) -> Column:
+    """Where a header first has a name, counted from 0; -1 if it doesn't have it."""
+    return F.array_position(header, name).cast("int") - 1

@@ -1,34 +1,86 @@
 """Values inside JSON text that may be missing, cut off or no JSON at all."""
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# From the end of the last match, over strings and punctuation, to the next number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_WRAPPED_NUMBER = r'"\\u0000([\d.eE+-]++)\\u0000"'
+
 
 def parse_document(text: Column) -> Column:
-    """Parse JSON once, for any number of :func:`value_at` lookups; null if the text isn't valid.
+    """Parse JSON once, for :func:`values_at`; null if the text isn't valid or repeats a key."""
+    return F.try_parse_json(_enclosed(text))
+
+
+def values_at(text: Column, document: Column, wanted: Mapping[str, tuple[str, str]]) -> Column:
+    """A struct with a field for each wanted dotted path and type, from JSON text and its parsed document.
 
-    Spark stops reading after the first complete value. Parsing the text as the only member of an
-    enclosing object makes it notice anything that follows.
+    A field is null if its value is absent, JSON null or not of that type. The struct is null if the text
+    isn't valid JSON. A document can't hold repeated keys, so text without one gets a second, slower reading.
     """
-    return F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit(',"end":0}')))
+    shape: dict = {"end": "int"}
+    for path, data_type in wanted.values():
+        *parents, key = f"document.{path}".split(".")
+        members = shape
+        for parent in parents:
+            members = members.setdefault(parent, {})
+        members[key] = data_type
 
+    def from_struct(parsed: Column) -> Column:
+        fields = (_descend(parsed["document"], path).alias(name) for name, (path, _) in wanted.items())
+        return F.when(parsed["end"].isNotNull(), F.struct(*fields))
 
-def value_at(document: Column, path: str, data_type: str) -> Column:
-    """The value at a dotted path; null if it is absent, JSON null or not of that type."""
+    fields = (F.try_variant_get(document, f"$.document.{at}", kind).alias(name) for name, (at, kind) in wanted.items())
+    second_reading = F.transform(F.array(F.from_json(_enclosed(text), _type_of(shape), _STRICT)), from_struct)[0]
     read_to_the_end = F.try_variant_get(document, "$.end", "int").isNotNull()
-    return F.when(read_to_the_end, F.try_variant_get(document, f"$.document.{path}", data_type))
+    return F.when(read_to_the_end, F.struct(*fields)).otherwise(second_reading)
 
 
-def has_value(document: Column, path: str) -> Column:
-    """Whether anything other than JSON null stands at a dotted path."""
-    value = value_at(document, path, "variant")
-    return ~F.is_variant_null(F.coalesce(value, F.parse_json(F.lit("null"))))
+def text_at(text: Column, path: str) -> Column:
+    """The compact JSON text at a dotted path, with keys and numbers as stored and only needed escapes."""
 
+    def exact(found: Column) -> Column:
+        # Spark respells fractions, exponents and -0, so numbers then pass through it wrapped as strings.
+        wrapped = F.regexp_replace(text, _NEXT_NUMBER, r'$1"\\u0000$2\\u0000"')
+        respelled = text.rlike(r"\d[.eE]|-0")
+        kept = F.regexp_replace(_json_at(wrapped, path), _WRAPPED_NUMBER, "$1")
+        return F.when(found.isNotNull() & respelled, kept).otherwise(found)
 
-def text_at(text: Column, path: str) -> Column:
-    """The compact JSON text at a dotted path, with keys in their stored order and only needed escapes."""
-    compact = F.get_json_object(text, f"$.{path}")
-    return F.when(compact.contains("\\uD"), _without_surrogate_escapes(compact)).otherwise(compact)
+    def unescaped(compact: Column) -> Column:
+        return F.when(compact.contains("\\uD"), _without_surrogate_escapes(compact)).otherwise(compact)
+
+    return F.transform(F.transform(F.array(_json_at(text, path)), exact), unescaped)[0]
+
+
+def _json_at(text: Column, path: str) -> Column:
+    """Like ``get_json_object``, but a string keeps its quotes. It is one if a mark put inside them shows up first."""
+    string_start = rf'("{re.escape(path.rpartition(".")[2])}"\s*:\s*")'
+    marked = F.get_json_object(F.regexp_replace(text, string_start, "$1~"), f"$.{path}")
+    found = F.get_json_object(text, f"$.{path}")
+    quoted = F.regexp_extract(F.to_json(F.array(found)), r"(?s)^\[(.*)\]\z", 1)
+    return F.when(text.rlike(string_start) & marked.startswith("~"), quoted).otherwise(found)
+
+
+def _enclosed(text: Column) -> Column:
+    """Spark stops reading after the first complete value. Inside an object, it notices anything that follows."""
+    return F.concat(F.lit('{"document":'), text, F.lit(',"end":0}'))
+
+
+def _descend(value: Column, path: str) -> Column:
+    for key in path.split("."):
+        value = value[key]
+    return value
+
+
+def _type_of(shape: dict | str) -> str:
+    if isinstance(shape, str):
+        return shape
+    return f"struct<{', '.join(f'`{key}`: {_type_of(inner)}' for key, inner in shape.items())}>"
 
 
 def _without_surrogate_escapes(text: Column) -> Column:

@@ -19,6 +19,12 @@ def quarter_label(year: Column, quarter: Column) -> Column:
     return F.concat(quarter.cast("string"), F.lit("T"), year.cast("string"))
 
 
+def label_number(label: Column) -> Column:
+    """The :func:`quarter_number` of a label; null for text that is no label."""
+    quarter, year = (F.regexp_extract(label, r"^([1-4])T([0-9]+)\z", group).try_cast("long") for group in (1, 2))
+    return F.try_add(F.try_multiply(year, F.lit(4)), quarter - 1)
+
+
 def archive_url(base_url: Column, year: Column, quarter: Column) -> Column:
     """Where a site publishes a quarter: ``<base_url>/<year>/<label>.zip``."""
     return F.format_string("%s/%d/%s.zip", base_url, year, quarter_label(year, quarter))

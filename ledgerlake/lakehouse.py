@@ -3,62 +3,70 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerlake.ledger import BRONZE, CURRENT_LAYOUT, GOLD, SILVER, Layout
-from ledgerlake.operators.event_log import publications, quality_history
-from ledgerlake.operators.merge import refresh_gold, refresh_touched_gold
+from ledgerlake.ledger import BRONZE, GOLD, SILVER, Layout
+from ledgerlake.operators.event_log import publications, quality_history, run_summary
+from ledgerlake.operators.merge import gold_changes, refresh_gold, refresh_touched_gold
 from ledgerlake.operators.quality import Rule
-from ledgerlake.sources.tables import Table, TableSpec, Warehouse
-from ledgerlake.streaming.bronze import Bronze
+from ledgerlake.operators.user_rules import usable_rules
+from ledgerlake.run_log import Run, RunLog
+from ledgerlake.settings import Settings
+from ledgerlake.sources.storage import Journal, full_address
+from ledgerlake.sources.tables import Table, Warehouse
+from ledgerlake.streaming.bronze import Bronze, LandingBronze
 from ledgerlake.streaming.runner import run_available
 from ledgerlake.streaming.silver import SilverLoad
 
-BUILDS = TableSpec(
-    "builds",
-    layer="log",
-    comment="Finished rebuilds. The highest number names the folder of the current silver and gold tables.",
-    columns="build_no int, subfolder string",
-    protected=True,
-)
-
 
 class Build(NamedTuple):
-    """One set of silver and gold tables, with their progress and event log."""
+    """One set of silver and gold tables, and the number of replaced files that it takes into account."""
 
-    build_no: int
-    subfolder: str
+    build_no: int = 0
+    subfolder: str = "build_0"
+    replacements: int = 0
 
 
-_FIRST_BUILD = Build(0, "build_0")
+def stored_settings(warehouse: Warehouse) -> Settings:
+    """The settings in force for a warehouse; the defaults if it has none yet."""
+    state = _states(warehouse).latest()
+    return Settings.from_record(state["settings"]) if state else Settings()
 
 
 class Lakehouse:
     """Runs the layers over one warehouse. Only one process may update a warehouse at a time.
 
-    ``rules`` default to the ledger's, with today as the latest plausible period. Gold is recomputed whole
-    after every update, or with ``incremental_gold`` only for the statements that the update added to.
+    The warehouse alone is enough to open a lakehouse: its :class:`Settings` are stored with the tables,
+    and ``bronze`` defaults to their landing folder. Settings given here, as ``rules``, ``layout`` or by
+    any other name, take the place of the stored ones from the next update, or finished rebuild, on.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
-        bronze: Bronze,
+        bronze: Bronze | None = None,
         rules: Sequence[Rule] | None = None,
-        layout: Layout = CURRENT_LAYOUT,
-        incremental_gold: bool = False,
+        layout: Layout | None = None,
+        **more: object,
     ):
+        rules = None if rules is None else tuple(rules)
+        settings = stored_settings(warehouse).changed(rules=rules, layout=layout, **more)
         self.warehouse = warehouse
-        self.bronze = bronze
-        self._rules = rules
-        self._layout = layout
-        self._incremental_gold = incremental_gold
-        self._builds = warehouse.table(BUILDS)
-        latest = self._builds.read().orderBy(F.desc("build_no")).first()
-        self._use(Build(*latest) if latest else _FIRST_BUILD)
+        self.bronze = bronze or LandingBronze(warehouse, settings.landing_root)
+        self.settings = settings.changed(
+            landing_root=self.bronze.landing_root if isinstance(self.bronze, LandingBronze) else None,
+            rule_table=settings.rule_table and full_address(warehouse.spark, settings.rule_table),
+        )
+        self.log = RunLog(warehouse, settings.source_id)
+        self._use(Build(**_states(warehouse).latest().get("build", {})))
+
+    def save_settings(self) -> None:
+        """Store the settings, if they have changed, for all later runs. Loaded updates stay as they are."""
+        if self.settings != stored_settings(self.warehouse):
+            self._commit(self.build)
 
     def update(self) -> DataFrame:
         """Take everything that has arrived through all layers, then stop.
@@ -66,26 +74,36 @@ class Lakehouse:
         Returns the outcome of each update that this run loaded. A failed one stays in bronze and
         changes neither silver nor gold.
         """
-        self.bronze.ingest()
-        return self._refine(self.silver, self.gold)
+        self.save_settings()
+        with self.log.run("update") as run:
+            self.bronze.ingest(run.bronze_batch)
+            return self._catch_up(run)
 
     def rebuild(self) -> DataFrame:
-        """Make silver and gold again from bronze alone, under the present rules; return all outcomes.
+        """Make silver and gold again from bronze alone, under the present settings; return all outcomes.
 
         The new tables grow in a new folder, with no progress and no seen keys. They take over the
         names only when complete, so readers keep the old ones until then, also if the rebuild dies.
-        Earlier builds are left on storage.
+        Earlier builds are left on storage, and the log keeps their events.
         """
-        build_no = self.build.build_no + 1
-        build = Build(build_no, f"build_{build_no}_{uuid.uuid4().hex}")
-        unlisted = replace(self.warehouse, database=None, subfolder=build.subfolder)
-        outcomes = self._refine(SilverLoad(unlisted, self._rules, self._layout), unlisted.table(GOLD))
+        with self.log.run("rebuild") as run:
+            return self._rebuild(run)
 
-        entry = self.warehouse.spark.range(1, numPartitions=1).select(*map(F.lit, build))
-        self._builds.append(entry.toDF(*build._fields))
-        self._use(build)
-        self.register()
-        return outcomes
+    def reload(self, files: DataFrame) -> DataFrame:
+        """Let the latest delivery of each path among ``files`` take the place of the one that was ingested.
+
+        Bronze gains the new lines and loses none. Withdrawn lines free their keys for any other file,
+        and a failed update may now pass, so silver and gold are rebuilt if a replacement is accepted.
+        Returns the gold rows that changed. ``bronze.replacements.report()`` gives the refused files.
+        """
+        before = self.gold
+        with self.log.run("reload") as run:
+            append = partial(self.bronze.append, listener=run.bronze_batch)
+            self.bronze.replacements.take(files, self._rules()[0], self.settings.layout, append)
+            if self._replacements != self.build.replacements:
+                self._rebuild(run)
+        changes = gold_changes(before.read(), self.gold.read())
+        return changes.limit(0) if self.gold is before else changes
 
     def reset(self, table_name: str) -> None:
         """Make a table and those after it again from the layer before. Bronze has none, and refuses."""
@@ -99,33 +117,80 @@ class Lakehouse:
             raise ValueError(f"no such table: {table_name}")
 
     def quality_history(self) -> DataFrame:
-        """The rule counts of the updates in the current silver table, newest first."""
-        return quality_history(self.silver.events.read())
+        """The rule counts of every update that any run loaded or replayed, newest first."""
+        return quality_history(self.log.table.read())
+
+    def runs(self) -> DataFrame:
+        """Each run with its number as ``update_id``: its duration, final state, and rows written and dropped."""
+        return run_summary(self.log.table.read())
 
     def register(self) -> None:
         """List the current tables in the catalog, as a session without a lasting one needs before using SQL."""
-        for table in (self.bronze.table, self.silver.table, self.silver.quarantine, self.silver.events, self.gold):
+        silver = self.silver
+        for table in (self.bronze.table, silver.table, silver.quarantine, silver.events, self.gold, self.log.table):
             table.register()
 
+    @property
+    def _replacements(self) -> int:
+        return self.bronze.replacements.accepted if isinstance(self.bronze, LandingBronze) else 0
+
     def _use(self, build: Build) -> None:
         tables = replace(self.warehouse, subfolder=build.subfolder)
-        self.build = build
-        self.silver = SilverLoad(tables, self._rules, self._layout)
-        self.gold = tables.table(GOLD)
+        self.build, self.silver, self.gold = build, self._silver_in(tables), tables.table(GOLD)
+
+    def _silver_in(self, tables: Warehouse) -> SilverLoad:
+        return SilverLoad(tables, self.settings.rules, self.settings.layout, self.settings.source_id)
+
+    def _commit(self, build: Build) -> None:
+        _states(self.warehouse).append({"settings": self.settings.to_record(), "build": build._asdict()})
+
+    def _rules(self) -> tuple[list[Rule], dict[str, str]]:
+        """The declared rules and the usable ones of the rule table, and the problem of each unusable one."""
+        if not self.settings.rule_table:
+            return list(self.settings.rules), {}
+        spark = self.warehouse.spark
+        rule_table = spark.read.parquet(self.settings.rule_table)
+        own, problems = usable_rules(spark.createDataFrame([], SILVER.columns), rule_table)
+        return [*self.settings.rules, *own], problems
+
+    def _catch_up(self, run: Run) -> DataFrame:
+        # A reload that died after bronze had accepted its files is finished first.
+        if self._replacements != self.build.replacements:
+            return self._rebuild(run)
+        return self._refine(self.silver, self.gold, run)
+
+    def _rebuild(self, run: Run) -> DataFrame:
+        build_no = self.build.build_no + 1
+        build = Build(build_no, f"build_{build_no}_{uuid.uuid4().hex}", self._replacements)
+        unlisted = replace(self.warehouse, database=None, subfolder=build.subfolder)
+        outcomes = self._refine(self._silver_in(unlisted), unlisted.table(GOLD), run)
+        self._commit(build)
+        self._use(build)
+        self.register()
+        return outcomes
 
-    def _refine(self, silver: SilverLoad, gold: Table) -> DataFrame:
+    def _refine(self, silver: SilverLoad, gold: Table, run: Run) -> DataFrame:
         def refresh_if_stale(events: DataFrame, batch_id: int) -> None:
-            first, last = publications(events).agg(F.min("update_id"), F.max("update_id")).first()
-            if first is None:
+            published = publications(events)
+            if published.isEmpty():
                 return
-            balances = silver.table.read()
-            if self._incremental_gold and batch_id > 0:
-                refresh_touched_gold(gold, balances, balances.where(F.col("update_id").between(first, last)))
+            if self.settings.incremental_gold and batch_id > 0:
+                increment = silver.rows_of(published)
+                refresh_touched_gold(gold, silver.table.read_near(increment), increment)
             else:
-                refresh_gold(gold, balances)
+                refresh_gold(gold, silver.table.read())
 
-        outcomes = silver.run(self.bronze)
+        silver.rules, problems = self._rules()
+        if problems:
+            run.note("rules", {"unusable_rules": problems})
+        outcomes = silver.run(self.bronze, listener=partial(run.silver_batch, gold.warehouse.subfolder))
         # Gold follows silver's log under a checkpoint of its own. So it catches up after a crash between
         # the two layers, and isn't recomputed when nothing was published.
-        run_available(silver.events.stream(), gold.progress(), refresh_if_stale)
+        if run_available(silver.events.stream(with_folders=True), gold.progress(), refresh_if_stale):
+            run.gold_size(gold.read().count())
         return outcomes
+
+
+def _states(warehouse: Warehouse) -> Journal:
+    """Settings and the current build change in one record, so a rebuild switches both or neither."""
+    return Journal(warehouse.spark, warehouse.folder("settings"))

@@ -3,11 +3,11 @@
 Ids and account codes are text and are never trimmed, so ``004217`` and ``4217`` are different entities.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import ISO_DATE, parse_amount, parse_date
@@ -28,8 +28,6 @@ RAW_TEXT_COLUMNS = [*RAW_KEY, "descricao", "vl_saldo_inicial", "vl_saldo_final"]
 UPDATE = ["ingested_at"]
 ARRIVAL = ["ingested_at", "row_id"]
 
-_MOST_NAMED_PERIODS = 500
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -112,7 +110,7 @@ def period_rule(as_of: date | None = None, action: str = FAIL) -> Rule:
 
 
 def ledger_rules(as_of: date | None = None, bad_periods: str = FAIL) -> list[Rule]:
-    """All rules of the silver table. ``bad_periods`` says whether a bad date costs its update or its row."""
+    """All rules of the silver table. ``bad_periods`` is the action of the date rule."""
     return [*DROP_RULES, period_rule(as_of, bad_periods)]
 
 
@@ -143,17 +141,23 @@ def statements_in(raw: DataFrame) -> DataFrame:
     return with_typed_fields(raw.select("reg_ans", "data").distinct()).select(*STATEMENT)
 
 
-def near_statements(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+def within_span(periods: DataFrame) -> Column:
+    """A filter that any scan can use: the period is null, or between the first and the last of ``periods``."""
+    span = periods.agg(F.min("period_date"), F.max("period_date")).first()
+    return F.col("period_date").between(*span) | F.col("period_date").isNull()
+
+
+def near_statements(
+    stored: DataFrame, arriving: DataFrame, prune: Callable[[DataFrame], Column] = within_span
+) -> DataFrame:
     """The ``stored`` rows that may belong to a statement of the ``arriving`` ones, found without a shuffle.
 
-    An update mentions few periods, and naming them lets the scan skip the files of all others. Entities
-    are folded into 2^15 groups, so that a new quarter of all entities leaves most slots of
+    ``prune`` turns the arriving periods into a filter that lets the scan skip the files of other periods.
+    Entities are folded into 2^15 groups, so that a new quarter of all entities leaves most slots of
     :func:`possible_matches` free to rule out the rest of the older periods.
     """
     entity_group = F.pmod(F.xxhash64("entity_id"), F.lit(2**15)).alias("_entity_group")
     mentioned = durable(arriving.select("period_date", entity_group).distinct())
-    days = [day for (day,) in mentioned.select("period_date").dropna().distinct().take(_MOST_NAMED_PERIODS + 1)]
-    if len(days) <= _MOST_NAMED_PERIODS:
-        stored = stored.where(F.col("period_date").isin(days) | F.col("period_date").isNull())
+    stored = stored.where(prune(mentioned))
     near = possible_matches(stored.select("*", entity_group), mentioned, *map(F.col, mentioned.columns))
     return near.drop("_entity_group")

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.accounts import ratio
-from ledgerlake.functions.json_paths import has_value, parse_document, text_at, value_at
+from ledgerlake.functions.json_paths import parse_document, text_at, values_at
 from ledgerlake.functions.times import millis_between
 from ledgerlake.ledger import BRONZE, SILVER
 from ledgerlake.operators.ordering import with_total_before
 from ledgerlake.operators.quality import EXPECTATIONS
-from ledgerlake.operators.staging import computed_once, durable, lookup_side
+from ledgerlake.operators.staging import durable, lookup_side
 from ledgerlake.sources.tables import TableSpec
 
 COMPLETED, FAILED = "COMPLETED", "FAILED"
@@ -23,6 +23,7 @@ STATE = "update_progress.state"
 ERROR = "update_progress.error"
 INPUT_ROWS = "flow_progress.metrics.num_input_rows"
 OUTPUT_ROWS = "flow_progress.metrics.num_output_rows"
+FIRST_FILE = "flow_progress.first_file"
 QUALITY = "flow_progress.data_quality"
 DROPPED_ROWS = f"{QUALITY}.dropped_records"
 RULE_COUNTS = f"{QUALITY}.expectations"
@@ -37,26 +38,35 @@ EVENT_LOG = TableSpec(
 )
 
 
+def flow_progress() -> Column:
+    """What a table's event tells of an update, as a struct.
+
+    It reads ``first_file``, ``rows_read``, ``rows_published``, ``rows_dropped``, ``expectations`` and
+    ``failed_rules``, which is empty unless the update failed.
+    """
+    failed = F.col("failed_rules") != ""
+    return json_object(
+        status=F.when(failed, FAILED).otherwise(COMPLETED),
+        error=F.when(failed, F.concat(F.lit("rows break "), "failed_rules")),
+        first_file=F.col("first_file"),
+        metrics=json_object(num_input_rows=F.col("rows_read"), num_output_rows=F.col("rows_published")),
+        data_quality=json_object(dropped_records=F.col("rows_dropped"), expectations=F.col("expectations")),
+    )
+
+
 def update_events(
     updates: DataFrame, table_name: str = SILVER.name, source_id: int = 0, batch_id: int = 0
 ) -> DataFrame:
-    """Two events per update: the table's row and rule counts, then how the update ended.
+    """Two events per update: the table's :func:`flow_progress`, then how the update ended.
 
-    ``updates`` has ``update_id``, ``ingested_at``, ``rows_read``, ``rows_published``, ``rows_dropped``,
-    ``expectations`` and ``failed_rules``, which is empty unless the update failed. An event's id and
-    time come from its update and batch, so logging a batch again gives copies rather than new events.
+    ``updates`` also has ``update_id`` and ``ingested_at``. An event's id and time come from its update
+    and batch, so logging a batch again gives copies rather than new events.
     """
-    failed = F.col("failed_rules") != ""
-    state = F.when(failed, FAILED).otherwise(COMPLETED)
-    flow = _object(
-        status=state,
-        metrics=_object(num_input_rows=F.col("rows_read"), num_output_rows=F.col("rows_published")),
-        data_quality=_object(dropped_records=F.col("rows_dropped"), expectations=F.col("expectations")),
-    )
-    ending = _object(state=state, error=F.when(failed, F.concat(F.lit("rows break "), "failed_rules")))
+    flow = flow_progress()
+    ending = json_object(state=flow["status"], error=flow["error"])
     events = F.array(
-        _object(table_name=F.lit(table_name), details=F.to_json(_object(flow_progress=flow))),
-        _object(table_name=F.lit(None), details=F.to_json(_object(update_progress=ending))),
+        json_object(table_name=F.lit(table_name), details=F.to_json(json_object(flow_progress=flow))),
+        json_object(table_name=F.lit(None), details=F.to_json(json_object(update_progress=ending))),
     )
     return updates.select("ingested_at", "update_id", F.inline(events)).select(
         F.xxhash64(F.lit(source_id), F.lit(batch_id), "update_id", "table_name", "details").alias("event_id"),
@@ -75,14 +85,15 @@ def events_of_table(events: DataFrame, table_name: str = SILVER.name) -> DataFra
 
 def with_details(events: DataFrame, **facts: tuple[str, str]) -> DataFrame:
     """Replace ``details`` by one column per fact, each given as its path and type. They are parsed once."""
-    columns = {name: value_at(F.col("details"), path, data_type) for name, (path, data_type) in facts.items()}
-    parsed = events.withColumn("details", parse_document(F.col("details")))
-    return computed_once(parsed.withColumns(columns).drop("details"), *facts)
+    parsed = events.withColumn("_document", parse_document(F.col("details")))
+    # The generator keeps later filters from parsing the details all over again.
+    values = F.inline_outer(F.array(values_at(F.col("details"), F.col("_document"), facts)))
+    return parsed.select(*(name for name in events.columns if name != "details"), values)
 
 
 def publications(events: DataFrame) -> DataFrame:
-    """The events that tell of rows written to a table."""
-    return events.where(value_at(parse_document(F.col("details")), OUTPUT_ROWS, "long") > 0)
+    """The events that tell of rows written to a table, without their details."""
+    return with_details(events, rows=(OUTPUT_ROWS, "long")).where(F.col("rows") > 0)
 
 
 def newest_first(events: DataFrame) -> DataFrame:
@@ -95,13 +106,10 @@ def quality_history(events: DataFrame, table_name: str = SILVER.name) -> DataFra
 
     ``recency_rank`` is 1 plus the number of later rows, so rows logged at one time share a rank.
     """
-    details = F.col("details")
-    marked = events_of_table(events, table_name).withColumn("has_quality", has_value(parse_document(details), QUALITY))
-    logged = durable(
-        computed_once(marked, "has_quality")
-        .where("has_quality")
-        .select("event_id", "event_time", text_at(details, RULE_COUNTS).alias("expectations"))
-    )
+    own = events_of_table(events, table_name).withColumn("text", F.col("details"))
+    with_quality = with_details(own, quality=(QUALITY, "string")).where(F.col("quality").isNotNull())
+    expectations = text_at(F.col("text"), RULE_COUNTS).alias("expectations")
+    logged = durable(with_quality.select("event_id", "event_time", expectations))
     instants = logged.groupBy("event_time").count()
     later = with_total_before(instants, "later", F.col("count"), order_by=[F.desc("event_time")])
     ranks = later.select("event_time", (F.col("later") + 1).alias("recency_rank"))
@@ -184,13 +192,14 @@ def run_summary(events: DataFrame, bronze_name: str = BRONZE.name, silver_name:
 
 
 def update_outcomes(events: DataFrame) -> DataFrame:
-    """Read :func:`update_events` back: each update's ``outcome``, row counts and, if it failed, ``error``."""
+    """Read :func:`update_events` back: each update's ``outcome``, row counts, any ``error``, and ``first_file``."""
     counts = {"rows_read": INPUT_ROWS, "rows_published": OUTPUT_ROWS, "rows_dropped": DROPPED_ROWS}
-    facts = with_details(events, error=(ERROR, "string"), **{name: (path, "long") for name, path in counts.items()})
+    texts = {"error": (ERROR, "string"), "first_file": (FIRST_FILE, "string")}
+    facts = with_details(events, **texts, **{name: (path, "long") for name, path in counts.items()})
     return facts.groupBy("update_id", F.col("event_time").alias("ingested_at")).agg(
         F.when(F.count("error") > 0, "failed").otherwise("published").alias("outcome"),
         *(F.sum(name).alias(name) for name in counts),
-        F.max("error").alias("error"),
+        *(F.max(name).alias(name) for name in texts),
     )
 
 
@@ -221,5 +230,6 @@ def outages(events: DataFrame) -> DataFrame:
     )
 
 
-def _object(**members: Column) -> Column:
+def json_object(**members: Column) -> Column:
+    """A struct that ``to_json`` writes as an object with these members, leaving out the null ones."""
     return F.struct(*(value.alias(name) for name, value in members.items()))

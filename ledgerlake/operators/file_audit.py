@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.delimited import file_lines, header_names, split_fields
 from ledgerlake.ledger import ALL_YEARS_LAYOUT, CURRENT_LAYOUT, FIELDS, Layout, with_typed_fields
 from ledgerlake.operators.staging import durable, lookup_side
-from ledgerlake.sources.delimited import records_from_bytes, with_columns
+from ledgerlake.sources.delimited import split_files, with_columns
 from ledgerlake.sources.landing import DELIVERY_ORDER
 
 
 def normalize_layouts(files: DataFrame, layout: Layout = ALL_YEARS_LAYOUT) -> DataFrame:
     """Every data line of every file in the typed ledger schema, whichever of the spellings it uses."""
-    text = with_columns(records_from_bytes(files.select("file_id", "file_bytes")), layout.columns)
+    text = with_columns(split_files(files.select("file_id", "file_bytes")), layout.columns)
     return with_typed_fields(text, layout).select("file_id", "line_no", *FIELDS)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.staging import durable, lookup_side, written
+from ledgerlake.sources.storage import scratch_folder
 
 # Further moves reuse the same lookup table, so they cost less than further passes.
 _MOVES_PER_PASS = 4
@@ -16,11 +17,13 @@ def reachable(links: DataFrame) -> DataFrame:
     length of the known paths. A cycle adds nothing new once it is closed, which ends the search.
     """
     itself = links.selectExpr("origin", "origin AS target", "0 AS steps")
-    paths, reach = written(itself.union(links.where("origin <> target").selectExpr("origin", "target", "1"))), 1
+    passes, reach = scratch_folder(links.sparkSession), 1
+    paths = written(itself.union(links.where("origin <> target").selectExpr("origin", "target", "1")), passes)
     while not (farthest := paths.where(F.col("steps") == reach).selectExpr("origin", "target AS via")).isEmpty():
         onward = farthest.join(paths.withColumnRenamed("origin", "via"), "via")
         found = paths.union(onward.select("origin", "target", F.col("steps") + reach))
-        paths, reach = written(found.groupBy("origin", "target").agg(F.min("steps").alias("steps"))), 2 * reach
+        paths = written(found.groupBy("origin", "target").agg(F.min("steps").alias("steps")), passes)
+        reach *= 2
     return paths.drop("steps")
 
 
@@ -33,9 +36,10 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     one, other = map(F.col, pairs.columns)
     links = pairs.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = written(links.distinct())
+    passes = scratch_folder(pairs.sparkSession)
+    links = written(links.distinct(), passes)
     while not _are_stars(links):
-        links = written(_small_star(durable(_large_star(links))))
+        links = written(_small_star(durable(_large_star(links))), passes)
     return links
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.delimited import field_value
 from ledgerlake.functions.parsing import parse_date
 from ledgerlake.ledger import ALL_YEARS_LAYOUT
-from ledgerlake.sources.delimited import records_from_bytes
+from ledgerlake.sources.delimited import records, split_files
 
 # Spellings of an amount with cents. Grouped ones come first, since small amounts look ungrouped in any file.
 NUMBER_FORMATS = {
@@ -69,28 +69,19 @@ def infer_layouts(files: DataFrame, date_formats: Sequence[str] = ALL_YEARS_LAYO
 
 
 def _cells(files: DataFrame) -> DataFrame:
-    records = records_from_bytes(files.select("file_id", "file_bytes"))
-    cells = records.select("file_id", "fields", F.posexplode_outer("header").alias("column_index", "header_name"))
+    lines = records(split_files(files.select("file_id", "file_bytes")))
+    cells = lines.select("file_id", "fields", F.posexplode_outer("header").alias("column_index", "header_name"))
     return cells.withColumn("value", F.trim(field_value(F.get("fields", "column_index")))).drop("fields")
 
 
 def _shares(cells: DataFrame, date_formats: Sequence[str]) -> DataFrame:
-    """Per column: the share of its lines whose value is of each kind. Each distinct value is tested once."""
-    column, value, lines = ["file_id", "column_index", "header_name"], F.col("value"), F.col("count")
+    """Per column: the share of its lines whose value is of each kind. Only these sums are shuffled."""
+    value = F.col("value")
     tests = {kind: value.rlike(rf"(?s)^{pattern}\z") for kind, pattern in _KINDS.items()}
     tests |= {name: F.year(parse_date(value, [name])).between(1990, 2099) for name in date_formats}
-
-    def mean(amount: Column) -> Column:
-        return F.coalesce(F.sum(amount.cast("double") * lines), F.lit(0)) / F.sum(lines)
-
-    return (
-        cells.groupBy(*column, "value")
-        .count()
-        .groupBy(*column)
-        .agg(
-            F.struct(*(mean(test).alias(kind) for kind, test in tests.items())).alias("share"),
-            F.count(value).alias("distinct_values"),
-        )
+    shares = ((F.count_if(test) / F.count("*")).alias(kind) for kind, test in tests.items())
+    return cells.groupBy("file_id", "column_index", "header_name").agg(
+        F.struct(*shares).alias("share"), F.approx_count_distinct(value, rsd=0.1).alias("distinct_values")
     )
 
 

@@ -132,6 +132,16 @@ def refresh_touched_gold(gold: Table, balances: DataFrame, increment: DataFrame)
     return changes
 
 
+def gold_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each statement whose revenue or expense differs between two gold tables, with both sets of amounts."""
+    totals = F.struct("revenue", "expense")
+    old, new = before.select(*STATEMENT, totals.alias("old")), after.select(*STATEMENT, totals.alias("new"))
+    change_type = F.when(F.col("old").isNull(), INSERT).when(F.col("new").isNull(), DELETE).otherwise(UPDATE)
+    amounts = (F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in ("revenue", "expense"))
+    changed = old.join(new, STATEMENT, "full").where("old IS DISTINCT FROM new")
+    return changed.select(*STATEMENT, change_type.alias("change_type"), *amounts)
+
+
 def _marked(rows: DataFrame, last_change: str | None) -> DataFrame:
     marks = {"last_change": F.lit(last_change).cast("string"), "previous_balance": F.lit(None).cast(MONEY)}
     return rows.select(*SILVER_COLUMNS).withColumns(marks)

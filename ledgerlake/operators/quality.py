@@ -7,15 +7,21 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.staging import durable, measured_side
+from ledgerlake.sources.tables import Table, TableSpec
 
-DROP, FAIL = "drop", "fail"
+DROP, FAIL, SCREEN = "drop", "fail", "screen"
 EXPECTATIONS = "array<struct<name: string, action: string, passed: bigint, failed: bigint>>"
 
-_FAILURES_NAMED = 20
+FAILED_UPDATES = TableSpec(
+    "failed_updates",
+    layer="log",
+    comment="Every update that the latest batch job left out, with the rules that it broke.",
+    columns="ingested_at timestamp_ntz, row_count bigint, violations bigint, failed_rules string",
+)
 
 log = logging.getLogger(__name__)
 
@@ -26,15 +32,19 @@ class QualityError(RuntimeError):
 
 @dataclass(frozen=True)
 class Rule:
-    """An SQL condition that every row should meet. A row for which it is null doesn't meet it."""
+    """An SQL condition that every row should meet. A row for which it is null doesn't meet it.
+
+    ``drop`` costs the row and ``fail`` its whole update. ``screen`` also costs the row, but before it can
+    claim its key or be seen by other rules.
+    """
 
     name: str
     condition: str
     action: str = DROP
 
     def __post_init__(self) -> None:
-        if self.action not in (DROP, FAIL):
-            raise ValueError(f"rule {self.name}: the action must be {DROP} or {FAIL}, not {self.action}")
+        if self.action not in (DROP, FAIL, SCREEN):
+            raise ValueError(f"rule {self.name}: the action must be {DROP}, {FAIL} or {SCREEN}, not {self.action}")
 
     @property
     def holds(self) -> Column:
@@ -48,9 +58,9 @@ class Gated(NamedTuple):
     failed_updates: DataFrame
 
 
-def with_action(rules: Sequence[Rule], action: str) -> list[Rule]:
-    """Those of the rules that drop, or those that fail."""
-    return [rule for rule in rules if rule.action == action]
+def with_action(rules: Sequence[Rule], *actions: str) -> list[Rule]:
+    """Those of the rules that have one of these actions."""
+    return [rule for rule in rules if rule.action in actions]
 
 
 def meets_all(rules: Sequence[Rule]) -> Column:
@@ -89,24 +99,26 @@ def update_verdicts(rows: DataFrame, rules: Sequence[Rule], update: Sequence[str
 
     One row per update, with ``row_count``, ``violations``, ``failed_rules`` and any ``more`` aggregates.
     """
-    fatal = with_action(rules, FAIL)
-    names = (F.when(F.bool_or(~rule.holds), rule.name) for rule in fatal)
+    fatal, admitted = with_action(rules, FAIL), meets_all(with_action(rules, SCREEN))
+    names = (F.when(F.bool_or(admitted & ~rule.holds), rule.name) for rule in fatal)
     return rows.groupBy(*update).agg(
         F.count("*").alias("row_count"),
-        F.count_if(~meets_all(fatal)).alias("violations"),
+        F.count_if(admitted & ~meets_all(fatal)).alias("violations"),
         F.concat_ws(",", *names).alias("failed_rules"),
         *more,
     )
 
 
-def report_failures(failed_updates: DataFrame) -> bool:
-    """Warn of the failed ones among :func:`update_verdicts`, naming the first few; tell if there are any."""
-    first = failed_updates.orderBy(*failed_updates.columns).take(_FAILURES_NAMED + 1)
-    for update in first[:_FAILURES_NAMED]:
-        log.warning("update %s is left out: %s", update[0], _failure(update))
-    if len(first) > _FAILURES_NAMED:
-        log.warning("more than these %d updates are left out", _FAILURES_NAMED)
-    return bool(first)
+def report_failures(failed_updates: DataFrame, table: Table) -> None:
+    """Make the failed ones among :func:`update_verdicts` the contents of a table, and warn of their number."""
+    table.replace(failed_updates)
+    warn_of_failures(failed_updates.count(), table)
+
+
+def warn_of_failures(count: int, table: Table) -> None:
+    """Say how many updates were left out, if any, and which table lists them all."""
+    if count:
+        log.warning("updates left out: %d; see %s at %s", count, table.name, table.location)
 
 
 def gate_updates(rows: DataFrame, rules: Sequence[Rule], update: Sequence[str]) -> Gated:
@@ -122,9 +134,5 @@ def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     verdict = update_verdicts(rows, rules, update=()).first()
     if verdict.violations:
-        raise QualityError(_failure(verdict))
-    return rows.where(meets_all(with_action(rules, DROP)))
-
-
-def _failure(verdict: Row) -> str:
-    return f"{verdict.violations} of {verdict.row_count} rows break {verdict.failed_rules}"
+        raise QualityError(f"{verdict.violations} of {verdict.row_count} rows break {verdict.failed_rules}")
+    return rows.where(meets_all(with_action(rules, DROP, SCREEN)))

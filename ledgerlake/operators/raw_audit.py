@@ -26,6 +26,7 @@ from ledgerlake.ledger import (
 from ledgerlake.operators.dedup import first_per_key
 from ledgerlake.operators.event_log import EVENT_LOG, update_events
 from ledgerlake.operators.quality import (
+    FAILED_UPDATES,
     broken_rules,
     expectations,
     gate_updates,
@@ -81,6 +82,7 @@ def rule_count_events(raw: DataFrame, as_of: date | None = None) -> DataFrame:
     passed = (F.col("violations") == 0).cast("long")
     counts = {
         "update_id": epoch_micros(F.col("ingested_at")),
+        "first_file": F.lit(None).cast("string"),
         "rows_read": F.col("row_count"),
         "rows_published": passed * (F.col("row_count") - F.col("bad_rows")),
         "rows_dropped": passed * F.col("bad_rows"),
@@ -91,13 +93,14 @@ def rule_count_events(raw: DataFrame, as_of: date | None = None) -> DataFrame:
 def gate_on_period(raw: DataFrame, passed: Table, as_of: date | None = None) -> DataFrame:
     """Store in ``passed`` the updates whose periods are all plausible, and report on every update.
 
-    A failed update names its rule in ``failed_rules``, and shows its first offending row.
+    A failed update names its rule in ``failed_rules``, and shows its first offending row. All failed
+    updates are also stored, with their rule, in the warehouse's table ``failed_updates``.
     """
     rule = period_rule(as_of)
     first_bad = F.min(F.when(~rule.holds, F.col("row_id"))).alias("first_bad_row_id")
     verdicts = durable(update_verdicts(with_typed_fields(raw), [rule], UPDATE, first_bad))
     has_failed = F.col("violations") > 0
-    report_failures(verdicts.where(has_failed))
+    report_failures(verdicts.where(has_failed), passed.warehouse.table(FAILED_UPDATES))
     failed = measured_side(verdicts.where(has_failed))
     passed.replace(raw.join(failed, UPDATE, "left_anti"))
 

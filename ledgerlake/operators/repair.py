@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import clean_id, parse_printed_amount
-from ledgerlake.ledger import AMOUNT_RULE, ARRIVAL, DROP_RULES, ENTITY_RULE, KEY, ledger_rules, with_typed_fields
+from ledgerlake.ledger import (
+    AMOUNT_RULE,
+    ARRIVAL,
+    DROP_RULES,
+    ENTITY_RULE,
+    KEY,
+    RAW_KEY,
+    ledger_rules,
+    with_typed_fields,
+)
 from ledgerlake.operators.dedup import first_per_key, first_unseen
 from ledgerlake.operators.quality import broken_rules, meets_all
 from ledgerlake.operators.staging import durable, lookup_side, possible_matches
@@ -17,16 +26,23 @@ def recover_rows(raw: DataFrame, as_of: date | None = None) -> DataFrame:
 
     A repaired row never displaces a row that was kept, and the earliest one takes a free key. So the
     result can be added to silver as it is. ``broken_rules`` tells why each row had been dropped.
+    Only keys with a bad row, and the keys that those are repaired to, are followed up.
     """
     unreadable = F.when(~AMOUNT_RULE.holds, F.col("vl_saldo_final")).alias("unreadable")
-    firsts = first_per_key(with_typed_fields(raw).select(*KEY, *ARRIVAL, "closing_balance", unreadable), KEY, ARRIVAL)
-    firsts = durable(firsts.withColumn("broken_rules", broken_rules(DROP_RULES)))
+    rows = with_typed_fields(raw)
+
+    def firsts_near(wanted: DataFrame, traits: list[str]) -> DataFrame:
+        near = possible_matches(rows, wanted, *map(F.col, traits))
+        firsts = first_per_key(near.select(*KEY, *ARRIVAL, "closing_balance", unreadable), KEY, ARRIVAL)
+        return firsts.withColumn("broken_rules", broken_rules(DROP_RULES))
+
     repairs = {
         "entity_id": clean_id(F.col("entity_id")),
         "closing_balance": F.coalesce("closing_balance", parse_printed_amount(F.col("unreadable"))),
     }
-    repaired = durable(firsts.where("broken_rules <> ''").withColumns(repairs)).where(meets_all(ledger_rules(as_of)))
-    kept = possible_matches(firsts.where("broken_rules = ''"), repaired, *map(F.col, KEY))
+    dropped = firsts_near(rows.where(~meets_all(DROP_RULES)), RAW_KEY).where("broken_rules <> ''")
+    repaired = durable(dropped.withColumns(repairs)).where(meets_all(ledger_rules(as_of)))
+    kept = firsts_near(repaired, KEY).where("broken_rules = ''")
     return first_unseen(repaired, kept, KEY, ARRIVAL).select("row_id", *KEY, "closing_balance", "broken_rules")
 
 

@@ -1,5 +1,7 @@
 """Intermediate results: storing those used more than once, and keeping large tables from being shuffled."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType, StructField
@@ -19,13 +21,14 @@ def durable(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, under: str | None = None) -> DataFrame:
     """Like :func:`durable`, but as a Parquet table in the shared folder, for results that a loop builds on.
 
     A checkpoint inherits the size that Spark had estimated. Estimates multiply at every join, and after
-    a dozen passes they have so many digits that planning stalls. A table has its real size.
+    a dozen passes they have so many digits that planning stalls. A table has its real size. The passes
+    of one loop should be kept together, ``under`` one scratch folder.
     """
-    folder = scratch_folder(rows.sparkSession)
+    folder = f"{under}/{uuid.uuid4().hex}" if under else scratch_folder(rows.sparkSession)
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -77,16 +80,6 @@ def possible_matches(stored: DataFrame, arriving: DataFrame, *traits: Column) ->
     return stored.join(F.broadcast(in_use), slot == F.col("_slot"), "left_semi")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share evenly among the cores a scan of at most one split each; leave any larger one as it is.
-
-    Such a scan often has only a few row groups, and so only a few busy tasks. This pays for rows that
-    are cheap to move and costly to work on, such as whole files and JSON documents.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
-
-
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, BooleanType | DatetimeType | NumericType):
         return F.lit(_BYTES_PER_FIELD)

@@ -2,6 +2,7 @@
 
 import logging
 import re
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.quality import Rule
+from ledgerlake.session import lenient_session
 
 # Rules become columns of a query plan, and a plan that is too wide loses code generation.
 RULES_PER_PASS = 90
@@ -42,20 +44,15 @@ class _Trial(NamedTuple):
 def try_rules(rows: DataFrame, rule_table: DataFrame) -> DataFrame:
     """Count the rows that pass and fail each rule (``rule_name``, ``rule_action``, ``rule_sql``).
 
-    A rule that isn't a true-or-false condition on one row, or that raises an error on some row, has
-    ``usable`` false, no counts and a ``problem`` that says why. It doesn't affect the others.
+    A row on which a rule divides by zero, overflows or can't cast counts as failed. A rule that isn't a
+    true-or-false condition on one row, or that can't be computed at all, has ``usable`` false, no counts
+    and a ``problem`` that says why. It doesn't affect the others.
     """
-    trials, usable = [], []
-    for name, condition in rule_table.select("rule_name", "rule_sql").collect():
-        if problem := condition_problem(rows, condition):
-            trials.append(_Trial(name, problem=problem))
-        else:
-            usable.append(Rule(name, condition))
+    lenient = _in_lenient_session(rows)
+    usable, problems = usable_rules(lenient, rule_table)
+    trials = [_Trial(name, problem=problem) for name, problem in problems.items()]
     for start in range(0, len(usable), RULES_PER_PASS):
-        trials += _count(rows, usable[start : start + RULES_PER_PASS])
-    for trial in trials:
-        if trial.problem:
-            log.warning("rule %s is unusable: %s", trial.rule_name, trial.problem)
+        trials += _count(lenient, usable[start : start + RULES_PER_PASS])
 
     report = rows.sparkSession.createDataFrame(pa.Table.from_pylist([t._asdict() for t in trials], _REPORT))
     return rule_table.join(report, "rule_name").select(
@@ -63,6 +60,17 @@ def try_rules(rows: DataFrame, rule_table: DataFrame) -> DataFrame:
     )
 
 
+def usable_rules(rows: DataFrame, rule_table: DataFrame) -> tuple[list[Rule], dict[str, str]]:
+    """The rules of a table that are conditions on one of ``rows``, and the problem of each other one, by name."""
+    usable, problems = [], {}
+    for name, action, condition in sorted(rule_table.select("rule_name", "rule_action", "rule_sql").collect()):
+        if problem := condition_problem(rows, condition):
+            problems[name] = _reported(name, problem)
+        else:
+            usable.append(Rule(name, condition, action))
+    return usable, problems
+
+
 def condition_problem(rows: DataFrame, condition: str | None) -> str | None:
     """Why SQL text is no condition on a single one of ``rows``; None if it is one. Reads no data."""
     if condition is None:
@@ -80,15 +88,30 @@ def condition_problem(rows: DataFrame, condition: str | None) -> str | None:
     return None
 
 
+def _in_lenient_session(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session of their own, so that no other query of the caller's runs without ANSI checks."""
+    spark, view = rows.sparkSession, f"rule_trial_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return lenient_session(spark).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _reported(name: str, problem: str) -> str:
+    log.warning("rule %s is unusable: %s", name, problem)
+    return problem
+
+
 def _count(rows: DataFrame, rules: Sequence[Rule]) -> list[_Trial]:
-    """Count for all rules in one pass. If that raises, halve the rules until the culprit is alone."""
+    """Count for all rules in one pass. If one raises even without ANSI checks, halve them until it is alone."""
     try:
         total, *passed = rows.agg(F.count("*"), *(F.count_if(rule.holds) for rule in rules)).first()
     except (*_CONDITION_ERRORS, Py4JJavaError) as error:
         if not (problem := _fault_of_a_rule(error)):
             raise
         if len(rules) == 1:
-            return [_Trial(rules[0].name, problem=problem)]
+            return [_Trial(rules[0].name, problem=_reported(rules[0].name, problem))]
         middle = len(rules) // 2
         return _count(rows, rules[:middle]) + _count(rows, rules[middle:])
     return [_Trial(rule.name, count, total - count) for rule, count in zip(rules, passed)]

@@ -58,7 +58,10 @@ def archive_guard(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 def quarter_download(
     spark: SparkSession, data_dir: str, landing_root: str | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Download the requested quarters into a landing folder, store a report, and list the files written."""
+    """Download the requested quarters into a landing folder, store a report, and list the files written.
+
+    The landing folder's receipts list any file that is read through a stand-in.
+    """
     return _download(spark, data_dir, landing_root, warehouse).files.drop("stored_path")
 
 

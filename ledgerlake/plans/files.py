@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerlake.ledger import ALL_YEARS_LAYOUT, RAW_KEY, RAW_TEXT_COLUMNS, Layout
 from ledgerlake.operators.file_audit import audit_files, normalize_layouts, redeliveries
 from ledgerlake.operators.layout_inference import infer_layouts
-from ledgerlake.operators.staging import spread
 from ledgerlake.plans.inputs import AS_OF, read, split_at
 from ledgerlake.sources.delimited import read_folder
 from ledgerlake.sources.landing import deliver
@@ -20,9 +19,9 @@ _NOW = datetime.combine(AS_OF, time())
 
 
 def landing_write(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
-    """Write each path's first delivery into a landing folder, and list the files with the bytes written."""
+    """Write each path's first delivery into a landing folder, and list the files, each with where it is read."""
     landed = deliver(read(spark, data_dir, "landing_files"), landing_root or scratch_folder(spark))
-    return landed.select("file_id", "file_path", "size_bytes")
+    return landed.select("file_id", "file_path", "size_bytes", "stored_path")
 
 
 def csv_scan(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
@@ -82,12 +81,12 @@ def ingest_clock(spark: SparkSession, data_dir: str, now: datetime = _NOW) -> Da
 
 def layout_normalize(spark: SparkSession, data_dir: str, layout: Layout = ALL_YEARS_LAYOUT) -> DataFrame:
     """The lines of all files, old layouts included, in one typed schema."""
-    return normalize_layouts(spread(read(spark, data_dir, "landing_files")), layout)
+    return normalize_layouts(read(spark, data_dir, "landing_files"), layout)
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file's encoding, header and line widths before it is ingested."""
-    return audit_files(spread(read(spark, data_dir, "landing_files")))
+    return audit_files(read(spark, data_dir, "landing_files"))
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +96,7 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose from its values the ledger field and format of each column of each file."""
-    return infer_layouts(spread(read(spark, data_dir, "landing_files")))
+    return infer_layouts(read(spark, data_dir, "landing_files"))
 
 
 def _ingested(

@@ -4,7 +4,7 @@ from ledgerlake.plans.shared_sql import day, firsts, money
 
 _RAW_COLUMNS = ("reg_ans", "data", "cd_conta_contabil", "descricao", "vl_saldo_inicial", "vl_saldo_final")
 
-_FIRST_DELIVERIES = firsts("landing_files", "arrived_at, file_id", "file_path")
+FIRST_DELIVERIES = firsts("landing_files", "arrived_at, file_id", "file_path")
 
 
 def _split(files: str) -> str:
@@ -33,12 +33,27 @@ def _field(*names: str) -> str:
     return "coalesce(" + ", ".join(f"nullif(fields[list_position(header, '{n}')], '')" for n in names) + ")"
 
 
-BRONZE_ROWS = f"""(
-    SELECT source_file, line_no, file_id, arrived_at, arrived_at AS ingested_at,
-        {", ".join(f"{_field(name)} AS {name}" for name in _RAW_COLUMNS)}
-    FROM {_records(_FIRST_DELIVERIES)})"""
-
-LANDING_WRITE = f"SELECT file_id, file_path, octet_length(file_bytes) AS size_bytes FROM {_FIRST_DELIVERIES}"
+def raw_lines(files: str) -> str:
+    """The data lines of some deliveries, as raw rows with their lineage."""
+    return f"""(
+        SELECT source_file, line_no, file_id, arrived_at, arrived_at AS ingested_at,
+            {", ".join(f"{_field(name)} AS {name}" for name in _RAW_COLUMNS)}
+        FROM {_records(files)})"""
+
+
+BRONZE_ROWS = raw_lines(FIRST_DELIVERIES)
+
+LANDING_WRITE = rf"""
+    SELECT file_id, file_path, octet_length(file_bytes) AS size_bytes,
+        if(regexp_full_match(file_path, '([^/._][^/]*/)*[^/._][^/]*\.(?i:csv)')
+                AND NOT regexp_matches(file_path, '[:\x00-\x1F]|\.(?i:csv)/')
+                AND list_max([strlen(part) FOR part IN split(file_path, '/')]) <= 255,
+            file_path,
+            regexp_extract(file_path, '^([A-Za-z0-9][\w-]{{0,63}}/){{0,8}}')
+                || 'stand-in.' || sha256(file_path) || '.csv'
+        ) AS stored_path
+    FROM {FIRST_DELIVERIES}
+"""
 
 CSV_SCAN = f"SELECT source_file, line_no, {', '.join(_RAW_COLUMNS)} FROM {BRONZE_ROWS}"
 
@@ -61,7 +76,7 @@ INCREMENTAL_INGEST = f"""
 """
 
 SCHEMA_EVOLUTION = f"""
-    WITH files AS {_split(_FIRST_DELIVERIES)},
+    WITH files AS {_split(FIRST_DELIVERIES)},
     named AS (SELECT *, unnest(list_distinct(header)) AS column_name FROM files)
     SELECT column_name, min(arrived_at) AS first_seen_at,
         first(file_path ORDER BY arrived_at, file_id) AS first_file, count(*) AS file_count,
@@ -96,7 +111,7 @@ LANDING_FILE_AUDIT = f"""
 """
 
 REDELIVERED_FILES = f"""
-    WITH originals AS {_FIRST_DELIVERIES}
+    WITH originals AS {FIRST_DELIVERIES}
     SELECT f.file_id, file_path, if(f.file_bytes = o.file_bytes, 'same_rewrite', 'changed_rewrite') AS kind,
         o.file_id AS original_file_id
     FROM landing_files f JOIN originals o USING (file_path) WHERE f.file_id <> o.file_id

@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.lakehouse import Lakehouse
-from ledgerlake.ledger import GOLD, SILVER_COLUMNS, UPDATE, ledger_rules
+from ledgerlake.ledger import ALL_YEARS_LAYOUT, GOLD, SILVER_COLUMNS, UPDATE, ledger_rules
 from ledgerlake.operators.event_log import rule_rows
 from ledgerlake.operators.indicators import indicators_from_raw
 from ledgerlake.operators.merge import refresh_gold
 from ledgerlake.operators.ordering import with_total_before
-from ledgerlake.operators.quality import DROP
+from ledgerlake.operators.quality import DROP, FAILED_UPDATES, SCREEN, report_failures
+from ledgerlake.plans import acquisition
 from ledgerlake.plans.inputs import AS_OF, location, read, read_stream, split_at
 from ledgerlake.sources.landing import deliver
 from ledgerlake.sources.tables import Warehouse
-from ledgerlake.streaming.bronze import ArchiveBronze, LandingBronze, RowBronze
+from ledgerlake.streaming.bronze import ArchiveBronze, RowBronze
 from ledgerlake.streaming.first_seen import deduplicate_ledger, report_ignored_corrections
 from ledgerlake.streaming.gold import maintain_indicators
 from ledgerlake.streaming.silver import SilverLoad
@@ -30,9 +31,16 @@ class PlannedInterruption(Exception):
     """Stops a load on purpose, to rehearse its recovery."""
 
 
-def entity_indicators(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
-    """Revenue, expense, result and margin per entity and period, straight from the raw text rows."""
-    return indicators_from_raw(read(spark, data_dir, "ledger_raw"), as_of).indicators
+def entity_indicators(
+    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Revenue, expense, result and margin per entity and period, straight from the raw text rows.
+
+    Every update that is left out is stored, with its rule, in the warehouse's table ``failed_updates``.
+    """
+    result = indicators_from_raw(read(spark, data_dir, "ledger_raw"), as_of)
+    report_failures(result.failed_updates, (warehouse or Warehouse.scratch(spark)).table(FAILED_UPDATES))
+    return result.indicators
 
 
 def gold_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -65,14 +73,71 @@ def triggered_update(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Land the files and take all that are new through the three layers; give the gold table."""
+    return _loaded_files(spark, data_dir, as_of, landing_root, warehouse).gold.read()
+
+
+def download_to_indicators(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = AS_OF,
+    landing_root: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Download the requested quarters and update all layers, refusing only bad quarters; give the gold table.
+
+    Table ``download_report`` has the reason of every failed request, and the log the rule of every failed update.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    bronze = LandingBronze(warehouse, landing_root)
-    deliver(read(spark, data_dir, "landing_files"), bronze.landing_root)
-    lakehouse = Lakehouse(warehouse, bronze, ledger_rules(as_of))
+    lakehouse = Lakehouse(warehouse, rules=ledger_rules(as_of), landing_root=landing_root)
+    acquisition.quarter_download(spark, data_dir, lakehouse.settings.landing_root, warehouse)
     lakehouse.update()
     return lakehouse.gold.read()
 
 
+def configured_update(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = AS_OF,
+    landing_root: str | None = None,
+    warehouse: Warehouse | None = None,
+    first_run: datetime = datetime(2024, 1, 1),
+) -> DataFrame:
+    """Store the settings once, then load all years' layouts under users' own rules in two runs; give silver.
+
+    Lines with an implausible date are screened out before they can claim a key or fail an update.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    rules = ledger_rules(as_of, bad_periods=SCREEN)
+    places = {"landing_root": landing_root, "rule_table": location(data_dir, "quality_rules")}
+    Lakehouse(warehouse, rules=rules, layout=ALL_YEARS_LAYOUT, **places).save_settings()
+    for files in split_at(read(spark, data_dir, "landing_files"), "arrived_at", first_run):
+        lakehouse = _deliver_and_update(files, Lakehouse(warehouse))
+    return lakehouse.silver.table.read().select(*SILVER_COLUMNS)
+
+
+def lasting_event_log(
+    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, first_run: datetime = datetime(2024, 1, 1)
+) -> DataFrame:
+    """Update twice, rebuild so that a bad date costs only its row, and read from the log what each run did."""
+    warehouse = Warehouse.scratch(spark)
+    for files in split_at(read(spark, data_dir, "landing_files"), "arrived_at", first_run):
+        _deliver_and_update(files, Lakehouse(warehouse, rules=ledger_rules(as_of)))
+    lenient = Lakehouse(warehouse, rules=ledger_rules(as_of, bad_periods=DROP))
+    lenient.rebuild()
+    return lenient.log.history()
+
+
+def rewritten_file_reload(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = AS_OF,
+    landing_root: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Update all layers, then take in the files that were delivered again; give the gold rows that this changes."""
+    return _loaded_files(spark, data_dir, as_of, landing_root, warehouse).reload(read(spark, data_dir, "landing_files"))
+
+
 def archives_to_indicators(
     spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -153,6 +218,19 @@ def _loaded_silver(spark: SparkSession, data_dir: str, as_of: date | None, wareh
     return silver
 
 
+def _loaded_files(
+    spark: SparkSession, data_dir: str, as_of: date | None, landing_root: str | None, warehouse: Warehouse | None
+) -> Lakehouse:
+    lakehouse = Lakehouse(warehouse or Warehouse.scratch(spark), rules=ledger_rules(as_of), landing_root=landing_root)
+    return _deliver_and_update(read(spark, data_dir, "landing_files"), lakehouse)
+
+
+def _deliver_and_update(files: DataFrame, lakehouse: Lakehouse) -> Lakehouse:
+    deliver(files, lakehouse.settings.landing_root)
+    lakehouse.update()
+    return lakehouse
+
+
 def _loaded_archives(spark: SparkSession, data_dir: str, as_of: date | None, warehouse: Warehouse | None) -> Lakehouse:
     warehouse = warehouse or Warehouse.scratch(spark)
     bronze = ArchiveBronze(warehouse, read_stream(spark, data_dir, "quarter_archives"))

@@ -1,7 +1,8 @@
 """What the loads leave in their tables, in DuckDB SQL. None of it depends on how updates fall into runs."""
 
-from ledgerlake.plans.files_sql import BRONZE_ROWS
+from ledgerlake.plans.files_sql import BRONZE_ROWS, FIRST_DELIVERIES, raw_lines
 from ledgerlake.plans.shared_sql import (
+    INCOME,
     KEPT,
     KEY,
     PLAUSIBLE,
@@ -35,9 +36,49 @@ SILVER_RULE_LOG = f"""
     {rule_counts("judged", "ingested_at", _ON_SURVIVORS)}
 """
 
-TRIGGERED_UPDATE = gold(
-    f"(SELECT * FROM {firsts(accepted(typed(BRONZE_ROWS)), 'arrived_at, file_id, line_no')} WHERE {KEPT})"
-)
+_LINE_ORDER = "arrived_at, file_id, line_no"
+
+
+def _gold_of(files: str) -> str:
+    return gold(f"(SELECT * FROM {firsts(accepted(typed(raw_lines(files))), _LINE_ORDER)} WHERE {KEPT})")
+
+
+TRIGGERED_UPDATE = _gold_of(FIRST_DELIVERIES)
+
+LASTING_EVENT_LOG = f"""
+    WITH lines AS MATERIALIZED (SELECT *, if(arrived_at < '2024-01-01', 1, 2) AS run_no FROM {typed(BRONZE_ROWS)}),
+    updates AS (
+        SELECT run_no, arrived_at, if(bool_and({PLAUSIBLE}), 'published', 'failed') AS outcome, count(*) AS bronze_rows
+        FROM lines GROUP BY run_no, arrived_at
+        UNION ALL SELECT DISTINCT 3, arrived_at, 'published', 0 FROM lines),
+    survivors AS (
+        SELECT run_no, arrived_at, {KEY}, {VALID} AS kept FROM {firsts(accepted("lines"), _LINE_ORDER)}
+        UNION ALL SELECT 3, arrived_at, {KEY}, {VALID} FROM {firsts("lines", _LINE_ORDER)}),
+    counts AS (
+        SELECT run_no, arrived_at, count(*) FILTER (kept) AS published, count(*) FILTER (NOT kept) AS dropped
+        FROM survivors GROUP BY ALL)
+    SELECT updates.*, coalesce(published, 0) AS silver_rows, coalesce(dropped, 0) AS dropped_rows,
+        (SELECT count(DISTINCT (entity_id, period_date)) FROM survivors
+         WHERE kept AND {INCOME} AND run_no BETWEEN if(updates.run_no = 3, 3, 1) AND updates.run_no) AS gold_rows
+    FROM updates LEFT JOIN counts USING (run_no, arrived_at)
+"""
+
+REWRITTEN_FILE_RELOAD = f"""
+    WITH latest AS {firsts("landing_files", "arrived_at DESC, file_id DESC", "file_path")},
+    replacements AS (
+        SELECT * FROM latest
+        WHERE file_id NOT IN (SELECT file_id FROM {typed(raw_lines("latest"))} WHERE NOT {PLAUSIBLE})),
+    corrected AS (
+        SELECT original.file_id, file_path, original.arrived_at,
+            coalesce(replacements.file_bytes, original.file_bytes) AS file_bytes
+        FROM {FIRST_DELIVERIES} original LEFT JOIN replacements USING (file_path))
+    SELECT entity_id, period_date,
+        CASE WHEN was.revenue IS NULL THEN 'insert' WHEN now.revenue IS NULL THEN 'delete' ELSE 'update' END
+            AS change_type,
+        was.revenue AS old_revenue, was.expense AS old_expense, now.revenue AS new_revenue, now.expense AS new_expense
+    FROM ({TRIGGERED_UPDATE}) was FULL JOIN ({_gold_of("corrected")}) now USING (entity_id, period_date)
+    WHERE was.revenue IS DISTINCT FROM now.revenue OR was.expense IS DISTINCT FROM now.expense
+"""
 
 CHECKPOINT_RESUME = f"""
     WITH updates AS (

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.ledger import SILVER
 from ledgerlake.operators import event_log
-from ledgerlake.operators.staging import spread
 from ledgerlake.plans.inputs import read, read_stream
 from ledgerlake.sources.tables import Warehouse
 from ledgerlake.streaming.alerts import QualityAlerts
@@ -66,4 +65,4 @@ def event_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read(spark, data_dir, "run_events"))
+    return read(spark, data_dir, "run_events")

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+ANSI_SETTING = "spark.sql.ansi.enabled"
+
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression takes longer than building it.
@@ -45,6 +47,20 @@ def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterato
             spark.conf.unset(key)
 
 
+def lenient_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, but in which a bad cast or a division by zero gives null."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, ANSI_SETTING: "false"}.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
+def pin_file_splits(spark: SparkSession) -> None:
+    """Keep files being cut into the same blocks for the rest of the session, though executors come and go."""
+    _fill_in(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+
+
 def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     left_open = [key for key in settings if spark.conf.get(key, None) is None]
     for key in left_open:

@@ -1,4 +1,4 @@
-"""ZIP archives, held one per row in a column ``zip_bytes``.
+"""ZIP archives, held one per row in a column ``zip_bytes``, or stored as files.
 
 Members are always read as streams. However large one unpacks to, a task holds only a piece of it.
 """
@@ -11,14 +11,15 @@ import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.staging import durable
-from ledgerlake.sources.tasks import flat_map
+from ledgerlake.sources.tasks import TaskFolder, flat_map, pieces_of
 
 OK, NO_CSV, UNREADABLE = "ok", "no_csv", "unreadable"
 MISSING_ARCHIVE = "archive is missing"
@@ -29,7 +30,7 @@ _FILLED_LINE = re.compile(rb"^ *+(?!\r?$)", re.MULTILINE)
 _FINDINGS = (
     "verdict string, problem string, other_members int, members array<struct<"
     "member_index: int, member_name: string, base_name: string, size_bytes: bigint, sha256: string, "
-    "superseded: boolean>>"
+    "header_line: binary, superseded: boolean>>"
 )
 
 # What zipfile and its codecs raise for damaged, encrypted or unsupported archives.
@@ -61,20 +62,34 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def inspect_archives(archives: DataFrame) -> DataFrame:
+def inspect_archives(archives: DataFrame, wanted: str | None = None) -> DataFrame:
     """Replace ``zip_bytes`` by what is in them: ``verdict``, ``problem``, ``other_members`` and ``members``.
 
     ``members`` describes the entries named ``.csv`` in any case. Each is unpacked to verify its checksum,
     and one failure makes the archive unreadable. A member is ``superseded`` if a later one has the same
-    base name, since both would land on one path.
+    base name, since both would land on one path. The same pass gives each member's ``sha256`` or its
+    ``header_line``, whichever is ``wanted``.
     """
-    return flat_map(archives, _inspect, ["zip_bytes"], _FINDINGS)
+    return flat_map(archives, lambda content: _inspect(_in_memory(content), wanted), ["zip_bytes"], _FINDINGS)
+
+
+def inspect_stored(archives: DataFrame, folder: TaskFolder) -> DataFrame:
+    """Like :func:`inspect_archives`, for the files of a folder that column ``zip_path`` names, of any size."""
+
+    def inspect(path: str | None) -> Iterator[tuple]:
+        if path is None:
+            yield from _inspect(None, None)
+            return
+        with folder.open(path) as content:
+            yield from _inspect(content, None)
+
+    return flat_map(archives.withColumn("_path", F.col("zip_path")), inspect, ["_path"], _FINDINGS)
 
 
 def csv_members(archives: DataFrame) -> DataFrame:
     """One row per CSV member of each readable archive, with the size and SHA-256 of its unpacked bytes."""
     carried = [name for name in archives.columns if name != "zip_bytes"]
-    return inspect_archives(archives).select(*carried, F.inline("members")).drop("superseded")
+    return inspect_archives(archives, "sha256").select(*carried, F.inline("members")).drop("header_line", "superseded")
 
 
 def guard_archives(archives: DataFrame, strict: bool = False) -> DataFrame:
@@ -102,50 +117,35 @@ def standing_members(members: Column) -> Column:
     return F.filter(members, lambda member: ~member["superseded"])
 
 
-def member_headers(archives: DataFrame) -> DataFrame:
-    """Replace ``zip_bytes`` by ``verdict``, ``problem`` and the ``headers`` of the standing CSV members."""
-
-    def read(zip_bytes: bytes | None) -> Iterator[tuple]:
-        verdict, problem, _, members = next(_inspect(zip_bytes))
-        streams = _open_standing(zip_bytes, members)
-        yield verdict, problem, [(index, stream.name, _read_header(stream)) for index, stream in streams]
-
-    headers = "array<struct<member_index: int, member_name: string, header_line: binary>>"
-    return flat_map(archives, read, ["zip_bytes"], f"verdict string, problem string, headers {headers}")
-
-
 def member_pieces(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Cut the standing CSV members of sound archives into small files that each start with the header.
+    """Cut the members at ``member_indexes`` of inspected archives into small files that each start with the header.
 
     One row per piece: ``member_index``, ``member_name``, its ``file_bytes``, and the number of data
     ``lines_before`` it in the member.
     """
 
-    def cut(zip_bytes: bytes | None) -> Iterator[tuple]:
-        *_, members = next(_inspect(zip_bytes))
-        for index, stream in _open_standing(zip_bytes, members):
+    def cut(zip_bytes: bytes, indexes: list[int]) -> Iterator[tuple]:
+        for index, stream in open_members(io.BytesIO(zip_bytes), indexes):
             header_line, lines_before = _read_header(stream), 0
             while lines := stream.read(piece_bytes) + stream.readline():
                 yield index, stream.name, header_line + lines, lines_before
                 lines_before += len(_FILLED_LINE.findall(lines))
 
     returns = "member_index int, member_name string, file_bytes binary, lines_before long"
-    return flat_map(archives, cut, ["zip_bytes"], returns)
+    return flat_map(archives, cut, ["zip_bytes", "member_indexes"], returns)
 
 
-def open_members(zip_bytes: bytes, indexes: list[int]) -> Iterator[tuple[int, zipfile.ZipExtFile]]:
+def open_members(content: BinaryIO, indexes: Sequence[int]) -> Iterator[tuple[int, zipfile.ZipExtFile]]:
     """Inside a task: open, one after another, the entries at these positions of an archive."""
-    if not indexes:
-        return
-    with zipfile.ZipFile(io.BytesIO(zip_bytes)) as archive:
+    with zipfile.ZipFile(content) as archive:
         entries = archive.infolist()
         for index in indexes:
             with archive.open(entries[index]) as stream:
                 yield index, stream
 
 
-def _open_standing(zip_bytes: bytes | None, members: list[dict] | None) -> Iterator[tuple[int, zipfile.ZipExtFile]]:
-    return open_members(zip_bytes, [member["member_index"] for member in members or () if not member["superseded"]])
+def _in_memory(zip_bytes: bytes | None) -> BinaryIO | None:
+    return None if zip_bytes is None else io.BytesIO(zip_bytes)
 
 
 def _read_header(stream: zipfile.ZipExtFile) -> bytes:
@@ -153,13 +153,16 @@ def _read_header(stream: zipfile.ZipExtFile) -> bytes:
     return next(filter(_FILLED_LINE.match, lines), b"")
 
 
-def _inspect(zip_bytes: bytes | None) -> Iterator[tuple]:
+def _inspect(content: BinaryIO | None, wanted: str | None) -> Iterator[tuple]:
+    if content is None:
+        yield UNREADABLE, MISSING_ARCHIVE, None, None
+        return
     try:
-        with zipfile.ZipFile(io.BytesIO(zip_bytes)) as archive:
+        with zipfile.ZipFile(content) as archive:
             names = archive.namelist()
-            members = [_describe(archive, i) for i, name in enumerate(names) if name.lower().endswith(".csv")]
+            members = [_describe(archive, i, wanted) for i, name in enumerate(names) if name.lower().endswith(".csv")]
     except _DAMAGE as damage:
-        yield UNREADABLE, MISSING_ARCHIVE if zip_bytes is None else f"unreadable ZIP: {damage}", None, None
+        yield UNREADABLE, f"unreadable ZIP: {damage}", None, None
         return
     last_named = {member["base_name"]: member for member in members}
     for member in members:
@@ -168,17 +171,21 @@ def _inspect(zip_bytes: bytes | None) -> Iterator[tuple]:
     yield verdict, problem, len(names) - len(members), members
 
 
-def _describe(archive: zipfile.ZipFile, index: int) -> dict:
+def _describe(archive: zipfile.ZipFile, index: int, wanted: str | None) -> dict:
+    """Read a member to its end, where its checksum is verified."""
     entry = archive.infolist()[index]
-    digest, size = hashlib.sha256(), 0
+    digest = hashlib.sha256() if wanted == "sha256" else None
     with archive.open(entry) as stream:
-        while piece := stream.read(PIECE_BYTES):
-            digest.update(piece)
-            size += len(piece)
+        header_line = _read_header(stream) if wanted == "header_line" else None
+        for piece in pieces_of(stream):
+            if digest:
+                digest.update(piece)
+        size = stream.tell()
     return {
         "member_index": index,
         "member_name": entry.filename,
         "base_name": entry.filename.rpartition("/")[2],
         "size_bytes": size,
-        "sha256": digest.hexdigest(),
+        "sha256": digest and digest.hexdigest(),
+        "header_line": header_line,
     }

@@ -4,7 +4,7 @@ Files are read either from a column of bytes or from a folder. In a folder, Spar
 into blocks for many tasks, and the header reaches each block through a small side table.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -12,59 +12,95 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgerlake.functions.delimited import (
-    field_named,
     field_value,
     file_lines,
     header_names,
     is_filled,
     line_text,
+    position_of,
     split_fields,
 )
 from ledgerlake.operators.staging import durable, measured_side
-from ledgerlake.session import tuned
+from ledgerlake.session import pin_file_splits
+from ledgerlake.sources.landing import receipts_of
 from ledgerlake.sources.storage import full_address
 
 
 class ParsedFiles(NamedTuple):
-    """One row per file that has a header, and one per data line. Both carry the file's own columns."""
+    """Files whose headers are known, and whose lines are still to be read.
+
+    ``headers`` has a row per file with a header. ``parts`` has a row per stretch of lines, also with the
+    ``header``. ``records_of`` turns any of those rows, and columns added to them, into one row per line.
+    """
 
     headers: DataFrame
-    records: DataFrame
-
-
-def records_from_bytes(files: DataFrame) -> DataFrame:
-    """The records of files held in a column ``file_bytes``, beside each file's other columns."""
-    carried = [name for name in files.columns if name != "file_bytes"]
-    return (
-        files.select(*carried, file_lines(F.col("file_bytes")).alias("lines"))
-        .withColumn("header", header_names(F.get("lines", 0)))
-        # A plain explode would make the optimizer split every file once more, to skip the empty ones.
-        .select(*carried, "header", F.posexplode_outer("lines").alias("line_no", "line"))
-        .where(F.col("line_no") > 0)
-        .select(*carried, F.col("line_no").cast("long"), "header", split_fields(F.col("line")).alias("fields"))
-    )
+    parts: DataFrame
+    records_of: Callable[[DataFrame], DataFrame]
+
+
+def split_files(files: DataFrame) -> ParsedFiles:
+    """Parse files held in a column ``file_bytes``. Records carry each file's other columns."""
+    split = files.withColumn("lines", file_lines(F.col("file_bytes"))).drop("file_bytes")
+    parts = split.withColumn("header", header_names(F.get("lines", 0)))
+    return ParsedFiles(parts.drop("lines"), parts, _exploded)
+
+
+def split_pieces(pieces: DataFrame) -> ParsedFiles:
+    """Parse small ``file_bytes`` that each continue a larger file after its ``lines_before``."""
+
+    def continued(parts: DataFrame) -> DataFrame:
+        return _exploded(parts).withColumn("line_no", F.col("lines_before") + F.col("line_no")).drop("lines_before")
+
+    return split_files(pieces)._replace(records_of=continued)
+
+
+def records(files: ParsedFiles) -> DataFrame:
+    """Every data line, with its ``line_no``, its ``fields`` and its file's ``header``."""
+    return files.records_of(files.parts)
+
+
+def named_fields(files: ParsedFiles, names: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """The records, and for each lower-case header name the column of its text: null if empty, cut off or absent.
+
+    The names are looked up in the header once per part of a file, and not for every line.
+    """
+    positions = F.transform(F.lit(list(names)).cast("array<string>"), lambda name: position_of(F.col("header"), name))
+    rows = files.records_of(files.parts.withColumn("positions", positions).drop("header"))
+    return rows, [field_value(F.expr(f"get(fields, positions[{index}])")) for index in range(len(names))]
 
 
-def records_from_pieces(pieces: DataFrame) -> DataFrame:
-    """The records of small ``file_bytes`` that each continue a larger file after its ``lines_before``."""
-    records = records_from_bytes(pieces)
-    return records.withColumn("line_no", F.col("lines_before") + F.col("line_no")).drop("lines_before")
+def with_columns(files: ParsedFiles, names: Sequence[str]) -> DataFrame:
+    """The records with one text column for each of ``names``, in place of their header and fields."""
+    rows, values = named_fields(files, names)
+    return rows.withColumns(dict(zip(names, values))).drop("positions", "fields")
 
 
-def read_folder(spark: SparkSession, root: str, names: Iterable[str]) -> DataFrame:
-    """Read the columns ``names`` of all CSV files under a folder, with ``source_file`` and ``line_no``."""
+def read_folder(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
+    """Read the columns ``names`` of all CSV files under a folder, with ``source_file`` and ``line_no``.
+
+    A first pass notes each block's header and offset. The result then reads the files themselves.
+    """
     root = full_address(spark, root)
-    source_file = relative_path(F.col("file_uri"), root)
-    # Spark cuts files into blocks anew for every batch query, according to the executors that it then has.
-    with tuned(spark):
-        lines = durable(lines_from_folder(spark.read, root))
-    files = parse_lines(lines, lambda blocks: blocks.withColumn("source_file", source_file))
-    return with_columns(files.records, names)
+
+    def with_source(blocks: DataFrame) -> DataFrame:
+        return with_receipts(blocks, root).select(*blocks.columns, F.col("file_path").alias("source_file"))
+
+    pin_file_splits(spark)
+    return with_columns(parse_lines(lines_from_folder(spark.read, root), with_source), names)
+
+
+def with_receipts(files: DataFrame, root: str) -> DataFrame:
+    """Add to rows with a ``file_uri`` the file's real ``file_path``, and any ``arrived_at`` and ``file_id``."""
+    located = files.withColumn("stored_path", relative_path(F.col("file_uri"), root))
+    known = located.join(receipts_of(files.sparkSession, root).read(), "stored_path", "left")
+    return known.withColumn("file_path", F.coalesce("file_path", "stored_path"))
 
 
 def lines_from_folder(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
     """Each non-blank ``line`` of the CSV files under a folder, as bytes, with its ``file_uri`` and ``block``."""
     text = reader.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+    # Spark can't open a path with a colon. Such a file is read through its stand-in.
+    text = text.where(~F.col("_metadata.file_name").contains(":"))
     # The text source skips a byte-order mark and passes on all other bytes as they are.
     return text.where(is_filled(F.col("value"))).select(
         F.col("_metadata.file_path").alias("file_uri"),
@@ -77,8 +113,8 @@ def parse_lines(lines: DataFrame, describe: Callable[[DataFrame], DataFrame]) ->
     """Turn the :func:`lines_from_folder` into records.
 
     ``describe`` adds columns that depend on the file; it is given one row per block rather than per
-    line. The lines are read twice and must come straight from a micro-batch or a checkpoint, so that
-    both passes, and any repeated task, meet them in the same order.
+    line. The lines are read twice and must come straight from a micro-batch or from a scan with pinned
+    splits, so that both passes, and any repeated task, meet them in the same order.
     """
     block = ["file_uri", "block"]
     numbered = lines.withColumn("ordinal", F.monotonically_increasing_id())
@@ -88,6 +124,7 @@ def parse_lines(lines: DataFrame, describe: Callable[[DataFrame], DataFrame]) ->
         .agg(F.min(F.struct("ordinal", "line")).alias("first"), F.count("*").alias("lines"))
         .select(
             *block,
+            "lines",
             F.col("first.ordinal").alias("first_ordinal"),
             (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
             F.first("first.line").over(in_file).alias("header"),
@@ -95,15 +132,21 @@ def parse_lines(lines: DataFrame, describe: Callable[[DataFrame], DataFrame]) ->
         .withColumn("header", header_names(line_text(F.col("header"))))
     )
     blocks = durable(describe(blocks))
-    records = (
-        numbered.join(measured_side(blocks), block)
-        .withColumn("line_no", F.col("lines_before") + F.col("ordinal") - F.col("first_ordinal"))
-        .where(F.col("line_no") > 0)
-        .withColumn("line", line_text(F.col("line")))
-        .withColumn("fields", split_fields(F.col("line")))
-    )
-    working = [*block, "line", "ordinal", "first_ordinal", "lines_before"]
-    return ParsedFiles(blocks.where(F.col("lines_before") == 0).drop(*working), records.drop(*working))
+    working = [*block, "line", "lines", "ordinal", "first_ordinal", "lines_before"]
+
+    def records_of(parts: DataFrame) -> DataFrame:
+        in_block = F.col("ordinal") - F.col("first_ordinal")
+        line_no = F.when(in_block.between(0, F.col("lines") - 1), F.col("lines_before") + in_block)
+        return (
+            numbered.join(measured_side(parts), block)
+            .withColumn("line_no", line_no.otherwise(F.raise_error("files or their splits changed while being read")))
+            .where(F.col("line_no") > 0)
+            .withColumn("line", line_text(F.col("line")))
+            .withColumn("fields", split_fields(F.col("line")))
+            .drop(*working)
+        )
+
+    return ParsedFiles(blocks.where(F.col("lines_before") == 0).drop(*working), blocks, records_of)
 
 
 def relative_path(file_uri: Column, root: str) -> Column:
@@ -113,12 +156,8 @@ def relative_path(file_uri: Column, root: str) -> Column:
     return F.substr(address, F.lit(len(root.rstrip("/")) + 2))
 
 
-def column_value(name: str) -> Column:
-    """A record's text under the lower-case header ``name``; null if it is empty, cut off or absent."""
-    return field_value(field_named(F.col("fields"), F.col("header"), name))
-
-
-def with_columns(records: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Replace the records' ``header`` and ``fields`` by one text column for each of ``names``."""
-    carried = [name for name in records.columns if name not in ("header", "fields")]
-    return records.select(*carried, *(column_value(name).alias(name) for name in names))
+def _exploded(parts: DataFrame) -> DataFrame:
+    carried = [name for name in parts.columns if name != "lines"]
+    # A plain explode would make the optimizer split every file once more, to skip the empty ones.
+    lines = parts.select(*carried, F.posexplode_outer("lines").alias("line_no", "line")).where(F.col("line_no") > 0)
+    return lines.select(*carried, F.col("line_no").cast("long"), split_fields(F.col("line")).alias("fields"))

@@ -1,19 +1,20 @@
 """From requested quarters to CSV files in the landing folder."""
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import archive_url, period_error, quarter_label, quarters_between
 from ledgerlake.operators.dedup import last_per_key
-from ledgerlake.operators.staging import durable, large_side, lookup_side
+from ledgerlake.operators.staging import durable, lookup_side
 from ledgerlake.sources import fetch
-from ledgerlake.sources.archives import MISSING_ARCHIVE, inspect_archives, open_members, standing_members
-from ledgerlake.sources.landing import LandingWriter
+from ledgerlake.sources.archives import inspect_stored, open_members, standing_members
+from ledgerlake.sources.landing import LandingWriter, keep_receipts, placement, receipts_of, report_stand_ins
 from ledgerlake.sources.tables import TableSpec
-from ledgerlake.sources.tasks import flat_map
+from ledgerlake.sources.tasks import TaskFolder, flat_map, pieces_of
 
 # The open-data site on which the health-plan regulator publishes the quarterly archives.
 DEFAULT_BASE_URL = "https://dadosabertos.ans.gov.br/FTP/PDA/demonstracoes_contabeis"
@@ -28,13 +29,11 @@ DOWNLOAD_REPORT = TableSpec(
     "failure string",
 )
 
-_LONGEST_NAME_BYTES = 255
-
 
 class Download(NamedTuple):
     """The files that were landed, and each request with its ``failure``, null if it succeeded.
 
-    A file's ``stored_path`` is its ``file_path``, unless its name was unfit for storage.
+    A file's ``stored_path`` is its ``file_path``, unless it has to be read through a stand-in.
     """
 
     files: DataFrame
@@ -101,43 +100,52 @@ def download_quarters(requests: DataFrame, source: fetch.ArchiveSource, landing_
     manifest = durable(build_manifest(requests))
     valid = manifest.where(F.col("error").isNull())
     endings, bodies = source.fetch(valid.select("url"))
-    inspected = lookup_side(endings.join(large_side(inspect_archives(bodies)), "archive_id", "left"))
+    inspected = lookup_side(inspect_stored(_shared_out(endings, "url"), bodies))
 
     wishes = valid.groupBy("url", "source_id", "label").agg(F.max("request_id").alias("request_id"))
     offers = (
         wishes.join(inspected, "url")
-        .select(*wishes.columns, "archive_id", F.inline(standing_members(F.col("members"))))
+        .select(*wishes.columns, "archive_id", "zip_path", F.inline(standing_members(F.col("members"))))
         .withColumn("file_path", F.concat_ws("/", "source_id", "label", "base_name"))
-        .withColumn("stored_path", F.concat_ws("/", "source_id", "label", _storable(F.col("base_name"))))
     )
-    chosen = last_per_key(offers, ["file_path"], ["request_id"])
-    return Download(_land(chosen, bodies, landing_root), _request_report(manifest, inspected))
+    chosen = last_per_key(offers, ["file_path"], ["request_id"]).withColumn("place", placement(F.col("file_path")))
+    return Download(_land(durable(chosen), bodies, landing_root), _request_report(manifest, inspected))
 
 
-def _storable(base_name: Column) -> Column:
-    """A name that a file system would refuse, or that Spark couldn't open later, gives way to its digest."""
-    unfit = (F.octet_length(base_name) > _LONGEST_NAME_BYTES) | base_name.contains(":")
-    return F.when(unfit, F.concat(F.sha2(base_name, 256), F.lit(".csv"))).otherwise(base_name)
+def _shared_out(work: DataFrame, *keys: str) -> DataFrame:
+    """Rows that each name an archive look tiny to Spark, which would leave them all to one task."""
+    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def _land(chosen: DataFrame, bodies: DataFrame, landing_root: str) -> DataFrame:
+def _land(chosen: DataFrame, bodies: TaskFolder, landing_root: str) -> DataFrame:
     writer = LandingWriter(chosen.sparkSession, landing_root)
+    renamed = chosen.where("place.stored_path <> file_path")
+    if count := renamed.count():
+        unknown = ("NULL::timestamp_ntz AS arrived_at", "NULL::bigint AS file_id")
+        keep_receipts(renamed.selectExpr("place.stored_path", "file_path", *unknown), landing_root)
+        report_stand_ins(count, receipts_of(chosen.sparkSession, landing_root))
 
-    def extract(zip_bytes: bytes, targets: list[dict]) -> Iterator[tuple]:
+    def extract(zip_path: str, targets: list[dict]) -> Iterator[tuple]:
         by_index = {target["member_index"]: target for target in targets}
-        for index, stream in open_members(zip_bytes, sorted(by_index)):
-            target = by_index[index]
-            yield target, writer.write(target["stored_path"], stream)
+        with bodies.open(zip_path) as content:
+            for index, stream in open_members(content, sorted(by_index)):
+                target, digest = by_index[index], hashlib.sha256()
+                size = writer.land(target["place"], _shown_to(digest.update, pieces_of(stream)))
+                yield target["file_path"], size, digest.hexdigest(), target["place"]["stored_path"]
 
     # One list per archive and folder, so it is never longer than the archive's own table of contents.
-    orders = chosen.groupBy("archive_id", "source_id", "label").agg(
-        F.collect_list(F.struct("member_index", "file_path", "stored_path", "sha256")).alias("targets")
-    )
-    # Many folders may want the same archive, so the orders are shared out again after they have met it.
-    work = bodies.join(lookup_side(orders.select("archive_id", "targets")), "archive_id").hint("rebalance")
-    target_type = orders.schema["targets"].dataType.elementType.simpleString()
-    landed = flat_map(work, extract, ["zip_bytes", "targets"], f"target {target_type}, size_bytes long")
-    return durable(landed.select("target.file_path", "archive_id", "size_bytes", "target.sha256", "target.stored_path"))
+    order = ["archive_id", "zip_path", "source_id", "label"]
+    targets = F.collect_list(F.struct("member_index", "file_path", "place")).alias("targets")
+    work = _shared_out(chosen, *order).groupBy(*order).agg(targets)
+    returns = "file_path string, size_bytes long, sha256 string, stored_path string"
+    landed = flat_map(work, extract, ["zip_path", "targets"], returns)
+    return durable(landed.select("file_path", "archive_id", "size_bytes", "sha256", "stored_path"))
+
+
+def _shown_to(observer: Callable[[bytes], None], pieces: Iterable[bytes]) -> Iterator[bytes]:
+    for piece in pieces:
+        observer(piece)
+        yield piece
 
 
 def _request_report(manifest: DataFrame, inspected: DataFrame) -> DataFrame:
@@ -146,7 +154,6 @@ def _request_report(manifest: DataFrame, inspected: DataFrame) -> DataFrame:
     failure = (
         F.when(F.col("error").isNotNull(), F.concat(F.lit("invalid "), "error"))
         .when(F.col("outcome") != fetch.OK, failed_fetch)
-        .when(F.col("verdict").isNull(), F.concat("url", F.lit(f": {MISSING_ARCHIVE}")))
         .otherwise(F.concat("url", F.lit(": "), "problem"))
     )
     return manifest.join(inspected.drop("members"), "url", "left").select(

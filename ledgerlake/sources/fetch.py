@@ -1,26 +1,30 @@
 """Fetch archives from the publishers' sites, or from a recording of their replies.
 
-Both sources go through the same retry loop, and neither lets one bad address stop the others.
+Both sources go through the same retry loop, and neither lets one bad address stop the others. Bodies
+are streamed to the shared folder, so later steps pass paths around and no archive has to fit in memory.
 """
 
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from email.message import Message
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.staging import durable, possible_matches
-from ledgerlake.sources.tasks import flat_map
+from ledgerlake.operators.staging import durable, large_side, possible_matches
+from ledgerlake.sources.storage import scratch_folder
+from ledgerlake.sources.tasks import TaskFolder, flat_map, pieces_of
 
 OK, HTTP_ERROR, RETRIES_EXHAUSTED = "ok", "http_error", "retries_exhausted"
 
 _ENDING = "attempts int, http_status int, outcome string"
+_BODY = "zip_path string, size_bytes long"
 
 
 class Reply(NamedTuple):
@@ -60,19 +64,22 @@ class RetryPolicy:
 
 
 class Fetched(NamedTuple):
-    """What came of fetching. Both parts can be read repeatedly without fetching again.
+    """What came of fetching, which can be read repeatedly without fetching again.
 
-    ``endings`` has one row per ``url``, with ``attempts``, ``http_status``, ``outcome`` and the
-    ``archive_id`` of any body. ``bodies`` has the ``zip_bytes`` of at least those archives, once each.
+    ``endings`` has one row per ``url``, with ``attempts``, ``http_status`` and ``outcome``. Any body has
+    an ``archive_id``, its ``size_bytes``, and a ``zip_path`` in the folder ``bodies``.
     """
 
     endings: DataFrame
-    bodies: DataFrame
+    bodies: TaskFolder
 
     def report(self) -> DataFrame:
-        """The endings with the ``size_bytes`` of their bodies."""
-        sizes = self.bodies.select("archive_id", F.length("zip_bytes").cast("long").alias("size_bytes"))
-        return self.endings.join(sizes, "archive_id", "left").select(*self.endings.columns, "size_bytes")
+        """How each address ended."""
+        return self.endings.select("url", "attempts", "http_status", "outcome", "archive_id", "size_bytes")
+
+
+class BrokenTransfer(Exception):
+    """The connection ended before the whole body had come."""
 
 
 class ArchiveSource(Protocol):
@@ -83,12 +90,15 @@ class ArchiveSource(Protocol):
 
 
 def http_get(url: str, timeout_seconds: float) -> Reply:
-    """One GET request. Addresses come from data, so any scheme but HTTP and HTTPS is a bad request."""
+    """One GET request, whose body comes in pieces as they are read.
+
+    Addresses come from data, so any scheme but HTTP and HTTPS is a bad request.
+    """
     if not url.lower().startswith(("http://", "https://")):
         return Reply(400)
     try:
-        with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
-            return Reply(response.status, response.read())
+        response = urllib.request.urlopen(url, timeout=timeout_seconds)
+        return Reply(response.status, _body_pieces(response))
     except urllib.error.HTTPError as refusal:
         return Reply(refusal.code, retry_after=_retry_after(refusal.headers))
     except (OSError, HTTPException):
@@ -97,6 +107,24 @@ def http_get(url: str, timeout_seconds: float) -> Reply:
         return Reply(400)
 
 
+def _body_pieces(response: HTTPResponse) -> Iterator[bytes]:
+    with response:
+        try:
+            yield from pieces_of(response)
+        except (OSError, HTTPException) as error:
+            raise BrokenTransfer(str(error)) from error
+        if response.length:
+            raise BrokenTransfer(f"{response.length} bytes are missing")
+
+
+def _keep(folder: TaskFolder, body: bytes | Iterable[bytes] | None) -> tuple[str | None, int | None]:
+    """Store a body under a new name, and give that name and its size."""
+    if body is None:
+        return None, None
+    path = f"{uuid.uuid4().hex}.zip"
+    return path, folder.write(path, [body] if isinstance(body, bytes) else body)
+
+
 def _retry_after(headers: Message) -> float | None:
     seconds = headers.get("Retry-After", "").strip()
     return float(seconds) if seconds.isdecimal() else None
@@ -112,14 +140,23 @@ class HttpSource:
     wait: Callable[[float], None] = time.sleep
 
     def fetch(self, urls: DataFrame) -> Fetched:
+        folder = TaskFolder(scratch_folder(urls.sparkSession))
+
+        def attempt(url: str) -> Reply:
+            reply = self.get(url, self.policy.timeout_seconds)
+            try:
+                return reply._replace(body=_keep(folder, reply.body))
+            except BrokenTransfer:
+                return Reply(None)
+
         def download(url: str) -> Iterator[tuple]:
-            yield url, *self.policy.run(lambda: self.get(url, self.policy.timeout_seconds), self.wait)
+            *ending, body = self.policy.run(lambda: attempt(url), self.wait)
+            yield url, *ending, *(body or (None, None))
 
         shares = urls.select("url").distinct().repartition(self.connections, "url")
-        replies = flat_map(shares, download, ["url"], f"url string, {_ENDING}, zip_bytes binary")
-        succeeded = F.col("outcome") == OK
-        fetched = durable(replies.withColumn("archive_id", F.when(succeeded, F.monotonically_increasing_id())))
-        return Fetched(durable(fetched.drop("zip_bytes")), fetched.where(succeeded).select("archive_id", "zip_bytes"))
+        replies = flat_map(shares, download, ["url"], f"url string, {_ENDING}, {_BODY}")
+        archive_id = F.when(F.col("outcome") == OK, F.monotonically_increasing_id())
+        return Fetched(durable(replies.withColumn("archive_id", archive_id)), folder)
 
 
 @dataclass(frozen=True)
@@ -135,9 +172,11 @@ class RecordedSource:
     policy: RetryPolicy = RetryPolicy()
 
     def fetch(self, urls: DataFrame) -> Fetched:
+        folder = TaskFolder(scratch_folder(urls.sparkSession))
         endings = durable(self._endings(urls.select("url").distinct()))
-        bodies = possible_matches(self.archives, endings, F.col("archive_id"))
-        return Fetched(endings, bodies.select("archive_id", "zip_bytes"))
+        sent = possible_matches(self.archives, endings, F.col("archive_id")).select("archive_id", "zip_bytes")
+        kept = flat_map(sent, lambda body: [_keep(folder, body)], ["zip_bytes"], _BODY)
+        return Fetched(durable(endings.join(large_side(kept), "archive_id", "left")), folder)
 
     def _endings(self, urls: DataFrame) -> DataFrame:
         policy = self.policy

@@ -1,105 +1,129 @@
-"""The landing folder, where statement files wait to be ingested, and the receipts of their delivery."""
+"""The landing folder, where statement files wait to be ingested, and the receipts of their delivery.
 
-import io
-import shutil
-import uuid
-from collections.abc import Iterator
-from typing import BinaryIO
-from urllib.parse import quote
+Files land under their own names. A name that Spark can't list or open, or that is unsafe to store, gets a
+stand-in: a copy under a digest. Its receipt keeps the real name, and readers report that one.
+"""
+
+import logging
+from collections.abc import Iterable, Iterator
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import first_unseen
-from ledgerlake.operators.staging import durable, lookup_side
+from ledgerlake.operators.staging import durable, measured_side
 from ledgerlake.sources.storage import make_folder
 from ledgerlake.sources.tables import Table, TableSpec, Warehouse
-from ledgerlake.sources.tasks import flat_map
+from ledgerlake.sources.tasks import TaskFolder, flat_map, pieces_of
 
 DELIVERY_ORDER = ["arrived_at", "file_id"]
 
 RECEIPTS = TableSpec(
     "deliveries",
     layer="landing",
-    comment="When each file arrived, and where it is stored.",
+    comment="When each file arrived, and the path from which it is read.",
     columns="stored_path string, file_path string, arrived_at timestamp_ntz, file_id bigint",
     protected=True,
 )
 
-_PLAIN_PATH = r"^(?:[A-Za-z0-9][\w ()-]{0,100}/){0,8}[A-Za-z0-9][\w ().-]{0,200}\.(?i:csv)\z"
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+FINISHED_WRITES = TableSpec(
+    "written",
+    layer="landing",
+    comment="The deliveries whose files are completely stored.",
+    columns=f"{RECEIPTS.columns}, size_bytes bigint",
+    protected=True,
+)
 
+# Such a path isn't written at all: it leaves the root, is too long, or could get in the way of another.
+_UNSAFE = r"(?si)(^|/)\.{0,2}(/|\z)|[\x00-\x1F]|\.csv/|(?<!\.csv)\z|^_receipts/|^_spark_metadata/"
+_LONGEST_NAME_BYTES = 255
+_LONGEST_PATH_BYTES = 900
+# Such a path is written, but Spark skips it or fails to open it.
+_UNREADABLE = r"(^|/)[._]|:[^/]*\z|\._COPYING_/"
 
-class LandingWriter:
-    """Writes files under a landing root from inside tasks.
+log = logging.getLogger(__name__)
 
-    A file is written under a hidden name and then renamed, so readers never see a part of it, and
-    a repeated task does no harm.
-    """
+
+class LandingWriter(TaskFolder):
+    """Writes files under a landing root from inside tasks."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._root = make_folder(spark, root)
-        self._connection = None
-
-    def write(self, path: str, content: BinaryIO) -> int:
-        """Store ``content`` at a path relative to the root, in place of any earlier file; give its size."""
-        if {"", ".", ".."} & set(path.split("/")):
-            raise ValueError(f"not a path inside the landing folder: {path}")
-        storage, base = self._connect()
-        folder = f"{base}/{path}".rpartition("/")[0]
-        draft = f"{folder}/.{uuid.uuid4().hex}.part"
-        storage.create_dir(folder)
-        with storage.open_output_stream(draft, compression=None) as output:
-            shutil.copyfileobj(content, output)
-            size = output.tell()
-        storage.move(draft, f"{base}/{path}")
+        super().__init__(make_folder(spark, root))
+
+    def land(self, place: dict, pieces: Iterable[bytes]) -> int:
+        """Store a file at its :func:`placement`, and give its size."""
+        size = self.write(place["stored_path"], pieces)
+        if own_path := place["also_at"]:
+            try:
+                with self.open(place["stored_path"]) as stand_in:
+                    self.write(own_path, pieces_of(stand_in))
+            except OSError:
+                # HDFS takes no colon. The stand-in is then the only copy, as it is for an unsafe name.
+                if ":" not in own_path:
+                    raise
         return size
 
-    def size_of(self, path: str) -> int | None:
-        """The size of the file at a path relative to the root; None if there is none."""
-        storage, base = self._connect()
-        return storage.get_file_info(f"{base}/{path}").size
 
-    def _connect(self) -> tuple[fs.FileSystem, str]:
-        if self._connection is None:
-            scheme, _, address = self._root.partition(":")
-            uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(address, safe='/:@')}"
-            self._connection = fs.FileSystem.from_uri(uri)
-        return self._connection
+def placement(file_path: Column) -> Column:
+    """Where a file is read from, ``stored_path``, and its own path as ``also_at`` if that is safe but another."""
+    too_long = F.exists(F.split(file_path, "/"), lambda name: F.octet_length(name) > _LONGEST_NAME_BYTES)
+    unsafe = file_path.rlike(_UNSAFE) | too_long | (F.octet_length(file_path) > _LONGEST_PATH_BYTES)
+    unreadable = file_path.rlike(_UNREADABLE)
+    plain_folders = F.regexp_extract(file_path, r"^([A-Za-z0-9][\w-]{0,63}/){0,8}", 0)
+    stand_in = F.concat(plain_folders, F.lit("stand-in."), F.sha2(file_path, 256), F.lit(".csv"))
+    return F.struct(
+        F.when(unsafe | unreadable, stand_in).otherwise(file_path).alias("stored_path"),
+        F.when(unreadable & ~unsafe, file_path).alias("also_at"),
+    )
 
 
 def deliver(files: DataFrame, landing_root: str) -> DataFrame:
     """Land delivered files (``file_id``, ``file_path``, ``arrived_at``, ``file_bytes``) and keep receipts.
 
     Only the first delivery of a path is written. Ingestion reads a path once, so a rewrite would
-    otherwise count or not depending on when ingestion happened to run. Receipts are written first:
-    no file is ever seen without one, and delivering again after a crash writes only what is missing.
+    otherwise count or not depending on when ingestion happened to run. Receipts are written first, so no
+    file is ever seen without one, and finished writes are recorded last. What lies between the two is
+    pending, and only the bytes of those files are touched, however much history ``files`` holds.
     Returns the first deliveries with their ``stored_path`` and ``size_bytes``.
     """
-    receipts, writer = receipts_of(files.sparkSession, landing_root), LandingWriter(files.sparkSession, landing_root)
+    spark, delivery = files.sparkSession, ["file_id", "file_path"]
+    receipts, finished = receipts_of(spark, landing_root), _side_table(spark, landing_root, FINISHED_WRITES)
+    keep_receipts(files.withColumn("stored_path", placement(F.col("file_path"))["stored_path"]), landing_root)
+    pending = durable(receipts.read().dropna().join(finished.read(), "stored_path", "left_anti"))
+    renamed = F.count_if(F.col("stored_path") != F.col("file_path"))
+    lowest, highest, stand_ins = pending.agg(F.min("file_id"), F.max("file_id"), renamed).first()
+    if lowest is not None:
+        report_stand_ins(stand_ins, receipts)
+        candidates = files.where(F.col("file_id").between(lowest, highest)).select(*delivery, "file_bytes")
+        finished.append(_write(candidates.join(measured_side(pending), delivery), LandingWriter(spark, landing_root)))
+    return finished.read().join(files.select(*delivery), delivery, "left_semi")
 
-    def write_once(path: str, content: bytes) -> Iterator[tuple]:
-        size = writer.size_of(path)
-        yield path, writer.write(path, io.BytesIO(content)) if size is None else size
 
-    placed = files.withColumn("stored_path", stored_path(F.col("file_path")))
-    receipts.append(first_unseen(placed.select(*receipts.columns), receipts.read(), ["stored_path"], DELIVERY_ORDER))
-    rewrites = lookup_side(files.select("file_id").join(receipts.read(), "file_id", "left_anti"))
-    firsts = placed.join(rewrites, "file_id", "left_anti")
-    return durable(flat_map(firsts, write_once, ["stored_path", "file_bytes"], "stored_path string, size_bytes long"))
+def receipts_of(spark: SparkSession, landing_root: str) -> Table:
+    """A receipt for each delivered file, and for each downloaded one with a stand-in. Other files have none."""
+    return _side_table(spark, landing_root, RECEIPTS)
 
 
-def receipts_of(spark: SparkSession, landing_root: str) -> Table:
-    """The receipt of the delivery that each ``stored_path`` holds. Files put there otherwise have none."""
-    return Warehouse(spark, f"{landing_root}/_receipts", database=None).table(RECEIPTS)
+def keep_receipts(files: DataFrame, landing_root: str) -> None:
+    """Add a receipt for the earliest of ``files`` at each ``stored_path`` that has none yet."""
+    receipts = receipts_of(files.sparkSession, landing_root)
+    receipts.append(first_unseen(files.select(*receipts.columns), receipts.read(), ["stored_path"], DELIVERY_ORDER))
 
 
-def stored_path(file_path: Column) -> Column:
-    """Where under the root a delivered path is stored: as it is, unless it could do harm there.
+def report_stand_ins(count: int, receipts: Table) -> None:
+    """Warn that so many files are read under other names, and say where those are listed."""
+    if count:
+        log.warning("%d files are read through stand-ins; see stored_path in %s", count, receipts.location)
 
-    A path that would leave the root, be hidden from Spark or be refused by a file system is stored
-    under its digest. Its receipt keeps the real name.
-    """
-    renamed = F.concat(F.lit("renamed.files/"), F.sha2(file_path, 256), F.lit(".csv"))
-    return F.when(file_path.rlike(_PLAIN_PATH), file_path).otherwise(renamed)
+
+def _write(files: DataFrame, writer: LandingWriter) -> DataFrame:
+    def write_once(place: dict, content: bytes) -> Iterator[tuple]:
+        size = None if place["also_at"] else writer.size_of(place["stored_path"])
+        yield (writer.land(place, [content]) if size is None else size,)
+
+    placed = files.withColumn("place", placement(F.col("file_path")))
+    return flat_map(placed, write_once, ["place", "file_bytes"], "size_bytes long")
+
+
+def _side_table(spark: SparkSession, landing_root: str, spec: TableSpec) -> Table:
+    return Table(Warehouse(spark, landing_root, database=None), spec, f"{landing_root}/_receipts/{spec.name}")

@@ -1,5 +1,6 @@
 """Folders on the storage that all machines of the cluster share."""
 
+import json
 import tempfile
 import uuid
 
@@ -35,6 +36,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return folder.toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or a folder is at this path."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a folder, rather than a file or nothing, is at this path."""
     file_system, located = _locate(spark, path)
@@ -52,6 +59,53 @@ def full_address(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toString()
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the files and folders directly in a folder; none if it doesn't exist."""
+    file_system, folder = _locate(spark, path)
+    entries = file_system.listStatus(folder) if file_system.isDirectory(folder) else ()
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file without starting a job. Readers see all of it or nothing."""
+    file_system, target = _locate(spark, path)
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.part")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        raise FileExistsError(f"{path} was written by another process")
+
+
+class Journal:
+    """Small JSON records in a folder, numbered from 1 and only ever added to. The latest is the one in force."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    def __len__(self) -> int:
+        return sum(name.endswith(".json") for name in names_in(self._spark, self._folder))
+
+    def latest(self) -> dict:
+        """The last record; an empty one if there is none yet."""
+        if not (number := len(self)):
+            return {}
+        file_system, path = _locate(self._spark, f"{self._folder}/{number}.json")
+        stream = file_system.open(path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def append(self, record: dict) -> int:
+        """Add a record, and give its number."""
+        number = len(self) + 1
+        write_new_file(self._spark, f"{self._folder}/{number}.json", json.dumps(record, indent=2).encode())
+        return number
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,15 +1,17 @@
 """Named Parquet tables under one root, listed in the session catalog with a comment and a layer tag."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.session import tuned
-from ledgerlake.sources.storage import full_address, has_files, is_folder, make_folder, scratch_folder
+from ledgerlake.sources.storage import exists, full_address, has_files, is_folder, make_folder, names_in, scratch_folder
 
 BATCH_ID = "batch_id"
 
@@ -108,7 +110,8 @@ class Table:
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one micro-batch. The folders of the others aren't even listed."""
         folder = make_folder(self.spark, self._batch_folder(batch_id))
-        return self._declared(self.spark.read.schema(self.spec.columns).parquet(folder))
+        with tuned(self.spark):
+            return self._declared(self.spark.read.schema(self.spec.columns).parquet(folder))
 
     def scan_before(self, batch_id: int) -> DataFrame:
         """A :meth:`scan` of the earlier micro-batches, without what an interrupted attempt at this one left."""
@@ -118,6 +121,8 @@ class Table:
 
     def scan(self) -> DataFrame:
         """All rows, with the folder-level columns too."""
+        if not exists(self.spark, self.location):
+            return self.spark.createDataFrame([], self._schema).limit(0)
         with tuned(self.spark):
             return self.spark.read.schema(self._schema).parquet(self.location)
 
@@ -131,19 +136,21 @@ class Table:
         column = F.col(partition.name)
         return column.isin(sorted(touched - {None})) | (column.isNull() & F.lit(None in touched))
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream that gives each added file once."""
-        return self._declared(stream_parquet(self.spark, self.location, self._schema))
+    def stream(self, with_folders: bool = False) -> DataFrame:
+        """The rows as a stream that gives each added file once, with or without the folder-level columns."""
+        with tuned(self.spark):
+            rows = stream_parquet(self.spark, self.location, self._schema)
+        return rows if with_folders else self._declared(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self._writer(rows).mode("append").parquet(self.location)
-        self.register()
+        self.register_written()
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch in place of whatever an interrupted attempt at it left behind."""
-        self._writer(rows).mode("overwrite").parquet(self._batch_folder(batch_id))
-        self.register()
+    def write_batch(self, rows: DataFrame, batch_id: int, continued: bool = False) -> None:
+        """Store a micro-batch in place of whatever an interrupted attempt left; if ``continued``, add to it."""
+        self._writer(rows).mode("append" if continued else "overwrite").parquet(self._batch_folder(batch_id))
+        self.register_written(f"{BATCH_ID}={batch_id}")
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether an attempt at this micro-batch has reached the table."""
@@ -162,7 +169,7 @@ class Table:
         """
         self.require_unprotected()
         self._writer(rows, overwrite_mode="dynamic").mode("overwrite").parquet(self.location)
-        self.register()
+        self.register_written()
 
     def require_unprotected(self) -> None:
         """Raise :class:`ProtectedTableError` unless rows may be taken out of this table."""
@@ -170,13 +177,30 @@ class Table:
             raise ProtectedTableError(f"{self.name} is protected: it can't be replaced or reset")
 
     def register(self) -> None:
-        """Bring the catalog entry up to date with the stored columns and partitions."""
+        """Bring the catalog entry up to date with the stored columns, and with all stored partitions."""
+        if self.warehouse.database is not None:
+            self._sync_entry()
+            self._sync_partitions()
+
+    def register_written(self, *folders: str) -> None:
+        """Like :meth:`register` after a write below these nested ``column=value`` folders, listing no others."""
         if self.warehouse.database is None:
             return
-        if self.spark.catalog.tableExists(self.name):
-            self._update_entry()
-        else:
-            self._create_entry()
+        if self._sync_entry() or not self._folder_columns:
+            self._sync_partitions()
+        elif partitions := self._partitions_below(folders):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
+            self.spark.catalog.refreshTable(self.name)
+
+    def _partitions_below(self, folders: Sequence[str]) -> list[str]:
+        path = "/".join([self.location, *folders])
+        if len(folders) < len(self._folder_columns):
+            inner = (name for name in names_in(self.spark, path) if "=" in name)
+            return [partition for name in inner for partition in self._partitions_below([*folders, name])]
+        values = (f"{name} = {_text(unquote(value))}" for name, value in (folder.split("=") for folder in folders))
+        return [f"PARTITION ({', '.join(values)}) LOCATION {_text(path)}"]
+
+    def _sync_partitions(self) -> None:
         if self._folder_columns:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         else:
@@ -191,7 +215,11 @@ class Table:
             f"TBLPROPERTIES (layer = {_text(self.spec.layer)}, protected = {self.spec.protected})"
         )
 
-    def _update_entry(self) -> None:
+    def _sync_entry(self) -> bool:
+        """List the table with its present columns. Tell whether that took a new entry, which has no partitions."""
+        if not self.spark.catalog.tableExists(self.name):
+            self._create_entry()
+            return True
         entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
         if entry["location"] != self.location:
             if entry["type"] != "EXTERNAL" or not entry["location"].startswith(f"{self._root}/"):
@@ -199,11 +227,12 @@ class Table:
             # Dropping an external table forgets its name and leaves its files.
             self.spark.sql(f"DROP TABLE {self.name}")
             self._create_entry()
-            return
+            return True
         listed = {column["name"] for column in entry["columns"]}
         added = StructType([field for field in self._schema if field.name not in listed])
         if added.fields:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
+        return False
 
     def _writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
         rows, partition = self._declared(rows), self.spec.partition
@@ -238,7 +267,7 @@ class SplitTables:
     """Two batched tables that one pass fills: one with the rows that are kept, one with the others.
 
     Two separate writes would compute the rows twice, or have to store them in between. So the tables lie
-    side by side, as the two values of a folder-level column.
+    side by side, as the two values of a folder-level column. They must be partitioned alike.
     """
 
     def __init__(self, warehouse: Warehouse, kept: TableSpec, others: TableSpec):
@@ -256,12 +285,16 @@ class SplitTables:
 
         columns = map(quoted, dict.fromkeys(self.kept.columns + self.others.columns))
         routed = rows.select(*columns, keep.eqNullSafe(True).alias("kept"), F.lit(batch_id).alias(BATCH_ID))
-        writer = routed.write.partitionBy("kept", BATCH_ID).option("partitionOverwriteMode", "dynamic")
-        # With both files open at once, a task needn't sort its rows by folder.
-        with tuned(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        folders = ["kept", BATCH_ID]
+        if partition := self.kept.spec.partition:
+            folders.append(partition.name)
+            routed = routed.withColumn(partition.name, F.expr(partition.expression)).hint("rebalance", partition.name)
+        writer = routed.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
+        # With several files open at once, a task seldom needs to sort its rows by folder.
+        with tuned(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "32"}):
             writer.mode("overwrite").parquet(self._folder)
         for table in tables:
-            table.register()
+            table.register_written(f"{BATCH_ID}={batch_id}")
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

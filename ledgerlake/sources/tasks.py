@@ -1,8 +1,12 @@
 """Python on the executors, for the three things Spark has no function for: HTTP, ZIP and raw files."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
@@ -14,6 +18,54 @@ import ledgerlake
 cloudpickle.register_pickle_by_value(ledgerlake)
 
 _BYTES_PER_BATCH = 16 * 1024 * 1024
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+class TaskFolder:
+    """A folder on shared storage, given by its full address, as tasks read and write it.
+
+    A file is written under a hidden name and then renamed, so readers never see a part of it, and
+    a repeated task does no harm.
+    """
+
+    def __init__(self, address: str):
+        self._address = address
+        self._connection = None
+
+    def write(self, path: str, pieces: Iterable[bytes]) -> int:
+        """Store ``pieces`` at a path relative to the folder, in place of any earlier file; give its size."""
+        if {"", ".", ".."} & set(path.split("/")):
+            raise ValueError(f"not a path inside {self._address}: {path}")
+        storage, base = self._connect()
+        folder = f"{base}/{path}".rpartition("/")[0]
+        draft = f"{folder}/.{uuid.uuid4().hex}.part"
+        storage.create_dir(folder)
+        with storage.open_output_stream(draft, compression=None) as output:
+            size = sum(map(output.write, pieces))
+        storage.move(draft, f"{base}/{path}")
+        return size
+
+    def open(self, path: str) -> BinaryIO:
+        """Open a file for reading at any position."""
+        storage, base = self._connect()
+        return storage.open_input_file(f"{base}/{path}")
+
+    def size_of(self, path: str) -> int | None:
+        """The size of a file; None if there is none."""
+        storage, base = self._connect()
+        return storage.get_file_info(f"{base}/{path}").size
+
+    def _connect(self) -> tuple[fs.FileSystem, str]:
+        if self._connection is None:
+            scheme, _, address = self._address.partition(":")
+            uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(address, safe='/:@')}"
+            self._connection = fs.FileSystem.from_uri(uri)
+        return self._connection
+
+
+def pieces_of(stream: BinaryIO) -> Iterator[bytes]:
+    """The rest of a stream, a megabyte at a time."""
+    return iter(lambda: stream.read(2**20), b"")
 
 
 def flat_map(

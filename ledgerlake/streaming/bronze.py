@@ -4,50 +4,55 @@ There is one class for each way in which statements arrive: as parsed rows, as f
 folder, or as ZIP archives. The silver load sees no difference between them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.delimited import file_lines, header_names
-from ledgerlake.functions.periods import quarter_label
+from ledgerlake.functions.periods import label_number, quarter_label
 from ledgerlake.functions.times import epoch_micros, time_literal, utc_now
 from ledgerlake.ledger import BRONZE
-from ledgerlake.operators.staging import durable, lookup_side
+from ledgerlake.operators.staging import durable, lookup_side, measured_side
 from ledgerlake.session import tuned
-from ledgerlake.sources.archives import PIECE_BYTES, member_headers, member_pieces
+from ledgerlake.sources.archives import PIECE_BYTES, inspect_archives, member_pieces, standing_members
 from ledgerlake.sources.delimited import (
     ParsedFiles,
-    column_value,
     lines_from_folder,
+    named_fields,
     parse_lines,
-    records_from_pieces,
-    relative_path,
+    split_pieces,
+    with_receipts,
 )
-from ledgerlake.sources.landing import receipts_of
-from ledgerlake.sources.storage import make_folder
+from ledgerlake.sources.storage import Journal, make_folder
 from ledgerlake.sources.tables import BATCH_ID, NEVER_FORGET_FILES, Table, TableSpec, Warehouse, quoted
+from ledgerlake.streaming.replacements import Replacements
 from ledgerlake.streaming.runner import run_available
 
+# Updates with one arrival time are ordered by _update_order. _version names a delivery that replaced a file.
 LINEAGE = {
     "_source_file": "string",
     "_line_no": "bigint",
     "_file_id": "bigint",
+    "_version": "bigint",
     "_update_id": "bigint",
+    "_update_order": "bigint",
     "_arrived_at": "timestamp_ntz",
     "_ingested_at": "timestamp_ntz",
 }
 
-# More names than this mean that files without headers are being taken for new layouts.
-MAX_COLUMNS = 5000
-
 # The headers and lineage of this many files can be broadcast, so that their lines needn't be shuffled.
 FILES_PER_BATCH = 50_000
 
+# Layouts share a write while they have so many names in all. A wider one is written on its own.
+NAMES_PER_WRITE = 200
+
+# Called with the ``update_id`` and ``ingested_at`` of each row of a stored batch, and with the batch's id.
+BatchListener = Callable[[DataFrame, int], None]
+
 KNOWN_COLUMNS = TableSpec(
     "bronze_columns",
     layer="bronze",
@@ -75,14 +80,14 @@ class Bronze(Protocol):
     def table(self) -> Table:
         """The stored rows."""
 
-    def ingest(self) -> None:
-        """Append whatever has arrived since the last call."""
+    def ingest(self, listener: BatchListener | None = None) -> None:
+        """Append whatever has arrived since the last call, and tell ``listener`` of each batch."""
 
     def stream(self, text_columns: Sequence[str]) -> DataFrame:
         """Stream the rows, with ``text_columns`` and their lineage.
 
-        The lineage is ``source_file``, the ``update_id`` and ``ingested_at`` of the update, and a
-        ``position`` that orders the rows within the update.
+        The lineage is ``source_file``, the ``update_id`` and ``ingested_at`` of the update, the row's
+        own ``bronze_ingested_at``, and a ``position`` that orders the rows with one ``ingested_at``.
         """
 
 
@@ -92,14 +97,18 @@ class RowBronze:
     def __init__(self, warehouse: Warehouse, location: str | None = None):
         self.table = Table(warehouse, BRONZE, location)
 
-    def ingest(self) -> None:
-        """Nothing to fetch: the upstream job appends whole updates to ``table``."""
+    def ingest(self, listener: BatchListener | None = None) -> None:
+        """Nothing to fetch: the upstream job appends whole updates to ``table``. They are only announced."""
+        if listener:
+            arrivals = self.stream([]).select("update_id", "ingested_at")
+            run_available(arrivals, self.table.progress("announced"), listener)
 
     def stream(self, text_columns: Sequence[str]) -> DataFrame:
         return self.table.stream().select(
             *(name for name in text_columns if name in self.table.columns),
             "source_file",
             "ingested_at",
+            F.col("ingested_at").alias("bronze_ingested_at"),
             epoch_micros(F.col("ingested_at")).alias("update_id"),
             F.col("row_id").alias("position"),
         )
@@ -121,36 +130,32 @@ class FileBronze:
     def column_names(self) -> list[str]:
         """All header names seen so far, trimmed and in lower case, the oldest first."""
         first_batches = self._known.scan().groupBy("column_name").agg(F.min(BATCH_ID).alias("since"))
-        names = first_batches.orderBy("since", "column_name").take(MAX_COLUMNS + 1)
-        if len(names) > MAX_COLUMNS:
-            raise ValueError(f"over {MAX_COLUMNS} different header names; {self._known.name} shows their files")
-        return [row.column_name for row in names]
+        return [row.column_name for row in first_batches.orderBy("since", "column_name").collect()]
 
     def read(self, text_columns: Sequence[str]) -> DataFrame:
         """The lineage and ``text_columns`` of all rows, whether or not a header has named them yet."""
         return self._with_columns(text_columns).read()
 
     def stream(self, text_columns: Sequence[str]) -> DataFrame:
-        rows = self._with_columns(text_columns).stream()
+        rows = self._in_force(self._with_columns(text_columns).stream())
         return rows.select(
             *map(quoted, text_columns),
             F.col("_source_file").alias("source_file"),
             F.col("_arrived_at").alias("ingested_at"),
+            F.col("_ingested_at").alias("bronze_ingested_at"),
             F.col("_update_id").alias("update_id"),
-            F.struct("_file_id", "_source_file", "_line_no").alias("position"),
+            F.struct("_update_order", "_file_id", "_source_file", "_line_no").alias("position"),
         )
 
     def column_history(self) -> DataFrame:
         """One row per column: when and where it first came, how many files have it, and how full it is."""
         names = self.column_names()
-        filled = F.array(*(F.struct(F.lit(name), F.count(quoted(stored_name(name)))) for name in names))
-        counts = self.read(names).agg(
-            filled.cast("array<struct<column_name: string, filled_rows: bigint>>").alias("filled"),
-            F.count("*").alias("all_rows"),
-        )
-        fullness = counts.select("all_rows", F.inline("filled")).selectExpr(
-            "column_name", "filled_rows", "all_rows - filled_rows AS null_rows"
-        )
+        values = F.expr(f"array({', '.join(['_source_file', *(quoted(stored_name(name)) for name in names)])})")
+        cells = self.read(names).select(F.posexplode(values).alias("position", "value"))
+        filled = dict(cells.dropna().groupBy("position").count().collect())
+        counts = [(name, filled.get(position, 0)) for position, name in enumerate(names, 1)]
+        fullness = self.warehouse.spark.createDataFrame(counts, "column_name string, filled_rows long")
+        fullness = fullness.withColumn("null_rows", filled.get(0, 0) - F.col("filled_rows"))
         first = F.min(F.struct("first_seen_at", "first_file_id", "first_file"))
         origins = self._known.read().groupBy("column_name")
         return origins.agg(
@@ -159,17 +164,31 @@ class FileBronze:
             F.sum("file_count").alias("file_count"),
         ).join(fullness, "column_name")
 
-    def _append(self, files: ParsedFiles, batch_id: int, now: datetime) -> None:
+    def append(self, files: ParsedFiles, batch_id: int, listener: BatchListener | None = None) -> None:
+        """Store parsed files with their lineage as one batch. Only the names in their own headers are written."""
         named = files.headers.withColumn("column_name", F.explode(F.array_distinct(F.array_remove("header", ""))))
         first = F.min(F.struct("_arrived_at", "_file_id", "_source_file")).alias("first")
         origins = named.groupBy("column_name").agg(first, F.count("*").alias("file_count"))
         self._known.write_batch(
             origins.select("column_name", "first.*", "file_count").toDF(*self._known.columns), batch_id
         )
-        names = self.column_names()
-        records = files.records.withColumns({"_line_no": F.col("line_no"), "_ingested_at": time_literal(now)})
-        rows = records.select(*LINEAGE, *(column_value(name).alias(stored_name(name)) for name in names))
-        self._with_columns(names).write_batch(rows, batch_id)
+        layout = F.array_sort(F.array_distinct(F.array_remove("header", "")))
+        layouts = files.headers.dropna(subset="header").select(F.xxhash64(layout), layout)
+        writes = _shared_writes(layouts.distinct().collect())
+        stamps = {"_line_no": F.col("line_no"), "_ingested_at": time_literal(self._clock())}
+        for number, (layout_ids, names) in enumerate(writes):
+            parts = files.parts.where(F.xxhash64(layout).isin(layout_ids)) if len(writes) > 1 else files.parts
+            records, values = named_fields(files._replace(parts=parts), names)
+            columns = (value.alias(stored_name(name)) for name, value in zip(names, values))
+            rows = records.withColumns(stamps).select(*LINEAGE, *columns)
+            self._with_columns(names).write_batch(rows, batch_id, continued=number > 0)
+        if listener:
+            stored = self._with_columns([]).read_batch(batch_id)
+            listener(stored.selectExpr("_update_id AS update_id", "_arrived_at AS ingested_at"), batch_id)
+
+    def _in_force(self, rows: DataFrame) -> DataFrame:
+        """Those of the table's rows that later layers should see."""
+        return rows
 
     def _progress(self, source: str) -> str:
         return self._with_columns([]).progress(source)
@@ -184,8 +203,9 @@ class LandingBronze(FileBronze):
     """The CSV files under a landing folder, by default the warehouse's own, each path read once.
 
     Files whose receipts share an arrival time are one update. Files without a receipt, such as those
-    that a download wrote, form one update with the others of their run and are taken in path order.
-    A run takes all new files, ``files_per_batch`` at a time.
+    that a download wrote, form one update per run and folder. These are ordered by the quarter that the
+    folder is named for, and then by path. A run takes all new files, ``files_per_batch`` at a time. One
+    that is interrupted is continued under its own time stamp, so a crash never divides an update.
     """
 
     def __init__(
@@ -197,33 +217,40 @@ class LandingBronze(FileBronze):
     ):
         super().__init__(warehouse, clock)
         self.landing_root = make_folder(warehouse.spark, landing_root or warehouse.folder("landing"))
+        self.replacements = Replacements(warehouse, self.landing_root)
         self._files_per_batch = files_per_batch
+        self._runs = Journal(warehouse.spark, warehouse.folder("bronze_runs"))
+
+    def ingest(self, listener: BatchListener | None = None) -> None:
+        def load(lines: DataFrame, batch_id: int) -> None:
+            if "running_since" not in self._runs.latest():
+                self._runs.append({"running_since": self._clock().isoformat()})
+            self.append(parse_lines(lines, self._with_lineage), batch_id, listener)
 
-    def ingest(self) -> None:
         spark = self.warehouse.spark
         reader = spark.readStream.options(maxFilesPerTrigger=self._files_per_batch, **NEVER_FORGET_FILES)
         with tuned(spark):
             lines = lines_from_folder(reader, self.landing_root)
-        run_available(lines, self._progress("landing"), partial(self._load, now=self._clock()))
-
-    def _load(self, lines: DataFrame, batch_id: int, now: datetime) -> None:
-        def with_lineage(files: DataFrame) -> DataFrame:
-            located = files.withColumn("stored_path", relative_path(F.col("file_uri"), self.landing_root))
-            receipts = receipts_of(self.warehouse.spark, self.landing_root).read()
-            arrived_at = F.coalesce("arrived_at", time_literal(now))
-            return located.join(receipts, "stored_path", "left").select(
-                *files.columns,
-                F.coalesce("file_path", "stored_path").alias("_source_file"),
-                F.col("file_id").alias("_file_id"),
-                epoch_micros(arrived_at).alias("_update_id"),
-                arrived_at.alias("_arrived_at"),
-            )
-
-        # Opening a small file costs more than reading it, so the lines are kept for their second pass.
-        try:
-            self._append(parse_lines(lines.persist(), with_lineage), batch_id, now)
-        finally:
-            lines.unpersist()
+        run_available(lines, self._progress("landing"), load)
+        if "running_since" in self._runs.latest():
+            self._runs.append({"finished_at": self._clock().isoformat()})
+
+    def _with_lineage(self, files: DataFrame) -> DataFrame:
+        run_stamp = time_literal(datetime.fromisoformat(self._runs.latest()["running_since"]))
+        folder = F.regexp_extract("file_path", "(?s)^(.*)/", 1)
+        quarter = label_number(F.substring_index(folder, "/", -1))
+        return with_receipts(files, self.landing_root).select(
+            *files.columns,
+            F.col("file_path").alias("_source_file"),
+            F.col("file_id").alias("_file_id"),
+            F.lit(None).cast("long").alias("_version"),
+            F.coalesce(epoch_micros(F.col("arrived_at")), F.xxhash64(run_stamp, folder)).alias("_update_id"),
+            F.when(F.col("arrived_at").isNull(), quarter).alias("_update_order"),
+            F.coalesce("arrived_at", run_stamp).alias("_arrived_at"),
+        )
+
+    def _in_force(self, rows: DataFrame) -> DataFrame:
+        return self.replacements.current_lines(rows)
 
 
 class ArchiveBronze(FileBronze):
@@ -245,10 +272,13 @@ class ArchiveBronze(FileBronze):
         self._archives = archives
         self._piece_bytes = piece_bytes
 
-    def ingest(self) -> None:
+    def ingest(self, listener: BatchListener | None = None) -> None:
+        def load(batch: DataFrame, batch_id: int) -> None:
+            self.append(self._open(batch, batch_id), batch_id, listener)
+
         label = quarter_label(F.col("period_year"), F.col("period_quarter")).alias("label")
         archives = self._archives.select("archive_id", "source_id", label, "published_at", "zip_bytes")
-        run_available(archives, self._progress("archives"), self._load)
+        run_available(archives, self._progress("archives"), load)
 
     def set_aside(self, outcomes: DataFrame) -> DataFrame:
         """The archives that gave silver nothing, each with its ``reason``, given the updates' outcomes."""
@@ -260,18 +290,27 @@ class ArchiveBronze(FileBronze):
             .where(F.col("reason").isNotNull())
         )
 
-    def _load(self, archives: DataFrame, batch_id: int) -> None:
+    def _open(self, archives: DataFrame, batch_id: int) -> ParsedFiles:
+        """Verify and register the new archives. Their members are unpacked a second time, rather than stored."""
         if batch_id > 0:
             resent = archives.select("archive_id").join(self.register.scan_before(batch_id), "archive_id", "left_semi")
             archives = archives.join(lookup_side(resent), "archive_id", "left_anti")
-        # Unpacking twice costs less than storing the unpacked text while its columns are being noted.
-        opened = durable(member_headers(archives))
+        inspected = inspect_archives(archives, "header_line")
+        opened = durable(inspected.withColumn("members", standing_members(F.col("members"))))
         self.register.write_batch(opened, batch_id)
-        headers = opened.select("*", F.inline("headers"))
+        headers = opened.select("*", F.inline("members"))
         headers = headers.withColumn("header", header_names(F.get(file_lines(F.col("header_line")), 0)))
-        # One task must unpack an archive, but any number can then share the parsing of its pieces.
-        records = records_from_pieces(_traced(member_pieces(archives, self._piece_bytes)).hint("rebalance"))
-        self._append(ParsedFiles(_traced(headers), records), batch_id, self._clock())
+
+        def pieces_of(chosen: DataFrame) -> DataFrame:
+            indexes = measured_side(chosen.select("archive_id", F.col("members.member_index").alias("member_indexes")))
+            return _traced(member_pieces(archives.join(indexes, "archive_id"), self._piece_bytes))
+
+        # One task must unpack an archive, but any number can then share the parsing of a large one's pieces.
+        is_large = F.aggregate("members.size_bytes", F.lit(0).cast("long"), lambda a, b: a + b) > self._piece_bytes
+        pieces, large = pieces_of(opened.where(~is_large)), opened.where(is_large)
+        if not large.isEmpty():
+            pieces = pieces.union(pieces_of(large).hint("rebalance"))
+        return split_pieces(pieces)._replace(headers=_traced(headers))
 
 
 def stored_name(header_name: str) -> str:
@@ -280,12 +319,25 @@ def stored_name(header_name: str) -> str:
     return f"{header_name}_" if reserved else header_name
 
 
+def _shared_writes(layouts: Iterable[tuple[int, list[str]]]) -> list[tuple[list[int], list[str]]]:
+    """Group layouts, each an id and its names, so that no stray wide file makes all others' rows as wide."""
+    writes = [([], set())]
+    for layout_id, names in sorted(layouts, key=lambda layout: (len(layout[1]), layout[1])):
+        if writes[-1][0] and len(writes[-1][1].union(names)) > NAMES_PER_WRITE:
+            writes.append(([], set()))
+        writes[-1][0].append(layout_id)
+        writes[-1][1].update(names)
+    return [(layout_ids, sorted(names)) for layout_ids, names in writes]
+
+
 def _traced(members: DataFrame) -> DataFrame:
     return members.withColumns(
         {
             "_source_file": F.format_string("%d/%s/%d.zip!%s", "source_id", "label", "archive_id", "member_name"),
             "_file_id": F.col("member_index").cast("long"),
+            "_version": F.lit(None).cast("long"),
             "_update_id": F.col("archive_id"),
+            "_update_order": F.col("archive_id"),
             "_arrived_at": F.col("published_at"),
         }
     )

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.ledger import ARRIVAL, KEY, RAW_KEY, near_statements, valid_rows, with_typed_fields
+from ledgerlake.ledger import ARRIVAL, BY_QUARTER, KEY, RAW_KEY, near_statements, valid_rows, with_typed_fields
 from ledgerlake.operators.dedup import first_unseen
 from ledgerlake.operators.staging import lookup_side
 from ledgerlake.sources.tables import Table, TableSpec, Warehouse
@@ -24,6 +24,7 @@ FIRST_ROWS = TableSpec(
     comment="The first raw row of each entity, period and account.",
     columns="entity_id string, period_date date, account_code string, ingested_at timestamp_ntz, "
     "row_id bigint, closing_balance decimal(18,2)",
+    partition=BY_QUARTER,
     batched=True,
 )
 
@@ -49,10 +50,16 @@ _KEYED_AMOUNTS = [*RAW_KEY, "vl_saldo_final", *ARRIVAL]
 
 
 def earlier_rows_near(rows: DataFrame, batch_id: int, *tables: Table) -> DataFrame:
-    """What earlier micro-batches stored in ``tables`` that may share a key with ``rows``."""
+    """What earlier micro-batches stored in ``tables`` that may share a key with ``rows``.
+
+    Only the folders of the quarters that ``rows`` mention are read.
+    """
     columns = tables[0].columns
-    stored = reduce(DataFrame.union, (table.scan_before(batch_id).select(*columns) for table in tables))
-    return near_statements(stored, rows) if batch_id > 0 else stored
+    scans = (table.scan_before(batch_id).select(*columns, BY_QUARTER.name) for table in tables)
+    stored = reduce(DataFrame.union, scans)
+    if batch_id > 0:
+        stored = near_statements(stored, rows, tables[0].partitions_of)
+    return stored.select(*columns)
 
 
 def deduplicate_ledger(raw_stream: DataFrame, warehouse: Warehouse) -> Table:

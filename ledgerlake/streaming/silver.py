@@ -7,27 +7,35 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.ledger import CURRENT_LAYOUT, KEY, SILVER, SILVER_COLUMNS, Layout, ledger_rules, with_typed_fields
+from ledgerlake.ledger import CURRENT_LAYOUT, KEY, SILVER, Layout, ledger_rules, with_typed_fields
 from ledgerlake.operators.changes import read_changes
 from ledgerlake.operators.dedup import first_per_key, first_unseen
 from ledgerlake.operators.event_log import EVENT_LOG, publications, update_events, update_outcomes
+from ledgerlake.operators.gating import failed_on_survivors, reads_only_the_key
 from ledgerlake.operators.quality import (
     DROP,
+    EXPECTATIONS,
+    FAIL,
+    SCREEN,
     Rule,
     broken_rules,
     expectations,
-    report_failures,
+    meets_all,
     update_verdicts,
+    warn_of_failures,
     with_action,
     zero_expectations,
 )
 from ledgerlake.operators.staging import durable, measured_side
+from ledgerlake.session import ANSI_SETTING
 from ledgerlake.sources.tables import BATCH_ID, SplitTables, Warehouse
 from ledgerlake.streaming.bronze import Bronze
 from ledgerlake.streaming.first_seen import earlier_rows_near
 from ledgerlake.streaming.runner import run_available
 
-PUBLISHED = replace(SILVER, columns=f"{SILVER.columns}, update_id bigint", partition=None, batched=True)
+PUBLISHED = replace(
+    SILVER, columns=f"{SILVER.columns}, update_id bigint, bronze_ingested_at timestamp_ntz", batched=True
+)
 
 QUARANTINE = replace(
     PUBLISHED,
@@ -37,17 +45,20 @@ QUARANTINE = replace(
 )
 
 _UPDATE = ["ingested_at", "update_id"]
+_ORDER = ["ingested_at", "position"]
 
 
 class SilverLoad:
     """Takes the bronze rows that earlier runs haven't read into the silver table.
 
-    An update in which any row breaks a fail rule publishes nothing and claims no keys, and later
-    updates go on. Among the other rows the first of each key survives, across all runs; then the drop
-    rules send each survivor to silver or to the quarantine. Counts are logged for every update.
+    Rows that break a screen rule are set aside first. Of the others, the first of each key survives, across
+    all runs. An update in which a survivor breaks a fail rule publishes nothing and claims no keys, and
+    later updates go on. Otherwise the drop rules send each survivor to silver or to the quarantine. A rule
+    that divides by zero or can't cast is broken by that row. Counts are logged for every update.
 
     A micro-batch may hold any number of whole updates, so a backlog takes one shuffle. Each table keeps
     a batch in a folder of its own, so a batch that is repeated after a crash doubles no row or event.
+    Below that are folders by quarter, so an update looks for earlier rows only in its own quarters.
     """
 
     def __init__(
@@ -65,23 +76,37 @@ class SilverLoad:
         self.quarantine = self._survivors.others
         self.events = warehouse.table(EVENT_LOG)
 
-    def run(self, bronze: Bronze, after_rows: Callable[[int], None] | None = None) -> DataFrame:
+    def run(
+        self,
+        bronze: Bronze,
+        after_rows: Callable[[int], None] | None = None,
+        listener: Callable[[DataFrame, int], None] | None = None,
+    ) -> DataFrame:
         """Load the new updates and return their :meth:`outcomes`.
 
-        ``after_rows`` is called with each batch's id once its rows are written. If it raises, the batch is
-        neither logged nor recorded as done, and the next run repeats it.
+        ``after_rows`` is called with each batch's id once its rows are written, and ``listener`` with its
+        updates' counts and its id. If either raises, the next run repeats the batch.
         """
 
         def load(raw: DataFrame, batch_id: int) -> None:
-            rows = with_typed_fields(raw, self.layout).select(*SILVER_COLUMNS, "update_id", "position")
-            verdicts = durable(update_verdicts(rows, self.rules, _UPDATE))
-            failed = verdicts.where(F.col("violations") > 0)
-            failed_ids = measured_side(failed.select("update_id"))
-            self._publish(rows.join(failed_ids, "update_id", "left_anti"), batch_id)
+            # A stream has a session of its own. Rules are only applied to plans that begin with its rows.
+            raw.sparkSession.conf.set(ANSI_SETTING, "false")
+            rows = with_typed_fields(raw, self.layout).select(*self.table.columns, "position")
+            admitted = rows.where(meets_all(with_action(self.rules, SCREEN)))
+            verdicts = self._judge(rows, admitted, batch_id)
+            failed = verdicts.where("failed_rules <> ''").select("update_id")
+            accepted, refused = admitted, admitted.limit(0)
+            if failures := failed.count():
+                failed = measured_side(failed)
+                accepted, refused = (admitted.join(failed, "update_id", how) for how in ("left_anti", "left_semi"))
+            self._publish(accepted, batch_id)
             if after_rows:
                 after_rows(batch_id)
-            refused = rows.join(failed_ids, "update_id", "left_semi") if report_failures(failed) else rows.limit(0)
-            self._log(verdicts, refused, batch_id)
+            updates = durable(self._count(verdicts, refused, batch_id))
+            self.events.write_batch(update_events(updates, self.table.spec.name, self.source_id, batch_id), batch_id)
+            warn_of_failures(failures, self.events)
+            if listener:
+                listener(updates, batch_id)
 
         batches = run_available(bronze.stream(self.layout.columns), self.table.progress(), load)
         return update_outcomes(self.events.scan().where(F.col(BATCH_ID).isin(batches)))
@@ -95,36 +120,71 @@ class SilverLoad:
         commits = publications(self.events.scan()).select(BATCH_ID, F.col("event_time").alias("ingested_at"))
         return read_changes(self.table, commits, since, until)
 
+    def rows_of(self, events: DataFrame) -> DataFrame:
+        """The rows that were published in the batches of some logged events. No other folder is read."""
+        first, last = events.agg(F.min(BATCH_ID), F.max(BATCH_ID)).first()
+        return self.table.scan().where(F.col(BATCH_ID).between(first, last)).select(*self.table.columns)
+
+    def _claimed_near(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return earlier_rows_near(rows, batch_id, self.table, self.quarantine)
+
+    def _judge(self, rows: DataFrame, admitted: DataFrame, batch_id: int) -> DataFrame:
+        """One row per update, with its ``failed_rules`` and what the screen rules made of it."""
+        screens, fatal = with_action(self.rules, SCREEN), with_action(self.rules, FAIL)
+        more = F.count_if(~meets_all(screens)).alias("rows_screened"), expectations(screens).alias("screen_counts")
+        # Spark sorts its input to find the least of some texts, so that is left until there is a row per file.
+        files = update_verdicts(rows, self.rules, [*_UPDATE, "source_file"], *more)
+        verdicts = durable(_per_update(files, fatal, screens))
+        if all(reads_only_the_key(rule, rows.columns) for rule in fatal) or verdicts.where("violations > 0").isEmpty():
+            return verdicts
+        failed = failed_on_survivors(admitted, lambda some: self._claimed_near(some, batch_id), fatal, _ORDER)
+        return durable(verdicts.drop("failed_rules").join(failed, "update_id", "left").fillna({"failed_rules": ""}))
+
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
-        claimed = earlier_rows_near(rows, batch_id, self.table, self.quarantine)
-        survivors = first_unseen(rows, claimed, KEY, [*_UPDATE, "position"])
+        survivors = first_unseen(rows, self._claimed_near(rows, batch_id), KEY, _ORDER)
         judged = survivors.withColumn("broken_rules", broken_rules(with_action(self.rules, DROP)))
         self._survivors.write_batch(judged, F.col("broken_rules") == "", batch_id)
 
-    def _log(self, verdicts: DataFrame, refused: DataFrame, batch_id: int) -> None:
+    def _count(self, verdicts: DataFrame, refused: DataFrame, batch_id: int) -> DataFrame:
         """Count each update's survivors. Those of a failed update are the first of their keys within it."""
+        rules = with_action(self.rules, DROP, FAIL)
         would_survive = first_per_key(refused, [*KEY, "update_id"], ["position"]).drop("position")
         unpublished = (
-            self.quarantine.read_batch(batch_id)
-            .drop("broken_rules")
-            .unionByName(would_survive)
+            would_survive.unionByName(self.quarantine.read_batch(batch_id).drop("broken_rules"))
             .groupBy("update_id")
-            .agg(F.count("*").alias("rows_unpublished"), expectations(self.rules).alias("expectations"))
+            .agg(F.count("*").alias("rows_unpublished"), expectations(rules).alias("expectations"))
         )
         # Published rows met every rule, so counting them is enough.
         published = self.table.read_batch(batch_id).groupBy("update_id").agg(F.count("*").alias("rows_published"))
+        on_survivors = F.transform(
+            F.coalesce("expectations", zero_expectations(rules)),
+            lambda rule: rule.withField("passed", rule["passed"] + F.col("rows_published")),
+        )
         counts = {
             "rows_read": F.col("row_count"),
-            "rows_dropped": F.when(F.col("violations") == 0, F.col("rows_unpublished")).otherwise(0),
-            "expectations": F.transform(
-                F.coalesce("expectations", zero_expectations(self.rules)),
-                lambda rule: rule.withField("passed", rule["passed"] + F.col("rows_published")),
-            ),
+            "rows_dropped": F.expr("if(failed_rules = '', rows_unpublished + rows_screened, 0)"),
+            "expectations": F.concat("screen_counts", on_survivors),
         }
-        updates = (
+        return (
             verdicts.join(published, "update_id", "left")
             .join(unpublished, "update_id", "left")
             .fillna({"rows_published": 0, "rows_unpublished": 0})
             .withColumns(counts)
         )
-        self.events.write_batch(update_events(updates, self.table.spec.name, self.source_id, batch_id), batch_id)
+
+
+def _per_update(files: DataFrame, fatal: Sequence[Rule], screens: Sequence[Rule]) -> DataFrame:
+    """Add up the verdicts on each update's files."""
+    named = F.concat(F.lit(","), "failed_rules", F.lit(","))
+    broken = (F.when(F.bool_or(named.contains(f",{rule.name},")), rule.name) for rule in fatal)
+    counts = (F.col("screen_counts")[index] for index in range(len(screens)))
+    screened = (
+        F.struct(F.lit(rule.name), F.lit(rule.action), F.sum(own["passed"]), F.sum(own["failed"]))
+        for rule, own in zip(screens, counts)
+    )
+    return files.groupBy(*_UPDATE).agg(
+        F.min("source_file").alias("first_file"),
+        F.concat_ws(",", *broken).alias("failed_rules"),
+        F.array(*screened).cast(EXPECTATIONS).alias("screen_counts"),
+        *(F.sum(name).alias(name) for name in ("row_count", "violations", "rows_screened")),
+    )

@@ -64,6 +64,7 @@ _DETAILS = [
     '{"flow_progress": {"data_quality": {"expectations": null}}}',
     '{"flow_progress": {"data_quality": {"expectations": [ ]}}}',
     '{"flow_progress": {"data_quality": {"expectations": [{"passed": 0, "name": "a ç", "failed": 0}, {}]}}}',
+    '{"x": 1, "x": 2, "flow_progress": {"data_quality": {"expectations": [{"name": "a", "passed": 1, "failed": 2}]}}}',
     '{"update_progress": {"state": "FAILED"}}',
     '{"update_progress": {"state": "CANCELED"}}',
     '{"update_progress": {"state": "FAILED", "error": "disk full"}}',

@@ -66,13 +66,29 @@ def landed_files(requests: list[dict], replies: list[dict], archives: list[dict]
 
 def load_archives(archives: list[dict]) -> tuple[list[tuple], list[int]]:
     """Each statement's revenue and expense, and the archives that gave nothing."""
-    firsts, set_aside = {}, []
+    updates = {}
     for archive in sorted(archives, key=lambda row: (row["published_at"], row["archive_id"])):
         standing = {name.split("/")[-1]: (i, content) for i, name, content in csv_members(archive["zip_bytes"]) or []}
-        lines = [line for _, content in sorted(standing.values()) for line in records(content)]
+        updates[archive["archive_id"]] = [content for _, content in sorted(standing.values())]
+    return load_updates(updates)
+
+
+def load_folders(landed: dict[str, tuple[int, bytes]]) -> tuple[list[tuple], list[str]]:
+    """Each statement's revenue and expense, and the quarter folders that were refused."""
+    updates = defaultdict(list)
+    for path in sorted(landed, key=lambda path: (path.split("/")[1].split("T")[::-1], path)):
+        updates[path.rpartition("/")[0]].append(landed[path][1])
+    return load_updates(updates)
+
+
+def load_updates(updates: dict[object, list[bytes]]) -> tuple[list[tuple], list]:
+    """Take updates, each a list of files, one after another."""
+    firsts, set_aside = {}, []
+    for update, files in updates.items():
+        lines = [line for content in files for line in records(content)]
         days = [day(line.get("data")) or date.min for line in lines]
-        if not standing or not all(2010 <= period.year <= 2025 for period in days):
-            set_aside.append(archive["archive_id"])
+        if not files or not all(2010 <= period.year <= 2025 for period in days):
+            set_aside.append(update)
             continue
         for line, period in zip(lines, days):
             key = line.get("reg_ans"), period, line.get("cd_conta_contabil")

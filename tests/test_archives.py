@@ -5,7 +5,7 @@ import pytest
 
 from ledgerlake.plans.acquisition import archive_expand, archive_guard
 from ledgerlake.sources.archives import ArchiveError, csv_members, guard_archives, member_pieces, read_archive_folder
-from ledgerlake.sources.delimited import records_from_bytes, records_from_pieces
+from ledgerlake.sources.delimited import records, split_files, split_pieces
 from tests import brute_force
 from tests.builders import frame, zip_bytes, zip_with_bad_checksum
 from tests.comparison import rows_of, values_of
@@ -61,10 +61,12 @@ def test_a_folder_of_zip_files(spark, tmp_path):
 def test_pieces_give_the_records_of_the_whole_member(spark):
     lines = b"".join(b"%d;%s%s" % (n, b"\xe9" * n, [b"\n", b"\r\n\r\n", b"\n  \n\t\n"][n % 3]) for n in range(60))
     content = b"\xef\xbb\xbf\r\n \nID;Name\r\n" + lines + b"no line end"
-    pieces = member_pieces(archives(spark, zip_bytes(("a.csv", content))), piece_bytes=40)
-    pieced = rows_of(records_from_pieces(pieces), "line_no", "header", "fields")
+    archive = archives(spark, zip_bytes(("a.csv", content))).selectExpr("*", "array(0) AS member_indexes")
+    pieces = member_pieces(archive, piece_bytes=40)
+    pieced = rows_of(records(split_pieces(pieces)), "line_no", "header", "fields")
     assert pieces.count() > 10
-    assert pieced == rows_of(records_from_bytes(frame(spark, "file_bytes binary", [(content,)])))
+    whole = records(split_files(frame(spark, "file_bytes binary", [(content,)])))
+    assert pieced == rows_of(whole, "line_no", "header", "fields")
 
 
 def test_published_archives_unpack_as_in_plain_python(spark, medium_tables):

@@ -1,12 +1,13 @@
-import io
 import os
+from urllib.parse import unquote
 
 import pytest
 
+from ledgerlake.sources import landing as landing_module
 from ledgerlake.sources.delimited import read_folder
 from ledgerlake.sources.landing import LandingWriter, deliver, receipts_of
 from ledgerlake.sources.tables import ProtectedTableError, stream_parquet
-from ledgerlake.streaming.bronze import ArchiveBronze, LandingBronze
+from ledgerlake.streaming.bronze import NAMES_PER_WRITE, ArchiveBronze, LandingBronze
 from tests.builders import ARCHIVES, AUGUST, FILES, JULY, JUNE, MAY, csv_bytes, frame, zip_bytes
 from tests.comparison import assert_listed, rows_of, values_of
 
@@ -77,9 +78,43 @@ def test_hostile_paths_and_header_names_do_no_harm(ingest, landing):
     assert list(landing.parent.iterdir()) == [landing]
 
 
+def test_legal_names_land_unchanged_and_readers_give_every_real_name(spark, landing, caplog):
+    # These names are made up for the test.
+    plain = ["7/1T2024/demonstrações.csv", "site.org/1T2024/a.csv", "d/" * 12 + "50% + [#1]?*.csv", "n" * 251 + ".csv"]
+    plain += ["s/back\\slash.csv", "host:80/a.csv"]
+    unreadable, unsafe = ["s/_1T2024.csv", "s/.old/a.csv", "s/a:b.csv"], ["s/../a.csv", "s/" + "é" * 200 + ".csv"]
+    paths = plain + unreadable + unsafe
+    files = frame(spark, FILES, [(number, path, MAY, csv_bytes("1", header="id")) for number, path in enumerate(paths)])
+    landed = deliver(files, str(landing))
+
+    assert all((landing / path).is_file() for path in plain + unreadable + values_of(landed, "stored_path"))
+    assert values_of(landed.where("stored_path <> file_path"), "file_path") == sorted(unreadable + unsafe)
+    assert "5 files are read through stand-ins" in caplog.text
+    assert values_of(read_folder(spark, str(landing), ["id"]), "source_file") == sorted(paths)
+
+
+def test_a_file_with_thousands_of_header_names_loads_beside_a_good_one(ingest):
+    # Made up for the test: with bare carriage returns, the whole file reads as one header.
+    stray = "\r".join(f"a{n};b{n};c{n};d{n}" for n in range(1700)).encode()
+    ingest((1, "stray.csv", MAY, stray), (2, "good.csv", MAY, csv_bytes("1", header="id")))
+    bronze = ingest((3, "later.csv", JUNE, csv_bytes("2", header="id")))
+    assert values_of(bronze.read(["id"]), "id") == ["1", "2"]
+    fullness = {name: (filled, null) for name, *_, filled, null in bronze.column_history().collect()}
+    assert fullness == dict.fromkeys(stray.decode().split(";"), (0, 2)) | {"id": (2, 0)}
+
+
+def test_a_wide_layout_does_not_widen_the_rows_of_other_files(spark, ingest):
+    wide = ";".join(f"c{n}" for n in range(NAMES_PER_WRITE + 1))
+    good = (2, "good.csv", MAY, csv_bytes("1", header="id"))
+    bronze = ingest((1, "wide.csv", MAY, csv_bytes(wide, header=wide)), good)
+    assert rows_of(bronze.table.read(), "id", "c7") == [("1", None), (None, "c7")]
+    for file in bronze.table.read().inputFiles():
+        assert not {"id", "c7"} <= set(spark.read.parquet(unquote(file)).columns)
+
+
 def test_nothing_is_written_outside_the_landing_folder(spark, landing):
     with pytest.raises(ValueError):
-        LandingWriter(spark, str(landing)).write("a/../../b.csv", io.BytesIO())
+        LandingWriter(spark, str(landing)).write("a/../../b.csv", [])
 
 
 def test_a_large_file_is_shared_among_tasks_and_keeps_its_header(spark, ingest, landing, configure):
@@ -116,6 +151,20 @@ def test_delivering_again_writes_only_what_is_missing(spark, landing):
     assert values_of(receipts_of(spark, str(landing)).read(), "file_id") == [1, 2]
 
 
+def test_only_the_bytes_of_new_deliveries_are_sent_to_python(spark, landing, monkeypatch):
+    sent, flat_map = [], landing_module.flat_map
+
+    def noting_flat_map(files, *arguments):
+        sent.append(values_of(files, "file_id"))
+        return flat_map(files, *arguments)
+
+    monkeypatch.setattr(landing_module, "flat_map", noting_flat_map)
+    files = frame(spark, FILES, [(number, f"{number}.csv", MAY, b"bytes") for number in (1, 2, 3)])
+    for delivered in (files.where("file_id = 2"), files, files):
+        deliver(delivered, str(landing))
+    assert sent == [[2], [1, 3]]
+
+
 def test_a_second_source_cannot_write_over_the_first(spark, warehouse, ingest, tmp_path):
     bronze = ingest((1, "a.csv", MAY, csv_bytes("1", header="id")))
     frame(spark, ARCHIVES, [(1, 1, 2024, 1, MAY, zip_bytes())]).write.parquet(f"{tmp_path}/archives")

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from ledgerlake import cli
+from ledgerlake.lakehouse import Lakehouse
 from ledgerlake.sources.fetch import HttpSource, Reply
 from tests.builders import csv_bytes, zip_bytes
 from tests.comparison import values_of
@@ -32,7 +33,16 @@ def test_from_download_to_gold_with_a_failed_update_and_a_rebuild(spark, warehou
     assert cli.main(["rebuild", *place, "--layout", "all-years"]) == 0
     assert values_of(gold(), "revenue") == [100, 1000]
     assert cli.main(["show", "quality", *place]) == 0
-    assert capsys.readouterr().out.count('"name":"valor_numerico","action":"drop","passed":1,"failed":0') == 2
+    assert capsys.readouterr().out.count('"name":"valor_numerico","action":"drop","passed":1,"failed":0') == 3
+
+
+def test_settings_hold_until_they_are_changed(warehouse, tmp_path):
+    place = ["--warehouse", warehouse.root, "--database", warehouse.database]
+    assert cli.main(["configure", *place, "--landing", str(tmp_path), "--as-of", "2024-03-31"]) == 0
+    assert cli.main(["rebuild", *place, "--bad-periods", "drop"]) == 0
+    (tmp_path / "a.csv").write_bytes(csv_bytes("2024-03-31;1;31;Receita;1,00", "2024-06-30;1;31;Receita;2,00"))
+    assert cli.main(["update", *place]) == 0
+    assert values_of(Lakehouse(warehouse).gold.read(), "revenue") == [1]
 
 
 def test_a_job_writes_its_result(spark, small_tables, tmp_path):

@@ -1,5 +1,6 @@
 """Fetching and landing archives. The sites and their replies are made up, and nothing uses the network."""
 
+import io
 import urllib.error
 import urllib.request
 from email.message import Message
@@ -10,7 +11,8 @@ import pytest
 
 from ledgerlake.plans.acquisition import download_report, quarter_download
 from ledgerlake.sources.download import build_manifest, download_quarters, request_quarters
-from ledgerlake.sources.fetch import HttpSource, RecordedSource, Reply, RetryPolicy, http_get
+from ledgerlake.sources.fetch import BrokenTransfer, HttpSource, RecordedSource, Reply, RetryPolicy, http_get
+from ledgerlake.sources.landing import receipts_of
 from tests import brute_force
 from tests.builders import REPLIES, REQUESTS, frame, zip_bytes, zip_with_bad_checksum
 from tests.comparison import rows_of, values_of
@@ -55,13 +57,44 @@ def test_retries_and_their_pauses(replies, ending, waits):
     assert waited == waits
 
 
+class Response(io.BytesIO):
+    """A successful answer, of whose announced body ``length`` bytes never come."""
+
+    status = 200
+
+    def __init__(self, body, length=0):
+        super().__init__(body)
+        self.length = length
+
+
 def test_http_failures_become_replies(monkeypatch):
-    success, headers = MagicMock(), Message()
-    success.__enter__.return_value = MagicMock(status=200, read=lambda: b"zip")
+    headers = Message()
     headers["Retry-After"] = "3"
     refusal = urllib.error.HTTPError(SITE, 429, "slow down", headers, None)
-    monkeypatch.setattr(urllib.request, "urlopen", MagicMock(side_effect=[success, refusal, TimeoutError()]))
-    assert [http_get(SITE, 1) for _ in range(3)] == [Reply(200, b"zip"), Reply(429, retry_after=3), Reply(None)]
+    answers = [Response(b"zip"), Response(b"z", 2), refusal, TimeoutError()]
+    monkeypatch.setattr(urllib.request, "urlopen", MagicMock(side_effect=answers))
+    whole, cut_off, *failures = (http_get(SITE, 1) for _ in answers)
+    assert (whole.status, list(whole.body)) == (200, [b"zip"])
+    assert failures == [Reply(429, retry_after=3), Reply(None)]
+    with pytest.raises(BrokenTransfer):
+        list(cut_off.body)
+
+
+def test_a_broken_transfer_is_retried_and_unpacking_uses_more_tasks_than_connections(spark, tmp_path):
+    body, asked = zip_bytes(("a.csv", b"lines")), set()
+
+    def pieces(url):
+        yield body[:10]
+        if url not in asked:
+            asked.add(url)
+            raise BrokenTransfer
+        yield body[10:]
+
+    source = HttpSource(connections=1, get=lambda url, timeout: Reply(200, pieces(url)))
+    download = download_quarters(request_quarters(spark, (2015, 1), (2024, 4), SITE), source, str(tmp_path))
+    assert rows_of(download.requests, "attempts", "failure") == [(2, None)] * 40
+    assert list(files_under(tmp_path).values()) == [b"lines"] * 40
+    assert download.files.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_an_address_cannot_name_a_local_file(tmp_path):
@@ -110,12 +143,14 @@ def test_clashes_escapes_failures_and_reruns(spark, tmp_path):
     }
 
 
-def test_names_that_cannot_be_stored_give_way_to_their_digests(spark, tmp_path):
-    stored = {name: f"0/1T2024/{sha256(name.encode()).hexdigest()}.csv" for name in ("C:a.csv", "é" * 200 + ".csv")}
-    source = recorded(spark, {f"{SITE}/2024/1T2024.zip": zip_bytes(*((name, b"1") for name in stored))})
+def test_names_that_spark_cannot_read_get_a_stand_in_and_a_receipt(spark, tmp_path):
+    paths = [f"0/1T2024/{name}" for name in ("C:a.csv", "_b.csv", "é" * 200 + ".csv")]
+    stand_ins = [f"0/1T2024/stand-in.{sha256(path.encode()).hexdigest()}.csv" for path in paths]
+    source = recorded(spark, {f"{SITE}/2024/1T2024.zip": zip_bytes(*((path, b"1") for path in paths))})
     download = download_quarters(request_quarters(spark, (2024, 1), (2024, 1), SITE), source, str(tmp_path))
-    assert files_under(tmp_path) == dict.fromkeys(stored.values(), b"1")
-    assert values_of(download.files, "file_path") == [f"0/1T2024/{name}" for name in stored]
+    assert files_under(tmp_path / "0") == {path[2:]: b"1" for path in paths[:2] + stand_ins}
+    for listing in (download.files, receipts_of(spark, str(tmp_path)).read()):
+        assert rows_of(listing, "file_path", "stored_path") == list(zip(paths, stand_ins))
 
 
 def test_recorded_requests_land_as_in_plain_python(spark, medium_tables, tmp_path):

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.delimited import field_value, split_fields
-from ledgerlake.functions.json_paths import has_value, parse_document, text_at
+from ledgerlake.functions.json_paths import parse_document, text_at, values_at
 from ledgerlake.functions.parsing import parse_amount, parse_date, parse_printed_amount
 from ledgerlake.functions.periods import quarters_between
 from ledgerlake.functions.times import time_literal
@@ -84,8 +84,15 @@ def test_fields_survive_a_round_trip_through_csv(spark, records, quoting):
 def test_only_complete_json_has_values(spark):
     # The broken documents are made up for this test.
     empty = [None, "", "text", '{"a": null}', '{"a": 1', '{"a": 1} more', '{"a": 1}}', '{"b": {"a": 1}}']
-    expected = {'{"a": 0}': True, ' {"a": []} ': True, **dict.fromkeys(empty, False)}
-    assert_reads(spark, lambda text: has_value(parse_document(text), "a"), expected)
+    valid = ['{"a": 0}', ' {"a": []} ', '{"b": 1, "b": 2, "a": {"c": 1, "c": 1}}']
+    expected = {**dict.fromkeys(valid, True), **dict.fromkeys([*empty, "{'a': 1}", '{"a": NaN}'], False)}
+    wanted = {"a": ("a", "string")}
+    assert_reads(spark, lambda text: values_at(text, parse_document(text), wanted).a.isNotNull(), expected)
+
+
+def test_json_scalars_keep_their_spelling(spark):
+    values = ['"none"', '"[1]"', '"~ 1e3"', "1e3", "-0", "true", '[{"n":1.50,"t":"2E+1","a":"x"},-1E-2,7]']
+    assert_reads(spark, lambda text: text_at(text, "a"), {f'{{"b": "\\"", "a" : {value}}}': value for value in values})
 
 
 def test_json_text_is_compact_ordered_and_unescaped(spark):

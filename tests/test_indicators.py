@@ -1,7 +1,12 @@
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
+
 from ledgerlake.operators.indicators import indicators_from_raw
+from ledgerlake.operators.quality import FAILED_UPDATES
+from ledgerlake.plans.loads import entity_indicators
+from ledgerlake.plans.quality import expect_fail
 from tests.builders import JULY, JUNE, MAY, Q1, RAW, frame, raw_row
 from tests.comparison import rows_of
 
@@ -42,7 +47,7 @@ def test_the_margin_is_rounded_in_steps(spark):
     assert margin == Decimal("12.35")
 
 
-def test_an_update_with_a_bad_date_is_left_out_and_reported(spark, caplog):
+def test_an_update_with_a_bad_date_is_left_out_and_reported(spark):
     rows = [
         raw_row(1, amount="1", at=MAY),
         raw_row(2, entity="not an id", day="2009-12-31", at=MAY),
@@ -52,4 +57,13 @@ def test_an_update_with_a_bad_date_is_left_out_and_reported(spark, caplog):
     result = indicators_from_raw(frame(spark, RAW, rows), as_of=date(2024, 3, 31))
     assert rows_of(result.indicators, "period_date", "revenue") == [(Q1, 2)]
     assert rows_of(result.failed_updates, "ingested_at", "row_count", "violations") == [(MAY, 2, 1), (JULY, 1, 1)]
-    assert "1 of 2 rows break competencia_plausivel" in caplog.text
+
+
+@pytest.mark.parametrize("job", [entity_indicators, expect_fail])
+def test_every_failed_update_is_stored_with_its_rule(spark, warehouse, tmp_path, caplog, job):
+    moments = [MAY + timedelta(days=number) for number in range(25)]
+    rows = [raw_row(number, day="soon", at=at) for number, at in enumerate(moments)] + [raw_row(99, at=JULY)]
+    frame(spark, RAW, rows).write.parquet(f"{tmp_path}/ledger_raw.parquet")
+    job(spark, str(tmp_path), warehouse=warehouse)
+    assert rows_of(warehouse.table(FAILED_UPDATES).read()) == [(at, 1, 1, "competencia_plausivel") for at in moments]
+    assert f"updates left out: 25; see {warehouse.database}.failed_updates" in caplog.text

@@ -40,10 +40,19 @@ def test_a_rebuild_recovers_failed_updates_and_later_ones_continue(warehouse, br
     assert sorted(bronze.table.read().inputFiles()) == sorted(raw_files)
 
     receive(raw_row(4, amount="300", at=JULY), raw_row(5, account="32", amount="4000", at=JULY))
-    reopened = Lakehouse(warehouse, bronze, lenient_rules)
+    reopened = Lakehouse(warehouse, bronze)
     assert values_of(reopened.update(), "ingested_at") == [JULY]
     assert values_of(reopened.gold.read(), "revenue") == [4001]
-    assert values_of(reopened.quality_history(), "event_time") == [MAY, JUNE, JULY]
+    assert reopened.settings.rules == tuple(lenient_rules)
+    assert reopened.quality_history().count() == 5
+    assert rows_of(reopened.log.history()) == [
+        (1, MAY, "failed", 2, 0, 0, 1),
+        (1, JUNE, "published", 1, 1, 0, 1),
+        (2, MAY, "published", 0, 1, 1, 1),
+        (2, JUNE, "published", 0, 0, 0, 1),
+        (3, JULY, "published", 2, 1, 0, 1),
+    ]
+    assert_listed(reopened.log.table, "log")
     assert_listed(reopened.gold, "gold")
     assert_listed(reopened.silver.table, "silver")
 
@@ -79,6 +88,8 @@ def test_a_crash_before_gold_loses_nothing(warehouse, bronze, receive, monkeypat
     gold = Lakehouse(warehouse, bronze).gold
     assert values_of(gold.read(), "revenue") == [5]
     assert_listed(gold, "gold")
+    runs = rows_of(Lakehouse(warehouse, bronze).runs(), "update_id", "final_state", "bronze_rows", "silver_rows")
+    assert runs == [(1, "FAILED", 1, 1), (2, "COMPLETED", 0, 0), (3, "FAILED", 0, 1)]
 
 
 def test_archives_are_refused_whole_and_loaded_once(spark, warehouse, tmp_path):

@@ -99,8 +99,8 @@ def test_unusable_rules_say_why_and_leave_the_others_alone(spark, numbers, caplo
     # The broken conditions are made up for this test.
     unusable = [
         *(None, "", "n >", "m > 0", "n + 1", "*", "max(n) > 0", "lag(n) OVER (ORDER BY n) > 0"),
-        *("rand() < 0.5", "n IN (SELECT 1)", "explode(array(true, false))", "1 / n > 0", "true; SELECT 1"),
-        *("CAST(n || 'x' AS INT) > 0", "string(n) RLIKE '('", "raise_error('no') IS NULL", "nonsense(n)"),
+        *("rand() < 0.5", "n IN (SELECT 1)", "explode(array(true, false))", "true; SELECT 1"),
+        *("string(n) RLIKE '('", "raise_error('no') IS NULL", "nonsense(n)"),
         *("reflect('java.lang.System', 'lineSeparator') = ''", r"string(n) LIKE '1\\'", "n > :bound"),
     ]
     rules = [("good", "fail", "n > 0 -- a remark"), *((f"bad{i}", "drop", sql) for i, sql in enumerate(unusable))]
@@ -110,6 +110,13 @@ def test_unusable_rules_say_why_and_leave_the_others_alone(spark, numbers, caplo
     assert "rule bad0 is unusable: the rule has no condition" in caplog.text
 
 
+def test_a_row_on_which_a_rule_cannot_be_computed_fails_it(spark, numbers):
+    rules = [("cast", "drop", "CAST(if(n = 1, 'x', string(n)) AS INT) >= 0"), ("division", "drop", "1 / n > 0")]
+    report = try_rules(numbers.repartition(2), frame(spark, RULES, rules))
+    assert rows_of(report, "usable", "passed", "failed") == [(True, 2, 2)] * 2
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def test_more_rules_than_fit_one_pass(spark, numbers):
     rules = [(f"above {bound}", "drop", f"n > {bound}") for bound in range(-RULES_PER_PASS, 2)]
     report = try_rules(numbers, frame(spark, RULES, rules))

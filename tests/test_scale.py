@@ -53,14 +53,14 @@ def test_seen_keys_block_their_copies_and_null_equals_null(spark):
     assert rows_of(first_unseen(rows, seen, ["key"], ["n"])) == [("", 5), ("a", 1)]
 
 
-@pytest.mark.parametrize("periods, named", [(20, True), (600, False)])
-def test_stored_rows_are_searched_only_in_the_periods_that_arrive(spark, tmp_path, periods, named):
+@pytest.mark.parametrize("periods", [20, 600])
+def test_stored_rows_are_searched_only_in_the_periods_that_arrive(spark, tmp_path, periods):
     def statements(count):
         return spark.range(count).selectExpr("'1' AS entity_id", "date_from_unix_date(nullif(id, 0)) AS period_date")
 
     statements(1000).write.mode("append").parquet(str(tmp_path))
     near = near_statements(spark.read.parquet(str(tmp_path)), statements(periods))
-    assert ("In(period_date" in plan_of(near)) == named
+    assert "GreaterThanOrEqual(period_date" in plan_of(near)
     assert set(rows_of(near)) >= set(rows_of(statements(periods))) and near.count() < periods + 5
 
 

@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
+from ledgerlake.ledger import ledger_rules
 from ledgerlake.operators.event_log import rule_entries
-from ledgerlake.operators.quality import Rule
+from ledgerlake.operators.quality import FAIL, SCREEN, Rule
 from ledgerlake.streaming.bronze import RowBronze
 from ledgerlake.streaming.silver import SilverLoad
 from tests.builders import AUGUST, JULY, JUNE, MAY, RAW, frame, raw_row
@@ -37,7 +40,7 @@ def test_first_rows_win_across_runs_and_no_period_is_too_late(load, silver):
         raw_row(7, account="31", amount="4", at=JUNE, day="2010-01-01"),
     )
 
-    assert rows_of(second_run.drop("update_id")) == [(JUNE, "published", 4, 1, 0, None)]
+    assert rows_of(second_run.drop("update_id")) == [(JUNE, "published", 4, 1, 0, None, "a.csv")]
     assert load().isEmpty()
     assert values_of(silver.table.read(), "closing_balance") == [1, 4]
     assert values_of(silver.quarantine.read(), "broken_rules") == ["registro_ans_valido", "valor_numerico"]
@@ -102,3 +105,35 @@ def test_changes_by_time_and_by_version(load, silver):
     assert changes() == [(1, "31"), (2, "32"), (3, "33")]
     assert changes(JUNE, AUGUST) == changes(2, 3) == [(2, "32")]
     assert changes(JUNE, JULY) == []
+
+
+def test_a_later_update_opens_only_the_files_of_its_own_quarter(load, silver):
+    days = [f"{year}-{month:02}-28" for year in (2020, 2021) for month in (3, 6, 9, 12)]
+    load(*(raw_row(number, entity=entity, day=day) for number, day in enumerate(days) for entity in "1x"))
+    stored = list(Path(silver.table.location.removeprefix("file:")).parent.rglob("*.parquet"))
+    assert len(stored) == 16
+    for file in stored:
+        if "2021-04-01" not in str(file):
+            # Made up for the test: reading any other quarter would now fail.
+            file.write_bytes(b"not Parquet")
+
+    outcomes = load(raw_row(20, day="2021-06-28", at=JUNE), raw_row(21, account="32", day="2021-06-28", at=JUNE))
+    assert rows_of(outcomes, "rows_read", "rows_published") == [(2, 1)]
+
+
+def test_fail_rules_judge_survivors_and_a_failure_exposes_later_rows(spark, warehouse):
+    rules = [*ledger_rules(bad_periods=SCREEN), Rule("not_zero", "100 / closing_balance > 0", FAIL)]
+    bronze, silver = RowBronze(warehouse), SilverLoad(warehouse, rules)
+
+    def load(*lines):
+        rows = [raw_row(number, "1", *line) for number, line in enumerate(lines)]
+        bronze.table.append(frame(spark, RAW, rows))
+        return rows_of(silver.run(bronze), "ingested_at", "rows_published", "rows_dropped", "error")
+
+    assert load(("31", "1", MAY), ("31", "0", MAY), ("32", "0", MAY, "soon")) == [(MAY, 1, 1, None)]
+    assert load(
+        *[("32", "0", JUNE), ("33", "2", JUNE)],
+        *[("33", "0", JULY), ("34", "3", JULY)],
+        *[("31", "0", AUGUST), ("34", "4", AUGUST)],
+    ) == [(JUNE, 0, 0, "rows break not_zero"), (JULY, 0, 0, "rows break not_zero"), (AUGUST, 1, 0, None)]
+    assert values_of(silver.table.read(), "closing_balance") == [1, 4]
