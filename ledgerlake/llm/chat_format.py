@@ -90,7 +90,8 @@ def _parts_with_states(turns: DataFrame, automaton: Automaton, part_turns: int)
     summaries = parts.select("conv_id", "part", summarize(F.col("turns.role")).alias("costs"))
     chains = summaries.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "costs"))).alias("chain"))
     settled = chains.select("conv_id", F.size("chain").alias("n_parts"), settle(F.col("chain.costs")).alias("states"))
-    ends = F.arrays_zip(*(F.slice("states", at, F.col("n_parts")).alias(end) for at, end in ((1, "entry"), (2, "exit"))))
+    entries, exits = (F.slice("states", start, F.col("n_parts")) for start in (1, 2))
+    ends = F.arrays_zip(entries.alias("entry"), exits.alias("exit"))
     states = settled.select("conv_id", "n_parts", F.posexplode(ends).alias("part", "ends"))
     states = states.select("conv_id", "part", "ends.*", (F.col("part") == F.col("n_parts") - 1).alias("last"))
     return parts.join(large_side(states), ["conv_id", "part"])

@@ -107,7 +107,8 @@ class _Join:
         postings = profiles.select("row_key", "n_unique", F.explode("signatures").alias("signature"))
         # The document with the fewest shingles of its own has most of its neighbours' signatures.
         priority = F.col("n_unique") + F.col("row_key") / 2.0**64
-        pivots = postings.groupBy("signature").agg(F.min_by("row_key", priority).alias("pivot"), F.count("*").alias("n"))
+        pivot = F.min_by("row_key", priority).alias("pivot")
+        pivots = postings.groupBy("signature").agg(pivot, F.count("*").alias("n"))
         pivots = large_side(durable(pivots.where("n > 1").drop("n")))
         members = postings.join(pivots, "signature").select("pivot", "row_key").distinct()
         members = durable(members.join(large_side(profiles.drop("signatures")), "row_key"))

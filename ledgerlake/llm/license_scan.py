@@ -27,7 +27,8 @@ INDEXED_WORDS = 8
 AGREEING_POSTINGS = 2
 SLACK = 6
 
-_SCAN = "struct<n_words: long, matches: array<struct<first_word: long, template: string, label: string, score: double>>>"
+_MATCH = "struct<first_word: long, template: string, label: string, score: double>"
+_SCAN = f"struct<n_words: long, matches: array<{_MATCH}>>"
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = 0.7) -> DataFrame:

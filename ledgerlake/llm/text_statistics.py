@@ -44,7 +44,7 @@ def text_statistics(text: Column) -> Column:
         return F.struct(*(value.cast("long").alias(name) for name, value in zip(COUNTS, values, strict=True)))
 
     def with_ratios(counted: Column) -> Column:
-        ratios = [(counted[part] / F.greatest(counted[of], F.lit(1))).alias(name) for name, (part, of) in RATIOS.items()]
+        ratios = [(counted[own] / F.greatest(counted[of], F.lit(1))).alias(name) for name, (own, of) in RATIOS.items()]
         return F.struct(*(counted[name].alias(name) for name in COUNTS), *ratios)
 
     return using(using(F.struct(words(text).alias("words"), lines.alias("lines")), counts), with_ratios)
@@ -62,7 +62,8 @@ def _repeated_words(all_words: Column) -> Column:
         def positions(at: Column) -> Column:
             return F.sequence(windows[at].start, windows[at].start + (REPEAT_WINDOW - 1))
 
-        repeats = F.filter(F.sequence(F.lit(1), n_windows - 1), lambda at: windows[at].content == windows[at - 1].content)
+        later = F.sequence(F.lit(1), n_windows - 1)
+        repeats = F.filter(later, lambda at: windows[at].content == windows[at - 1].content)
         both = F.transform(repeats, lambda at: F.concat(positions(at - 1), positions(at)))
         return F.size(F.array_distinct(F.flatten(both)))
 

@@ -31,14 +31,16 @@ def is_legal(roles) -> bool:
 
 def cheapest_by_trying_all(given: tuple[str, ...]) -> int:
     def fewest_between(before: str, role: str) -> int:
-        return next(n for n in range(4) for between in itertools.product(ROLES, repeat=n) if is_path([before, *between, role]))
+        fillers = (between for n in range(4) for between in itertools.product(ROLES, repeat=n))
+        return next(len(between) for between in fillers if is_path([before, *between, role]))
 
     def cost(roles: tuple[str, ...]) -> int:
         messages = [role for role, _ in itertools.groupby(roles)]
         closed = messages + ["assistant"] * (messages[-1] != "assistant")
-        inserted = sum(itertools.starmap(fewest_between, itertools.pairwise([START, *closed]))) + len(closed) - len(messages)
+        inserted = sum(map(fewest_between, [START, *closed], closed)) + len(closed) - len(messages)
         relabelled = sum(role != own for role, own in zip(roles, given))
-        return RULES.merge_cost * (len(roles) - len(messages)) + RULES.insert_cost * inserted + RULES.relabel_cost * relabelled
+        merged = len(roles) - len(messages)
+        return RULES.merge_cost * merged + RULES.insert_cost * inserted + RULES.relabel_cost * relabelled
 
     labellings = itertools.product(ROLES, repeat=len(given))
     return min(cost(roles) for roles in labellings if "system" not in itertools.dropwhile("system".__eq__, roles))
@@ -46,7 +48,8 @@ def cheapest_by_trying_all(given: tuple[str, ...]) -> int:
 
 def test_each_kind_of_repair_is_rendered(spark):
     roles = ["System", " human", "user", "assistant", "system", "assistant", "user"]
-    [row] = format_chats(turns(spark, ((1, n, role, "é𐍈cdefg"[n]) for n, role in enumerate(roles))), template=BRIEF).collect()
+    chat = turns(spark, ((1, n, role, "é𐍈cdefg"[n]) for n, role in enumerate(roles)))
+    [row] = format_chats(chat, template=BRIEF).collect()
     assert row.text == "[system:é][user:𐍈+c][assistant:d][user:e][assistant:f][user:g][assistant:]"
     assert (row.n_turns, row.n_merged, row.n_relabelled, row.n_inserted, row.repair_cost) == (7, 1, 1, 1, 6)
     assert [row.text[start:end] for start, end in row.trained_spans] == ["d]", "f]", "]"]
@@ -75,7 +78,7 @@ def test_a_long_conversation_is_repaired_in_parts_at_the_same_cost(spark):
 
 def test_odd_rows_have_defined_results(spark):
     long = "z" * 300_000
-    rows = [(1, 0, "user", "b"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, None, None, None), (None, 0, "user", "c")]
+    rows = [*2 * [(1, 0, "user", "b")], (1, 0, "user", "a"), (1, None, None, None), (None, 0, "user", "c")]
     odd = turns(spark, [*rows, (2, 0, "assistant", long)]).withColumns({"part": F.lit("x"), "count": F.lit(None)})
     assert rows_of(format_chats(odd, template=BRIEF), "conv_id", "text") == [
         (1, "[user:a+b][assistant:]"),

@@ -59,7 +59,8 @@ def test_odd_rows_have_defined_results(spark):
 
 
 def test_the_job_finds_every_mention_of_a_family(spark, medium_tables, tmp_path):
-    draw, parts = random.Random(0), ["MIT", "mit ", "License", "license.", "apache-", "general public ", "é", "_", "İ", "2"]
+    draw = random.Random(0)
+    parts = ["MIT", "mit ", "License", "license.", "apache-", "general public ", "é", "_", "İ", "2"]
     texts = [(-n, "".join(draw.choices(parts, k=draw.randrange(30)))) for n in range(1, 500)] + [(-500, None)]
     texts += rows_of(read(spark, medium_tables, "documents"), "doc_id", "text")
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

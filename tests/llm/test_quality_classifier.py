@@ -14,7 +14,8 @@ def test_the_metadata_view_teaches_the_text_view_junk_that_nobody_labelled(spark
     # Made-up junk: only the shouting kind is labelled, but the numeric kind comes from the same source.
     good = [(n, prose(n, 60), "library") for n in range(400)]
     shouting = [(n, prose(n, 60).upper(), "farm") for n in range(400, 600)]
-    numeric = [(n, prose(n, 60).translate(str.maketrans("abdeiklmnorstu", "01234567890123")), "farm") for n in range(600, 800)]
+    digits = str.maketrans("abdeiklmnorstu", "01234567890123")
+    numeric = [(n, prose(n, 60).translate(digits), "farm") for n in range(600, 800)]
     features = durable(view_features(documents(spark, good + shouting + numeric), ["source"]))
     labels = spark.createDataFrame([(n, int(n < 400)) for n in range(200, 600)], LABELS)
 

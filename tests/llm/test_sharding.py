@@ -49,7 +49,8 @@ def test_odd_rows_have_defined_results(spark):
 def test_the_job_balances_bytes_without_python(spark, medium_tables):
     result = jobs.balanced_shards(spark, medium_tables)
     texts = [(n, text.encode()) for n, text in rows_of(read(spark, medium_tables, "documents"), "doc_id", "text")]
-    assert rows_of(result, "doc_id", "size", "text_crc32") == [(n, len(text) + 16, zlib.crc32(text)) for n, text in texts]
+    expected = [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts]
+    assert rows_of(result, "doc_id", "size", "text_crc32") == expected
     sizes, largest = shard_sizes(result), max(len(text) + 16 for _, text in texts)
     assert len(sizes) == 40 and all(abs(size - sum(sizes) / 40) <= largest for size in sizes)
     assert not re.search("EvalPython|InPandas|InArrow", plan_of(result))

@@ -65,7 +65,8 @@ def test_odd_rows_have_defined_results(spark):
         *[(1, 80, 0)] * 2,
         *[(2, 0, 0), (3, 0, 0), (4, 0, 0), (5, 60_000, 0), (6, 1, 0), (7, 80, 80), (None, 80, 80)],
     ]
-    assert rows_of(cut.where("doc_id IN (2, 3, 4, 7)"), "doc_id", "text") == [(2, None), (3, ""), (4, " \t\r\n\v\f "), (7, "")]
+    wordless = rows_of(cut.where("doc_id IN (2, 3, 4, 7)"), "doc_id", "text")
+    assert wordless == [(2, None), (3, ""), (4, " \t\r\n\v\f "), (7, "")]
     assert_carried(cut, "n_words")
     assert remove_repeated_passages(documents(spark, [])).count() == 0
     assert rows_of(remove_repeated_passages(documents(spark, [(1, None)])), "text", "n_words") == [(None, 0)]

@@ -37,7 +37,8 @@ def huge() -> np.ndarray:
 def test_results_equal_those_of_comparing_with_every_vector(spark, vectors):
     matrix, expected = vectors(), []
     for query in range(0, len(matrix), 5):
-        ranked = sorted((-score, other) for other, score in enumerate((matrix @ matrix[query]).tolist()) if other != query)
+        scores = (matrix @ matrix[query]).tolist()
+        ranked = sorted((-score, other) for other, score in enumerate(scores) if other != query)
         expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(ranked[:4], 1)]
     data = table(spark, matrix)
     assert rows_of(top_k_inner_products(data.where("vec_id % 5 = 0"), data, 4, group_size=8, tile_size=100)) == expected
@@ -59,7 +60,8 @@ def test_odd_rows_have_defined_results(spark):
         *[(1, 1, 2, 8), (1, 2, 3, 0), (2, 1, 1, 8)],
         *[(2, 2, 3, 0), (3, 1, 1, 0), (3, 2, 2, 0)],
     ]
-    assert top_k_inner_products(odd, odd.limit(0), 5).collect() == top_k_inner_products(odd.limit(0), odd, 5).collect() == []
+    assert top_k_inner_products(odd, odd.limit(0), 5).collect() == []
+    assert top_k_inner_products(odd.limit(0), odd, 5).collect() == []
 
 
 def test_the_job_matches_its_sql(spark, medium_tables):
