@@ -61,24 +61,36 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
 
 
-def lists(lengths: Sequence[int] | np.ndarray, values: np.ndarray | pa.Array, nulls: pa.Array | None = None) -> pa.Array:
+def lists(lengths: Sequence[int], values: np.ndarray | pa.Array, nulls: pa.Array | None = None) -> pa.Array:
     """Cut values into an Arrow array of lists with the given lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values, mask=nulls)
 
 
-def sliced_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
+def sliced_udf(
+    function: Callable[[pa.Array], pa.Array], returns: str, slice_length: int = _SLICE_LENGTH
+) -> Callable[[Column], Column]:
     """An Arrow UDF over texts or lists that gives ``function`` one of its :func:`bounded_slices` at a time."""
     result_type = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(piece).cast(result_type) for piece in bounded_slices(values, values)])
+        pieces = bounded_slices(values, values, slice_length)
+        return pa.concat_arrays([function(piece).cast(result_type) for piece in pieces])
 
     return F.arrow_udf(apply, returns)
 
 
-def bounded_slices(rows: Rows, sized_by: pa.Array) -> Iterator[Rows]:
-    """Cut rows so that their texts or lists have about a million bytes or elements in each slice."""
+def per_row(function: Callable, returns: str, *columns: Column) -> Column:
+    """Call a plain function with each row's values, which travel in Arrow batches."""
+
+    def apply(*arrays: pa.Array) -> pa.Array:
+        return pa.array(map(function, *(array.to_pylist() for array in arrays)))
+
+    return F.arrow_udf(apply, returns)(*columns)
+
+
+def bounded_slices(rows: Rows, sized_by: pa.Array, slice_length: int = _SLICE_LENGTH) -> Iterator[Rows]:
+    """Cut rows so that their texts or lists have about ``slice_length`` bytes or elements in each slice."""
     measure = pc.list_value_length if pa.types.is_list(sized_by.type) else pc.binary_length
     before = offsets_of(measure(sized_by).fill_null(0).to_numpy())[:-1]
-    for start, length in zip(*runs(before // _SLICE_LENGTH)):
+    for start, length in zip(*runs(before // slice_length)):
         yield rows.slice(start, length)

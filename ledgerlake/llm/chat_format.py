@@ -5,6 +5,7 @@ every two states of the automaton, those summaries alone settle the states at th
 part is repaired on its own. The cost is that of repairing the conversation as a whole.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerlake.llm.arrays import sliced_udf
+from ledgerlake.llm.arrays import per_row
 from ledgerlake.llm.role_repair import START, Automaton, TurnRules
 from ledgerlake.operators.ordering import with_total_before
 from ledgerlake.operators.staging import durable, large_side, measured_side
@@ -24,6 +25,7 @@ _RENDERED = (
     " messages array<struct<role: string, content: string>>, text string,"
     " trained_spans array<struct<start: long, end: long>>"
 )
+_COSTS = "array<array<double>>"
 _PARTS_PER_SLICE = 256
 
 
@@ -51,6 +53,8 @@ def format_chats(
     trimmed and lower-cased, and a null or unknown one is relabelled. A null text is empty. Rows without
     ``conv_id`` are left out, other columns are ignored, and an empty table gives an empty one.
     """
+    if part_turns < 2:
+        raise ValueError("part_turns must be at least 2")
     automaton = Automaton(rules or TurnRules())
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
@@ -58,11 +62,17 @@ def format_chats(
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
     )
     turns = turns.select(F.col("conv_id").cast("long"), turn.alias("turn")).dropna(subset="conv_id")
-    long_ids = durable(turns.groupBy("conv_id").count().where(F.col("count") > part_turns).select("conv_id"))
-    long_ids = measured_side(long_ids)
-    whole = _gathered(turns.join(long_ids, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long")))
-    whole = whole.withColumns({"entry": F.lit(START), "exit": F.lit(None).cast("string"), "last": F.lit(True)})
-    parts = whole.unionByName(_parts_with_states(turns.join(long_ids, "conv_id", "left_semi"), automaton, part_turns))
+    long_ones = durable(turns.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    long_ids = measured_side(long_ones.select("conv_id"))
+    short = turns.join(long_ids, "conv_id", "left_anti")
+    parts = _as_whole(_gathered(short.withColumn("part", F.lit(0).cast("long"))))
+    if longest := long_ones.agg(F.max("count")).first()[0]:
+        distinct = turns.join(long_ids, "conv_id", "left_semi").distinct()
+        numbered = with_total_before(distinct, "position", F.lit(1), ["turn"], ["conv_id"])
+        cut = durable(_gathered(numbered.withColumn("part", F.floor(F.col("position") / part_turns))))
+        costs = per_row(automaton.transfer_costs, _COSTS, F.col("turns.role")).alias("costs")
+        states = _settle(cut.select("conv_id", "part", costs), automaton, math.ceil(longest / part_turns), part_turns)
+        parts = parts.unionByName(cut.join(large_side(states), ["conv_id", "part"]))
     schema = StructType.fromDDL(_RENDERED)
     arrow_schema = to_arrow_schema(schema)
 
@@ -79,22 +89,34 @@ def _gathered(turns: DataFrame) -> DataFrame:
     return turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
 
 
-def _parts_with_states(turns: DataFrame, automaton: Automaton, part_turns: int) -> DataFrame:
-    """Cut conversations into parts, each with its ``entry`` and ``exit`` state in the best repair of the whole."""
-    numbered = with_total_before(turns.distinct(), "position", F.lit(1), ["turn"], ["conv_id"])
-    parts = durable(_gathered(numbered.withColumn("part", F.floor(F.col("position") / part_turns))))
-    summarize = sliced_udf(
-        lambda roles: pa.array(map(automaton.transfer_costs, roles.to_pylist())), "array<array<double>>"
+def _as_whole(parts: DataFrame) -> DataFrame:
+    """Mark parts as whole conversations: they enter at the start, and are free to end in any state."""
+    return parts.withColumns({"entry": F.lit(START), "exit": F.lit(None).cast("string"), "last": F.lit(True)})
+
+
+def _settle(summaries: DataFrame, automaton: Automaton, most_parts: int, fan_in: int) -> DataFrame:
+    """Each summarized part's ``entry`` and ``exit`` state in the best repair of the whole, and if it is the ``last``.
+
+    No row gathers more than ``fan_in`` summaries. Longer chains are summarized and settled in turn.
+    """
+    grouped = summaries.groupBy("conv_id", F.floor(F.col("part") / fan_in).alias("group"))
+    chains = grouped.agg(F.sort_array(F.collect_list(F.struct("part", "costs")))["costs"].alias("chain"))
+    chains = durable(chains.withColumnRenamed("group", "part"))
+    if most_parts <= fan_in:
+        chains = _as_whole(chains)
+    else:
+        joined = chains.withColumn("costs", per_row(automaton.joined_costs, _COSTS, F.col("chain")))
+        states = _settle(joined, automaton, math.ceil(most_parts / fan_in), fan_in)
+        chains = chains.join(large_side(states), ["conv_id", "part"])
+    states = per_row(automaton.boundary_states, "array<string>", *map(F.col, ("chain", "entry", "exit")))
+    settled = chains.withColumn("states", states).select("*", F.posexplode("chain").alias("place", "costs"))
+    return settled.selectExpr(
+        "conv_id",
+        f"part * {fan_in} + place AS part",
+        "states[place] AS entry",
+        "states[place + 1] AS exit",
+        "last AND place = size(states) - 2 AS last",
     )
-    settle = sliced_udf(lambda costs: pa.array(map(automaton.boundary_states, costs.to_pylist())), "array<string>")
-    summaries = parts.select("conv_id", "part", summarize(F.col("turns.role")).alias("costs"))
-    chains = summaries.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "costs"))).alias("chain"))
-    settled = chains.select("conv_id", F.size("chain").alias("n_parts"), settle(F.col("chain.costs")).alias("states"))
-    entries, exits = (F.slice("states", start, F.col("n_parts")) for start in (1, 2))
-    ends = F.arrays_zip(entries.alias("entry"), exits.alias("exit"))
-    states = settled.select("conv_id", "n_parts", F.posexplode(ends).alias("part", "ends"))
-    states = states.select("conv_id", "part", "ends.*", (F.col("part") == F.col("n_parts") - 1).alias("last"))
-    return parts.join(large_side(states), ["conv_id", "part"])
 
 
 def _render(part: dict, automaton: Automaton, template: ChatTemplate) -> dict:

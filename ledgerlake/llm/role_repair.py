@@ -8,6 +8,9 @@ from typing import NamedTuple
 
 START = "start"
 
+# A cost for each state before some turns, and each state after them.
+Costs = Sequence[Sequence[float]]
+
 
 @dataclass(frozen=True)
 class TurnRules:
@@ -79,17 +82,19 @@ class Automaton:
         reached = (self.repairs(roles, entry) for entry in self.states)
         return [[float(ends[state][0]) if state in ends else math.inf for state in self.states] for ends in reached]
 
-    def boundary_states(self, transfers: Sequence[Sequence[Sequence[float]]]) -> list[str]:
-        """The states before, between and after consecutive parts on the cheapest way through all of them."""
-        numbers = range(len(self.states))
-        costs, backpointers = [0 if state == START else math.inf for state in self.states], []
-        for transfer in transfers:
-            best = [min((costs[entry] + transfer[entry][end], entry) for entry in numbers) for end in numbers]
-            costs, entries = zip(*best)
-            backpointers.append(entries)
-        path = [self.states.index(self.best_ending(dict(zip(self.states, costs))))]
-        for entries in reversed(backpointers):
-            path.append(entries[path[-1]])
+    def joined_costs(self, transfers: Sequence[Costs]) -> list[list[float]]:
+        """The :meth:`transfer_costs` of consecutive parts taken together."""
+        return [self._through(transfers, entry)[0] for entry in self.states]
+
+    def boundary_states(self, transfers: Sequence[Costs], entry: str, final: str | None) -> list[str]:
+        """The states before, between and after consecutive parts on the cheapest way from ``entry`` to ``final``.
+
+        Without a final state, the parts are the end of their conversation.
+        """
+        costs, backpointers = self._through(transfers, entry)
+        path = [self.states.index(final or self.best_ending(dict(zip(self.states, costs))))]
+        for origins in reversed(backpointers):
+            path.append(origins[path[-1]])
         return [self.states[number] for number in reversed(path)]
 
     def best_ending(self, costs: Mapping[str, float]) -> str:
@@ -101,6 +106,15 @@ class Automaton:
         """The fewest empty messages that end a conversation from a state."""
         return min(self._closings(state), key=len)
 
+    def _through(self, transfers: Sequence[Costs], entry: str) -> tuple[list[float], list[list[int]]]:
+        numbers = range(len(self.states))
+        costs, backpointers = [0.0 if state == entry else math.inf for state in self.states], []
+        for transfer in transfers:
+            best = [min((costs[origin] + transfer[origin][end], origin) for origin in numbers) for end in numbers]
+            costs, origins = map(list, zip(*best))
+            backpointers.append(origins)
+        return costs, backpointers
+
     def _closings(self, state: str) -> list[tuple[str, ...]]:
         ways = [(*self._between[state, role], role) for role in self.rules.final if (state, role) in self._between]
         return [()] if state in self.rules.final else ways
