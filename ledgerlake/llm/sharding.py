@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.columns import restored, whole_row
-from ledgerlake.operators.staging import durable
+from ledgerlake.operators.staging import computed_once, durable
 
 MAX_RANGE_SIZE = 2**30
 
 _SAMPLES_PER_RANGE = 32
+_MAX_PARTS = 128
 _MEMBER_BITS = 24
 
 
@@ -89,16 +90,17 @@ def _subdivide(
     """New splitters that cut the overfull ranges into parts of about size ``aim``.
 
     A record is drawn with a chance proportional to its size, and then stands for the size between draws.
+    One task sees a range's sample, so a very large range is cut into ``_MAX_PARTS`` first, and again later.
     """
-    spacing = aim / _SAMPLES_PER_RANGE
+    parts = {one.range: min(math.ceil(one.size / aim), _MAX_PARTS) for one in overfull}
+    spacing = _by_range({one.range: one.size for one in overfull}) / F.col("parts") / _SAMPLES_PER_RANGE
     chance = F.shiftrightunsigned(F.xxhash64("key", F.lit(seed), F.lit(len(splitters))), 11) / 2.0**53
     sample = (
-        sizes.where(chance * spacing < F.col("size"))
-        .withColumn("range", _range_of_key(splitters))
-        .withColumn("parts", _by_range({one.range: math.ceil(one.size / aim) for one in overfull}))
-        .where("parts > 0")
+        computed_once(sizes.withColumn("range", _range_of_key(splitters)), "range")
+        .withColumn("parts", F.nullif(_by_range(parts), F.lit(0)))
+        .where(chance * spacing < F.col("size"))
         .groupBy("range", "parts", "key")
-        .agg(F.sum(F.greatest("size", F.lit(spacing))).alias("weight"))
+        .agg(F.sum(F.greatest("size", spacing)).alias("weight"))
     )
     whole = Window.partitionBy("range")
     in_order = whole.orderBy("key")
