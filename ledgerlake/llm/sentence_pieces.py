@@ -4,10 +4,8 @@ The model is a unigram or BPE ``.model`` file that the driver can read; it is br
 The ``sentencepiece`` package reads the file and normalizes text. Segmenting and decoding are done here.
 """
 
-import re
-from array import array
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -17,14 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from ledgerlake.llm.arrays import lists, sliced_udf
-from ledgerlake.llm.viterbi import Segmenter
+from ledgerlake.llm.arrays import lists, offsets_of, ranges, sliced_udf
+from ledgerlake.llm.columns import restored, whole_row
+from ledgerlake.llm.viterbi import LONGEST_PIECE, Segmenter
 
 MAX_MODEL_BYTES = 64 * 2**20
 
 _SPACE = "▁"
-_CACHED_WORDS = 2**19
-_LONGEST_CACHED_WORD = 64
+_SLICE_BYTES = 2**22
+_PAIR_BITS = 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def encode(docs: DataFrame, model_path: str, add_bos: bool = False, add_eos: bool = False) -> DataFrame:
@@ -36,8 +36,9 @@ def encode(docs: DataFrame, model_path: str, add_bos: bool = False, add_eos: boo
     other columns don't matter, and an empty table gives an empty one.
     """
     to_ids = _codec_udf(docs.sparkSession, model_path, _Codec.encode, "array<int>", add_bos, add_eos)
-    encoded = docs.withColumn("token_ids", to_ids(F.col("text").cast("string")))
-    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
+    # The generator keeps Spark from encoding the text again for each later expression that reads the ids.
+    encoded = docs.select(whole_row(), F.explode(F.array(to_ids(F.col("text").cast("string")))).alias("ids"))
+    return restored(encoded, token_ids=F.col("ids"), n_tokens=F.coalesce(F.array_size("ids"), F.lit(0)).cast("long"))
 
 
 def decode(rows: DataFrame, model_path: str, output: str = "text") -> DataFrame:
@@ -58,16 +59,19 @@ def _codec_udf(
         raise ValueError(f"{model_path} is too large for a SentencePiece model")
     serialized = Path(model_path).read_bytes()
     _parse(serialized)
+    # Spark's default batch of 10,000 rows would make hundreds of megabytes of ids from long documents.
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _SLICE_BYTES)
     shared = spark.sparkContext.broadcast({"model": serialized})
 
     def apply(values: pa.Array) -> pa.Array:
-        # A worker keeps a broadcast value between tasks, and with it the words that it has already segmented.
+        # A worker keeps a broadcast value between tasks, and with it the tables that it has built.
         state = shared.value
         if "codec" not in state:
             state["codec"] = _Codec(state["model"])
         return method(state["codec"], values, *options)
 
-    return sliced_udf(apply, returns)
+    return sliced_udf(apply, returns, _SLICE_BYTES)
 
 
 def _parse(serialized: bytes):
@@ -77,27 +81,13 @@ def _parse(serialized: bytes):
         raise ValueError("only unigram and BPE models that mark the start of words are supported")
     if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces):
         raise ValueError("models with user-defined or unused pieces aren't supported")
+    if any(len(piece.piece) > LONGEST_PIECE for piece in model.pieces if piece.type == kinds.NORMAL):
+        raise ValueError(f"pieces of over {LONGEST_PIECE} characters aren't supported")
     return model
 
 
-class _Memo(dict):
-    """The results of a function of short texts. It starts afresh when it is full."""
-
-    def __init__(self, function: Callable[[str], bytes]):
-        super().__init__()
-        self._function = function
-
-    def __missing__(self, text: str) -> bytes:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        result = self._function(text)
-        if len(text) <= _LONGEST_CACHED_WORD:
-            self[text] = result
-        return result
-
-
 class _Codec:
-    """A model in the form in which a worker uses it. Sequences of ids are held as packed 32-bit integers."""
+    """A model in the form in which a worker uses it."""
 
     def __init__(self, serialized: bytes):
         model = _parse(serialized)
@@ -106,13 +96,7 @@ class _Codec:
         self._normalize = SentencePieceProcessor(model_proto=serialized).normalize
         self._ids = {entry.piece: number for number, entry in numbered if entry.type == kinds.NORMAL}
         self._byte_ids = {int(entry.piece[1:-1], 16): number for number, entry in numbered if entry.type == kinds.BYTE}
-        scores = {piece: model.pieces[number].score for piece, number in self._ids.items()}
-        self._segmenter = Segmenter(scores, merges=self._spec.model_type == self._spec.BPE)
-        self._segmented = _Memo(lambda text: array("i", self._stream_ids(text)).tobytes())
-
-        # If no piece reaches into a following word, all paths converge between words, whose ids can be reused.
-        spans_words = any(left != _SPACE == right for piece in self._ids for left, right in pairwise(piece))
-        self._units = re.compile("(?s).+" if spans_words else f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+").findall
+        self._scores = [model.pieces[number].score for number in self._ids.values()]
 
         surfaces = {number: piece.replace(_SPACE, " ").encode() for piece, number in self._ids.items()}
         surfaces |= {number: bytes([byte]) for byte, number in self._byte_ids.items()}
@@ -122,10 +106,30 @@ class _Codec:
         self._visible = surfaces.keys()
 
     def encode(self, texts: pa.Array, add_bos: bool, add_eos: bool) -> pa.Array:
-        marks = ((add_bos, self._spec.bos_id), (add_eos, self._spec.eos_id))
-        begin, end = (array("i", [mark] * (wanted and mark >= 0)).tobytes() for wanted, mark in marks)
-        packed = [b"" if text is None else begin + self._pack(text) + end for text in texts.to_pylist()]
-        return lists([len(ids) // 4 for ids in packed], np.frombuffer(b"".join(packed), np.int32), texts.is_null())
+        """Cut texts into units that no piece can reach out of, mostly words, and segment equal units once."""
+        characters, text_starts = _code_points([self._normalize(text or "") for text in texts.to_pylist()])
+        is_cut = np.ones(len(characters) + 1, bool)
+        is_cut[1:-1] = ~self._inside_a_piece[_pair_slots(characters)]
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts * characters.itemsize), pa.py_buffer(characters)]
+        each = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode().indices.to_numpy()
+        distinct = np.zeros(each.max(initial=-1) + 1, np.int64)
+        distinct[each] = np.arange(len(each))
+        lengths = np.diff(cuts)[distinct]
+
+        ids, starts = self._unit_ids(characters[ranges(cuts[distinct], lengths)], lengths)
+        counts = np.diff(starts)[each]
+        ids, offsets = ids[ranges(starts[each], counts)], offsets_of(counts)[np.searchsorted(cuts, text_starts)]
+        if not self._byte_ids:
+            # Without byte pieces, a run of unknown characters is a single id.
+            repeats = np.flatnonzero((ids[1:] == self._spec.unk_id) & (ids[:-1] == self._spec.unk_id)) + 1
+            repeats = np.setdiff1d(repeats, offsets)
+            ids, offsets = np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets)
+        for wanted, mark, side in ((add_bos, self._spec.bos_id, np.s_[:-1]), (add_eos, self._spec.eos_id, np.s_[1:])):
+            if wanted and mark >= 0:
+                ids, offsets = np.insert(ids, offsets[side], mark), offsets + np.arange(len(offsets))
+        return lists(np.diff(offsets), ids, texts.is_null())
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         ids = sequences.flatten().fill_null(-1).to_numpy()
@@ -138,21 +142,43 @@ class _Codec:
         ]
         return pa.array(texts, pa.string())
 
-    def _pack(self, text: str) -> bytes:
-        packed = b"".join(map(self._segmented.__getitem__, self._units(self._normalize(text))))
-        if self._byte_ids:
-            return packed
-        # Without byte pieces, a run of unknown characters is a single id.
-        ids = np.frombuffer(packed, np.int32)
-        return ids[(ids != self._spec.unk_id) | (np.diff(ids, prepend=-1) != 0)].tobytes()
-
-    def _stream_ids(self, text: str) -> Iterator[int]:
-        for piece in self._segmenter.split(text):
-            if piece in self._ids:
-                yield self._ids[piece]
-            else:
-                yield from (self._byte_ids.get(byte, self._spec.unk_id) for byte in piece.encode())
+    @cached_property
+    def _segmenter(self) -> Segmenter:
+        return Segmenter(list(self._ids), self._scores, merges=self._spec.model_type == self._spec.BPE)
+
+    @cached_property
+    def _inside_a_piece(self) -> np.ndarray:
+        """By slot, whether a pair of characters may stand within a piece. A shared slot only costs a cut."""
+        characters, starts = _code_points(list(self._ids))
+        inside = np.zeros(2**_PAIR_BITS, bool)
+        inside[np.delete(_pair_slots(characters), starts[1:-1] - 1)] = True
+        return inside
+
+    def _unit_ids(self, characters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of units laid end to end, and where those of each unit start."""
+        ending_at = np.full(len(characters) + 1, -1)
+        for pieces, ends in self._segmenter.split(characters, lengths):
+            ending_at[ends] = pieces
+        ends = np.flatnonzero(ending_at >= 0)
+        pieces, known = ending_at[ends], len(self._ids)
+
+        unknown, each = np.unique(pieces[pieces >= known] - known, return_inverse=True)
+        spelled = [[self._byte_ids.get(byte, self._spec.unk_id) for byte in chr(code).encode()] for code in unknown]
+        pieces[pieces >= known] = known + each
+        table = np.array([*self._ids.values(), *(number for own in spelled for number in own)], np.int32)
+        sizes = np.array([1] * known + [len(own) for own in spelled])
+        starts = offsets_of(sizes[pieces])[np.searchsorted(ends, offsets_of(lengths), "right")]
+        return table[ranges(offsets_of(sizes)[pieces], sizes[pieces])], starts
 
     def _has_added_space(self, ids: np.ndarray) -> bool:
         first = next((number for number in ids if number in self._visible), None)
         return self._normalization.add_dummy_prefix and first in self._word_starts
+
+
+def _code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of texts laid end to end, and where each text starts."""
+    return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), offsets_of([len(text) for text in texts])
+
+
+def _pair_slots(characters: np.ndarray) -> np.ndarray:
+    return (characters[:-1] * 40_503 + characters[1:]) & (2**_PAIR_BITS - 1)

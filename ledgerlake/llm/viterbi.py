@@ -1,4 +1,4 @@
-"""Streaming Viterbi segmentation of a text into the pieces of a vocabulary.
+"""Streaming Viterbi segmentation of many texts at once, a character of each at every step.
 
 For a unigram model, the best path has the highest sum of scores. The scores of a BPE model are merge
 priorities, which can't be added up. But a sequence of pieces is what merging gives exactly if each two
@@ -7,84 +7,162 @@ Tokenization", 2023). So the same search, with all other transitions barred, fin
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
-from typing import NamedTuple
 
-_UNKNOWN_PENALTY = 10.0
-_CACHED_TRANSITIONS = 2**17
+import numpy as np
 
+from ledgerlake.llm.arrays import offsets_of
 
-class _Step(NamedTuple):
-    """The backpointer of a boundary: the best path's score there, and its last piece with where that starts."""
+LONGEST_PIECE = 62
 
-    score: float
-    start: int
-    piece: str
+_UNKNOWN_PENALTY = 10.0
+_MEMO_BITS = 21
+_MEMO_ENTRIES = 2**18
 
 
 class Segmenter:
-    """Splits streams of characters. A character that no piece covers comes out on its own."""
-
-    def __init__(self, scores: Mapping[str, float], merges: bool):
-        self._scores = scores
-        self._beginnings = {piece[:length] for piece in scores for length in range(1, len(piece))}
-        self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._may_follow = lru_cache(_CACHED_TRANSITIONS)(self._stay_apart) if merges else lambda left, right: True
-
-    def split(self, characters: Iterable[str]) -> Iterator[str]:
-        """Yield each piece as soon as no later character can change it.
-
-        The window holds the boundaries from which a piece may still be growing, with the text since each,
-        so it is never longer than the longest piece. Any future path leaves from one of these boundaries.
-        Where their backpointers converge, the pieces up to that point are final, and are forgotten.
+    """Splits texts into ``pieces``. A character that none covers is piece ``len(pieces) + code point``.
+
+    A text's window is the longest stretch at its end that begins some piece, so it is never longer than
+    the longest piece. The possible windows are numbered, and what they imply is worked out beforehand.
+    """
+
+    def __init__(self, pieces: Sequence[str], scores: Sequence[float], merges: bool):
+        self._pieces, self._priorities = pieces, dict(zip(pieces, scores))
+        self._scores = np.array([*scores, min(scores) - _UNKNOWN_PENALTY])
+        self._lengths = np.array([*map(len, pieces), 1])
+        numbers = {piece: number for number, piece in enumerate(pieces)}
+        growing = {piece[:length] for piece in pieces for length in range(len(piece))}
+        self._windows = sorted(growing.union(pieces))
+        self._window_numbers = {window: number for number, window in enumerate(self._windows)}
+
+        def longest_ending(text: str) -> int:
+            return next((numbers[ending] for ending in _endings(text) if ending in numbers), -1)
+
+        self._longest = np.array([longest_ending(window) for window in self._windows])
+        self._shorter = np.array([longest_ending(piece[1:]) for piece in pieces])
+        # Bit n is set if a piece may still be growing from the boundary n characters back.
+        self._open = np.array([sum(1 << len(e) for e in _endings(window) if e in growing) for window in self._windows])
+        self._next_window = _PairMemo(self._slide)
+        self._may_follow = _PairMemo(self._stay_apart) if merges else None
+
+    def split(self, characters: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For texts laid end to end, yield after each step the pieces that became final, and where they end.
+
+        Any future path leaves from a boundary that is open in the window. Where the backpointers of all
+        those converge, no later character can change the pieces before, so they are committed and forgotten.
         """
-        steps, window, committed, end = {0: _Step(0.0, 0, "")}, {}, 0, 0
-        for end, character in enumerate(characters, 1):
-            window = {start: text + character for start, text in window.items()} | {end - 1: character}
-            steps[end] = self._best_step(window, steps)
-            window = {start: text for start, text in window.items() if text in self._beginnings}
-            if committed not in window:
-                meeting = _meeting_point({end, *window}, steps)
-                yield from _commit(steps, committed, meeting)
-                committed = meeting
-        yield from _commit(steps, committed, end)
-
-    def _best_step(self, window: Mapping[int, str], steps: Mapping[int, _Step]) -> _Step:
-        best = None
-        for start, text in window.items():
-            if text in self._scores or len(text) == 1:
-                score = steps[start].score + self._scores.get(text, self._unknown_score)
-                if (best is None or score > best.score) and self._may_follow(steps[start].piece, text):
-                    best = _Step(score, start, text)
-        return best
-
-    def _stay_apart(self, left: str, right: str) -> bool:
+        longest_first = np.argsort(-lengths)
+        starts, lengths = offsets_of(lengths)[longest_first], lengths[longest_first]
+        trellis, windows = _Trellis(len(lengths), self._lengths), np.zeros(len(lengths), np.int64)
+        for end in range(1, lengths.max(initial=0) + 1):
+            trellis.advance(end, reading := np.count_nonzero(lengths[: len(windows)] >= end))
+            latest = characters[starts[:reading] + end - 1].astype(np.int64)
+            windows = self._next_window(windows[:reading], latest)
+            self._choose_last_pieces(trellis, end, self._longest[windows], len(self._pieces) + latest)
+            surviving = np.where(lengths[:reading] > end, self._open[windows], 1)
+            pieces, texts, ends = trellis.commit(end, surviving)
+            yield pieces, starts[texts] + ends
+
+    def _choose_last_pieces(self, trellis: "_Trellis", end: int, pieces: np.ndarray, unknown: np.ndarray) -> None:
+        """Try the pieces that end here from the longest down, and leave the best one as the backpointer."""
+        texts, chosen, best = np.arange(len(pieces)), trellis.pieces[trellis.row(end)], trellis.scores[trellis.row(end)]
+        best[: len(texts)] = -np.inf
+        while len(texts):
+            pieces = np.where(pieces < 0, unknown[texts], pieces)
+            lengths = self._lengths.take(pieces, mode="clip")
+            before, trying = trellis.cells(end - lengths, texts), lengths > 1
+            if self._may_follow:
+                chosen[texts] = pieces
+                trying[trying] = self._may_follow(trellis.pieces.take(before[trying]), pieces[trying]) == 0
+            else:
+                scores = trellis.scores.take(before) + self._scores.take(pieces, mode="clip")
+                better = scores > best[texts]
+                chosen[texts[better]], best[texts[better]] = pieces[better], scores[better]
+            texts, pieces = texts[trying], self._shorter[pieces[trying]]
+
+    def _slide(self, window: int, character: int) -> int:
+        endings = _endings(self._windows[window] + chr(character))
+        return self._window_numbers[next(filter(self._window_numbers.__contains__, endings))]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the characters of two pieces, best and then leftmost pair first, gives those pieces."""
-        symbols = list(left + right)
+        known = len(self._pieces)
+        pair = [self._pieces[piece] if piece < known else chr(piece - known) for piece in (left, right) if piece >= 0]
+        symbols = list("".join(pair))
         while True:
-            priorities = [self._scores.get(one + other, -math.inf) for one, other in pairwise(symbols)]
+            priorities = [self._priorities.get(one + other, -math.inf) for one, other in pairwise(symbols)]
             if (highest := max(priorities, default=-math.inf)) == -math.inf:
-                return symbols == ([left, right] if left else [right])
+                return symbols == pair
             at = priorities.index(highest)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
 
-def _meeting_point(boundaries: set[int], steps: Mapping[int, _Step]) -> int:
-    """The last boundary that the best paths to all the given ones pass through."""
-    while len(boundaries) > 1:
-        boundaries.remove(last := max(boundaries))
-        boundaries.add(steps[last].start)
-    return boundaries.pop()
-
-
-def _commit(steps: dict[int, _Step], committed: int, boundary: int) -> Iterator[str]:
-    """The pieces on the best path between two boundaries. All backpointers before the later one are dropped."""
-    pieces, at = [], boundary
-    while at > committed:
-        pieces.append(steps[at].piece)
-        at = steps[at].start
-    for passed in range(committed, boundary):
-        del steps[passed]
-    return reversed(pieces)
+class _Trellis:
+    """A ring of the uncommitted boundaries of each text, with the best path's last piece and score at each."""
+
+    def __init__(self, n_texts: int, piece_lengths: np.ndarray):
+        self.pieces, self.scores = np.full((8, n_texts), -1), np.zeros((8, n_texts))
+        self._committed, self._piece_lengths = np.zeros(n_texts, np.int64), piece_lengths
+
+    def row(self, boundaries: np.ndarray | int) -> np.ndarray | int:
+        return boundaries & (len(self.pieces) - 1)
+
+    def cells(self, boundaries: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        return self.row(boundaries) * self.pieces.shape[1] + texts
+
+    def advance(self, end: int, reading: int) -> None:
+        """Make room for a boundary of the texts still being read. The ring doubles while paths stay apart."""
+        self._committed = self._committed[:reading]
+        if end - self._committed.min() >= len(self.pieces):
+            self.pieces, self.scores = (np.tile(ring[:, :reading], (2, 1)) for ring in (self.pieces, self.scores))
+
+    def commit(self, end: int, surviving: np.ndarray) -> np.ndarray:
+        """The piece, text and end of each piece before the point where the paths to the surviving boundaries meet."""
+        texts = np.flatnonzero(surviving >> (end - self._committed) == 0)
+        at, earlier = self._meeting_points(end, texts, surviving[texts]), self._committed[texts]
+        self._committed[texts] = at
+        final = [np.empty((3, 0), np.int64)]
+        while len(left := np.flatnonzero(at > earlier)):
+            texts, at, earlier = texts[left], at[left], earlier[left]
+            pieces = self.pieces.take(self.cells(at, texts))
+            final.append(np.array([pieces, texts, at]))
+            at = at - self._piece_lengths.take(pieces, mode="clip")
+        return np.hstack(final)
+
+    def _meeting_points(self, end: int, texts: np.ndarray, paths: np.ndarray) -> np.ndarray:
+        """Move each text's foremost path back by a piece until one is left. Bit n is a path n characters back."""
+        at, apart = np.full(len(texts), end), np.arange(len(texts))
+        while len(left := np.flatnonzero(paths != 1)):
+            apart, paths = apart[left], paths[left]
+            last = self.pieces.take(self.cells(at[apart], texts[apart]))
+            paths = (paths - 1) | 1 << self._piece_lengths.take(last, mode="clip")
+            moved = np.bitwise_count((paths & -paths) - 1)
+            paths >>= moved
+            at[apart] -= moved
+        return at
+
+
+class _PairMemo:
+    """A function of two integers, applied to arrays through a fixed table of its latest results."""
+
+    def __init__(self, function: Callable[[int, int], int]):
+        self._function = lru_cache(_MEMO_ENTRIES)(lambda key: function(*divmod(key, 2**32)))
+        self._keys, self._values = np.full(2**_MEMO_BITS, -1), np.zeros(2**_MEMO_BITS, np.int32)
+
+    def __call__(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        keys = first << 32 | second
+        slots = (keys.view(np.uint64) * 0x9E3779B97F4A7C15 >> 64 - _MEMO_BITS).view(np.int64)
+        values, missing = self._values.take(slots).astype(np.int64), np.flatnonzero(self._keys.take(slots) != keys)
+        if len(missing):
+            distinct, each = np.unique(keys[missing], return_inverse=True)
+            values[missing] = np.array(list(map(self._function, distinct.tolist())))[each]
+            self._keys[slots[missing]], self._values[slots[missing]] = keys[missing], values[missing]
+        return values
+
+
+def _endings(text: str) -> Iterator[str]:
+    """From the whole text down to the empty one."""
+    return (text[start:] for start in range(len(text) + 1))

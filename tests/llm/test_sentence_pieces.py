@@ -1,7 +1,7 @@
-import itertools
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -15,7 +15,8 @@ from tests.llm.corpora import assert_carried, documents, odd_documents
 
 def awkward_texts() -> list[str]:
     draw = random.Random(0)
-    parts = [" ", "  ", " " * 17, "\n", ";\r\n", "\t", "a", "aaa", "the", "ing", "Hello", "=", "----", "<s>", "é", "𐍈𐍈", "梦", "12"]
+    parts = [" ", "  ", " " * 17, "\n", ";\r\n", "\t", "a", "aaa", "the", "ing", "Hello"]
+    parts += ["=", "----", "<s>", "é", "𐍈𐍈", "梦", "12"]
     return ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(600)]
 
 
@@ -32,18 +33,21 @@ def unigram_model(folder: Path, byte_fallback: bool) -> str:
     return str(folder / "unigram.model")
 
 
+def committed_by_step(text: str, merges: bool) -> list[list[str]]:
+    pieces = ["a", "b", "c", "ab", "bc"]
+    segmenter = Segmenter(pieces, [-3.0, -3.0, -9.0, -1.0, -2.0], merges)
+    steps = segmenter.split(np.array([*map(ord, text)]), np.array([len(text)]))
+    return [[pieces[number] for number in numbers[np.argsort(ends)]] for numbers, ends in steps]
+
+
 def test_the_best_path_beats_the_longest_match_and_merges_follow_their_priority():
-    scores = {"a": -3.0, "b": -3.0, "c": -9.0, "ab": -1.0, "bc": -2.0}
-    assert list(Segmenter(scores, merges=False).split("abc?")) == ["a", "bc", "?"]
-    assert list(Segmenter(scores, merges=True).split("abc?")) == ["ab", "c", "?"]
+    assert committed_by_step("abc", merges=False) == [[], [], ["a", "bc"]]
+    assert committed_by_step("abc", merges=True) == [[], [], ["ab", "c"]]
 
 
-def test_pieces_are_committed_while_an_endless_text_is_still_being_read():
-    read_so_far = itertools.count()
-    endless = (character for character, _ in zip(itertools.cycle("abc"), read_so_far))
-    pieces = Segmenter({"a": -3.0, "b": -3.0, "c": -9.0, "ab": -1.0, "bc": -2.0}, merges=False).split(endless)
-    assert list(itertools.islice(pieces, 2000)) == ["a", "bc"] * 1000
-    assert next(read_so_far) <= 3000 + 2
+def test_pieces_are_committed_as_soon_as_the_paths_converge():
+    assert committed_by_step("abc" * 500, merges=False) == [[], [], ["a", "bc"]] * 500
+    assert committed_by_step("ababa", merges=False) == [[], [], ["ab"], [], ["ab", "a"]]
 
 
 @pytest.mark.parametrize("kind", ["bpe", "unigram", "unigram without bytes"])
@@ -75,5 +79,6 @@ def test_ids_that_mean_nothing_decode_to_marks(spark):
 def test_the_job_encodes_every_document_without_a_shuffle(spark, small_tables):
     expected, result = SentencePieceProcessor(model_file=jobs.default_tokenizer()), jobs.token_ids(spark, small_tables)
     texts = rows_of(read(spark, small_tables, "documents"), "doc_id", "text")
-    assert rows_of(result, "doc_id", "token_ids", "round_trip") == [(n, expected.encode(text), True) for n, text in texts]
+    encoded = [(doc_id, expected.encode(text), True) for doc_id, text in texts]
+    assert rows_of(result, "doc_id", "token_ids", "round_trip") == encoded
     assert "Exchange" not in plan_of(result)
