@@ -67,7 +67,7 @@ class RunLog:
     def history(self) -> DataFrame:
         """One row per run and delivered update that it took or replayed, with what each layer logged for it."""
         facts = with_details(
-            self.table.read().withColumnRenamed("update_id", "run_no"),
+            self.table.read().selectExpr("int(update_id) AS run_no", "table_name", "details"),
             update_id=("update.id", "long"),
             arrived_at=("update.arrived_at", "timestamp_ntz"),
             status=("flow_progress.status", "string"),
