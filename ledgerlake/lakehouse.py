@@ -14,6 +14,7 @@ from ledgerlake.operators.merge import gold_changes, refresh_gold, refresh_touch
 from ledgerlake.operators.quality import Rule
 from ledgerlake.operators.user_rules import usable_rules
 from ledgerlake.run_log import Run, RunLog
+from ledgerlake.session import lenient_session
 from ledgerlake.settings import Settings
 from ledgerlake.sources.storage import Journal, full_address
 from ledgerlake.sources.tables import Table, Warehouse
@@ -150,7 +151,7 @@ class Lakehouse:
             return list(self.settings.rules), {}
         spark = self.warehouse.spark
         rule_table = spark.read.parquet(self.settings.rule_table)
-        own, problems = usable_rules(spark.createDataFrame([], SILVER.columns), rule_table)
+        own, problems = usable_rules(lenient_session(spark).createDataFrame([], SILVER.columns), rule_table)
         return [*self.settings.rules, *own], problems
 
     def _catch_up(self, run: Run) -> DataFrame:
@@ -160,6 +161,8 @@ class Lakehouse:
         return self._refine(self.silver, self.gold, run)
 
     def _rebuild(self, run: Run) -> DataFrame:
+        if isinstance(self.bronze, LandingBronze) and self.bronze.in_a_run:
+            self.bronze.ingest(run.bronze_batch)
         build_no = self.build.build_no + 1
         build = Build(build_no, f"build_{build_no}_{uuid.uuid4().hex}", self._replacements)
         unlisted = replace(self.warehouse, database=None, subfolder=build.subfolder)

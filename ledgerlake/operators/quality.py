@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.staging import durable, measured_side
 from ledgerlake.sources.tables import Table, TableSpec
 
-DROP, FAIL, SCREEN = "drop", "fail", "screen"
+ACTIONS = DROP, FAIL, SCREEN = "drop", "fail", "screen"
 EXPECTATIONS = "array<struct<name: string, action: string, passed: bigint, failed: bigint>>"
 
 FAILED_UPDATES = TableSpec(
@@ -43,7 +43,7 @@ class Rule:
     action: str = DROP
 
     def __post_init__(self) -> None:
-        if self.action not in (DROP, FAIL, SCREEN):
+        if self.action not in ACTIONS:
             raise ValueError(f"rule {self.name}: the action must be {DROP}, {FAIL} or {SCREEN}, not {self.action}")
 
     @property

@@ -9,10 +9,10 @@ from typing import NamedTuple
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark import errors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.quality import Rule
+from ledgerlake.operators.quality import ACTIONS, DROP, Rule
 from ledgerlake.session import lenient_session
 
 # Rules become columns of a query plan, and a plan that is too wide loses code generation.
@@ -49,7 +49,7 @@ def try_rules(rows: DataFrame, rule_table: DataFrame) -> DataFrame:
     and a ``problem`` that says why. It doesn't affect the others.
     """
     lenient = _in_lenient_session(rows)
-    usable, problems = usable_rules(lenient, rule_table)
+    usable, problems = usable_rules(lenient, rule_table.withColumn("rule_action", F.lit(DROP)))
     trials = [_Trial(name, problem=problem) for name, problem in problems.items()]
     for start in range(0, len(usable), RULES_PER_PASS):
         trials += _count(lenient, usable[start : start + RULES_PER_PASS])
@@ -63,8 +63,9 @@ def try_rules(rows: DataFrame, rule_table: DataFrame) -> DataFrame:
 def usable_rules(rows: DataFrame, rule_table: DataFrame) -> tuple[list[Rule], dict[str, str]]:
     """The rules of a table that are conditions on one of ``rows``, and the problem of each other one, by name."""
     usable, problems = [], {}
-    for name, action, condition in sorted(rule_table.select("rule_name", "rule_action", "rule_sql").collect()):
-        if problem := condition_problem(rows, condition):
+    listed = rule_table.select("rule_name", "rule_action", "rule_sql").collect()
+    for name, action, condition in sorted(listed, key=lambda rule: rule.rule_name):
+        if problem := condition_problem(rows, condition) if action in ACTIONS else f"unknown action: {action}":
             problems[name] = _reported(name, problem)
         else:
             usable.append(Rule(name, condition, action))
@@ -85,6 +86,17 @@ def condition_problem(rows: DataFrame, condition: str | None) -> str | None:
         columns_only.agg(F.count_if(F.exists(F.array(F.lit(0)), lambda _: value)))
     except _CONDITION_ERRORS as error:
         return _first_line(error)
+    return _pattern_problem(rows, value)
+
+
+def _pattern_problem(rows: DataFrame, condition: Column) -> str | None:
+    """Spark compiles a pattern only when it first meets a text, so the condition is tried on one made-up row."""
+    sample = (F.lit("1" if kind == "string" else None).cast(kind).alias(name) for name, kind in rows.dtypes)
+    try:
+        rows.sparkSession.sql("VALUES 0").select(*sample).select(condition).collect()
+    except (*_CONDITION_ERRORS, Py4JJavaError) as error:
+        if re.search("PatternSyntaxException|INVALID_PARAMETER_VALUE.PATTERN|INVALID_FORMAT.ESC", str(error)):
+            return _fault_of_a_rule(error)
     return None
 
 

@@ -31,7 +31,7 @@ from ledgerlake.operators.event_log import (
     with_details,
 )
 from ledgerlake.sources.storage import Journal, write_new_file
-from ledgerlake.sources.tables import Partition, Table, Warehouse
+from ledgerlake.sources.tables import Partition, Table, TableSpec, Warehouse
 
 # Each step of a run has a folder of its own, so a step that is repeated after a crash is logged once.
 RUN_LOG = replace(
@@ -65,7 +65,10 @@ class RunLog:
         run.note("end", {"update_progress": {"state": COMPLETED}})
 
     def history(self) -> DataFrame:
-        """One row per run and delivered update that it took or replayed, with what each layer logged for it."""
+        """One row per run and delivered update that it took or replayed, with what each layer logged for it.
+
+        ``outcome`` and ``gold_rows`` are null where the run ended before silver or gold.
+        """
         facts = with_details(
             self.table.read().selectExpr("int(update_id) AS run_no", "table_name", "details"),
             update_id=("update.id", "long"),
@@ -75,23 +78,19 @@ class RunLog:
             dropped=(DROPPED_ROWS, "long"),
         )
 
-        def total(fact: str, table_name: str) -> Column:
-            return F.coalesce(F.sum(F.when(F.col("table_name") == table_name, F.col(fact))), F.lit(0))
+        def logged(fact: str, table: TableSpec) -> Column:
+            return F.when(F.col("table_name") == table.name, F.col(fact))
 
+        status = F.max(logged("status", SILVER))
         updates = facts.dropna(subset="update_id").groupBy("run_no", "update_id", "arrived_at")
-        gold = facts.groupBy("run_no").agg(total("rows", GOLD.name).alias("gold_rows"))
-        return (
-            updates.agg(
-                F.when(F.bool_or(F.col("status") == FAILED), "failed").otherwise("published").alias("outcome"),
-                total("rows", BRONZE.name).alias("bronze_rows"),
-                total("rows", SILVER.name).alias("silver_rows"),
-                total("dropped", SILVER.name).alias("dropped_rows"),
-                F.bool_or(F.col("table_name") == SILVER.name).alias("judged"),
-            )
-            .withColumn("outcome", F.when(F.col("judged"), F.col("outcome")).otherwise("pending"))
-            .drop("update_id", "judged")
-            .join(gold, "run_no")
+        counted = updates.agg(
+            F.when(status == FAILED, "failed").when(status == COMPLETED, "published").alias("outcome"),
+            F.sum(logged("rows", BRONZE)).alias("bronze_rows"),
+            F.sum(logged("rows", SILVER)).alias("silver_rows"),
+            F.sum(logged("dropped", SILVER)).alias("dropped_rows"),
         )
+        gold = facts.groupBy("run_no").agg(F.max(logged("rows", GOLD)).alias("gold_rows"))
+        return counted.drop("update_id").fillna(0).join(gold, "run_no")
 
 
 @dataclass(frozen=True)

@@ -221,9 +221,14 @@ class LandingBronze(FileBronze):
         self._files_per_batch = files_per_batch
         self._runs = Journal(warehouse.spark, warehouse.folder("bronze_runs"))
 
+    @property
+    def in_a_run(self) -> bool:
+        """Whether a run has begun and not ended, so that bronze may hold only a part of an update."""
+        return "running_since" in self._runs.latest()
+
     def ingest(self, listener: BatchListener | None = None) -> None:
         def load(lines: DataFrame, batch_id: int) -> None:
-            if "running_since" not in self._runs.latest():
+            if not self.in_a_run:
                 self._runs.append({"running_since": self._clock().isoformat()})
             self.append(parse_lines(lines, self._with_lineage), batch_id, listener)
 
@@ -232,7 +237,7 @@ class LandingBronze(FileBronze):
         with tuned(spark):
             lines = lines_from_folder(reader, self.landing_root)
         run_available(lines, self._progress("landing"), load)
-        if "running_since" in self._runs.latest():
+        if self.in_a_run:
             self._runs.append({"finished_at": self._clock().isoformat()})
 
     def _with_lineage(self, files: DataFrame) -> DataFrame:

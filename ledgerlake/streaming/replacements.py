@@ -51,7 +51,7 @@ class Replacements:
     def current_lines(self, lines: DataFrame) -> DataFrame:
         """The bronze lines, batch or streaming, of the versions in force."""
         if not self.accepted:
-            return lines
+            return lines.where(F.col("_version").isNull())
         latest = _latest(self.report().where(F.col("outcome") == ACCEPTED))
         versions = lookup_side(latest.selectExpr("file_path AS _source_file", "file_id AS _version_in_force"))
         return lines.join(versions, "_source_file", "left").where("_version <=> _version_in_force")

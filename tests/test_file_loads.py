@@ -158,3 +158,19 @@ def test_the_next_update_finishes_a_reload_that_died(spark, warehouse, monkeypat
         lakehouse.reload(files)
     Lakehouse(warehouse).update()
     assert values_of(Lakehouse(warehouse).gold.read(), "revenue") == [2]
+
+
+def test_the_lines_of_a_refused_replacement_never_reach_silver(spark, warehouse):
+    files = frame(spark, FILES, [(1, "a.csv", MAY, revenues(e1=1)), (2, "a.csv", JUNE, revenues("soon", e2=2))])
+    lakehouse = Lakehouse(warehouse)
+    deliver(files, lakehouse.settings.landing_root)
+    lakehouse.update()
+    assert lakehouse.reload(files).isEmpty() and lakehouse.update().isEmpty()
+
+
+def test_a_malformed_rule_in_the_rule_table_does_not_stop_the_load(spark, warehouse, tmp_path):
+    rules = [("pattern", "fail", "entity_id RLIKE '('"), ("action", "warn", "false"), ("one", "drop", "entity_id = 1")]
+    frame(spark, "rule_name string, rule_action string, rule_sql string", rules).write.parquet(f"{tmp_path}/rules")
+    (tmp_path / "a.csv").write_bytes(revenues(e1=1, e2=2, ex=3))
+    lakehouse = Lakehouse(warehouse, landing_root=str(tmp_path), rule_table=f"{tmp_path}/rules")
+    assert rows_of(lakehouse.update(), "rows_published", "rows_dropped") == [(1, 2)]
