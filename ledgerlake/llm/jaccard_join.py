@@ -167,7 +167,7 @@ class _Join:
             "weight": pc.binary_length(rows["text"]),
             "digest": digests,
             "signatures": lists([len(own) for own in signatures], np.concatenate(signatures).view(np.int64)),
-            "text": pc.if_else(may_link, rows["text"], None),
+            "text": rows["text"].take(pa.array(np.arange(len(rows)), mask=~may_link)),
         }
 
     def _verify(self, cell: pa.Table) -> dict:

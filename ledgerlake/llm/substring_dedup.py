@@ -199,10 +199,11 @@ def _cut(block: pa.Table, intervals: pa.Table) -> dict:
     edges = np.sort(np.concatenate([words.text_starts[:-1], words.starts[heads], resumes, text_ends]))
     pieces = pa.array([words.data[start:end] for start, end in edges.reshape(-1, 2).tolist()], pa.string())
     n_spans = np.bincount(row, minlength=len(rows))
+    kept_pieces = lists(n_spans + 1, pieces, rows["text"].is_null().combine_chunks())
     each = np.searchsorted(keys, block["row_key"].to_numpy())
     return {
         "row": block["row"],
-        "text": pc.if_else(block["text"].is_valid(), pc.binary_join(lists(n_spans + 1, pieces), "").take(each), None),
+        "text": pc.binary_join(kept_pieces, "").take(each),
         "n_words": words.counts[each],
         "n_removed": np.bincount(row_of_word[removed], minlength=len(rows))[each],
         "removed_spans": lists(n_spans, spans).take(each),
