@@ -90,7 +90,8 @@ class _Join:
         """Each linked ``node`` with the smallest of its component as ``root``."""
         firsts = profiles.groupBy("digest").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
         firsts = large_side(durable(firsts))
-        copies = profiles.join(firsts, "digest").select("doc_id", F.col("first.doc_id").alias("other"))
+        # Stored on its own, this join is a stage in which Spark can split a large group of copies.
+        copies = durable(profiles.join(firsts, "digest").select("doc_id", F.col("first.doc_id").alias("other")))
         members = self._neighbourhoods(profiles.join(firsts.select("first.row_key"), "row_key", "left_semi"))
 
         cut = F.explode(F.sequence(F.lit(0), (F.col("parts") > 1).cast("int")))
