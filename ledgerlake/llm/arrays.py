@@ -19,7 +19,7 @@ cloudpickle.register_pickle_by_value(ledgerlake)
 
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
-_SLICE_LENGTH = 2**20
+SLICE_LENGTH = 2**20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -66,15 +66,12 @@ def lists(lengths: Sequence[int], values: np.ndarray | pa.Array, nulls: pa.Array
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values, mask=nulls)
 
 
-def sliced_udf(
-    function: Callable[[pa.Array], pa.Array], returns: str, slice_length: int = _SLICE_LENGTH
-) -> Callable[[Column], Column]:
+def sliced_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
     """An Arrow UDF over texts or lists that gives ``function`` one of its :func:`bounded_slices` at a time."""
     result_type = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(values: pa.Array) -> pa.Array:
-        pieces = bounded_slices(values, values, slice_length)
-        return pa.concat_arrays([function(piece).cast(result_type) for piece in pieces])
+        return pa.concat_arrays([function(piece).cast(result_type) for piece in bounded_slices(values, values)])
 
     return F.arrow_udf(apply, returns)
 
@@ -88,9 +85,9 @@ def per_row(function: Callable, returns: str, *columns: Column) -> Column:
     return F.arrow_udf(apply, returns)(*columns)
 
 
-def bounded_slices(rows: Rows, sized_by: pa.Array, slice_length: int = _SLICE_LENGTH) -> Iterator[Rows]:
-    """Cut rows so that their texts or lists have about ``slice_length`` bytes or elements in each slice."""
+def bounded_slices(rows: Rows, sized_by: pa.Array) -> Iterator[Rows]:
+    """Cut rows so that their texts or lists have about ``SLICE_LENGTH`` bytes or elements in each slice."""
     measure = pc.list_value_length if pa.types.is_list(sized_by.type) else pc.binary_length
     before = offsets_of(measure(sized_by).fill_null(0).to_numpy())[:-1]
-    for start, length in zip(*runs(before // slice_length)):
+    for start, length in zip(*runs(before // SLICE_LENGTH)):
         yield rows.slice(start, length)

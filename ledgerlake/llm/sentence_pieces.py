@@ -15,14 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from ledgerlake.llm.arrays import lists, offsets_of, ranges, sliced_udf
+from ledgerlake.llm.arrays import SLICE_LENGTH, lists, offsets_of, ranges, sliced_udf
 from ledgerlake.llm.columns import restored, whole_row
 from ledgerlake.llm.viterbi import LONGEST_PIECE, Segmenter
 
 MAX_MODEL_BYTES = 64 * 2**20
 
 _SPACE = "▁"
-_SLICE_BYTES = 2**22
 _PAIR_BITS = 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -61,7 +60,7 @@ def _codec_udf(
     _parse(serialized)
     # Spark's default batch of 10,000 rows would make hundreds of megabytes of ids from long documents.
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _SLICE_BYTES)
+        spark.conf.set(_BATCH_SETTING, SLICE_LENGTH)
     shared = spark.sparkContext.broadcast({"model": serialized})
 
     def apply(values: pa.Array) -> pa.Array:
@@ -71,7 +70,7 @@ def _codec_udf(
             state["codec"] = _Codec(state["model"])
         return method(state["codec"], values, *options)
 
-    return sliced_udf(apply, returns, _SLICE_BYTES)
+    return sliced_udf(apply, returns)
 
 
 def _parse(serialized: bytes):

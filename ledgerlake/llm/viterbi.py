@@ -18,8 +18,8 @@ from ledgerlake.llm.arrays import offsets_of
 LONGEST_PIECE = 62
 
 _UNKNOWN_PENALTY = 10.0
-_MEMO_BITS = 21
-_MEMO_ENTRIES = 2**18
+_MEMO_BITS = 20
+_MEMO_ENTRIES = 2**17
 
 
 class Segmenter:
