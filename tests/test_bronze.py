@@ -93,16 +93,6 @@ def test_legal_names_land_unchanged_and_readers_give_every_real_name(spark, land
     assert values_of(read_folder(spark, str(landing), ["id"]), "source_file") == sorted(paths)
 
 
-def test_a_file_with_thousands_of_header_names_loads_beside_a_good_one(ingest):
-    # Made up for the test: with bare carriage returns, the whole file reads as one header.
-    stray = "\r".join(f"a{n};b{n};c{n};d{n}" for n in range(1700)).encode()
-    ingest((1, "stray.csv", MAY, stray), (2, "good.csv", MAY, csv_bytes("1", header="id")))
-    bronze = ingest((3, "later.csv", JUNE, csv_bytes("2", header="id")))
-    assert values_of(bronze.read(["id"]), "id") == ["1", "2"]
-    fullness = {name: (filled, null) for name, *_, filled, null in bronze.column_history().collect()}
-    assert fullness == dict.fromkeys(stray.decode().split(";"), (0, 2)) | {"id": (2, 0)}
-
-
 def test_a_wide_layout_does_not_widen_the_rows_of_other_files(spark, ingest):
     wide = ";".join(f"c{n}" for n in range(NAMES_PER_WRITE + 1))
     good = (2, "good.csv", MAY, csv_bytes("1", header="id"))

@@ -16,7 +16,20 @@ from ledgerlake.run_log import Run
 from ledgerlake.sources.landing import deliver
 from ledgerlake.streaming.bronze import LandingBronze
 from tests import brute_force
-from tests.builders import ARCHIVES, AUGUST, FILES, JULY, JUNE, MAY, REPLIES, REQUESTS, csv_bytes, frame, zip_bytes
+from tests.builders import (
+    ARCHIVES,
+    AUGUST,
+    FILES,
+    HEADER,
+    JULY,
+    JUNE,
+    MAY,
+    REPLIES,
+    REQUESTS,
+    csv_bytes,
+    frame,
+    zip_bytes,
+)
 from tests.comparison import assert_same_rows, connect, rows_of, values_of
 
 
@@ -77,6 +90,19 @@ def test_a_crash_between_bronze_batches_divides_no_update_and_doubles_no_count(w
     assert all(began <= run.started_at < run.ended_at <= utc_now() and run.duration_ms > 0 for run in runs)
 
 
+def test_a_file_with_thousands_of_header_names_loads_beside_a_good_one(spark, warehouse):
+    # Made up for the test: with bare carriage returns, the whole file reads as one header of 5,101 names.
+    stray = "\r".join(f"a{n};b{n};c{n};d{n}" for n in range(1700))
+    lakehouse = Lakehouse(warehouse)
+    first = [(1, "stray.csv", MAY, stray.encode()), (2, "good.csv", MAY, revenues(e1=1))]
+    for files in (first, [(3, "later.csv", JUNE, revenues(e2=2))]):
+        deliver(frame(spark, FILES, files), lakehouse.settings.landing_root)
+        lakehouse.update()
+    assert values_of(lakehouse.gold.read(), "revenue") == [1, 2]
+    fullness = {name: (filled, null) for name, *_, filled, null in lakehouse.bronze.column_history().collect()}
+    assert fullness == dict.fromkeys(stray.split(";"), (0, 2)) | dict.fromkeys(HEADER.lower().split(";"), (2, 0))
+
+
 def test_stored_settings_load_as_taking_the_updates_one_by_one_does(spark, medium_tables, warehouse):
     database = connect(medium_tables)
     database.sql(f"""

@@ -1,3 +1,6 @@
+import zipfile
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -6,6 +9,7 @@ from ledgerlake.lakehouse import Lakehouse
 from ledgerlake.ledger import BRONZE, ledger_rules
 from ledgerlake.operators.quality import DROP
 from ledgerlake.plans.loads import archives_to_indicators, refused_archives
+from ledgerlake.sources import archives as archives_module
 from ledgerlake.sources.tables import ProtectedTableError, stream_parquet
 from ledgerlake.streaming.bronze import ArchiveBronze, RowBronze
 from tests import brute_force
@@ -125,6 +129,21 @@ def test_archives_are_refused_whole_and_loaded_once(spark, warehouse, tmp_path):
     ]
 
 
+def test_a_load_unpacks_each_member_at_most_twice_and_takes_no_digest(spark, warehouse, tmp_path, monkeypatch):
+    class NotingZipFile(zipfile.ZipFile):
+        def open(self, entry):
+            with (tmp_path / "opened").open("a") as notes:
+                print(entry.filename, file=notes)
+            return zipfile.ZipFile.open(self, entry)
+
+    content = zip_bytes(("old/a.csv", csv_bytes("1")), ("a.csv", csv_bytes("2")))
+    frame(spark, ARCHIVES, [(1, 7, 2024, 1, MAY, content)]).write.parquet(f"{tmp_path}/archives")
+    monkeypatch.setattr(archives_module, "zipfile", SimpleNamespace(ZipFile=NotingZipFile))
+    monkeypatch.setattr(archives_module, "hashlib", None)
+    ArchiveBronze(warehouse, stream_parquet(spark, f"{tmp_path}/archives")).ingest()
+    assert (tmp_path / "opened").read_text().split() == ["old/a.csv", "a.csv", "a.csv"]
+
+
 def test_published_archives_load_as_in_plain_python(spark, medium_tables, warehouse):
     statements, set_aside = brute_force.load_archives(brute_force.load(medium_tables, "quarter_archives"))
     assert values_of(refused_archives(spark, medium_tables, warehouse=warehouse), "archive_id") == set_aside
