@@ -31,6 +31,7 @@ from ledgerlake.operators.graph import connected_components
 from ledgerlake.operators.staging import durable, large_side, lookup_side
 from ledgerlake.session import tuned
 
+_FEWEST_IN_A_PART = 4
 _PROFILES = (
     "row_key long, doc_id long, n_shingles long, n_unique long, weight long,"
     " digest binary, signatures array<long>, text string"
@@ -113,29 +114,32 @@ class _Join:
         pivots = large_side(durable(pivots.where("n > 1").drop("n")))
         members = postings.join(pivots, "signature").select("pivot", "row_key").distinct()
         members = durable(members.join(large_side(profiles.drop("signatures")), "row_key"))
-        sizes = members.groupBy("pivot").agg(
-            F.ceil(F.sum("weight") / self.part_bytes).alias("parts"), F.min("n_shingles").alias("smallest")
-        )
+        parts = self._parts(F.sum("weight"), F.count("*"))
+        sizes = members.groupBy("pivot").agg(parts.alias("parts"), F.min("n_shingles").alias("smallest"))
         most_common = F.col("n_shingles") - F.col("n_unique")
         can_link = self.scheme.is_similar(most_common, F.col("n_shingles"), F.col("smallest"))
         return durable(members.join(large_side(durable(sizes)), "pivot").where(can_link))
 
     def _stray_tiles(self, members: DataFrame) -> DataFrame:
         """A grid per neighbourhood: rows of members outside its largest component, and columns of all members."""
-        weights = members.groupBy("pivot", "component_id").agg(F.sum("weight").alias("weight"))
-        grids = weights.groupBy("pivot").agg(
-            F.max_by("component_id", "weight").alias("largest"),
-            F.ceil((F.sum("weight") - F.max("weight")) / self.part_bytes).alias("rows"),
-        )
+        components = members.groupBy("pivot", "component_id")
+        sizes = components.agg(F.sum("weight").alias("weight"), F.count("*").alias("members"))
+        largest = F.max(F.struct("weight", "members", "component_id"))
+        rows = self._parts(*(F.sum(size) - largest[size] for size in ("weight", "members")))
+        grids = sizes.groupBy("pivot").agg(largest["component_id"].alias("largest"), rows.alias("rows"))
         gridded = durable(members.join(large_side(durable(grids.where("rows > 0"))), "pivot"))
 
         def every(count: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-        columns = gridded.withColumn("row", every("rows")).withColumn("column", _share("parts", F.lit(0)))
+        by_column = gridded.withColumn("row", every("rows")).withColumn("column", _share("parts", F.lit(0)))
         strays = gridded.where("component_id <> largest")
-        rows = strays.withColumn("row", _share("rows", F.lit(1))).withColumn("column", every("parts"))
-        return columns.union(rows).withColumn("tile", F.struct("row", "column"))
+        by_row = strays.withColumn("row", _share("rows", F.lit(1))).withColumn("column", every("parts"))
+        return by_column.union(by_row).withColumn("tile", F.struct("row", "column"))
+
+    def _parts(self, weight: Column, members: Column) -> Column:
+        """How many parts some members need. A few very long documents gain nothing from being parted."""
+        return F.ceil(F.least(weight / self.part_bytes, members / _FEWEST_IN_A_PART))
 
     def _links(self, placed: DataFrame, node: str, profiles: DataFrame) -> DataFrame:
         """Pairs of ``node`` values that connect all that is similar within each tile. Small tiles share a task."""

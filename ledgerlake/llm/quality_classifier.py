@@ -129,7 +129,7 @@ def co_train(
     """Fit both views on at most ``max_labelled`` labelled documents, and let them teach each other.
 
     In each exchange a view passes on at most ``per_exchange`` documents, of both kinds in their labelled
-    proportion, whose calibrated chance reaches ``confidence``. So the driver never holds more than
+    proportion, whose calibrated chance reaches ``confidence``. So fitting never collects more than
     ``max_labelled + 2 * exchanges * per_exchange`` rows of features.
     """
     labelled = _Examples.collect(features.join(label_sample(labels, label, max_labelled, seed), "doc_id"))
@@ -162,7 +162,7 @@ def co_train(
 
 @dataclass(frozen=True)
 class _Examples:
-    """A bounded set of documents on the driver, with true or pseudo-labels, in the order of their ids."""
+    """A bounded set of collected documents, with true or pseudo-labels, in the order of their ids."""
 
     ids: np.ndarray
     good: np.ndarray

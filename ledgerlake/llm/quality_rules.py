@@ -15,7 +15,7 @@ def learn_quality_rules(
 ) -> DecisionList:
     """Learn rules over the text ratios that reject the documents whose ``label`` is 0.
 
-    The statistics of at most ``max_labelled`` documents come to the driver, one row per id. Without
+    The statistics of at most ``max_labelled`` documents are collected, one row per id. Without
     labelled documents of both kinds, the list is empty and rejects nothing.
     """
     sample = docs.select("doc_id", "text").join(label_sample(labels, label, max_labelled, seed), "doc_id")

@@ -1,6 +1,6 @@
 """Encoding texts with a SentencePiece model by streaming Viterbi, and decoding ids back, without a shuffle.
 
-The model is a unigram or BPE ``.model`` file that the driver can read; it is broadcast to the executors.
+The model is a unigram or BPE ``.model`` file on the submitting machine; it is broadcast to the executors.
 The ``sentencepiece`` package reads the file and normalizes text. Segmenting and decoding are done here.
 """
 

@@ -35,7 +35,7 @@ def assign_shards(
     """Add ``shard``, from 0, and ``slot``, the record's gapless position in it, in the order of an integer key.
 
     A shard's total ``size`` differs from the mean by at most ``tolerance`` times the mean, or by the size of
-    the largest single key if that is more. The driver holds only the splitters: about ``2 * n_shards /
+    the largest single key if that is more. Only the splitters are collected: about ``2 * n_shards /
     tolerance`` integers, or two for each ``MAX_RANGE_SIZE`` of records if those are more.
 
     Records with equal keys, such as repeated rows, share a shard and get consecutive slots. Null keys come

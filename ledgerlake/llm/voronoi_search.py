@@ -54,7 +54,7 @@ def top_k_inner_products(
 
     A row takes no part if its id, its vector or a component is null, or if its scores could overflow 64
     bits. Of the rows with one id, the smallest vector counts. If either input is empty, so is the result.
-    A task compares at most ``group_size`` queries with about ``tile_size`` vectors. The driver holds at most
+    A task compares at most ``group_size`` queries with about ``tile_size`` vectors. Planning collects at most
     ``MAX_PIVOTS`` pivots, with ``SAMPLES_PER_PIVOT`` vectors each to fit them, and ``k + 1`` witnesses each.
     """
     if k < 1:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that operators also use for their working columns and results, and one that needs quoting.
-CLASHING = ("row", "key", "Size", "block", "row_key", "range", "score", "n_words", "kept", "weight", "good", "a.b")
+CLASHING = ("row", "key", "Size", "block", "row_key", "range", "score", "n_words", "kept", "weight", "epoch", "a.b")
 
 
 def split(text: str | None) -> list[str]:
@@ -53,7 +53,8 @@ def odd_documents(spark: SparkSession) -> DataFrame:
         (7, prose("first", 80), "fr", None, 1),
         (None, prose("first", 80), "en", "web", 1),
     ]
-    return spark.createDataFrame(rows, DOCUMENTS).select("*", *(F.lit(name).alias(name) for name in CLASHING))
+    clashing = spark.createDataFrame(rows, DOCUMENTS).select("*", *(F.lit(name).alias(name) for name in CLASHING))
+    return clashing.selectExpr("*", "TIMESTAMP '2024-05-01 12:00:00' AS fetched_at", "map('k', array(1.5)) AS extras")
 
 
 def assert_carried(result: DataFrame, *replaced: str) -> None:

@@ -56,7 +56,7 @@ def test_odd_rows_have_defined_results(spark):
     assert_carried(allotted, "size")
     mixed = mix_sources(docs, shares, share=1.5, max_epochs=2)
     assert sum(len(split(row.text)) for row in mixed.collect()) == 90_482
-    assert_carried(mixed)
+    assert_carried(mixed, "epoch")
     assert mix_sources(documents(spark, []), jobs.cyclic_weights(documents(spark, []))).count() == 0
 
 
