@@ -31,12 +31,13 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what earlier documents already say, and drop the documents of which that leaves nothing."""
     cut = remove_repeated_passages(docs.select("doc_id", "text", row_without_text()))
-    return _shaped_like(docs, restored(cut.where("n_removed = 0 OR n_removed < n_words"), text=F.col("text")))
+    return _with_edited_text(docs, cut.where("n_removed = 0 OR n_removed < n_words"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring each source to its share of the words. A document that is taken twice has two rows."""
-    return _shaped_like(docs, mix_sources(docs, cyclic_weights(docs), MIX_SHARE, MIX_MAX_EPOCHS))
+    nested = docs.select("doc_id", "source", "text", row_without_text())
+    return _with_edited_text(docs, mix_sources(nested, cyclic_weights(docs), MIX_SHARE, MIX_MAX_EPOCHS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +62,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _shaped_like(docs: DataFrame, edited: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with ``n_chars`` brought up to date."""
-    return edited.withColumn("n_chars", F.length("text").cast("long")).to(docs.schema.toNullable())
+def _with_edited_text(docs: DataFrame, edited: DataFrame) -> DataFrame:
+    """Nested rows of ``docs`` as they were, but with their edited ``text``, and ``n_chars`` brought up to date."""
+    return restored(edited, text=F.col("text"), n_chars=F.length("text")).to(docs.schema.toNullable())
