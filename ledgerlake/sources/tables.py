@@ -209,7 +209,7 @@ class Table:
     def _create_entry(self) -> None:
         partitioned_by = f"PARTITIONED BY ({', '.join(self._folder_columns)})" if self._folder_columns else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.warehouse.database} LOCATION {_text(self._root)}")
-        self.spark.sql(
+        self._define(
             f"CREATE TABLE {self.name} ({self._schema.toDDL()}) USING parquet {partitioned_by} "
             f"LOCATION {_text(self.location)} COMMENT {_text(self.spec.comment)} "
             f"TBLPROPERTIES (layer = {_text(self.spec.layer)}, protected = {self.spec.protected})"
@@ -231,9 +231,14 @@ class Table:
         listed = {column["name"] for column in entry["columns"]}
         added = StructType([field for field in self._schema if field.name not in listed])
         if added.fields:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
+            self._define(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
         return False
 
+    def _define(self, statement: str) -> None:
+        """Run SQL that names columns. They may come from a file's header, so ``${...}`` is no variable here."""
+        with tuned(self.spark, {"spark.sql.variable.substitute": "false"}):
+            self.spark.sql(statement)
+
     def _writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
         rows, partition = self._declared(rows), self.spec.partition
         if partition is None:
@@ -246,7 +251,7 @@ class Table:
         return f"{self.location}/{BATCH_ID}={batch_id}"
 
     def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*map(quoted, self.columns))
+        return rows if rows.columns == self.columns else rows.select(*map(quoted, self.columns))
 
     @cached_property
     def _root(self) -> str:

@@ -129,8 +129,8 @@ class FileBronze:
 
     def column_names(self) -> list[str]:
         """All header names seen so far, trimmed and in lower case, the oldest first."""
-        first_batches = self._known.scan().groupBy("column_name").agg(F.min(BATCH_ID).alias("since"))
-        return [row.column_name for row in first_batches.orderBy("since", "column_name").collect()]
+        names = self._known.read().groupBy("column_name").agg(F.min("first_seen_at").alias("since"))
+        return [row.column_name for row in names.orderBy("since", "column_name").collect()]
 
     def read(self, text_columns: Sequence[str]) -> DataFrame:
         """The lineage and ``text_columns`` of all rows, whether or not a header has named them yet."""
@@ -150,8 +150,9 @@ class FileBronze:
     def column_history(self) -> DataFrame:
         """One row per column: when and where it first came, how many files have it, and how full it is."""
         names = self.column_names()
-        values = F.expr(f"array({', '.join(['_source_file', *(quoted(stored_name(name)) for name in names)])})")
-        cells = self.read(names).select(F.posexplode(values).alias("position", "value"))
+        # The source file is never null, so its count, at position 0, is that of all rows.
+        texts = self.read(names).drop(*LINEAGE.keys() - {"_source_file"})
+        cells = texts.selectExpr("posexplode(array(*)) AS (position, value)")
         filled = dict(cells.dropna().groupBy("position").count().collect())
         counts = [(name, filled.get(position, 0)) for position, name in enumerate(names, 1)]
         fullness = self.warehouse.spark.createDataFrame(counts, "column_name string, filled_rows long")

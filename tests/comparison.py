@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from ledgerlake.sources.tables import Table
+from ledgerlake.sources.tables import Table, quoted
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -55,7 +55,7 @@ def assert_listed(table: Table, layer: str) -> None:
     spark = table.spark
     assert spark.catalog.getTable(table.name).description == table.spec.comment
     assert dict(spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect())["layer"] == layer
-    assert rows_of(spark.table(table.name), *table.columns) == rows_of(table.read())
+    assert rows_of(spark.table(table.name), *map(quoted, table.columns)) == rows_of(table.read())
 
 
 def plan_of(result: DataFrame) -> str:

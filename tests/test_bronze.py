@@ -70,12 +70,14 @@ def test_hostile_paths_and_header_names_do_no_harm(ingest, landing):
     # These names are made up for the test.
     paths = ["../outside.csv", "/root.csv", "s/_hidden.csv", "s/a:b.csv", "s/[x]*.csv", "s/ção.csv", "s/" + "n" * 300]
     names = ["_source_file", "batch_id", "a.b", "back`tick", "it's", "a b,c", "line_no", "header", "${env:user}", "*"]
+    names += ["${spark.app.name}", "fields", "positions"]
     content = csv_bytes(";".join(names), header=";".join(names))
     bronze = ingest(*((number, path, JULY, content) for number, path in enumerate(paths)))
 
     assert values_of(bronze.table.read(), "_source_file") == sorted(paths)
     assert rows_of(bronze.column_history(), "column_name", "filled_rows") == [(n, len(paths)) for n in sorted(names)]
     assert list(landing.parent.iterdir()) == [landing]
+    assert_listed(bronze.table, "bronze")
 
 
 def test_legal_names_land_unchanged_and_readers_give_every_real_name(spark, landing, caplog):
