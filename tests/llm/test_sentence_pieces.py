@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from ledgerlake.llm import jobs
 from ledgerlake.llm.sentence_pieces import decode, encode
 from ledgerlake.llm.viterbi import Segmenter
+from ledgerlake.operators.staging import durable
 from ledgerlake.plans.inputs import read
 from tests.comparison import plan_of, rows_of
 from tests.llm.corpora import assert_carried, documents, odd_documents
@@ -62,7 +63,7 @@ def test_ids_and_decoded_texts_equal_those_of_the_public_package(spark, tmp_path
 
 def test_odd_rows_make_the_round_trip(spark):
     path = jobs.default_tokenizer()
-    both = decode(encode(odd_documents(spark), path), path, "decoded")
+    both = durable(decode(encode(odd_documents(spark), path), path, "decoded"))
     rows = both.collect()
     assert len(rows) == 9 and all(row.decoded == row.text for row in rows)
     assert [(row.token_ids, row.n_tokens) for row in rows if row.doc_id in (2, 3)] == [(None, 0), ([], 0)]
