@@ -1,4 +1,4 @@
-"""Streaming Viterbi segmentation of many texts at once, a character of each at every step.
+"""Streaming Viterbi segmentation: of short texts together, a character of each per step, and of long ones alone.
 
 For a unigram model, the best path has the highest sum of scores. The scores of a BPE model are merge
 priorities, which can't be added up. But a sequence of pieces is what merging gives exactly if each two
@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,6 +21,9 @@ LONGEST_PIECE = 62
 _UNKNOWN_PENALTY = 10.0
 _MEMO_BITS = 20
 _MEMO_ENTRIES = 2**17
+_ALWAYS_TRACED = 2 * LONGEST_PIECE
+# A step over arrays costs as much as dozens of plain ones, so it pays only while many texts are being read.
+_LONGEST_IN_STEP = 64
 
 
 class Segmenter:
@@ -47,15 +51,25 @@ class Segmenter:
         self._open = np.array([sum(1 << len(e) for e in _endings(window) if e in growing) for window in self._windows])
         self._next_window = _PairMemo(self._slide)
         self._may_follow = _PairMemo(self._stay_apart) if merges else None
+        self._candidates = lru_cache(_MEMO_ENTRIES)(self._pieces_ending)
 
     def split(self, characters: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For texts laid end to end, yield after each step the pieces that became final, and where they end.
+        """For texts laid end to end, yield the pieces as they become final, and where they end.
 
         Any future path leaves from a boundary that is open in the window. Where the backpointers of all
         those converge, no later character can change the pieces before, so they are committed and forgotten.
         """
+        starts, long = offsets_of(lengths)[:-1], lengths > _LONGEST_IN_STEP
+        yield from self._split_in_step(characters, starts[~long], lengths[~long])
+        for start, length in zip(starts[long].tolist(), lengths[long].tolist()):
+            yield from self._split_alone(characters, start, start + length)
+
+    def _split_in_step(
+        self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Search many short texts together, and commit after every character."""
         longest_first = np.argsort(-lengths)
-        starts, lengths = offsets_of(lengths)[longest_first], lengths[longest_first]
+        starts, lengths = starts[longest_first], lengths[longest_first]
         trellis, windows = _Trellis(len(lengths), self._lengths), np.zeros(len(lengths), np.int64)
         for end in range(1, lengths.max(initial=0) + 1):
             trellis.advance(end, reading := np.count_nonzero(lengths[: len(windows)] >= end))
@@ -66,6 +80,40 @@ class Segmenter:
             pieces, texts, ends = trellis.commit(end, surviving)
             yield pieces, starts[texts] + ends
 
+    def _split_alone(self, characters: np.ndarray, start: int, stop: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Search one long text. Paths that stay apart for long are traced ever more rarely, to keep time linear."""
+        window, boundaries, traced = 0, [_Boundary(-1, 0, 0.0)], 0
+        for end, character in enumerate(memoryview(characters[start:stop]), start + 1):
+            window = self._next_window.one(window, character)
+            boundaries.append(self._best_ending(boundaries, self._candidates(window, character)))
+            if end < stop and _ALWAYS_TRACED < len(boundaries) < 2 * traced:
+                continue
+            final = _common_path(boundaries, self._open.item(window) if end < stop else 1)
+            ends = [end + 1 - len(boundaries) + at for at in final]
+            yield np.array([boundaries[at].piece for at in final], np.int64), np.array(ends, np.int64)
+            del boundaries[: max(final, default=0)]
+            traced = len(boundaries)
+
+    def _best_ending(self, boundaries: list["_Boundary"], candidates: list[tuple[int, int, float]]) -> "_Boundary":
+        best = _Boundary(-1, 0, -math.inf)
+        for piece, length, score in candidates:
+            before = boundaries[-length]
+            if self._may_follow:
+                if length == 1 or self._may_follow.one(before.piece, piece):
+                    return _Boundary(piece, length, 0.0)
+            elif before.score + score > best.score:
+                best = _Boundary(piece, length, before.score + score)
+        return best
+
+    def _pieces_ending(self, window: int, character: int) -> list[tuple[int, int, float]]:
+        """The pieces that end a window, from the longest down to its last character, with lengths and scores."""
+        found, piece = [], int(self._longest[window])
+        while piece >= 0:
+            found.append((piece, len(self._pieces[piece]), float(self._scores[piece])))
+            piece = int(self._shorter[piece])
+        unknown = (len(self._pieces) + character, 1, float(self._scores[-1]))
+        return found if found and found[-1][1] == 1 else [*found, unknown]
+
     def _choose_last_pieces(self, trellis: "_Trellis", end: int, pieces: np.ndarray, unknown: np.ndarray) -> None:
         """Try the pieces that end here from the longest down, and leave the best one as the backpointer."""
         texts, chosen, best = np.arange(len(pieces)), trellis.pieces[trellis.row(end)], trellis.scores[trellis.row(end)]
@@ -100,6 +148,26 @@ class Segmenter:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
 
+class _Boundary(NamedTuple):
+    """The last piece of the best path to a boundary, its length, and the score of that path."""
+
+    piece: int
+    length: int
+    score: float
+
+
+def _common_path(boundaries: Sequence[_Boundary], surviving: int) -> list[int]:
+    """The boundaries, latest first and without the committed one, that all surviving paths pass through."""
+    at, path = len(boundaries) - 1, []
+    while at > 0:
+        if surviving == 1:
+            path.append(at)
+        surviving = (surviving - 1) | 1 << boundaries[at].length
+        moved = (surviving & -surviving).bit_length() - 1
+        at, surviving = at - moved, surviving >> moved
+    return path
+
+
 class _Trellis:
     """A ring of the uncommitted boundaries of each text, with the best path's last piece and score at each."""
 
@@ -152,6 +220,9 @@ class _PairMemo:
         self._function = lru_cache(_MEMO_ENTRIES)(lambda key: function(*divmod(key, 2**32)))
         self._keys, self._values = np.full(2**_MEMO_BITS, -1), np.zeros(2**_MEMO_BITS, np.int32)
 
+    def one(self, first: int, second: int) -> int:
+        return self._function(first << 32 | second)
+
     def __call__(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         keys = first << 32 | second
         slots = (keys.view(np.uint64) * 0x9E3779B97F4A7C15 >> 64 - _MEMO_BITS).view(np.int64)

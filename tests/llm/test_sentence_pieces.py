@@ -18,7 +18,9 @@ def awkward_texts() -> list[str]:
     draw = random.Random(0)
     parts = [" ", "  ", " " * 17, "\n", ";\r\n", "\t", "a", "aaa", "the", "ing", "Hello"]
     parts += ["=", "----", "<s>", "é", "𐍈𐍈", "梦", "12"]
-    return ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(600)]
+    mixed = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(600)]
+    unbroken = ["".join(draw.choices("aeinrst", k=length)) for length in (63, 64, 65, 129, 1500)]
+    return mixed + unbroken + [f"x{run * n}y" for run in ("a", "ab", " ", "=", "the") for n in (64, 65, 333)]
 
 
 def unigram_model(folder: Path, byte_fallback: bool) -> str:
@@ -51,6 +53,18 @@ def test_pieces_are_committed_as_soon_as_the_paths_converge():
     assert committed_by_step("ababa", merges=False) == [[], [], ["ab"], [], ["ab", "a"]]
 
 
+def test_paths_that_never_converge_are_settled_by_the_end_of_the_text():
+    segmenter, length = Segmenter(["a", "aaa"], [-2.0, -1.0], merges=False), 300_001
+    [(pieces, ends)] = [step for step in segmenter.split(np.full(length, ord("a")), np.array([length])) if len(step[0])]
+    assert pieces[np.argsort(ends)].tolist() == [0] + [1] * 100_000
+
+
+def test_a_million_characters_without_a_break_are_encoded_exactly(spark):
+    path, texts = jobs.default_tokenizer(), ["a" * 1_000_001, " " * 200_003]
+    encoded = rows_of(encode(documents(spark, enumerate(texts)), path), "doc_id", "token_ids")
+    assert encoded == list(enumerate(SentencePieceProcessor(model_file=path).encode(texts)))
+
+
 @pytest.mark.parametrize("kind", ["bpe", "unigram", "unigram without bytes"])
 def test_ids_and_decoded_texts_equal_those_of_the_public_package(spark, tmp_path, kind):
     path = jobs.default_tokenizer() if kind == "bpe" else unigram_model(tmp_path, byte_fallback=kind == "unigram")
