@@ -11,15 +11,18 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerlake.llm.arrays import offsets_of, runs
+from ledgerlake.llm.arrays import offsets_of, owners_of, runs
+from ledgerlake.operators.staging import durable, measured_side
 
 BLOCK_BYTES = 4 * 2**20
 MAX_FAN_OUT = 512
+REPEAT_BYTES_PER_BLOCK = BLOCK_BYTES // 4
+ROW_IDENTITY = ["doc_id", "row_hash"]
 
 _ROW_BYTES = 64
 _SLOT_BITS = 26
@@ -43,9 +46,39 @@ def per_block(function: Callable[..., Mapping], returns: str | StructType, *inpu
     return first.applyInArrow(lambda table: apply(table), schema)
 
 
-def distinct_rows(block: pa.Table) -> pa.Table:
-    """One row for each ``row_key``, in the order of the keys, however the rows arrived."""
-    return block.take(np.unique(block["row_key"].to_numpy(), return_index=True)[1])
+def row_hash() -> Column:
+    """A hash of ``doc_id`` and ``text``. Among billions of rows some collide, so only with the id is it a key."""
+    return F.xxhash64("doc_id", "text").alias("row_hash")
+
+
+@dataclass(frozen=True)
+class Corpus:
+    """Documents made ready for dealing, and their ``size`` in bytes.
+
+    Rows equal in ``doc_id`` and ``text`` share a block. Where there are enough to flood it, they are set
+    aside as ``repeats``, and one stand-in is among the ``rows``, with nulls in all other columns.
+    """
+
+    rows: DataFrame
+    repeats: DataFrame | None
+    size: int
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> "Corpus":
+        """Measure the documents in one scan that shuffles no text, and add their ``row_hash``."""
+        docs, key = docs.select("*", row_hash()), F.struct(*ROW_IDENTITY).alias("key")
+        size = F.nvl(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+        alike = docs.groupBy(*ROW_IDENTITY).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+        floods = F.col("all") - F.col("one") > REPEAT_BYTES_PER_BLOCK
+        dealt_size = F.sum(F.when(floods, F.col("one")).otherwise(F.col("all"))).alias("size")
+        sizes = durable(alike.groupBy(F.when(floods, key).alias("key")).agg(dealt_size))
+        total, n_floods = sizes.agg(F.sum("size"), F.count("key")).first()
+        if not n_floods:
+            return cls(docs, None, total or 0)
+        flooding = measured_side(sizes.dropna().select("key.*"))
+        repeats, others = (docs.join(flooding, ROW_IDENTITY, how) for how in ("left_semi", "left_anti"))
+        stand_ins = durable(repeats.select(*ROW_IDENTITY, "text").distinct())
+        return cls(others.unionByName(stand_ins, allowMissingColumns=True), repeats, total)
 
 
 @dataclass(frozen=True)
@@ -62,9 +95,8 @@ class Blocks:
     hops: int
 
     @classmethod
-    def sized_for(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES, max_fan_out: int = MAX_FAN_OUT) -> "Blocks":
-        """Enough blocks for each to hold about ``block_bytes`` of text, in as few hops as possible."""
-        size = docs.agg(F.sum(F.nvl(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES)).first()[0]
+    def sized_for(cls, size: int, block_bytes: int = BLOCK_BYTES, max_fan_out: int = MAX_FAN_OUT) -> "Blocks":
+        """Enough blocks for each to hold about ``block_bytes`` of ``size`` bytes, in as few hops as possible."""
         needed = math.ceil((size or 1) / block_bytes)
         hops = next(hops for hops in count(1) if max_fan_out**hops >= needed)
         return cls(next(fan_out for fan_out in count(1) if fan_out**hops >= needed), hops)
@@ -73,10 +105,22 @@ class Blocks:
     def count(self) -> int:
         return self.fan_out**self.hops
 
-    def deal(self, docs: DataFrame) -> DataFrame:
-        """Add ``row_key``, a hash of ``doc_id`` and ``text``, and ``block``. Copies of a text are spread out."""
-        keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-        return keyed.withColumn("block", F.pmod("row_key", F.lit(self.count)))
+    def deal(self, corpus: Corpus) -> DataFrame:
+        """The rows of a corpus, each with its ``block``. Copies of a text under different ids are spread out."""
+        return corpus.rows.withColumn("block", F.pmod("row_hash", F.lit(self.count)))
+
+    def documents(self, block: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        """The distinct ``doc_id`` and ``text`` of a block's rows, and the place among them of each row.
+
+        Their order doesn't depend on how the rows arrived. It gives each a ``row_key`` that is unique in
+        the whole corpus, and whose remainder by :attr:`count` is the block.
+        """
+        hashes, ids = block["row_hash"].to_numpy(), block["doc_id"].to_numpy()
+        order = np.lexsort([ids, hashes])
+        starts, lengths = runs(hashes[order], ids[order])
+        distinct = block.select(["block", "doc_id", "text"]).take(order[starts])
+        keys = np.arange(len(distinct)) * self.count + distinct["block"].to_numpy()
+        return distinct.append_column("row_key", pa.array(keys)), owners_of(lengths)[np.argsort(order)]
 
     def tally(
         self, dealt: DataFrame, entries: Callable[[pa.Table], Sequence[np.ndarray]], reducers: Sequence[np.ufunc]

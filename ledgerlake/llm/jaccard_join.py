@@ -24,8 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.arrays import lists, offsets_of, owners_of, ranges
-from ledgerlake.llm.blocks import Blocks, distinct_rows, per_block
+from ledgerlake.llm.arrays import lists, mix, offsets_of, owners_of, ranges
+from ledgerlake.llm.blocks import Blocks, Corpus, per_block
 from ledgerlake.llm.shingles import PrefixScheme, shingle_sets
 from ledgerlake.operators.graph import connected_components
 from ledgerlake.operators.staging import durable, large_side, lookup_side
@@ -60,9 +60,10 @@ def near_duplicate_groups(
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna(subset="doc_id")
     scheme = PrefixScheme(Fraction(threshold).limit_denominator(10**6), tuple(class_bounds))
-    join = _Join(blocks or Blocks.sized_for(docs), scheme, shingle_words, part_bytes)
     with tuned(docs.sparkSession):
-        profiles = join.profiles(docs)
+        corpus = Corpus.of(docs)
+        join = _Join(blocks or Blocks.sized_for(corpus.size), scheme, shingle_words, part_bytes)
+        profiles = join.profiles(corpus)
         components = join.components(profiles.where(F.col("digest").isNotNull()))
     return _with_component(profiles.select("doc_id", "n_shingles"), components)
 
@@ -81,9 +82,9 @@ class _Join:
     shingle_words: int
     part_bytes: int
 
-    def profiles(self, docs: DataFrame) -> DataFrame:
+    def profiles(self, corpus: Corpus) -> DataFrame:
         """A row per document. Only one that may link has a digest of its set, signatures and its text."""
-        dealt = self.blocks.deal(docs)
+        dealt = self.blocks.deal(corpus)
         frequencies = self.blocks.tally(dealt, self._count_shingles, (np.add,))
         return durable(per_block(self._profile, _PROFILES, dealt, frequencies))
 
@@ -150,11 +151,12 @@ class _Join:
         return per_block(self._verify, "node long, root long", filled)
 
     def _count_shingles(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        tokens, _ = shingle_sets(distinct_rows(block)["text"], self.shingle_words)
+        rows, _ = self.blocks.documents(block)
+        tokens, _ = shingle_sets(rows["text"], self.shingle_words)
         return tokens, np.ones_like(tokens)
 
     def _profile(self, block: pa.Table, replies: pa.Table) -> dict:
-        rows = distinct_rows(block)
+        rows, _ = self.blocks.documents(block)
         tokens, sizes = shingle_sets(rows["text"], self.shingle_words)
         [frequencies] = self.blocks.look_up(tokens, replies, 1).astype(np.int64)
         n_unique = np.bincount(owners_of(sizes)[frequencies == 1], minlength=len(rows))
@@ -165,7 +167,8 @@ class _Join:
             digests[row] = hashlib.blake2b(tokens[own], digest_size=16).digest()
             signatures[row] = self.scheme.signatures(tokens[own], frequencies[own])
         return {
-            "row_key": rows["row_key"],
+            # Scrambled one to one, so that keys can break ties at random.
+            "row_key": mix(rows["row_key"].to_numpy()).view(np.int64),
             "doc_id": rows["doc_id"],
             "n_shingles": sizes,
             "n_unique": n_unique,
@@ -177,7 +180,7 @@ class _Join:
 
     def _verify(self, cell: pa.Table) -> dict:
         """Grow components outward. A document is compared only with candidates that aren't reached yet."""
-        rows = distinct_rows(cell).sort_by("node")
+        rows = cell.take(np.unique(cell["row_key"].to_numpy(), return_index=True)[1]).sort_by("node")
         sets = _Sets(*shingle_sets(rows["text"], self.shingle_words))
         index = _SignatureIndex(rows["signatures"].combine_chunks())
         nodes = rows["node"].to_numpy()

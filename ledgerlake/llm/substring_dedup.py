@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.llm.arrays import covered, lists, mix, offsets_of, owners_of, ranges, runs
-from ledgerlake.llm.blocks import Blocks, distinct_rows, per_block
+from ledgerlake.llm.blocks import ROW_IDENTITY, Blocks, Corpus, per_block
 from ledgerlake.llm.columns import restored, row_without_text
 from ledgerlake.llm.fm_index import STRETCH, FMIndex
 from ledgerlake.llm.words import Words, gram_hashes
+from ledgerlake.operators.staging import durable, lookup_side
 
 _LAST_ID = 2**63 - 1
 _PLACE_WORDS = 1024
+_CARRIED = [*ROW_IDENTITY, "row"]
 
 # A row with a text is a passage still to be searched; one without is an interval found to be repeated.
 _PASSAGES = "block long, row_key long, age long, start long, end long, salt long, salts long, text string"
@@ -54,10 +56,10 @@ def remove_repeated_passages(
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    blocks = blocks or Blocks.sized_for(docs)
-    steps = _Steps(blocks, min_words, copies_per_shard)
     age = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    dealt = blocks.deal(docs.select(age.alias("doc_id"), F.col("text").cast("string"), row_without_text()))
+    corpus = Corpus.of(docs.select(age.alias("doc_id"), F.col("text").cast("string"), row_without_text()))
+    blocks = blocks or Blocks.sized_for(corpus.size)
+    steps, dealt = _Steps(blocks, min_words, copies_per_shard), blocks.deal(corpus)
 
     # All three readers of the dealt documents are in one plan, so they share one shuffle of the text.
     totals = blocks.tally(dealt, steps.describe_anchors, (np.add, np.add, np.minimum))
@@ -66,16 +68,23 @@ def remove_repeated_passages(
         passages = per_block(steps.search, _PASSAGES, passages)
     results = StructType.fromDDL(_RESULTS)
     intervals = passages.select("block", "row_key", "start", "end")
-    cut = per_block(_cut, StructType([dealt.schema["row"], *results]).toNullable(), dealt, intervals)
+    cut = per_block(steps.cut, StructType([*dealt.select(_CARRIED).schema, *results]).toNullable(), dealt, intervals)
+    if corpus.repeats is not None:
+        cut = _with_repeats(durable(cut), corpus.repeats)
     return restored(cut, **{name: F.col(name) for name in results.names})
 
 
+def _with_repeats(cut: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Replace each stand-in by the rows that it stands for, all with its result."""
+    stand_ins = lookup_side(cut.where(F.isnull("row")).drop("row"))
+    return cut.where(F.isnotnull("row")).unionByName(repeats.select(_CARRIED).join(stand_ins, ROW_IDENTITY))
+
+
 class _Anchors:
     """A block's runs of consecutive windows with one anchor: its hash, row, first word and number of windows."""
 
-    def __init__(self, block: pa.Table, width: int):
-        self.rows = distinct_rows(block.select(["row_key", "doc_id", "text"]))
-        self.words = Words(self.rows["text"])
+    def __init__(self, rows: pa.Table, width: int):
+        self.rows, self.words = rows, Words(rows["text"])
         gram_words = width // 2 + 1
         grams, starts = gram_hashes(self.words.hashes(), gram_words), max(len(self.words) - width + 1, 0)
         smallest = reduce(np.minimum, (grams[skip : skip + starts] for skip in range(width - gram_words + 1)))
@@ -98,7 +107,7 @@ class _Steps:
 
     def describe_anchors(self, block: pa.Table) -> tuple[np.ndarray, ...]:
         """Each anchor with what it adds to its counts of documents and of copies, and its place in the corpus."""
-        anchors = _Anchors(block, self.width)
+        anchors = _Anchors(self.blocks.documents(block)[0], self.width)
         new_in_row = np.zeros(len(anchors.row), bool)
         new_in_row[np.unique(anchors.hashes + anchors.row.astype(np.uint64), return_index=True)[1]] = True
         places = (anchors.ages << 16) + anchors.starts // _PLACE_WORDS
@@ -106,7 +115,7 @@ class _Steps:
 
     def route(self, block: pa.Table, replies: pa.Table) -> dict:
         """Cut out the passages whose anchors other documents share, and address each to its shard."""
-        anchors = _Anchors(block, self.width)
+        anchors = _Anchors(self.blocks.documents(block)[0], self.width)
         documents, copies, places = self.blocks.look_up(anchors.hashes, replies, 3)
         # Powers of two, so that neighbouring anchors with nearly equal counts stay in one passage.
         doublings = np.frexp((copies - 1) // self.copies_per_shard)[1].astype(np.int64)
@@ -116,7 +125,7 @@ class _Steps:
         shared = salts[heads] > 0
         heads, lengths = heads[shared], lengths[shared]
         keys = anchors.rows["row_key"].to_numpy()[anchors.row[heads]]
-        salt = keys % salts[heads]
+        salt = mix(keys).view(np.int64) % salts[heads]
         return {
             "block": self._shards(places[heads], salt),
             "row_key": keys,
@@ -139,6 +148,12 @@ class _Steps:
         found = pa.concat_tables(parts, promote_options="permissive")
         return dict(zip(found.column_names, found.columns))
 
+    def cut(self, block: pa.Table, intervals: pa.Table) -> dict:
+        """Give every row of a block what the reported intervals leave of its text."""
+        rows, each = self.blocks.documents(block)
+        results = {name: values.take(each) for name, values in _cut(rows, intervals).items()}
+        return {name: block[name] for name in _CARRIED} | results
+
     def _match(self, passages: pa.Table, lengths: np.ndarray) -> np.ndarray:
         texts = passages["text"].combine_chunks()
         words = pc.ascii_split_whitespace(texts).flatten().dictionary_encode().indices.to_numpy()
@@ -181,9 +196,8 @@ class _Steps:
         return ((mix(keys) % self.blocks.count).astype(np.int64) + salt) % self.blocks.count
 
 
-def _cut(block: pa.Table, intervals: pa.Table) -> dict:
+def _cut(rows: pa.Table, intervals: pa.Table) -> dict:
     """Merge the reported intervals of a block's documents, and take their words out of the texts."""
-    rows = distinct_rows(block.select(["row_key", "text"]))
     keys, words = rows["row_key"].to_numpy(), Words(rows["text"])
     first = words.first[np.searchsorted(keys, intervals["row_key"].to_numpy())]
     removed = covered(len(words), first + intervals["start"].to_numpy(), first + intervals["end"].to_numpy())
@@ -200,11 +214,9 @@ def _cut(block: pa.Table, intervals: pa.Table) -> dict:
     pieces = pa.array([words.data[start:end] for start, end in edges.reshape(-1, 2).tolist()], pa.string())
     n_spans = np.bincount(row, minlength=len(rows))
     kept_pieces = lists(n_spans + 1, pieces, rows["text"].is_null().combine_chunks())
-    each = np.searchsorted(keys, block["row_key"].to_numpy())
     return {
-        "row": block["row"],
-        "text": pc.binary_join(kept_pieces, "").take(each),
-        "n_words": words.counts[each],
-        "n_removed": np.bincount(row_of_word[removed], minlength=len(rows))[each],
-        "removed_spans": lists(n_spans, spans).take(each),
+        "text": pc.binary_join(kept_pieces, ""),
+        "n_words": words.counts,
+        "n_removed": np.bincount(row_of_word[removed], minlength=len(rows)),
+        "removed_spans": lists(n_spans, spans),
     }
