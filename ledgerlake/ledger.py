@@ -147,17 +147,18 @@ def within_span(periods: DataFrame) -> Column:
     return F.col("period_date").between(*span) | F.col("period_date").isNull()
 
 
-def near_statements(
-    stored: DataFrame, arriving: DataFrame, prune: Callable[[DataFrame], Column] = within_span
-) -> DataFrame:
-    """The ``stored`` rows that may belong to a statement of the ``arriving`` ones, found without a shuffle.
+def near_statements(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The ``stored`` rows that may belong to a statement of the ``arriving`` ones, found without a shuffle."""
+    return read_near_statements(lambda periods: stored.where(within_span(periods)), arriving)
+
+
+def read_near_statements(read: Callable[[DataFrame], DataFrame], arriving: DataFrame) -> DataFrame:
+    """Like :func:`near_statements`, where ``read`` gives the stored rows of the arriving periods.
 
-    ``prune`` turns the arriving periods into a filter that lets the scan skip the files of other periods.
     Entities are folded into 2^15 groups, so that a new quarter of all entities leaves most slots of
     :func:`possible_matches` free to rule out the rest of the older periods.
     """
     entity_group = F.pmod(F.xxhash64("entity_id"), F.lit(2**15)).alias("_entity_group")
     mentioned = durable(arriving.select("period_date", entity_group).distinct())
-    stored = stored.where(prune(mentioned))
-    near = possible_matches(stored.select("*", entity_group), mentioned, *map(F.col, mentioned.columns))
+    near = possible_matches(read(mentioned).select("*", entity_group), mentioned, *map(F.col, mentioned.columns))
     return near.drop("_entity_group")

@@ -107,7 +107,7 @@ def refresh_gold(gold: Table, balances: DataFrame) -> None:
         gold.append(indicators(balances))
         return
     rows = durable(indicators(balances))
-    if gold.scan().where(~gold.partitions_of(rows)).isEmpty():
+    if gold.partitions() <= gold.partitions_of(rows):
         gold.replace_partitions(rows)
     else:
         gold.replace(rows)

@@ -1,7 +1,7 @@
 """Named Parquet tables under one root, listed in the session catalog with a comment and a layer tag."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
@@ -15,6 +15,9 @@ from ledgerlake.sources.storage import exists, full_address, has_files, is_folde
 
 BATCH_ID = "batch_id"
 
+# How Spark names the folder of a partition whose value is null or empty.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # By default a file stream skips, and forgets, files a week older than its newest. Deliveries are quarterly.
 NEVER_FORGET_FILES = {"maxFileAge": "36500d"}
 
@@ -105,7 +108,7 @@ class Table:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The rows of only those partitions that ``rows`` fall into."""
-        return self._declared(self.scan().where(self.partitions_of(rows)))
+        return self._declared(self.scan(self.partitions_of(rows)))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one micro-batch. The folders of the others aren't even listed."""
@@ -113,28 +116,34 @@ class Table:
         with tuned(self.spark):
             return self._declared(self.spark.read.schema(self.spec.columns).parquet(folder))
 
-    def scan_before(self, batch_id: int) -> DataFrame:
+    def scan_before(self, batch_id: int, partitions: Set[str] | None = None) -> DataFrame:
         """A :meth:`scan` of the earlier micro-batches, without what an interrupted attempt at this one left."""
-        earlier = self.scan().where(F.col(BATCH_ID) < batch_id)
+        earlier = self.scan(partitions).where(F.col(BATCH_ID) < batch_id)
         # A table known to be empty lets the optimizer drop the joins and unions that it feeds.
         return earlier if batch_id > 0 else earlier.limit(0)
 
-    def scan(self) -> DataFrame:
-        """All rows, with the folder-level columns too."""
-        if not exists(self.spark, self.location):
+    def scan(self, partitions: Set[str] | None = None) -> DataFrame:
+        """The rows, with the folder-level columns too. Given ``partitions``, no file of any other is even listed."""
+        if partitions is None:
+            paths = [self.location] if exists(self.spark, self.location) else []
+        else:
+            paths = [self._path(leaf) for leaf in self._leaves_below() if _value(leaf[-1]) in partitions]
+        if not paths:
             return self.spark.createDataFrame([], self._schema).limit(0)
         with tuned(self.spark):
-            return self.spark.read.schema(self._schema).parquet(self.location)
+            return self.spark.read.schema(self._schema).option("basePath", self.location).parquet(*paths)
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter that prunes a :meth:`scan` to the partitions that ``rows`` fall into.
+    def partitions(self) -> set[str]:
+        """The names of the stored partitions."""
+        return {_value(leaf[-1]) for leaf in self._leaves_below()}
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions that ``rows`` fall into.
 
         Partitions are calendar periods, so their number doesn't grow with the rows.
         """
-        partition = self.spec.partition
-        touched = {value for (value,) in rows.selectExpr(partition.expression).distinct().collect()}
-        column = F.col(partition.name)
-        return column.isin(sorted(touched - {None})) | (column.isNull() & F.lit(None in touched))
+        names = rows.select(F.expr(self.spec.partition.expression).cast("string")).distinct()
+        return {name or _NULL_PARTITION for (name,) in names.collect()}
 
     def stream(self, with_folders: bool = False) -> DataFrame:
         """The rows as a stream that gives each added file once, with or without the folder-level columns."""
@@ -188,17 +197,23 @@ class Table:
             return
         if self._sync_entry() or not self._folder_columns:
             self._sync_partitions()
-        elif partitions := self._partitions_below(folders):
+        elif partitions := [self._partition_clause(leaf) for leaf in self._leaves_below(*folders)]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
             self.spark.catalog.refreshTable(self.name)
 
-    def _partitions_below(self, folders: Sequence[str]) -> list[str]:
-        path = "/".join([self.location, *folders])
-        if len(folders) < len(self._folder_columns):
-            inner = (name for name in names_in(self.spark, path) if "=" in name)
-            return [partition for name in inner for partition in self._partitions_below([*folders, name])]
-        values = (f"{name} = {_text(unquote(value))}" for name, value in (folder.split("=") for folder in folders))
-        return [f"PARTITION ({', '.join(values)}) LOCATION {_text(path)}"]
+    def _leaves_below(self, *folders: str) -> list[Sequence[str]]:
+        """Each chain of nested ``column=value`` folders that begins with these and ends at files."""
+        if len(folders) == len(self._folder_columns):
+            return [folders]
+        inner = (name for name in names_in(self.spark, self._path(folders)) if "=" in name)
+        return [leaf for name in inner for leaf in self._leaves_below(*folders, name)]
+
+    def _path(self, folders: Sequence[str]) -> str:
+        return "/".join([self.location, *folders])
+
+    def _partition_clause(self, leaf: Sequence[str]) -> str:
+        values = (f"{name} = {_text(_value(folder))}" for name, folder in zip(self._folder_columns, leaf))
+        return f"PARTITION ({', '.join(values)}) LOCATION {_text(self._path(leaf))}"
 
     def _sync_partitions(self) -> None:
         if self._folder_columns:
@@ -317,5 +332,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _value(folder: str) -> str:
+    return unquote(folder.partition("=")[2])
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

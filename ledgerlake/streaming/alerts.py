@@ -60,7 +60,7 @@ class QualityAlerts:
 
     def _count(self, events: DataFrame, batch_id: int) -> None:
         """Copies of an event share its time, so only the months in the batch are searched for them."""
-        seen = self._entries.scan_before(batch_id).where(self._entries.partitions_of(events))
+        seen = self._entries.scan_before(batch_id, self._entries.partitions_of(events))
         entries = countable_entries(events, self._table_name).select(*self._entries.columns)
         self._entries.write_batch(first_unseen(entries, seen, ["event_id", "rule_index"], ["event_time"]), batch_id)
 

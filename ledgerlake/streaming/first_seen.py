@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.ledger import ARRIVAL, BY_QUARTER, KEY, RAW_KEY, near_statements, valid_rows, with_typed_fields
+from ledgerlake.ledger import ARRIVAL, BY_QUARTER, KEY, RAW_KEY, read_near_statements, valid_rows, with_typed_fields
 from ledgerlake.operators.dedup import first_unseen
 from ledgerlake.operators.staging import lookup_side
 from ledgerlake.sources.tables import Table, TableSpec, Warehouse
@@ -52,14 +52,15 @@ _KEYED_AMOUNTS = [*RAW_KEY, "vl_saldo_final", *ARRIVAL]
 def earlier_rows_near(rows: DataFrame, batch_id: int, *tables: Table) -> DataFrame:
     """What earlier micro-batches stored in ``tables`` that may share a key with ``rows``.
 
-    Only the folders of the quarters that ``rows`` mention are read.
+    Only the folders of the quarters that ``rows`` mention are listed and read.
     """
-    columns = tables[0].columns
-    scans = (table.scan_before(batch_id).select(*columns, BY_QUARTER.name) for table in tables)
-    stored = reduce(DataFrame.union, scans)
-    if batch_id > 0:
-        stored = near_statements(stored, rows, tables[0].partitions_of)
-    return stored.select(*columns)
+
+    def read(periods: DataFrame) -> DataFrame:
+        quarters = tables[0].partitions_of(periods) if batch_id > 0 else set()
+        scans = (table.scan_before(batch_id, quarters).select(*tables[0].columns) for table in tables)
+        return reduce(DataFrame.union, scans)
+
+    return read_near_statements(read, rows) if batch_id > 0 else read(rows)
 
 
 def deduplicate_ledger(raw_stream: DataFrame, warehouse: Warehouse) -> Table:

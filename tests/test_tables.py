@@ -4,6 +4,7 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.ledger import BY_QUARTER
 from ledgerlake.session import build_session, tuned
 from ledgerlake.sources.storage import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from ledgerlake.sources.tables import ProtectedTableError, SplitTables, TableSpec, Warehouse
@@ -34,6 +35,23 @@ def test_a_repeated_split_leaves_nothing_in_a_table_that_it_no_longer_feeds(spar
     assert tables.others.read().isEmpty()
 
 
+@pytest.mark.parametrize("folder", ["plain", "it's 100% ação"])
+def test_reading_near_some_rows_lists_only_the_files_of_their_partitions(spark, warehouse, tmp_path, folder):
+    def dated(*days, first_id=0):
+        rows = spark.createDataFrame(enumerate(days, first_id), "id long, day string")
+        return rows.selectExpr("id", "date(day) AS period_date")
+
+    spec = replace(BATCHES, columns="id bigint, period_date date", partition=BY_QUARTER)
+    table = replace(warehouse, root=str(tmp_path / folder)).table(spec)
+    for batch_id in (0, 1):
+        table.write_batch(dated("2024-03-31", "2024-06-30", None, "9999-12-31", first_id=10 * batch_id), batch_id)
+
+    near = table.read_near(dated("2024-05-01", None, "9999-10-01", "2030-01-01"))
+    assert values_of(near, "id") == [1, 2, 3, 11, 12, 13] and len(near.inputFiles()) == 6
+    assert values_of(table.scan_before(1, table.partitions_of(dated("2024-01-01"))), "id") == [0]
+    assert table.read_near(dated("2030-01-01")).isEmpty()
+
+
 def test_a_protected_table_can_only_grow(spark, warehouse):
     table = warehouse.table(replace(NUMBERS, protected=True))
     table.append(spark.range(1))
