@@ -4,6 +4,7 @@ The model is a unigram or BPE ``.model`` file on the submitting machine; it is b
 The ``sentencepiece`` package reads the file and normalizes text. Segmenting and decoding are done here.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from pathlib import Path
@@ -23,6 +24,8 @@ MAX_MODEL_BYTES = 64 * 2**20
 
 _SPACE = "▁"
 _PAIR_BITS = 20
+# No text has these code points, so each can stand for a user-defined piece and keep it whole.
+_SURROGATES = range(0xD800, 0xE000)
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -31,8 +34,9 @@ def encode(docs: DataFrame, model_path: str, add_bos: bool = False, add_eos: boo
 
     A null text has null ids and 0 tokens, and an empty text has only the marks that are asked for.
     Characters outside the vocabulary become byte pieces, or the unknown id in a model without those.
-    The names of control pieces are ordinary text. Rows are independent, so repeats get equal ids, nulls in
-    other columns don't matter, and an empty table gives an empty one.
+    The names of control pieces are ordinary text. User-defined pieces, such as the marks of a chat template,
+    are always one id; where they overlap, the leftmost and then the longest counts. Rows are independent, so
+    repeats get equal ids, nulls in other columns don't matter, and an empty table gives an empty one.
     """
     to_ids = _codec_udf(docs.sparkSession, model_path, _Codec.encode, "array<int>", add_bos, add_eos)
     # The generator keeps Spark from encoding the text again for each later expression that reads the ids.
@@ -78,8 +82,10 @@ def _parse(serialized: bytes):
     spec, kinds = model.trainer_spec, model.SentencePiece
     if spec.model_type not in (spec.UNIGRAM, spec.BPE) or spec.treat_whitespace_as_suffix:
         raise ValueError("only unigram and BPE models that mark the start of words are supported")
-    if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces):
-        raise ValueError("models with user-defined or unused pieces aren't supported")
+    if any(piece.type == kinds.UNUSED for piece in model.pieces):
+        raise ValueError("models with unused pieces aren't supported")
+    if sum(piece.type == kinds.USER_DEFINED for piece in model.pieces) > len(_SURROGATES):
+        raise ValueError(f"models with over {len(_SURROGATES)} user-defined pieces aren't supported")
     if any(len(piece.piece) > LONGEST_PIECE for piece in model.pieces if piece.type == kinds.NORMAL):
         raise ValueError(f"pieces of over {LONGEST_PIECE} characters aren't supported")
     return model
@@ -96,17 +102,22 @@ class _Codec:
         self._ids = {entry.piece: number for number, entry in numbered if entry.type == kinds.NORMAL}
         self._byte_ids = {int(entry.piece[1:-1], 16): number for number, entry in numbered if entry.type == kinds.BYTE}
         self._scores = [model.pieces[number].score for number in self._ids.values()]
+        defined = {entry.piece: number for number, entry in numbered if entry.type == kinds.USER_DEFINED}
+        self._stand_ins = dict(zip(defined, map(chr, _SURROGATES)))
+        self._stand_in_ids = dict(zip(_SURROGATES, defined.values()))
+        self._any_defined = re.compile("|".join(map(re.escape, sorted(defined, key=len, reverse=True))))
 
-        surfaces = {number: piece.replace(_SPACE, " ").encode() for piece, number in self._ids.items()}
+        written = self._ids | defined
+        surfaces = {number: piece.replace(_SPACE, " ").encode() for piece, number in written.items()}
         surfaces |= {number: bytes([byte]) for byte, number in self._byte_ids.items()}
         surfaces[self._spec.unk_id] = self._spec.unk_surface.encode()
         self._surfaces = pa.array([surfaces.get(number, b"") for number, _ in numbered], pa.binary())
-        self._word_starts = {number for piece, number in self._ids.items() if piece.startswith(_SPACE)}
+        self._word_starts = {number for piece, number in written.items() if piece.startswith(_SPACE)}
         self._visible = surfaces.keys()
 
     def encode(self, texts: pa.Array, add_bos: bool, add_eos: bool) -> pa.Array:
         """Cut texts into units that no piece can reach out of, mostly words, and segment equal units once."""
-        characters, text_starts = _code_points([self._normalize(text or "") for text in texts.to_pylist()])
+        characters, text_starts = _code_points([self._prepared(text or "") for text in texts.to_pylist()])
         is_cut = np.ones(len(characters) + 1, bool)
         is_cut[1:-1] = ~self._inside_a_piece[_pair_slots(characters)]
         is_cut[text_starts] = True
@@ -162,13 +173,24 @@ class _Codec:
         pieces, known = ending_at[ends], len(self._ids)
 
         unknown, each = np.unique(pieces[pieces >= known] - known, return_inverse=True)
-        spelled = [[self._byte_ids.get(byte, self._spec.unk_id) for byte in chr(code).encode()] for code in unknown]
+        spelled = [self._spelled(code) for code in unknown.tolist()]
         pieces[pieces >= known] = known + each
         table = np.array([*self._ids.values(), *(number for own in spelled for number in own)], np.int32)
         sizes = np.array([1] * known + [len(own) for own in spelled])
         starts = offsets_of(sizes[pieces])[np.searchsorted(ends, offsets_of(lengths), "right")]
         return table[ranges(offsets_of(sizes)[pieces], sizes[pieces])], starts
 
+    def _prepared(self, text: str) -> str:
+        """The normalized text, with one character standing in for each user-defined piece."""
+        text = self._normalize(text)
+        return self._any_defined.sub(lambda found: self._stand_ins[found[0]], text) if self._stand_ins else text
+
+    def _spelled(self, code_point: int) -> list[int]:
+        """The ids of a character that no ordinary piece covers."""
+        if code_point in self._stand_in_ids:
+            return [self._stand_in_ids[code_point]]
+        return [self._byte_ids.get(byte, self._spec.unk_id) for byte in chr(code_point).encode()]
+
     def _has_added_space(self, ids: np.ndarray) -> bool:
         first = next((number for number in ids if number in self._visible), None)
         return self._normalization.add_dummy_prefix and first in self._word_starts
@@ -176,7 +198,8 @@ class _Codec:
 
 def _code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of texts laid end to end, and where each text starts."""
-    return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), offsets_of([len(text) for text in texts])
+    joined = "".join(texts).encode("utf-32-le", "surrogatepass")
+    return np.frombuffer(joined, "<u4"), offsets_of([len(text) for text in texts])
 
 
 def _pair_slots(characters: np.ndarray) -> np.ndarray:

@@ -75,6 +75,24 @@ def test_ids_and_decoded_texts_equal_those_of_the_public_package(spark, tmp_path
         assert row.decoded == expected.decode(row.token_ids)
 
 
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_user_defined_pieces_stay_whole(spark, tmp_path, kind):
+    base = jobs.default_tokenizer() if kind == "bpe" else unigram_model(tmp_path, byte_fallback=True)
+    model = sentencepiece_model_pb2.ModelProto.FromString(Path(base).read_bytes())
+    marks = ["<|im_start|>", "<|im_end|>", "<|im_end|>\n", "▁[note]"]
+    for mark in marks:
+        model.pieces.add(piece=mark, type=model.SentencePiece.USER_DEFINED)
+    path = tmp_path / "marked.model"
+    path.write_bytes(model.SerializeToString())
+
+    draw, parts = random.Random(0), [*marks[:3], "[note]", "<|im_", "<", ">", " ", "\n", "user", "the", "梦"]
+    docs = documents(spark, [(n, "".join(draw.choices(parts, k=n % 20))) for n in range(300)])
+    expected = SentencePieceProcessor(model_file=str(path))
+    for row in decode(encode(docs, str(path)), str(path), "decoded").collect():
+        assert row.token_ids == expected.encode(row.text)
+        assert row.decoded == row.text
+
+
 def test_odd_rows_make_the_round_trip(spark):
     path = jobs.default_tokenizer()
     both = durable(decode(encode(odd_documents(spark), path), path, "decoded"))
