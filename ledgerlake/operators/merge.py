@@ -26,8 +26,10 @@ from ledgerlake.ledger import (
 )
 from ledgerlake.operators.dedup import first_per_key, first_unseen, last_per_key
 from ledgerlake.operators.indicators import income_rows, indicators
+from ledgerlake.operators.pairing import pair_with_stored
 from ledgerlake.operators.quality import meets_all
-from ledgerlake.operators.staging import durable, large_side, measured_side
+from ledgerlake.operators.staging import durable, large_side, measured_side, written
+from ledgerlake.session import bounded_tasks
 from ledgerlake.sources.tables import Table, Warehouse
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -36,6 +38,9 @@ MERGED_SILVER = replace(
     SILVER, name="silver_merged", columns=f"{SILVER.columns}, last_change string, previous_balance {MONEY}"
 )
 
+# Among rows that arrived alike these decide, so that reruns choose the same one.
+_TIE_BREAKERS = [name for name in SILVER_COLUMNS if name not in KEY + ARRIVAL]
+
 
 def copy_for_merging(balances: DataFrame, warehouse: Warehouse) -> Table:
     """Open a silver table that the merges here can change, and fill it with ``balances`` if it is empty.
@@ -45,7 +50,8 @@ def copy_for_merging(balances: DataFrame, warehouse: Warehouse) -> Table:
     """
     silver = warehouse.table(MERGED_SILVER)
     if silver.read().isEmpty():
-        silver.append(_marked(balances, last_change=None))
+        with bounded_tasks(silver.spark):
+            silver.append(_marked(balances, last_change=None))
     return silver
 
 
@@ -82,18 +88,22 @@ def replace_statements(silver: Table, raw: DataFrame, as_of: date | None = None)
     came, went or changed, with ``change_type``, ``old_balance`` and ``new_balance``.
     """
     valid = valid_rows(raw, as_of).select(*SILVER_COLUMNS, "row_id")
-    submissions = durable(valid.groupBy(*STATEMENT).agg(F.max("ingested_at").alias("ingested_at")))
-    stored, latest = silver.read_near(submissions), measured_side(submissions)
-    submitted = first_per_key(valid.join(latest, latest.columns), KEY, ["row_id"])
-    pairs = durable(_paired(stored.join(latest, STATEMENT, "left_semi"), submitted))
-
-    replacements = pairs.where("new IS NOT NULL").select(*KEY, "new.*")
-    silver.replace_partitions(stored.join(latest, STATEMENT, "left_anti").unionByName(replacements))
-    return pairs.where("old.closing_balance IS DISTINCT FROM new.closing_balance").select(
+    best_first = [F.desc("ingested_at"), *map(F.asc, ["row_id", *_TIE_BREAKERS])]
+
+    def first_of_latest(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows.where("ingested_at = submitted_at"), KEY, ["row_id"])
+
+    with bounded_tasks(silver.spark, raw.count()):
+        pairs = _with_changes(pair_with_stored(silver, valid, best_first, first_of_latest))
+        row = F.expr("CASE WHEN NOT submitted THEN old WHEN new.ingested_at = submitted_at THEN new END")
+        # The report must outlast the files that it was read from.
+        outcome = written(pairs.select(*KEY, row.alias("row"), F.col("old.closing_balance").alias("old_balance")))
+        silver.replace_partitions(outcome.where("row IS NOT NULL").select(*KEY, "row.*"), clustered=True)
+    return outcome.where("old_balance IS DISTINCT FROM row.closing_balance").select(
         *KEY,
-        F.coalesce("new.last_change", F.lit(DELETE)).alias("change_type"),
-        F.col("old.closing_balance").alias("old_balance"),
-        F.col("new.closing_balance").alias("new_balance"),
+        F.coalesce("row.last_change", F.lit(DELETE)).alias("change_type"),
+        "old_balance",
+        F.col("row.closing_balance").alias("new_balance"),
     )
 
 
@@ -150,12 +160,15 @@ def _marked(rows: DataFrame, last_change: str | None) -> DataFrame:
 def _paired(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """Each key with its ``old`` row and the ``new`` one as it would be stored; either may be null."""
     values = F.struct(*(name for name in stored.columns if name not in KEY))
+    new = _marked(offered, last_change=None).select(*KEY, values.alias("new"))
+    return _with_changes(stored.select(*KEY, values.alias("old")).join(new, KEY, "full"))
+
+
+def _with_changes(pairs: DataFrame) -> DataFrame:
+    """Mark each ``new`` row as it would be stored in place of its ``old`` one."""
     old, new = F.col("old"), F.col("new")
     same_amount = new["closing_balance"] == old["closing_balance"]
     last_change = F.when(old.isNull(), INSERT).when(same_amount, old["last_change"]).otherwise(UPDATE)
     previous_balance = F.when(same_amount, old["previous_balance"]).otherwise(old["closing_balance"])
-    return (
-        stored.select(*KEY, values.alias("old"))
-        .join(_marked(offered, last_change=None).select(*KEY, values.alias("new")), KEY, "full")
-        .withColumn("new", new.withField("last_change", last_change).withField("previous_balance", previous_balance))
-    )
+    marked = new.withField("last_change", last_change).withField("previous_balance", previous_balance)
+    return pairs.withColumn("new", marked)

@@ -1,11 +1,18 @@
 """Spark sessions and the settings that the jobs work best with."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 ANSI_SETTING = "spark.sql.ansi.enabled"
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+TASK_ROWS_SETTING = "spark.ledgerlake.rowsPerTask"
+DEFAULT_TASK_ROWS = 1_000_000
+
+# About what a ledger row takes in Parquet. In a sort it takes over 200 bytes, so Spark's 128 MB splits are too large.
+_STORED_BYTES_PER_ROW = 16
 
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -50,6 +57,40 @@ def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterato
             spark.conf.unset(key)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
+    """Give the tasks that run within the block about ``spark.ledgerlake.rowsPerTask`` rows at most.
+
+    Files are read in small splits, and shuffles get enough partitions for so many ``rows``. More input
+    then makes more tasks instead of larger ones. Where the session asks for smaller tasks, it gets them.
+    """
+    settings = {SPLIT_SETTING: _split_bytes(spark)}
+    for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"):
+        if (partitions := spark.conf.get(key)) and int(partitions) < tasks_for(spark, rows):
+            settings[key] = tasks_for(spark, rows)
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows one task should sort or group."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks it takes to sort or group so many rows."""
+    return -(-rows // rows_per_task(spark))
+
+
 def lenient_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings, but in which a bad cast or a division by zero gives null."""
     session = spark.newSession()
@@ -62,6 +103,13 @@ def lenient_session(spark: SparkSession) -> SparkSession:
 def pin_file_splits(spark: SparkSession) -> None:
     """Keep files being cut into the same blocks for the rest of the session, though executors come and go."""
     _fill_in(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+    # Otherwise the blocks would move when their rows are read within bounded_tasks.
+    spark.conf.set(SPLIT_SETTING, _split_bytes(spark))
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(SPLIT_SETTING).lower()).groups()
+    return min(int(number) * 1024 ** "bkmgtp".index(unit or "b"), rows_per_task(spark) * _STORED_BYTES_PER_ROW)
 
 
 def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence, Set
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
@@ -21,6 +22,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # By default a file stream skips, and forgets, files a week older than its newest. Deliveries are quarterly.
 NEVER_FORGET_FILES = {"maxFileAge": "36500d"}
 
+# With several files open at once, a task seldom needs to sort its rows by folder.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 class ProtectedTableError(RuntimeError):
     """Something would have replaced stored rows that must be kept."""
@@ -171,13 +175,16 @@ class Table:
         self._writer(rows).mode("overwrite").parquet(self.location)
         self.register()
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
         """Make ``rows`` the contents of the partitions that they fall into.
 
         Spark swaps partitions only after all tasks succeeded, so ``rows`` may be read from this table.
+        ``clustered`` rows, of which each task holds only a few partitions, are written without a shuffle.
         """
         self.require_unprotected()
-        self._writer(rows, overwrite_mode="dynamic").mode("overwrite").parquet(self.location)
+        writer = self._writer(rows, overwrite_mode="dynamic", clustered=clustered)
+        with tuned(rows.sparkSession, _OPEN_FILES) if clustered else nullcontext():
+            writer.mode("overwrite").parquet(self.location)
         self.register_written()
 
     def require_unprotected(self) -> None:
@@ -254,12 +261,14 @@ class Table:
         with tuned(self.spark, {"spark.sql.variable.substitute": "false"}):
             self.spark.sql(statement)
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, overwrite_mode: str = "static", clustered: bool = False) -> DataFrameWriter:
         rows, partition = self._declared(rows), self.spec.partition
         if partition is None:
             return rows.write
-        # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        rows = rows.withColumn(partition.name, F.expr(partition.expression)).hint("rebalance", partition.name)
+        rows = rows.withColumn(partition.name, F.expr(partition.expression))
+        if not clustered:
+            # Rebalancing merges small partitions into few files and splits large ones over many tasks.
+            rows = rows.hint("rebalance", partition.name)
         return rows.write.partitionBy(partition.name).option("partitionOverwriteMode", overwrite_mode)
 
     def _batch_folder(self, batch_id: int) -> str:
@@ -310,8 +319,7 @@ class SplitTables:
             folders.append(partition.name)
             routed = routed.withColumn(partition.name, F.expr(partition.expression)).hint("rebalance", partition.name)
         writer = routed.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
-        # With several files open at once, a task seldom needs to sort its rows by folder.
-        with tuned(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "32"}):
+        with tuned(rows.sparkSession, _OPEN_FILES):
             writer.mode("overwrite").parquet(self._folder)
         for table in tables:
             table.register_written(f"{BATCH_ID}={batch_id}")

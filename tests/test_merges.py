@@ -65,6 +65,26 @@ def test_replacing_statements_reports_each_change_once(silver, resubmission):
     assert merge.replace_statements(silver, resubmission).isEmpty()
 
 
+@pytest.mark.parametrize("rows_per_task", [3, 1_000_000])
+def test_the_latest_submission_counts_however_its_statement_is_divided(silver, resubmission, configure, rows_per_task):
+    configure("spark.ledgerlake.rowsPerTask", rows_per_task)
+    changes = merge.replace_statements(silver, resubmission)
+    assert rows_of(changes, "account_code", "change_type") == [("31", "update"), ("33", "delete"), ("34", "insert")]
+    assert dict(rows_of(silver.read(), "account_code", "closing_balance")) == {
+        "31": 2,
+        "32": 1,
+        "34": 4,
+        "38": 8,
+        "39": 9,
+    }
+
+
+def test_a_source_without_valid_rows_replaces_nothing(spark, silver):
+    before = rows_of(silver.read())
+    assert merge.replace_statements(silver, frame(spark, RAW, [raw_row(1, amount="n/d")])).isEmpty()
+    assert rows_of(silver.read()) == before
+
+
 def test_a_refresh_leaves_none_of_the_earlier_gold_rows(spark, warehouse, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     gold = warehouse.table(GOLD)
