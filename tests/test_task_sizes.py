@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlake.plans import revisions, revisions_sql
+from ledgerlake.plans import loads, loads_sql, revisions, revisions_sql
 from tests.comparison import assert_matches_sql
 from tests.workload import measured
 
@@ -68,3 +68,8 @@ def test_replacing_statements_shuffles_a_row_once(spark, ledger, configure):
     assert_merges_in_one_shuffle(work)
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_a_rebuild_keeps_its_tasks_small(spark, ledger):
+    work = workload_of(spark, loads.rebuild_from_raw, loads_sql.REBUILD_FROM_RAW, ledger)
+    assert work.largest_task < 2 * TASK_ROWS
