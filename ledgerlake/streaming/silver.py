@@ -103,7 +103,8 @@ class SilverLoad:
             self._publish(accepted, row_count, batch_id)
             if after_rows:
                 after_rows(batch_id)
-            updates = durable(self._count(verdicts, refused, batch_id))
+            with bounded_tasks(raw.sparkSession, row_count):
+                updates = durable(self._count(verdicts, refused, batch_id))
             self.events.write_batch(update_events(updates, self.table.spec.name, self.source_id, batch_id), batch_id)
             warn_of_failures(failures, self.events)
             if listener:

@@ -73,3 +73,8 @@ def test_replacing_statements_shuffles_a_row_once(spark, ledger, configure):
 def test_a_rebuild_keeps_its_tasks_small(spark, ledger):
     work = workload_of(spark, loads.rebuild_from_raw, loads_sql.REBUILD_FROM_RAW, ledger)
     assert work.largest_task < 2 * TASK_ROWS
+
+
+def test_counting_the_rows_of_a_failed_update_keeps_its_tasks_small(spark, ledger):
+    work = workload_of(spark, loads.silver_rule_log, loads_sql.SILVER_RULE_LOG, ledger)
+    assert work.largest_task < 2 * TASK_ROWS
