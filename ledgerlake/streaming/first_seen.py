@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.ledger import ARRIVAL, BY_QUARTER, KEY, RAW_KEY, read_near_statements, valid_rows, with_typed_fields
 from ledgerlake.operators.dedup import first_unseen
 from ledgerlake.operators.staging import lookup_side
+from ledgerlake.session import bounded_tasks
 from ledgerlake.sources.tables import Table, TableSpec, Warehouse
 from ledgerlake.streaming.runner import run_available
 
@@ -72,7 +73,8 @@ def deduplicate_ledger(raw_stream: DataFrame, warehouse: Warehouse) -> Table:
         seen = earlier_rows_near(rows, batch_id, table)
         table.write_batch(first_unseen(rows, seen, KEY, ARRIVAL), batch_id)
 
-    run_available(raw_stream.select(*_KEYED_AMOUNTS), table.progress(), load)
+    with bounded_tasks(raw_stream.sparkSession):
+        run_available(raw_stream.select(*_KEYED_AMOUNTS), table.progress(), load)
     return table
 
 
@@ -90,7 +92,8 @@ def report_ignored_corrections(raw_stream: DataFrame, warehouse: Warehouse, as_o
         compared = rows.join(lookup_side(firsts), KEY).where("closing_balance <> first_balance")
         findings.write_batch(compared.withColumn("difference", F.expr("closing_balance - first_balance")), batch_id)
 
-    run_available(raw_stream.select(*_KEYED_AMOUNTS), findings.progress(), load)
+    with bounded_tasks(raw_stream.sparkSession):
+        run_available(raw_stream.select(*_KEYED_AMOUNTS), findings.progress(), load)
     return findings
 
 

@@ -78,3 +78,14 @@ def test_a_rebuild_keeps_its_tasks_small(spark, ledger):
 def test_counting_the_rows_of_a_failed_update_keeps_its_tasks_small(spark, ledger):
     work = workload_of(spark, loads.silver_rule_log, loads_sql.SILVER_RULE_LOG, ledger)
     assert work.largest_task < 2 * TASK_ROWS
+
+
+def test_a_silver_backlog_keeps_its_tasks_small(spark, ledger):
+    work = workload_of(spark, loads.silver_update, loads_sql.SILVER_UPDATE, ledger)
+    assert work.largest_task < 2 * TASK_ROWS
+
+
+def test_a_stream_of_first_rows_is_read_in_small_splits(spark, ledger, configure):
+    configure("spark.sql.shuffle.partitions", ROWS // TASK_ROWS)
+    work = workload_of(spark, loads.stream_dedup, loads_sql.STREAM_DEDUP, ledger)
+    assert work.largest_task < 2 * TASK_ROWS
