@@ -35,6 +35,7 @@ from ledgerlake.operators.quality import (
     update_verdicts,
 )
 from ledgerlake.operators.staging import durable, measured_side, possible_matches
+from ledgerlake.session import bounded_tasks
 from ledgerlake.sources.tables import SplitTables, Table, TableSpec, Warehouse
 
 GATED_RAW = replace(BRONZE, name="bronze_gated", comment="Raw rows of the updates that passed.", protected=False)
@@ -118,7 +119,8 @@ def split_by_drop_rules(raw: DataFrame, warehouse: Warehouse) -> SplitTables:
     rows = with_typed_fields(raw).select(*SILVER_COLUMNS, "row_id", evidence.alias("evidence"))
     firsts = first_per_key(rows, KEY, ARRIVAL).select("*", "evidence.*")
     tables = SplitTables(warehouse, KEPT_ROWS, RAW_QUARANTINE)
-    tables.write_batch(firsts, F.col("evidence").isNull(), batch_id=0)
+    with bounded_tasks(raw.sparkSession, raw.count()):
+        tables.write_batch(firsts, F.col("evidence").isNull(), batch_id=0)
     return tables
 
 

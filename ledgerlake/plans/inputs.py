@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import time_literal
+from ledgerlake.session import limit_file_splits
 from ledgerlake.sources.tables import stream_parquet
 
 # The day that stands for today in these jobs, so that their results don't change with the calendar.
@@ -18,7 +19,10 @@ def location(data_dir: str, name: str) -> str:
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The whole table."""
+    """The whole table. Raw rows come in splits that are small enough for a task to deduplicate in memory."""
+    if name == "ledger_raw":
+        # Many jobs are computed only after they have returned, so the setting has to outlast them.
+        limit_file_splits(spark)
     return spark.read.parquet(location(data_dir, name))
 
 

@@ -100,6 +100,11 @@ def lenient_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def limit_file_splits(spark: SparkSession) -> None:
+    """Use the small splits of :func:`bounded_tasks` for the rest of the session, unless it has a size of its own."""
+    _fill_in(spark, {SPLIT_SETTING: str(_split_bytes(spark))})
+
+
 def pin_file_splits(spark: SparkSession) -> None:
     """Keep files being cut into the same blocks for the rest of the session, though executors come and go."""
     _fill_in(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlake.plans import loads, loads_sql, revisions, revisions_sql
+from ledgerlake.plans import loads, loads_sql, quality, quality_sql, revisions, revisions_sql
 from tests.comparison import assert_matches_sql
 from tests.workload import measured
 
@@ -89,3 +89,15 @@ def test_a_stream_of_first_rows_is_read_in_small_splits(spark, ledger, configure
     configure("spark.sql.shuffle.partitions", ROWS // TASK_ROWS)
     work = workload_of(spark, loads.stream_dedup, loads_sql.STREAM_DEDUP, ledger)
     assert work.largest_task < 2 * TASK_ROWS
+
+
+def test_filling_the_quarantine_keeps_its_tasks_small(spark, ledger):
+    work = workload_of(spark, quality.expect_drop_quarantine, quality_sql.EXPECT_DROP_QUARANTINE, ledger)
+    assert work.largest_task < 2 * TASK_ROWS
+
+
+def test_a_job_that_is_computed_later_reads_small_splits_unless_the_session_sizes_them(spark, ledger, configure):
+    configure("spark.sql.shuffle.partitions", ROWS // TASK_ROWS)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    work = workload_of(spark, loads.entity_indicators, loads_sql.ENTITY_INDICATORS, ledger)
+    assert work.largest_task < 2 * TASK_ROWS
