@@ -66,10 +66,14 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 
 def insert_new_keys(silver: Table, raw: DataFrame, as_of: date | None = None) -> None:
     """Append each key's first raw row, if it is valid and the key is new; published rows never change."""
-    mentioned = durable(statements_in(raw))
-    published = near_statements(silver.read_near(mentioned), mentioned)
+    row_count = raw.count()
+    with bounded_tasks(silver.spark, row_count):
+        mentioned = durable(statements_in(raw))
+    stored = silver.read_near(mentioned)
+    published = near_statements(stored, mentioned)
     new = first_unseen(parsed_once(raw).select(*SILVER_COLUMNS, "row_id"), published, KEY, ARRIVAL)
-    silver.append(_marked(new.where(meets_all(ledger_rules(as_of))), INSERT))
+    with bounded_tasks(silver.spark, row_count + stored.count()):
+        silver.append(_marked(new.where(meets_all(ledger_rules(as_of))), INSERT))
 
 
 def upsert_restatements(silver: Table, raw: DataFrame, as_of: date | None = None) -> None:

@@ -101,3 +101,8 @@ def test_a_job_that_is_computed_later_reads_small_splits_unless_the_session_size
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     work = workload_of(spark, loads.entity_indicators, loads_sql.ENTITY_INDICATORS, ledger)
     assert work.largest_task < 2 * TASK_ROWS
+
+
+def test_inserting_new_keys_keeps_its_tasks_small(spark, ledger):
+    work = workload_of(spark, revisions.silver_insert_merge, revisions_sql.SILVER_INSERT_MERGE, ledger)
+    assert work.largest_task < 2 * TASK_ROWS
