@@ -78,11 +78,13 @@ def insert_new_keys(silver: Table, raw: DataFrame, as_of: date | None = None) ->
 
 def upsert_restatements(silver: Table, raw: DataFrame, as_of: date | None = None) -> None:
     """Let each key's latest valid raw row stand, if the key is new or the row is a later, different amount."""
-    latest = last_per_key(valid_rows(raw, as_of).select(*SILVER_COLUMNS, "row_id"), KEY, ARRIVAL)
-    pairs = _paired(silver.read_near(statements_in(raw)), latest)
+    valid = valid_rows(raw, as_of).select(*SILVER_COLUMNS, "row_id")
+    latest_first = [F.desc(name) for name in (*ARRIVAL, *_TIE_BREAKERS)]
     wins = F.expr("old IS NULL OR (new.ingested_at > old.ingested_at AND new.closing_balance <> old.closing_balance)")
-    standing = pairs.withColumn("row", F.when(wins, F.col("new")).otherwise(F.col("old")))
-    silver.replace_partitions(standing.select(*KEY, "row.*"))
+    with bounded_tasks(silver.spark, raw.count()):
+        pairs = pair_with_stored(silver, valid, latest_first, lambda rows: last_per_key(rows, KEY, ARRIVAL))
+        standing = _with_changes(pairs).withColumn("row", F.when(wins, F.col("new")).otherwise(F.col("old")))
+        silver.replace_partitions(standing.select(*KEY, "row.*"), clustered=True)
 
 
 def replace_statements(silver: Table, raw: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -161,13 +163,6 @@ def _marked(rows: DataFrame, last_change: str | None) -> DataFrame:
     return rows.select(*SILVER_COLUMNS).withColumns(marks)
 
 
-def _paired(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """Each key with its ``old`` row and the ``new`` one as it would be stored; either may be null."""
-    values = F.struct(*(name for name in stored.columns if name not in KEY))
-    new = _marked(offered, last_change=None).select(*KEY, values.alias("new"))
-    return _with_changes(stored.select(*KEY, values.alias("old")).join(new, KEY, "full"))
-
-
 def _with_changes(pairs: DataFrame) -> DataFrame:
     """Mark each ``new`` row as it would be stored in place of its ``old`` one."""
     old, new = F.col("old"), F.col("new")

@@ -1,9 +1,11 @@
 """More rows must make more tasks, not larger ones, and rows must not move more often than they have to."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlake.operators import merge
 from ledgerlake.plans import loads, loads_sql, quality, quality_sql, revisions, revisions_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_of
 from tests.workload import measured
 
 ROWS, TASK_ROWS = 30_000, 2_000
@@ -106,3 +108,18 @@ def test_a_job_that_is_computed_later_reads_small_splits_unless_the_session_size
 def test_inserting_new_keys_keeps_its_tasks_small(spark, ledger):
     work = workload_of(spark, revisions.silver_insert_merge, revisions_sql.SILVER_INSERT_MERGE, ledger)
     assert work.largest_task < 2 * TASK_ROWS
+
+
+def test_upserting_restatements_shuffles_a_row_once(spark, ledger):
+    work = workload_of(spark, revisions.restatement_upsert, revisions_sql.RESTATEMENT_UPSERT, ledger)
+    assert_merges_in_one_shuffle(work)
+
+
+def test_the_copies_of_one_key_do_not_crowd_a_task_of_an_upsert(spark, ledger, warehouse):
+    copies = spark.read.parquet(f"{ledger}/ledger_raw.parquet")
+    copies = copies.withColumns({"reg_ans": F.lit("1"), "cd_conta_contabil": F.lit("31")})
+    silver = warehouse.table(merge.MERGED_SILVER)
+    with measured(spark) as work:
+        merge.upsert_restatements(silver, copies)
+    assert rows_of(silver.read(), "account_code", "closing_balance") == [("31", ROWS - 2)]
+    assert work.largest_task < TASK_ROWS
