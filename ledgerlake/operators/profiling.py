@@ -9,6 +9,7 @@ from ledgerlake.functions.accounts import account_class, ratio
 from ledgerlake.functions.parsing import MONEY, value_shape
 from ledgerlake.ledger import KEY, RAW_KEY, RAW_TEXT_COLUMNS, UPDATE
 from ledgerlake.operators.staging import durable, measured_side
+from ledgerlake.session import bounded_tasks
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -23,7 +24,7 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = RAW_TEXT_COLUMNS) ->
     """Per update and text column: nulls, blanks, the exact number of distinct values, and their lengths."""
     value, rows = F.col("value"), F.col("count")
     values = raw.unpivot(UPDATE, list(columns), "column_name", "value").groupBy(*UPDATE, "column_name", "value")
-    return (
+    profile = (
         values.count()
         .groupBy(*UPDATE, "column_name")
         .agg(
@@ -35,6 +36,9 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = RAW_TEXT_COLUMNS) ->
             F.max(F.length(value)).alias("max_length"),
         )
     )
+    # A task holds each different value that it meets, and amounts hardly ever repeat.
+    with bounded_tasks(raw.sparkSession, raw.count() * len(columns)):
+        return durable(profile)
 
 
 def shape_census(raw: DataFrame, columns: Sequence[str] = (*RAW_KEY, "vl_saldo_final")) -> DataFrame:

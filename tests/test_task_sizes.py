@@ -123,3 +123,9 @@ def test_the_copies_of_one_key_do_not_crowd_a_task_of_an_upsert(spark, ledger, w
         merge.upsert_restatements(silver, copies)
     assert rows_of(silver.read(), "account_code", "closing_balance") == [("31", ROWS - 2)]
     assert work.largest_task < TASK_ROWS
+
+
+def test_profiling_columns_keeps_its_tasks_small(spark, ledger):
+    work = workload_of(spark, quality.raw_column_profile, quality_sql.RAW_COLUMN_PROFILE, ledger)
+    # Every raw row has six values.
+    assert work.largest_task < 6 * TASK_ROWS
